@@ -80,8 +80,9 @@ class TypedCast:
         return self._typed(self._parsed, f"{self._failed} AS {FAILED}")
 
     def explained(self) -> DataFrame:
-        """All rows, typed, with ``__errors`` listing each failed column, its text and the reason."""
-        return self._typed(self._parsed, f"IF({self._failed}, {self._errors()}, array()) AS {ERRORS}")
+        """As ``flagged``, and with ``__errors`` listing each failed column, its text and the reason."""
+        errors = f"IF({self._failed}, {self._errors()}, array())"
+        return self._typed(self._parsed, f"{self._failed} AS {FAILED}", f"{errors} AS {ERRORS}")
 
     def accepted(self) -> DataFrame:
         """The rows without a failure, typed."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -41,3 +42,13 @@ def filter_in_place(frame: DataFrame, condition: str) -> DataFrame:
     expressions, which would parse every value twice. A generator stays where it is put.
     """
     return frame.selectExpr("*", f"explode(IF({condition}, array(0), NULL)) AS __kept").drop("__kept")
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute a frame once for the jobs inside the block. Its lineage stays, so lost parts are rebuilt."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

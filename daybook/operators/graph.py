@@ -16,8 +16,8 @@ from daybook.storage.scratch import materialize
 # Each step follows this many shortcuts, which saves steps at the price of one join each.
 _HOPS_PER_STEP = 3
 
-# Arrow batches of edges that one task contracts at a time; two million edges at Spark's default size.
-_BATCHES_PER_CONTRACTION = 200
+# Arrow batches of edges that one task collapses at a time; two million edges at Spark's default size.
+_BATCHES_PER_CHUNK = 200
 
 
 def follow_links(nodes: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = project(edges.where("a <> b"), high="greatest(a, b)", low="least(a, b)")
     while True:
-        links = materialize(_contracted(links.distinct()))
+        links = materialize(_collapsed(links.distinct()))
         ends = links.selectExpr("stack(2, high, low, low, low) AS (node, label)")
         if summarize(ends, ["node"], undecided="min(label) < max(label)").where("undecided").isEmpty():
             return project(links, node="high", component="low").distinct()
@@ -89,11 +89,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return project(least, "high", low="least").unionByName(project(siblings, high="low", low="least"))
 
 
-def _contracted(links: DataFrame) -> DataFrame:
+def _collapsed(links: DataFrame) -> DataFrame:
     """Like a combiner, let each task turn the edges it happens to hold into stars before the next shuffle."""
-    chunk_batches = _BATCHES_PER_CONTRACTION
+    chunk_batches = _BATCHES_PER_CHUNK
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, chunk_batches):
             table = pa.Table.from_batches(chunk)
             nodes, ends = np.unique(np.concatenate([table["high"], table["low"]]), return_inverse=True)
@@ -106,4 +106,4 @@ def _contracted(links: DataFrame) -> DataFrame:
             moved = nodes[parent] != nodes
             yield pa.record_batch({"high": nodes[moved], "low": nodes[parent][moved]})
 
-    return links.mapInArrow(contract, "high bigint, low bigint")
+    return links.mapInArrow(collapse, "high bigint, low bigint")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import AS_OF
 from daybook.functions.sql import literal
+from daybook.operators.casting import Field, TypedCast
 from daybook.operators.checks import orphans
 from daybook.operators.frames import project, summarize, union_all
 from daybook.parallel import for_each, together
@@ -16,23 +18,25 @@ from daybook.plans.audits.outcomes import Audit
 from daybook.plans.snapshots.build import Snapshot, Snapshots
 from daybook.plans.snapshots.models import CLIENTS, EXTRACT_MODELS, MODELS, PARTIES, TAX_RESIDENCES, SnapshotModel
 from daybook.sources.deliveries import delivered_rows
-from daybook.sources.specs import ForeignKey
+from daybook.sources.specs import ForeignKey, SourceSpec, vendor_spec
+from daybook.sources.tables import read_extracts
 from daybook.storage.scratch import materialize
 from daybook.storage.warehouse import Warehouse
 
 
-def missing_parents(model: SnapshotModel, key: ForeignKey, children: DataFrame, parents: DataFrame) -> DataFrame:
+def missing_parents(
+    child: str, parent: str, key: ForeignKey, children: DataFrame, day: str, parents: DataFrame
+) -> DataFrame:
     """One row per day and key value that the parent lacks, with the number of rows that name it.
 
     Children are counted per value first, so a value that most rows share enters the join once.
     """
-    day = model.day_column
     named = summarize(children, [day, *key.columns], orphan_rows="count(*)")
     return project(
         orphans(named, parents, key.mapping | {day: AS_OF}),
-        child_model=literal(model.name),
+        child_model=literal(child),
         child_column=literal(", ".join(key.columns)),
-        parent_model=literal(MODELS[key.parent].name),
+        parent_model=literal(parent),
         audit_date=day,
         key_value=f"concat_ws(', ', {', '.join(f'string({column})' for column in key.columns)})",
         orphan_rows="orphan_rows",
@@ -45,7 +49,7 @@ def foreign_key_audits(model: SnapshotModel, rows: DataFrame, parents: Mapping[s
         Audit(
             model.name,
             f"fk_{'_'.join(key.columns)}",
-            missing_parents(model, key, rows, parents[key.parent]),
+            missing_parents(model.name, MODELS[key.parent].name, key, rows, model.day_column, parents[key.parent]),
             failing_rows="sum(orphan_rows)",
         )
         for key in model.foreign_keys
@@ -86,3 +90,35 @@ def audit_crs_composite_key(spark: SparkSession, data_dir: str, period: Period =
         )
         for key in model.foreign_keys
     )
+
+
+def declared_key_orphans(spec: SourceSpec, tables: Mapping[str, DataFrame], today: date) -> DataFrame:
+    """The findings of the foreign keys that a source's spec declares, given bronze tables by source.
+
+    Both sides are read as the parent's snapshot or spec reads them. A parent counts once it is
+    delivered, even if another of its columns would put it in quarantine.
+    """
+
+    def findings(key: ForeignKey) -> DataFrame:
+        fields_for = MODELS[key.parent].fields if key.parent in MODELS else vendor_spec(key.parent).typed_fields
+        notations = {field.name: field.notation for field in fields_for(today)}
+        own = [Field(column, notations[theirs]) for column, theirs in key.mapping.items()]
+        children = TypedCast(tables[spec.name], own, [AS_OF]).tolerant()
+        parent_key = [Field(name, notations[name]) for name in key.mapping.values()]
+        parents = TypedCast(tables[key.parent], parent_key, [AS_OF])
+        return missing_parents(spec.name, key.parent, key, children, AS_OF, parents.tolerant())
+
+    return union_all(map(findings, spec.foreign_keys))
+
+
+def audit_declared_foreign_keys(spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD) -> DataFrame:
+    """Check the declared foreign keys of the delivered lists that have no snapshot, and so no other audit."""
+    delivered = ("documents", "insider_records", "accounts_fee_data", "fee_groups")
+    landed, loaded = together(
+        spark,
+        lambda: dict(zip(delivered, delivered_rows(spark, data_dir, *delivered))),
+        lambda: read_extracts(spark, data_dir, ("clients", "accounts", "securities"), spread=False),
+    )
+    tables = {source: rows.where(period.covers(AS_OF)) for source, rows in (landed | loaded).items()}
+    specs = [spec for spec in map(vendor_spec, delivered) if spec.foreign_keys]
+    return union_all(for_each(spark, lambda spec: declared_key_orphans(spec, tables, period.today), specs))

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daybook.columns import LOAD, ROW_ORIGIN, without_system_columns
+from daybook.columns import AS_OF, INGESTED_AT, LOAD, LOAD_ORDER, ROW_ORIGIN, without_system_columns
+from daybook.functions.hashing import value_hash
 from daybook.functions.sql import literal
 from daybook.operators.casting import ERRORS, TypedCast
 from daybook.operators.frames import project, summarize, union_all
 from daybook.operators.profile import profile_columns
 from daybook.parallel import for_each
 from daybook.period import OPENING_PERIOD
-from daybook.plans.snapshots.models import EXTRACT_MODELS, SnapshotModel, all_fields
+from daybook.plans.snapshots.models import DAILY_LISTS, EXTRACT_MODELS, SnapshotModel, all_fields
 from daybook.sources.tables import read_extract
 from daybook.storage.scratch import materialize
 from daybook.storage.warehouse import Warehouse
 
 
 def _over_extracts(
-    spark: SparkSession, data_dir: str, check: Callable[[SnapshotModel, DataFrame], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    check: Callable[[SnapshotModel, DataFrame], DataFrame],
+    models: Sequence[SnapshotModel] = EXTRACT_MODELS,
 ) -> DataFrame:
     """Run a check on each extract table, all at once, and put the results under one ``table_name`` column."""
 
@@ -29,12 +34,12 @@ def _over_extracts(
         result = check(model, read_extract(spark, data_dir, model.source))
         return materialize(result.selectExpr(f"{literal(f'bronze_{model.source}')} AS table_name", "*"))
 
-    return union_all(for_each(spark, checked, EXTRACT_MODELS))
+    return union_all(for_each(spark, checked, models))
 
 
 def key_health(model: SnapshotModel, bronze: DataFrame, today: date) -> DataFrame:
     """Per load, how many rows lack their business key or share it. An unreadable key counts as null."""
-    key = without_system_columns(list(model.grain))
+    key = model.key
     typed = TypedCast(bronze, [field for field in model.fields(today) if field.name in key], LOAD).tolerant()
     has_key = f"{key[0]} IS NOT NULL"
     return summarize(
@@ -52,11 +57,48 @@ def audit_business_keys(spark: SparkSession, data_dir: str, today: date = OPENIN
     return _over_extracts(spark, data_dir, lambda model, bronze: key_health(model, bronze, today))
 
 
+def resent_day_changes(model: SnapshotModel, bronze: DataFrame, today: date) -> DataFrame:
+    """For each day that was loaded more than once, how its last load differs from its first.
+
+    Records are matched by their typed key and compared as raw text.
+    """
+    loads = summarize(bronze, [AS_OF], first_load=f"min({INGESTED_AT})", last_load=f"max({INGESTED_AT})")
+    # One row per day, however large the table.
+    resent = F.broadcast(loads.where("first_load < last_load"))
+    compared = bronze.join(resent, AS_OF).where(f"{INGESTED_AT} IN (first_load, last_load)")
+    hashed = project(compared, "*", content=value_hash(without_system_columns(bronze.columns)))
+    key = [field for field in model.fields(today) if field.name in model.key]
+
+    def kept_in(load: str) -> str:
+        return f"max(IF({INGESTED_AT} = {load}, struct({', '.join(LOAD_ORDER)}, content), NULL)).content"
+
+    records = summarize(
+        TypedCast(hashed, key, [*loads.columns, *LOAD_ORDER, "content"]).tolerant(),
+        [*loads.columns, *model.key],
+        before=kept_in("first_load"),
+        after=kept_in("last_load"),
+    )
+    return summarize(
+        records,
+        loads.columns,
+        added="count_if(before IS NULL)",
+        omitted="count_if(after IS NULL)",
+        corrected="count_if(before <> after)",
+        unchanged="count_if(before = after)",
+    )
+
+
+def resent_day_differences(spark: SparkSession, data_dir: str, today: date = OPENING_PERIOD.today) -> DataFrame:
+    """Show what the vendor changed in days that it sent again. Snapshots keep the records that it omitted."""
+    return _over_extracts(spark, data_dir, lambda model, bronze: resent_day_changes(model, bronze, today), DAILY_LISTS)
+
+
 def unreadable_values(model: SnapshotModel, bronze: DataFrame, today: date) -> DataFrame:
     """One row per value that does not fit its column's notation, with the place it came from."""
     rejected = TypedCast(bronze, all_fields(model, today)).rejected()
     errors = rejected.selectExpr(*ROW_ORIGIN, f"inline({ERRORS})")
-    return project(errors, *ROW_ORIGIN, column_name="source_column", raw_value="source_value", reason="reason").distinct()
+    named = project(errors, *ROW_ORIGIN, column_name="source_column", raw_value="source_value", reason="reason")
+    return named.distinct()
 
 
 def strict_cast_rejects(

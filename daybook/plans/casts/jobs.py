@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.columns import AS_OF, LINE_NUMBER, MODIFIED_AT, ROW_ORIGIN, SOURCE_FILE
 from daybook.functions import notations, vendor
 from daybook.operators.casting import ERRORS, Field, TypedCast
-from daybook.operators.frames import filter_in_place, project, summarize, union_all
+from daybook.operators.frames import cached, project, summarize, union_all
 from daybook.parallel import for_each
 from daybook.period import OPENING_PERIOD
 from daybook.sources.deliveries import Deliveries, delivered_rows
@@ -55,7 +55,8 @@ def tolerant_cast_trades(spark: SparkSession, data_dir: str, today: date = OPENI
         *("gross_amount", "commission", "net_amount", "cancel_number", "principal_trade", "cancelled", "cancel"),
     ]
     declared = vendor_spec("trades").typed_fields(today, columns)
-    return cast_distinct_rows(read_extract(spark, data_dir, "trades"), declared).tolerant().select(*ROW_ORIGIN, *columns)
+    typed = cast_distinct_rows(read_extract(spark, data_dir, "trades"), declared).tolerant()
+    return typed.select(*ROW_ORIGIN, *columns)
 
 
 def cast_with_error_lists(
@@ -80,14 +81,15 @@ def cast_with_error_lists(
         errors=f"transform({ERRORS}, e -> struct(e.source_column, e.target_type, e.source_value))",
     )
     tables = {"typed.positions": "size(errors) = 0", "typed.positions_with_errors": "size(errors) > 0"}
-    warehouse.commit(*for_each(spark, lambda name: warehouse.rebuild(name, filter_in_place(positions, tables[name])), tables))
+    with cached(positions):
+        warehouse.commit(*for_each(spark, lambda name: warehouse.rebuild(name, positions.where(tables[name])), tables))
     return union_all(map(warehouse.read, tables))
 
 
 def tolerant_date_modes(spark: SparkSession, data_dir: str, today: date = OPENING_PERIOD.today) -> DataFrame:
     """Read each date text of the documents files under all three rules for two-digit years, to choose one."""
     spec, columns = vendor_spec("documents"), ("date_requested", "date_received", "date_approved")
-    records = Deliveries(LandingTable.in_folder(spark, data_dir).lines(), [spec]).rows(spec.name, columns)
+    records = Deliveries(LandingTable.in_folder(spark, data_dir).lines(), [spec]).rows(spec, columns)
     texts = project(records, raw_text=f"explode(array({', '.join(columns)}))").where("raw_text IS NOT NULL")
     rules = {"pivot_date": "pivot", "past_date": "prefer_past", "future_date": "prefer_future"}
     return project(

@@ -1,0 +1,146 @@
+"""Assemble the ``.sql`` files beside the jobs into statements that DuckDB can run.
+
+Each file states one result for the opening period as a plain query, sharing no code with the job. It
+may select from the input tables, from ``declared_headers`` and from other files by name, and may use
+the shorthands below, as in ``$num(cost)``.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+from daybook.plans.ingest.jobs import landing_specs
+
+# Columns that SQL cannot know: hashes of our own design, load times, ids of runs, and wording.
+OPEN_COLUMNS = {
+    "ingest_landing_files": ["spec_hash", "run_id", "loaded_at"],
+    "ingest_transaction_files": ["__ingested_at"],
+    "discover_source_files": ["signature"],
+    "as_of_date_map": ["reason"],
+    "strict_cast_rejects": ["reason"],
+    "cancellation_keys": ["cancellation_note"],
+    "transactions_effective": ["cancellation_note"],
+    "clients_history": ["scd_hash"],
+    "accounts_history": ["scd_hash"],
+    "client_data_quality_validations": ["message"],
+    "account_coding_violations": ["message"],
+    "account_suffix_violations": ["message"],
+    "client_coding_violations": ["message"],
+    "party_coding_violations": ["message"],
+}
+
+_NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_BARE = "trim(replace(@, ',', ''), ' ')"
+_FOLDED = "upper(trim(@, ' '))"
+_DIGITS = "regexp_replace(@, '[^0-9]', '', 'g')"
+
+
+def _number(text: str, kind: str = "DECIMAL(18, 3)") -> str:
+    return f"CASE WHEN regexp_full_match(trim({text}, ' '), {_NUMBER}) THEN try_cast({text} AS {kind}) END"
+
+
+def _signed(is_marked: str, rest: str, marked: str, unmarked: str) -> str:
+    return f"CASE WHEN {is_marked} THEN {marked}({_number(rest)}) ELSE {unmarked}({_number(_BARE)}) END"
+
+
+def _date(text: str, shape: str, date_format: str) -> str:
+    parsed = f"try_strptime({text}, '{date_format}')::DATE"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND year({parsed}) > 0 THEN {parsed} END"
+
+
+def _loose(last_year: int) -> str:
+    def century(year: str) -> str:
+        return f"CASE WHEN {year} <= '{last_year % 100}' THEN '{last_year // 100}' ELSE '{last_year // 100 - 1}' END"
+
+    def part(first: int, last: int) -> str:
+        return f"{_DIGITS}[{first}:{last}]"
+
+    def layout(digits: int, year: str, month_at: int) -> str:
+        iso = f"{year} || '-' || {part(month_at, month_at + 1)} || '-' || {part(month_at + 2, month_at + 3)}"
+        return f"CASE WHEN length({_DIGITS}) = {digits} AND {year} <> '0000' THEN try_cast({iso} AS DATE) END"
+
+    layouts = (
+        layout(8, part(1, 4), 5),
+        layout(8, part(5, 8), 1),
+        layout(6, f"{century(part(1, 2))} || {part(1, 2)}", 3),
+        layout(6, f"{century(part(5, 6))} || {part(5, 6)}", 1),
+        _date("trim(@, ' ')", r"\d{4}-\d\d?-\d\d?", "%Y-%m-%d"),
+    )
+    return f"coalesce({', '.join(layouts)})"
+
+
+_READINGS = {
+    "acct": "nullif(upper(trim(replace(@, '-', ''), ' ')), '')",
+    "upper": _FOLDED,
+    "num": _number(_BARE),
+    "rate": _number(_BARE, "DECIMAL(18, 6)"),
+    "int": _number(_BARE, "BIGINT"),
+    "credit": _signed(f"{_BARE} LIKE '%CR'", f"{_BARE}[:-3]", "+", "-"),
+    "debit": _signed(f"{_BARE} LIKE '%CR'", f"{_BARE}[:-3]", "-", "+"),
+    "lead": _signed(f"{_BARE} LIKE 'CR%'", f"{_BARE}[3:]", "-", "+"),
+    "flip": _signed(f"{_BARE} LIKE '%-'", f"{_BARE}[:-2]", "+", "-"),
+    "minus": _signed(f"{_BARE} LIKE '%-'", f"{_BARE}[:-2]", "-", "+"),
+    "unsigned": _signed(f"{_BARE} ILIKE '%CR'", f"{_BARE}[:-3]", "+", "+"),
+    "mdy": _date("trim(@, ' ')", r"\d\d?/\d\d?/\d\d", "%m/%d/%y"),
+    "mdyyyy": _date("trim(@, ' ')", r"\d\d?/\d\d?/\d{4}", "%m/%d/%Y"),
+    "loose_pivot": _loose(2025),
+    "loose": _loose(2026),
+    "loose_future": _loose(2125),
+    "bool": f"CASE WHEN {_FOLDED} IN ('T', 'TRUE', 'Y', 'YES') THEN true "
+    f"WHEN {_FOLDED} IN ('F', 'FALSE', 'N', 'NO') THEN false END",
+    "cur": f"CASE {_FOLDED} WHEN 'A' THEN 'AUD' WHEN 'C' THEN 'CAD' WHEN 'D' THEN 'UNKNOWN' WHEN 'E' THEN 'EUR' "
+    "WHEN 'F' THEN 'UNKNOWN' WHEN 'U' THEN 'USD' WHEN 'Y' THEN 'JPY' END",
+    "status": f"CASE {_FOLDED} WHEN 'A' THEN 'ACTIVE' WHEN 'C' THEN 'CLOSED' WHEN 'D' THEN 'DELETED' "
+    "WHEN 'P' THEN 'PROSPECTIVE' END",
+    "code": "trim(string_split(@, '-')[1], ' ')",
+    "label": "trim(string_split(@, '-')[2], ' ')",
+    "int_code": _number("replace(string_split(@, '-')[1], ',', '')", "BIGINT"),
+    "file_date": r"try_strptime(regexp_replace(regexp_extract(@, '_(\d{6})\d*\.txt$', 1), "
+    r"'(..)(..)(..)', '\1-\2-\3'), '%y-%m-%d')::DATE",
+    "newest": "row_number() OVER (PARTITION BY @ ORDER BY (__ingested_at, __source_file, __line_number) DESC) = 1",
+    "last_delivered": "row_number() OVER (PARTITION BY @ ORDER BY (modified_at, file_name, first_line) DESC) = 1",
+}
+_READINGS |= {
+    f"past_{name}": f"({day} - to_years(CASE WHEN {day} > DATE '2031-03-09' THEN 100 ELSE 0 END))::DATE"
+    for name, day in _READINGS.items()
+    if name.startswith("mdy")
+}
+
+
+def _declared_headers() -> str:
+    rows = (
+        f"('{spec.name}', '{column.name}', $${header}$$)"
+        for spec in landing_specs()
+        for column in spec.columns
+        for header in column.headers
+    )
+    return f"SELECT * FROM (VALUES {', '.join(rows)}) AS declared(source_name, column_name, header)\n"
+
+
+def sql_files(*more_folders: Path) -> dict[str, Path]:
+    return {path.stem: path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")}
+
+
+def expected_sql(name: str, *more_folders: Path) -> str:
+    """The query in ``<name>.sql``, preceded by those that it selects from.
+
+    A file that says ``-- stands in for <table>`` takes that table's place in what follows it.
+    """
+    files = sql_files(*more_folders)
+    steps: dict[str, str] = {}
+
+    def add(step: str) -> None:
+        text = files[step].read_text(encoding="utf-8")
+        for used in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
+            if used == "declared_headers":
+                steps.setdefault(used, _declared_headers())
+            elif used in files and used not in steps:
+                add(used)
+        steps[step] = re.sub(r"\$(\w+)\(([^()]+)\)", lambda call: f"({_READINGS[call[1]].replace('@', call[2])})", text)
+        for table in re.findall(r"-- stands in for (\w+)", text):
+            steps[table] = f"SELECT * FROM {step}\n"
+
+    add(name)
+    definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{sql})" for step, sql in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import AS_OF, INGESTED_AT, LINE_NUMBER, SOURCE_FILE
 from daybook.period import OPENING_PERIOD
-from daybook.sources.specs import SourceSpec, vendor_spec
+from daybook.plans.ingest.loader import bronze_table
+from daybook.sources.specs import SourceSpec, SpecError, vendor_spec
 from daybook.sources.tables import read_table
 from daybook.storage.dispositions import append_rows, merge_by_key, replace_by_day
-from daybook.storage.warehouse import Warehouse
+from daybook.storage.warehouse import Change, Warehouse
 
 _ORIGIN = (SOURCE_FILE, LINE_NUMBER, INGESTED_AT, AS_OF)
 
@@ -29,24 +30,39 @@ def load_batches(bronze: DataFrame, count: int) -> list[DataFrame]:
     return [bronze.where(f"{low} AND {high}") for low, high in zip(after, until)]
 
 
-def apply_loads(warehouse: Warehouse, spec: SourceSpec, batches: Sequence[DataFrame], today: date) -> DataFrame:
-    """Apply the batches to the source's current table, committing each, and return that table.
+def _table(spec: SourceSpec) -> str:
+    return f"current.{spec.name}"
+
+
+def _write_batch(warehouse: Warehouse, spec: SourceSpec, batch: DataFrame, today: date) -> list[Change]:
+    """A merge needs the first column of the business key to be filled; the others may be null."""
+    if spec.disposition == "append":
+        return append_rows(warehouse, _table(spec), batch)
+    if spec.disposition == "replace":
+        return replace_by_day(warehouse, _table(spec), batch)
+    if not spec.business_key:
+        raise SpecError(f"{spec.name} has no business key to merge by")
+    first, *further = spec.typed_fields(today, spec.business_key)
+    key = [replace(first, on_null="error", default=None), *further]
+    return merge_by_key(warehouse, _table(spec), batch, key, quarantine=f"quarantine.current_{spec.name}")
+
 
-    A merge needs the first column of the business key to be filled; the others may be null.
-    """
-    table = f"current.{spec.name}"
-    if spec.disposition == "merge" and not spec.business_key:
-        raise ValueError(f"{spec.name} has no business key to merge by")
+def apply_loads(warehouse: Warehouse, spec: SourceSpec, batches: Sequence[DataFrame], today: date) -> DataFrame:
+    """Apply the batches to the source's current table, committing each, and return that table."""
     for batch in batches:
-        if spec.disposition == "merge":
-            first, *further = spec.typed_fields(today, spec.business_key)
-            key = [replace(first, on_null="error", default=None), *further]
-            merge_by_key(warehouse, table, batch, key, quarantine=f"quarantine.current_{spec.name}")
-        elif spec.disposition == "replace":
-            replace_by_day(warehouse, table, batch)
-        else:
-            append_rows(warehouse, table, batch)
-    warehouse.tidy(table)
+        warehouse.commit(*_write_batch(warehouse, spec, batch, today))
+    warehouse.tidy(_table(spec))
+    return warehouse.read(_table(spec))
+
+
+def refresh_current(warehouse: Warehouse, spec: SourceSpec, today: date) -> DataFrame:
+    """Apply what the warehouse's bronze table has gained since the last refresh, and return the table."""
+    table, batch = _table(spec), bronze_table(warehouse, spec)
+    if (applied := warehouse.marks.get(table)) is not None:
+        batch = batch.where(f"{INGESTED_AT} > timestamp_micros({applied})")
+    newest = batch.selectExpr(f"unix_micros(max({INGESTED_AT}))").collect()[0][0]
+    if newest is not None or applied is None:
+        warehouse.commit(*_write_batch(warehouse, spec, batch, today), marks={table: newest})
     return warehouse.read(table)
 
 
@@ -55,7 +71,8 @@ def load_merge_by_business_key(
 ) -> DataFrame:
     """Merge all client loads into a table that holds each client's last delivered row."""
     batches = load_batches(read_table(spark, data_dir, "bronze_clients"), batch_count)
-    clients = apply_loads(warehouse or Warehouse.in_scratch(spark), vendor_spec("clients"), batches, OPENING_PERIOD.today)
+    spec = vendor_spec("clients")
+    clients = apply_loads(warehouse or Warehouse.in_scratch(spark), spec, batches, OPENING_PERIOD.today)
     shown = ("client_code", "status_code", "ia_code", "first_name", "last_name", "residence_code", "household_id")
     return clients.select(*shown, *_ORIGIN, "first_ingested_at")
 

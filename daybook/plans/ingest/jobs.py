@@ -96,12 +96,14 @@ def ingest_file_rejects(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def ingest_run_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check all deliveries, record the check as a run, and show per source and day what is amiss."""
     run = IngestRun(expected_sources=LANDING_SOURCES)
-    files, calendar = together(spark, lambda: _deliveries(spark, data_dir).files, lambda: read_calendar(spark, data_dir))
+    files, calendar = together(
+        spark, lambda: _deliveries(spark, data_dir).files, lambda: read_calendar(spark, data_dir)
+    )
     outcomes = project(
         files, "source_name", file_date=file_date("file_name"), rows_loaded="IF(reason IS NULL, record_count, NULL)"
     )
     per_source = outcome_counts(outcomes, ["source_name"]).collect()
-    run.found_sources = [row.source_name for row in per_source]
+    run.found_sources = {row.source_name for row in per_source}
     run.files_loaded = sum(row.files_loaded for row in per_source)
     run.files_rejected = sum(row.files_rejected for row in per_source)
     run.rows_loaded = sum(row.rows_loaded for row in per_source)

@@ -69,7 +69,8 @@ def table_columns(warehouse: Warehouse, specs: Sequence[SourceSpec]) -> DataFram
         file_count="count(*)",
     )
     schemas = delivered.select("source_name", "column_name").collect()
-    fill = [local_frame(warehouse.spark, [], "source_name string, column_name string, total_rows long, filled_rows long")]
+    counted = "source_name string, column_name string, total_rows bigint, filled_rows bigint"
+    fill = [local_frame(warehouse.spark, [], counted)]
     for spec in specs:
         if names := [column for source, column in schemas if source == spec.name]:
             stored = map(StoredNames(warehouse, spec).of, names)

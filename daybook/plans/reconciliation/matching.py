@@ -92,7 +92,9 @@ def pair_entries(scope: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
         negative="max(IF(side = -1, row_id, NULL))",
     ).where("positive IS NOT NULL AND negative IS NOT NULL")
     legs = matched.selectExpr(
-        "*", f"{joined_md5(KEY, 'positive', 'negative')} AS pair_id", "stack(2, 1, positive, -1, negative) AS (side, row_id)"
+        "*",
+        f"{joined_md5(KEY, 'positive', 'negative')} AS pair_id",
+        "stack(2, 1, positive, -1, negative) AS (side, row_id)",
     )
     return legs.select(KEY, "side", "match_rank", "row_id", "pair_id")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import AS_OF, DELIVERY_ORDER
 from daybook.functions import vendor
-from daybook.functions.sql import literal, total
+from daybook.functions.sql import first_where, literal, total
 from daybook.operators.casting import Field, TypedCast, fields
 from daybook.operators.dedup import newest
 from daybook.operators.frames import project, summarize
@@ -58,6 +58,31 @@ def household_holdings_value(spark: SparkSession, data_dir: str, period: Period
     return household_values(*Snapshots(spark, data_dir, period).each(POSITIONS, SECURITIES, ACCOUNTS, CLIENTS))
 
 
+def cost_signs(positions: DataFrame, securities: DataFrame) -> DataFrame:
+    """Positions per day and security class, by the signs of their quantity and their cost."""
+
+    def sign(amount: str) -> str:
+        known = {"positive": f"{amount} > 0", "negative": f"{amount} < 0", "zero": f"{amount} = 0"}
+        return first_where(known, otherwise="missing")
+
+    signs = ["quantity_sign", "cost_sign"]
+    signed = project(positions, "cusip", AS_OF, "cost", quantity_sign=sign("current_quantity"), cost_sign=sign("cost"))
+    per_security = summarize(signed, ["cusip", AS_OF, *signs], positions="count(*)", cost="sum(cost)")
+    classed = lookup(per_security, securities.select("cusip", AS_OF, "security_class_code"), ["cusip", AS_OF])
+    return summarize(
+        classed.withColumnRenamed(AS_OF, "as_of_date"),
+        ["as_of_date", "security_class_code", *signs],
+        position_count="sum(positions)",
+        total_cost=total("cost"),
+        is_doubtful="quantity_sign = cost_sign AND cost_sign IN ('positive', 'negative')",
+    )
+
+
+def position_cost_signs(spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD) -> DataFrame:
+    """Explain why costs come with either sign: money paid reads negative, so a cost should oppose its quantity."""
+    return cost_signs(*Snapshots(spark, data_dir, period).each(POSITIONS, SECURITIES))
+
+
 def group_assets(group_rows: DataFrame, member_rows: DataFrame, accounts: DataFrame, day: date | None) -> DataFrame:
     """One day's billing groups with the number and market value of their active accounts."""
     that_day = f"{AS_OF} = {literal(day)}"
@@ -68,7 +93,8 @@ def group_assets(group_rows: DataFrame, member_rows: DataFrame, accounts: DataFr
 
     group_id = Field("group_id", vendor.INTEGER)
     groups = listed(group_rows, group_id, Field("group_name"), *fields(vendor.NUMBER, "rate", "minimum_fee"))
-    members = listed(member_rows, Field("account_number", vendor.ACCOUNT), group_id, Field("is_active", vendor.UPPER_TEXT))
+    is_active = Field("is_active", vendor.UPPER_TEXT)
+    members = listed(member_rows, Field("account_number", vendor.ACCOUNT), group_id, is_active)
     values = project(accounts.where(that_day), "account_number", "currency", "market_value_amount", is_known="TRUE")
     measures = {
         "active_members": "count(*)",

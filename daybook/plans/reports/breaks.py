@@ -61,7 +61,8 @@ def holding_breaks(positions: DataFrame, transactions: DataFrame, days: Sequence
     holding = ["account_number", "cusip"]
     held = with_neighbour_days(positions, AS_OF, days).selectExpr(
         *holding,
-        f"stack(2, {AS_OF}, current_quantity, NULL, next_day, NULL, current_quantity) AS (as_of_date, closing, opening)",
+        f"stack(2, {AS_OF}, current_quantity, NULL, next_day, NULL, current_quantity) "
+        "AS (as_of_date, closing, opening)",
     )
     dated = with_nearest_days(transactions, "process_date", period.days, days)
     # The journal shows a purchase as a negative quantity.

@@ -83,8 +83,9 @@ def restriction_breaches(
     classes = project(securities, "cusip", "security_class_code", process_date=AS_OF)
     orders = lookup(_with_client(trades.where("action IN ('B', 'S')"), accounts), classes, ["cusip", "process_date"])
     scopes = ", ".join(scope(a, c) for a in ("account_number", "NULL") for c in ("security_class_code", "NULL"))
+    probes = project(orders, *_TRADE, "action", scope=f"explode(array_distinct(array({scopes})))")
     return summarize(
-        lookup(project(orders, *_TRADE, "action", scope=f"explode(array_distinct(array({scopes})))"), limits, probe, "inner"),
+        lookup(probes, limits, probe, "inner"),
         [*_TRADE, "action"],
         breach_count="sum(breaches)",
         worst_effect="IF(bool_or(forbids), 'Error', 'Warning')",

@@ -142,7 +142,7 @@ def transactions_in_cad(spark: SparkSession, data_dir: str, period: Period = OPE
     spec = vendor_spec("exchange_rates")
 
     def quotes() -> DataFrame:
-        return Deliveries(LandingTable.in_folder(spark, data_dir).lines(), [spec]).rows(spec.name, spec.column_names)
+        return Deliveries(LandingTable.in_folder(spark, data_dir).lines(), [spec]).rows(spec, spec.column_names)
 
     transactions, quoted = together(spark, lambda: Snapshots(spark, data_dir, period).rows(TRANSACTIONS), quotes)
     return in_cad(transactions, daily_cad_rates(quoted, period))

@@ -37,7 +37,7 @@ def correction_chains(trades: DataFrame) -> DataFrame:
     nodes = project(
         trades.where("trade_number IS NOT NULL"),
         node="struct(trade_number AS number, process_date AS day)",
-        link="IF(cancel_number IS NULL OR cancel_date IS NULL, NULL, struct(cancel_number AS number, cancel_date AS day))",
+        link="IF(cancel_number IS NULL OR cancel_date IS NULL, NULL, (cancel_number AS number, cancel_date AS day))",
     )
     return project(
         follow_links(nodes).where("NOT (depth <=> 0)"),
@@ -66,7 +66,8 @@ def client_groups(clients: DataFrame, parties: DataFrame) -> DataFrame:
     """
     known = clients.where("client_code IS NOT NULL")
     active = parties.where("status = 'ACTIVE'").select("client_code", "sin")
-    persons = union_all([known.select(*active.columns), lookup(active, known.select("client_code"), ["client_code"], "inner")])
+    of_known_clients = lookup(active, known.select("client_code"), ["client_code"], "inner")
+    persons = known.select(*active.columns).unionByName(of_known_clients)
     identified = persons.where(f"trim(sin) NOT IN ('', '{PLACEHOLDER_TAX_NUMBER}')")
     ties = union_all(
         [
@@ -74,7 +75,8 @@ def client_groups(clients: DataFrame, parties: DataFrame) -> DataFrame:
             project(known.where("household_id IS NOT NULL"), "client_code", tie="concat('household ', household_id)"),
         ]
     )
-    edges = lookup(project(ties, "tie", a="client_code"), summarize(ties, ["tie"], b="min(client_code)"), ["tie"], "inner")
+    least = summarize(ties, ["tie"], b="min(client_code)")
+    edges = lookup(project(ties, "tie", a="client_code"), least, ["tie"], "inner")
     linked = project(connected_components(edges), "component", client_code="node")
     grouped = materialize(
         project(known.join(linked, "client_code", "left"), "client_code", group_id="coalesce(component, client_code)")

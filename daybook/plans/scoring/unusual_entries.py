@@ -57,7 +57,9 @@ def _habits(entries: DataFrame) -> DataFrame:
 def score_unusual_entries(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each entry once, with its ``score``, the two surprises that add up to it, and the main ``reason``."""
     profiles = project(
-        newest(accounts, ["account_number"], [AS_OF]), "account_number", peer_group="concat_ws(' ', account_type, currency)"
+        newest(accounts, ["account_number"], [AS_OF]),
+        "account_number",
+        peer_group="concat_ws(' ', account_type, currency)",
     )
     entries = materialize(
         project(

@@ -9,10 +9,10 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import AS_OF, SYSTEM_TYPES
-from daybook.operators.casting import TypedCast
+from daybook.operators.casting import ERRORS, FAILED, TypedCast
 from daybook.operators.days import distinct_days
 from daybook.operators.dedup import newest
-from daybook.operators.frames import filter_in_place
+from daybook.operators.frames import cached, filter_in_place
 from daybook.parallel import for_each, together
 from daybook.period import Period
 from daybook.plans.snapshots.models import SnapshotModel, all_fields
@@ -39,23 +39,22 @@ def check_bronze(model: SnapshotModel, bronze: DataFrame, today: date) -> None:
 
 
 class Snapshot:
-    """What a period's run makes of a bronze table. Nothing is computed until it is asked for."""
+    """What a period's run makes of a bronze table. Nothing is computed until it is asked for.
 
-    def __init__(self, model: SnapshotModel, bronze: DataFrame, period: Period) -> None:
+    A row with an unreadable value is quarantined, or with ``strict`` fails the whole run.
+    """
+
+    def __init__(self, model: SnapshotModel, bronze: DataFrame, period: Period, strict: bool = False) -> None:
         self.model = model
         self.period = period
-        self._loaded = bronze if model.reads_all_loads else bronze.where(period.covers(AS_OF))
-        self._fields = model.fields(period.today)
-        self._system = list(dict.fromkeys((*model.stamps, *model.order)))
-
-    @cached_property
-    def cast(self) -> TypedCast:
-        return TypedCast(self._loaded, self._fields, self._system)
+        self._strict = strict
+        loaded = bronze if model.reads_all_loads else bronze.where(period.covers(AS_OF))
+        self.cast = TypedCast(loaded, model.fields(period.today), list(dict.fromkeys((*model.stamps, *model.order))))
 
     @cached_property
     def versions(self) -> DataFrame:
         """The readable rows of the period, typed. A record may still have several."""
-        readable = self.cast.accepted()
+        readable = self.cast.strict() if self._strict else self.cast.accepted()
         if self.model.day_column == AS_OF:
             return readable
         return filter_in_place(readable, self.period.covers(self.model.day_column))
@@ -68,24 +67,28 @@ class Snapshot:
     def rows(self) -> DataFrame:
         return self.latest(self.versions)
 
-    def out_of_period(self) -> DataFrame:
-        """Readable entries that were loaded within the period but are dated outside it, or not at all."""
-        day = next(field for field in self._fields if field.name == self.model.day_column)
-        outside = f"{self.period.covers(day.notation.read(day.source_column))} IS NOT TRUE"
-        return TypedCast(filter_in_place(self._loaded, outside), self._fields, self._system).accepted()
-
     def write(self, warehouse: Warehouse) -> list[Change]:
-        """Write the period's days of the table, then of its side tables, to be committed together."""
+        """Write the period's days of the table and of its side tables, to be committed together.
+
+        Beside the quarantine, entries have a side table for those that were loaded within the period
+        but are dated outside it. One pass over the bronze rows feeds all of them.
+        """
         model, days = self.model, self.period.days
-        writes = [partial(warehouse.replace_days, model.table, self.rows(), model.day_column, days)]
-        if model.reads_all_loads:
-            writes.append(lambda: warehouse.rebuild(model.quarantine, self.cast.rejected()))
-        else:
-            writes.append(lambda: warehouse.replace_days(model.quarantine, self.cast.rejected(), AS_OF, days))
-            if model.day_column != AS_OF:
-                side_table = f"{model.quarantine}_out_of_period"
-                writes.append(lambda: warehouse.replace_days(side_table, self.out_of_period(), AS_OF, days))
-        return together(warehouse.spark, *writes)
+        if self._strict:
+            return [warehouse.replace_days(model.table, self.rows(), model.day_column, days)]
+        with cached(self.cast.explained()) as judged:
+            rejected, readable = judged.where(FAILED).drop(FAILED), judged.where(f"NOT {FAILED}").drop(FAILED, ERRORS)
+            in_period = self.period.covers(model.day_column)
+            kept = self.latest(readable.where(in_period))
+            writes = [partial(warehouse.replace_days, model.table, kept, model.day_column, days)]
+            if model.reads_all_loads:
+                writes.append(partial(warehouse.rebuild, model.quarantine, rejected))
+            else:
+                writes.append(partial(warehouse.replace_days, model.quarantine, rejected, AS_OF, days))
+                if model.day_column != AS_OF:
+                    strays = readable.where(f"{in_period} IS NOT TRUE")
+                    writes.append(partial(warehouse.replace_days, model.out_of_period, strays, AS_OF, days))
+            return together(warehouse.spark, *writes)
 
 
 def restate(warehouse: Warehouse, model: SnapshotModel, bronze: DataFrame, period: Period) -> None:

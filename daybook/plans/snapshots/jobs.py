@@ -44,7 +44,8 @@ def _build(
         lambda: restate(warehouse, model, bronze(), period),
         *(partial(parent_keys, source) for source in sources),
     )
-    run_audits(warehouse, foreign_key_audits(model, warehouse.read(model.table, period.days), dict(zip(sources, parents))))
+    built = warehouse.read(model.table, period.days)
+    run_audits(warehouse, foreign_key_audits(model, built, dict(zip(sources, parents))))
     return warehouse.read(model.table)
 
 

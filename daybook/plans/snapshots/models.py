@@ -44,9 +44,13 @@ class SnapshotModel:
     def quarantine(self) -> str:
         return f"quarantine.{self.name}"
 
+    @property
+    def out_of_period(self) -> str:
+        return f"quarantine.{self.name}_out_of_period"
+
     @property
     def grain(self) -> tuple[str, ...]:
-        return (*self.key, self.day_column)
+        return tuple(dict.fromkeys((*self.key, self.day_column)))
 
     def with_fields(self, *extra: Field) -> SnapshotModel:
         """The same model with further columns of the kept rows."""
@@ -242,6 +246,8 @@ def _tax_residence_fields(today: date) -> list[Field]:
     ]
 
 
+ENTRY_KEY = ("process_date", "account_number", "journal_reference_number", "cusip", "sequencer", "time_sequencer")
+
 _CLIENT = ForeignKey(("client_code",), "clients")
 _ACCOUNT = ForeignKey(("account_number",), "accounts")
 _OTHER_SIDE = ForeignKey(("other_side_account_number",), "accounts", ("account_number",))
@@ -267,7 +273,7 @@ SECURITIES = SnapshotModel("securities", ("cusip",), _security_fields)
 POSITIONS = SnapshotModel("positions", ("account_number", "cusip"), _position_fields, (_ACCOUNT, _SECURITY))
 TRADES = SnapshotModel(
     "trades",
-    ("trade_number",),
+    ("trade_number", "process_date"),
     _trade_fields,
     (_ACCOUNT, _OTHER_SIDE, _SECURITY),
     day_column="process_date",
@@ -275,7 +281,7 @@ TRADES = SnapshotModel(
 )
 TRANSACTIONS = SnapshotModel(
     "transactions",
-    ("account_number", "journal_reference_number", "cusip", "sequencer", "time_sequencer"),
+    ENTRY_KEY,
     _transaction_fields,
     (_ACCOUNT, _SECURITY),
     day_column="process_date",
@@ -293,9 +299,6 @@ DAILY_LISTS = (CLIENTS, ACCOUNTS, ADDRESSES, PARTIES, KYC, RESTRICTIONS, SECURIT
 EXTRACT_MODELS = (*DAILY_LISTS, TRADES, TRANSACTIONS)
 MODELS = {model.source: model for model in (*EXTRACT_MODELS, TAX_RESIDENCES)}
 
-# The columns that identify a journal entry, in the order that reports show them.
-ENTRY_KEY = (TRANSACTIONS.day_column, *TRANSACTIONS.key)
-
 # Columns that a bronze table is expected to have, and their notations, beyond those of its snapshot.
 _FURTHER_FIELDS = {
     "positions": (

@@ -22,6 +22,7 @@ from daybook.storage.logs import Log
 from daybook.storage.scratch import materialize
 from daybook.storage.warehouse import Warehouse
 
+BATCH_DAYS = 7
 FINISHED_DAYS = Log("ops.finished_days", "model string, day date, run_id string, finished_at timestamp")
 
 
@@ -31,7 +32,9 @@ def _stretches(days: Sequence[date], longest: int) -> Iterator[tuple[date, ...]]
         yield from batched((day for _, day in unbroken), longest)
 
 
-def backfill(warehouse: Warehouse, model: SnapshotModel, bronze: DataFrame, period: Period, batch_days: int = 7) -> str:
+def backfill(
+    warehouse: Warehouse, model: SnapshotModel, bronze: DataFrame, period: Period, batch_days: int = BATCH_DAYS
+) -> str:
     """Build the period's days that are not yet recorded as finished, and return the run's id.
 
     Each batch of days is committed together with its record, so a backfill can stop at any point and

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses."""
+"""Spark sessions."""
 
 from __future__ import annotations
 
@@ -23,3 +23,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or fetch a session. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("daybook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs in one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -16,11 +16,11 @@ from daybook.operators.joins import broadcast_if_small
 from daybook.operators.ordered import TASK_ROWS
 from daybook.parallel import together
 from daybook.sources.discovery import DELIVERY_KEY, file_date, match_sources
-from daybook.sources.headers import map_headers
+from daybook.sources.headers import map_headers, split_fields
 from daybook.sources.holidays import read_calendar
 from daybook.sources.landing import FILE_KEY, LandingTable
-from daybook.sources.records import stitch
-from daybook.sources.specs import SourceSpec, vendor_spec
+from daybook.sources.records import null_if_token, stitch
+from daybook.sources.specs import SourceSpec, by_source, vendor_spec
 from daybook.storage.scratch import materialize
 
 
@@ -38,7 +38,8 @@ class Deliveries:
     def _measure(self) -> dict[str, int]:
         """One pass for the four figures that decide how the files are best read."""
         bare = r"trim(TRAILING '\r\n' FROM CAST(content AS STRING))"
-        delimiters = sorted({f"CAST(X'{spec.delimiter.encode(spec.encoding).hex()}' AS STRING)" for spec in self._specs})
+        encoded = sorted({spec.delimiter.encode(spec.encoding).hex() for spec in self._specs})
+        delimiters = [f"CAST(X'{delimiter}' AS STRING)" for delimiter in encoded]
         at_edge = " OR ".join(f"startswith({bare}, {mark}) OR endswith({bare}, {mark})" for mark in delimiters)
         files = summarize(self._lines, FILE_KEY, first="min(line_no)", lines="count(*)", cut=f"bool_or({at_edge})")
         figures = project(
@@ -96,11 +97,14 @@ class Deliveries:
     def records(self) -> DataFrame:
         """The records of the loadable files, with their fields in file order."""
         loadable = self.files.where("reason IS NULL").select("delivery_id", *DELIVERY_KEY)
-        joined = self._records.join(self._per_file(loadable), "delivery_id")
-        return joined.select(*DELIVERY_KEY, "record_no", "first_line", "line_count", "fields")
+        return project(
+            self._records.join(self._per_file(loadable), "delivery_id"),
+            *(*DELIVERY_KEY, "record_no", "first_line", "line_count"),
+            fields=f"transform({by_source(self._specs, split_fields)}, field -> {null_if_token('field')})",
+        )
 
     def rows(
-        self, source: str, columns: Sequence[str], rename: Callable[[str], str] = str, **per_file: str
+        self, spec: SourceSpec, columns: Sequence[str], rename: Callable[[str], str] = str, **per_file: str
     ) -> DataFrame:
         """The records of a source's loadable files as text ``columns``, wherever each file has them.
 
@@ -108,17 +112,18 @@ class Deliveries:
         expressions, which are computed once per file from its ``file_name`` and ``modified_at``.
         """
         places = f"transform(array({literals(columns)}), name -> int(array_position(column_names, name)) - 1)"
-        loadable = self.files.where(f"source_name = {literal(source)} AND reason IS NULL")
+        loadable = self.files.where(f"source_name = {literal(spec.name)} AND reason IS NULL")
         layouts = project(loadable, "delivery_id", *FILE_KEY, places=places, **per_file)
-        values = (f"get(fields, places[{at}])" for at in range(len(columns)))
-        joined = self._records.join(self._per_file(layouts), "delivery_id")
-        laid_out = joined.selectExpr(*values, *FILE_KEY, "first_line", *per_file)
+        split = project(self._records.join(self._per_file(layouts), "delivery_id"), "*", fields=split_fields(spec))
+        values = {f"field_{at}": f"get(fields, places[{at}])" for at in range(len(columns))}
+        picked = project(split, "*", **values)
+        laid_out = picked.selectExpr(*map(null_if_token, values), *FILE_KEY, "first_line", *per_file)
         return laid_out.toDF(*map(rename, columns), SOURCE_FILE, MODIFIED_AT, LINE_NUMBER, *per_file)
 
     def dated_rows(self, spec: SourceSpec, calendar: BusinessCalendar) -> DataFrame:
         """The declared columns of a source, with the business day that each file describes."""
         as_of = calendar.previous_business_day(file_date("file_name", spec.date_regex, spec.date_format))
-        return self.rows(spec.name, spec.column_names, **{AS_OF: as_of})
+        return self.rows(spec, spec.column_names, **{AS_OF: as_of})
 
 
 def delivered_rows(spark: SparkSession, data_dir: str, *sources: str) -> list[DataFrame]:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.sql import literal, literals
+from daybook.functions.sql import first_where, literal, literals
 from daybook.operators.frames import filter_in_place, project, summarize
 from daybook.operators.ordered import running
 from daybook.sources.headers import is_quoted, line_text, split_fields
@@ -30,8 +31,17 @@ _FILE = ("delivery_id",)
 _RECORD = (*_FILE, "source_name", "width", "record_no")
 
 
+def null_if_token(field: str) -> str:
+    return f"IF({field} IN ({literals(NULL_TOKENS)}), NULL, {field})"
+
+
+def _separators_in(text: str, spec: SourceSpec) -> str:
+    separator = literal(spec.separator)
+    return f"(octet_length({text}) - octet_length(replace({text}, {separator}))) DIV octet_length({separator})"
+
+
 def stitch(lines: DataFrame, specs: Sequence[SourceSpec], slice_lines: int | None, cut_separators: bool) -> DataFrame:
-    """One row per record: ``record_no``, ``first_line``, ``line_count``, ``fields`` and ``is_bad``.
+    """One row per record: ``record_no``, ``first_line``, ``line_count``, its whole ``text`` and ``is_bad``.
 
     ``lines`` are those after the headers, each with its file's ``delivery_id``, ``source_name`` and
     ``width`` in fields. ``slice_lines`` is None if every file fits one task. ``cut_separators`` may be
@@ -45,32 +55,31 @@ def stitch(lines: DataFrame, specs: Sequence[SourceSpec], slice_lines: int | Non
     body = filter_in_place(body, "text <> ''")
     if cut_separators:
         body = _with_open_separator(body, specs, slice_column)
-    scanned = "concat(open_separator, text)" if cut_separators else "text"
+    separators = by_source(specs, partial(_separators_in, "concat(open_separator, text)" if cut_separators else "text"))
 
-    def separators(spec: SourceSpec) -> str:
-        separator = literal(spec.separator)
-        removed = f"octet_length({scanned}) - octet_length(replace({scanned}, {separator}))"
-        return f"({removed}) DIV octet_length({separator})"
-
-    # A file of one column has no separators, and each of its lines is a record.
-    step, needed = "IF(width = 1, 1, separators)", "greatest(width - 1, 1)"
+    # A file of one column has no separators; there, each line is the one step that a record needs.
+    stepped, needed = project(body, "*", steps=f"IF(width = 1, 1, {separators})"), "greatest(width - 1, 1)"
     counted = running(
-        project(body, "*", separators=by_source(specs, separators)),
+        stepped,
         _FILE,
         ["line_no"],
         slice_column,
-        sums={"before": step},
-        maxima={"previous_line": "line_no", "previous_step_line": f"IF({step} > 0, line_no, NULL)"},
-        totals={"in_file": step},
+        sums={"before": "steps"},
+        # The previous line's number, doubled, plus one if that line took no step.
+        maxima={"previous": "2 * line_no + int(steps = 0)"},
+        totals={"in_file": "steps"},
     )
-    placed = project(
-        counted,
-        "*",
-        record_no=f"before DIV {needed} + 1",
-        is_whole=f"before % {needed} = 0 AND {step} >= {needed} AND previous_line <=> previous_step_line",
-        is_finished=f"before DIV {needed} < in_file DIV {needed}",
+    roles = {
+        "whole": f"before % {needed} = 0 AND steps >= {needed} AND coalesce(previous, 0) % 2 = 0",
+        "piece": f"before DIV {needed} < in_file DIV {needed}",
+    }
+    role = first_where(roles, otherwise="unfinished")
+    placed = project(counted, "*", record_no=f"before DIV {needed} + 1", role=role)
+    return project(
+        _assembled(placed),
+        *(*_FILE, "record_no", "first_line", "line_count", "text"),
+        is_bad=f"NOT (steps = {needed} AND {by_source(specs, _is_enclosed)})",
     )
-    return _judged(_assembled(placed), specs)
 
 
 def _assembled(placed: DataFrame) -> DataFrame:
@@ -78,32 +87,24 @@ def _assembled(placed: DataFrame) -> DataFrame:
 
     The text of a record that never ends is left out, since it could be the rest of a huge file.
     """
-    whole = project(placed.where("is_whole"), *_RECORD, "separators", "text", first_line="line_no", line_count="1L")
+    whole = project(placed.where("role = 'whole'"), *_RECORD, "steps", "text", first_line="line_no", line_count="1L")
     pieced = summarize(
-        placed.where("NOT is_whole"),
+        placed.where("role <> 'whole'"),
         _RECORD,
-        separators="sum(separators)",
-        text="array_join(sort_array(collect_list(IF(is_finished, struct(line_no, text), NULL))).text, '')",
+        steps="sum(steps)",
+        text="array_join(sort_array(collect_list(IF(role = 'piece', struct(line_no, text), NULL))).text, '')",
         first_line="min(line_no)",
         line_count="count(*)",
     )
     return whole.unionByName(pieced)
 
 
-def _judged(records: DataFrame, specs: Sequence[SourceSpec]) -> DataFrame:
-    """Split records into fields. A quote that is part of a separator neither opens nor closes one."""
-    split = project(records, "*", parts=by_source(specs, split_fields))
-    enclosed = by_source(specs, lambda spec: f"{is_quoted(spec)} AND NOT startswith(text, {literal(spec.separator)})")
-    is_sound = f"separators = width - 1 AND size(parts) = width AND octet_length(text) > 1 AND {enclosed}"
-    return project(
-        split,
-        *_FILE,
-        "record_no",
-        "first_line",
-        "line_count",
-        fields=f"transform(parts, part -> IF(part IN ({literals(NULL_TOKENS)}), NULL, part))",
-        is_bad=f"NOT ({is_sound})",
-    )
+def _is_enclosed(spec: SourceSpec) -> str:
+    """Whether a record has outer quotes of its own, which are not part of a separator."""
+    opens = f"NOT startswith(text, {literal(spec.separator)})"
+    closes = f"NOT endswith(text, {literal(spec.separator)}) OR size({split_fields(spec)}) = width"
+    single = f"width > 1 OR NOT contains(text, {literal(spec.separator)})"
+    return f"({is_quoted(spec)} AND text <> {literal(spec.quote)} AND {opens} AND ({closes}) AND ({single}))"
 
 
 def _with_open_separator(body: DataFrame, specs: Sequence[SourceSpec], slice_column: str | None) -> DataFrame:

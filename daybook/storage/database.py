@@ -14,11 +14,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.frames import project
+from daybook.session import is_local
 from daybook.storage.files import Files
 from daybook.storage.scratch import materialize, scratch_folder
 
-URL_SETTING = "spark.daybook.jdbc.url"
-SYNC_REPORT = "table_name string, inserted bigint, updated bigint, deleted bigint, unchanged bigint, published_rows bigint"
+SETTINGS = "spark.daybook.jdbc"
+SYNC_REPORT = "table_name string, inserted long, updated long, deleted long, unchanged long, published_rows long"
 
 # Rows carry a bucket of their key, by which Spark reads the table back over several connections.
 _BUCKETS = 1024
@@ -46,12 +47,18 @@ class Database:
         self._connections = connections
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> Database:
-        """The database that the session names, or for a local session an embedded one in scratch space."""
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+    def named(cls, spark: SparkSession) -> Database:
+        """The database that the session names. Its login comes from the session too, not from the URL."""
+        url, *login = (spark.conf.get(f"{SETTINGS}.{name}", None) for name in ("url", "user", "password"))
+        if not url:
+            raise RuntimeError(f"set {SETTINGS}.url to a database that all executors can reach")
+        return cls(spark, url, {name: value for name, value in zip(("user", "password"), login) if value})
+
+    @classmethod
+    def named_or_embedded(cls, spark: SparkSession) -> Database:
+        """As ``named``, but a local session that names none gets an embedded database in scratch space."""
+        if spark.conf.get(f"{SETTINGS}.url", None) or not is_local(spark):
+            return cls.named(spark)
         folder = Files(spark, scratch_folder(spark, "database")).root.removeprefix("file:")
         spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
         embedded = cls(spark, f"jdbc:derby:{folder};create=true")

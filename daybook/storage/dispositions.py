@@ -1,4 +1,7 @@
-"""The ways in which a batch of loaded rows can enter a stored table: append, merge and replace."""
+"""The ways in which a batch of loaded rows can enter a stored table: append, merge and replace.
+
+Each writes its changes and leaves the commit to the caller.
+"""
 
 from __future__ import annotations
 
@@ -12,15 +15,17 @@ from daybook.functions.sql import quoted
 from daybook.operators.casting import Field, TypedCast
 from daybook.operators.frames import local_frame, project, summarize, union_all
 from daybook.parallel import together
-from daybook.storage.warehouse import Warehouse
+from daybook.storage.warehouse import Change, Warehouse
 
 
-def append_rows(warehouse: Warehouse, table: str, batch: DataFrame) -> None:
+def append_rows(warehouse: Warehouse, table: str, batch: DataFrame) -> list[Change]:
     """Add the batch to whatever is stored."""
-    warehouse.commit(warehouse.append(table, batch, AS_OF))
+    return [warehouse.append(table, batch, AS_OF)]
 
 
-def merge_by_key(warehouse: Warehouse, table: str, batch: DataFrame, key: Sequence[Field], quarantine: str) -> None:
+def merge_by_key(
+    warehouse: Warehouse, table: str, batch: DataFrame, key: Sequence[Field], quarantine: str
+) -> list[Change]:
     """Upsert: keep each key's newest row, whole, and the time the key was first loaded.
 
     Rows whose key fails its fields go to the ``quarantine`` table. The newest row wins wherever it
@@ -38,15 +43,14 @@ def merge_by_key(warehouse: Warehouse, table: str, batch: DataFrame, key: Sequen
         latest=f"max_by(struct({', '.join(others)}), struct({', '.join(LOAD_ORDER)}))",
         first_ingested_at="min(first_ingested_at)",
     )
-    changes = together(
+    return together(
         warehouse.spark,
         lambda: warehouse.rebuild(table, merged.select(*key_names, "latest.*", "first_ingested_at")),
         lambda: warehouse.append(quarantine, cast.rejected()),
     )
-    warehouse.commit(*changes)
 
 
-def replace_by_day(warehouse: Warehouse, table: str, batch: DataFrame) -> None:
+def replace_by_day(warehouse: Warehouse, table: str, batch: DataFrame) -> list[Change]:
     """Let each day's last load in the batch replace that whole day, unless a later load is stored.
 
     Only the days that change are written. Undated rows count as one more day.
@@ -60,4 +64,4 @@ def replace_by_day(warehouse: Warehouse, table: str, batch: DataFrame) -> None:
     winners = {day: micros for day, micros in offered.items() if micros >= stored.get(day, micros)}
     loads = F.broadcast(local_frame(warehouse.spark, winners.items(), "__day date, __micros bigint"))
     kept = batch.join(loads, F.expr(f"{AS_OF} <=> __day AND unix_micros({INGESTED_AT}) = __micros"), "left_semi")
-    warehouse.commit(warehouse.replace_days(table, kept, AS_OF, winners))
+    return [warehouse.replace_days(table, kept, AS_OF, winners)]

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.session import is_local
 from daybook.storage.files import Files, new_folder
 
 # Spark hands local properties on to the threads that a job starts, so they share its scope.
@@ -23,7 +24,7 @@ def _scratch_root(spark: SparkSession) -> str:
     )
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
     return context.getCheckpointDir()

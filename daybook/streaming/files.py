@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.operators.frames import project
 from daybook.plans.ingest.loader import BATCH_FILES, Loader
-from daybook.sources.landing import Landing, name_in
+from daybook.sources.landing import Landing, LandingFolder, name_in
 from daybook.storage.warehouse import Change
 from daybook.streaming.runner import start_stream
 
 BATCH_SECONDS = 30
+SWEEP_SECONDS = 600
 
 
 def folder_arrivals(spark: SparkSession, folder: str, batch_files: int = BATCH_FILES) -> DataFrame:
@@ -36,3 +37,21 @@ def stream_files(
         return []
 
     return start_stream(loader.warehouse, "files", arrivals, load, every_seconds)
+
+
+def watch_folder(
+    loader: Loader, folder: str, every_seconds: int = BATCH_SECONDS, sweep_seconds: int = SWEEP_SECONDS
+) -> None:
+    """Load a folder's files as they land, until the stream is stopped.
+
+    Spark announces each path only once. To catch a file that is sent again under its old name, the whole
+    folder is also compared with the ledger every ``sweep_seconds``.
+    """
+    spark = loader.warehouse.spark
+    landing = LandingFolder(spark, folder)
+    query = stream_files(loader, landing, folder_arrivals(spark, folder, loader.batch_files), every_seconds)
+    try:
+        while not query.awaitTermination(sweep_seconds):
+            loader.run(landing)
+    finally:
+        query.stop()
