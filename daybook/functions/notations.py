@@ -156,7 +156,9 @@ def piece(position: int, then: Notation | None = None, delimiter: str = "-") ->
     inner = then or Notation("string")
 
     def parse(raw: str) -> str:
-        part = f"trim(split_part({raw}, {literal(delimiter)}, {position}))"
+        # Unlike split_part, these compile no pattern. The padding makes a piece past the end empty.
+        up_to = f"substring_index(concat({raw}, {literal(delimiter * position)}), {literal(delimiter)}, {position})"
+        part = f"trim(substring_index({up_to}, {literal(delimiter)}, -1))"
         return f"IF(contains({raw}, {literal(delimiter)}), {inner.read(part)}, NULL)"
 
     return Notation(inner.type_name, parse, f"a code and a label separated by {delimiter!r}")

@@ -49,23 +49,27 @@ def running(
     if slice_column is None:
         return project(rows, "*", **{name: over(sql, keys, order, before) for name, sql, _, before in measures})
 
-    one_slice = [*keys, slice_column]
-    summaries = summarize(rows, one_slice, **{name: sql for name, sql, _, _ in measures})
+    one_slice = ["__slice_hash", *keys, slice_column]
+    sliced = project(rows, "*", __slice_hash=f"xxhash64({', '.join(keys)}, {slice_column})")
     carried = project(
-        summaries,
+        summarize(sliced, one_slice, **{name: sql for name, sql, _, _ in measures}),
         **{f"__carried_{column}": column for column in one_slice},
         **{
             f"__carried_{name}": over(f"{function}({name})", keys, [slice_column], before)
             for name, _, function, before in measures
         },
     )
-    joined = rows.join(carried, F.expr(" AND ".join(f"{column} <=> __carried_{column}" for column in one_slice)))
+    # With the hash as its only key, the join leaves the rows partitioned as the window needs them. The
+    # slice itself is compared by BETWEEN, since Spark would turn any equality into a further key.
+    own, theirs = (f"struct({', '.join(prefix + column for column in one_slice)})" for prefix in ("", "__carried_"))
+    same_slice = f"__slice_hash = __carried___slice_hash AND {own} BETWEEN {theirs} AND {theirs}"
+    joined = sliced.join(carried, F.expr(same_slice))
 
     def combined(name: str, sql: str, function: str, before: bool) -> str:
         if not before:
             return f"__carried_{name}"
-        own = over(sql, one_slice, order, before)
-        return f"__carried_{name} + {own}" if function == "sum" else f"greatest(__carried_{name}, {own})"
+        in_slice = over(sql, one_slice, order, before)
+        return f"__carried_{name} + {in_slice}" if function == "sum" else f"greatest(__carried_{name}, {in_slice})"
 
     return project(joined, *rows.columns, **{measure[0]: combined(*measure) for measure in measures})
 

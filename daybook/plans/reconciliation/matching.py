@@ -32,6 +32,12 @@ STATUS_NOTES = {
 
 _AMOUNTS = ("quantity", "cash_amount", "cost")
 
+# What pairing and judging need to know of an entry.
+SCOPE_COLUMNS = (
+    *(KEY, "row_id", "is_cancelled", "description", "time_sequencer", "sequencer", *_AMOUNTS),
+    *("account_number", "cusip", "settlement_date", "trade_date"),
+)
+
 # A wholly cancelled key needs no test of its own here, as all of its entries are flagged.
 _COUNTS_AS_CANCELLED = "(is_cancelled OR is_paired) IS TRUE"
 
@@ -62,11 +68,7 @@ def cancellation_scope(enriched: DataFrame, among: DataFrame | None = None) -> D
     keys = enriched.where("is_cancelled").select(KEY).distinct()
     if among is not None:
         keys = keys.join(among, KEY)
-    entries = enriched.select(
-        *(KEY, "row_id", "is_cancelled", "description", "time_sequencer", "sequencer", *_AMOUNTS),
-        *("account_number", "cusip", "settlement_date", "trade_date"),
-    )
-    return materialize(lookup(entries, keys, [KEY], "inner"))
+    return materialize(lookup(enriched.select(*SCOPE_COLUMNS), keys, [KEY], "inner"))
 
 
 def pair_entries(scope: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:

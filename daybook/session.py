@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # A full run compiles more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM interprets longer methods instead of compiling them, and typing a wide table makes one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -37,10 +37,12 @@ class Deliveries:
 
     def _measure(self) -> dict[str, int]:
         """One pass for the four figures that decide how the files are best read."""
-        bare = r"trim(TRAILING '\r\n' FROM CAST(content AS STRING))"
-        encoded = sorted({spec.delimiter.encode(spec.encoding).hex() for spec in self._specs})
-        delimiters = [f"CAST(X'{delimiter}' AS STRING)" for delimiter in encoded]
-        at_edge = " OR ".join(f"startswith({bare}, {mark}) OR endswith({bare}, {mark})" for mark in delimiters)
+        delimiters = sorted({spec.delimiter.encode(spec.encoding).hex() for spec in self._specs})
+        at_edge = " OR ".join(
+            f"startswith(content, X'{mark}') OR endswith(content, X'{mark}') "
+            f"OR contains(content, X'{mark}0A') OR contains(content, X'{mark}0D')"
+            for mark in delimiters
+        )
         files = summarize(self._lines, FILE_KEY, first="min(line_no)", lines="count(*)", cut=f"bool_or({at_edge})")
         figures = project(
             files,
@@ -96,7 +98,7 @@ class Deliveries:
 
     def records(self) -> DataFrame:
         """The records of the loadable files, with their fields in file order."""
-        loadable = self.files.where("reason IS NULL").select("delivery_id", *DELIVERY_KEY)
+        loadable = self.files.where("reason IS NULL").select("delivery_id", *FILE_KEY)
         return project(
             self._records.join(self._per_file(loadable), "delivery_id"),
             *(*DELIVERY_KEY, "record_no", "first_line", "line_count"),
@@ -112,9 +114,10 @@ class Deliveries:
         expressions, which are computed once per file from its ``file_name`` and ``modified_at``.
         """
         places = f"transform(array({literals(columns)}), name -> int(array_position(column_names, name)) - 1)"
-        loadable = self.files.where(f"source_name = {literal(spec.name)} AND reason IS NULL")
+        of_source = f"source_name = {literal(spec.name)}"
+        records, loadable = self._records.where(of_source), self.files.where(f"{of_source} AND reason IS NULL")
         layouts = project(loadable, "delivery_id", *FILE_KEY, places=places, **per_file)
-        split = project(self._records.join(self._per_file(layouts), "delivery_id"), "*", fields=split_fields(spec))
+        split = project(records.join(self._per_file(layouts), "delivery_id"), "*", fields=split_fields(spec))
         values = {f"field_{at}": f"get(fields, places[{at}])" for at in range(len(columns))}
         picked = project(split, "*", **values)
         laid_out = picked.selectExpr(*map(null_if_token, values), *FILE_KEY, "first_line", *per_file)

@@ -15,10 +15,22 @@ from daybook.sources.specs import SourceSpec, by_source
 
 
 def line_text(spec: SourceSpec) -> str:
-    """SQL for the ``content`` of a line as text, without its line end."""
-    latin = spec.codec == "iso8859-1"
-    decoded = "decode(content, 'ISO-8859-1')" if latin else "make_valid_utf8(CAST(content AS STRING))"
-    return rf"trim(TRAILING '\r\n' FROM {decoded})"
+    """SQL for the ``content`` of a line as text, without its line end.
+
+    Trimming walks the whole text, so a quote followed by LF or CRLF is cut by position instead.
+    """
+
+    def decoded(content: str) -> str:
+        latin = spec.codec == "iso8859-1"
+        return f"decode({content}, 'ISO-8859-1')" if latin else f"make_valid_utf8(CAST({content} AS STRING))"
+
+    def cut(line_end: str) -> str:
+        ending = (spec.quote + line_end).encode(spec.encoding).hex()
+        kept = f"substr(content, 1, length(content) - {len(line_end)})"
+        return f"WHEN endswith(content, X'{ending}') THEN {decoded(kept)}"
+
+    usual = " ".join(map(cut, ("\n", "\r\n")))
+    return rf"CASE {usual} ELSE trim(TRAILING '\r\n' FROM {decoded('content')}) END"
 
 
 def split_fields(spec: SourceSpec) -> str:

@@ -77,7 +77,7 @@ def stitch(lines: DataFrame, specs: Sequence[SourceSpec], slice_lines: int | Non
     placed = project(counted, "*", record_no=f"before DIV {needed} + 1", role=role)
     return project(
         _assembled(placed),
-        *(*_FILE, "record_no", "first_line", "line_count", "text"),
+        *(*_FILE, "source_name", "record_no", "first_line", "line_count", "text"),
         is_bad=f"NOT (steps = {needed} AND {by_source(specs, _is_enclosed)})",
     )
 

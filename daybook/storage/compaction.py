@@ -24,6 +24,8 @@ def _day_column(warehouse: Warehouse, table: str) -> str:
 def files_per_day(warehouse: Warehouse, table: str) -> DataFrame:
     """The number of data files of each day, and their bytes."""
     day = _day_column(warehouse, table)
+    if not warehouse.tables[table].folders:
+        return local_frame(warehouse.spark, [], f"{day} date, file_count bigint, size_bytes bigint")
     files = warehouse.read(table).select(day, "_metadata.file_path", "_metadata.file_size").distinct()
     return summarize(files, [day], file_count="count(*)", size_bytes="sum(file_size)")
 

@@ -13,6 +13,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.functions.hashing import joined_md5
 from daybook.operators.frames import project
 from daybook.session import is_local
 from daybook.storage.files import Files
@@ -21,7 +22,9 @@ from daybook.storage.scratch import materialize, scratch_folder
 SETTINGS = "spark.daybook.jdbc"
 SYNC_REPORT = "table_name string, inserted long, updated long, deleted long, unchanged long, published_rows long"
 
-# Rows carry a bucket of their key, by which Spark reads the table back over several connections.
+# Rows carry a version id of fixed length, which any database can index whatever the key's own type,
+# and a bucket by which Spark reads the table back over several connections.
+_SYNC_COLUMNS = ("version_id", "sync_bucket")
 _BUCKETS = 1024
 _STAGING_ATTEMPTS = 3
 
@@ -66,41 +69,40 @@ class Database:
             return embedded
 
     def read(self, table: str) -> DataFrame:
-        bounds = {"column": "sync_bucket", "lowerBound": 0, "upperBound": _BUCKETS, "numPartitions": self._connections}
-        properties = {"fetchsize": "10000", **self._properties}
-        return self._spark.read.jdbc(self._url, table, properties=properties, **bounds).drop("sync_bucket")
+        """A published history, in its own columns."""
+        return self._read(table).drop(*_SYNC_COLUMNS)
 
     def sync_history(self, table: str, history: DataFrame, key: str) -> Sync:
         """Make ``table`` hold exactly the versions of ``history``, creating it if need be."""
-        rows = project(history, "*", sync_bucket=f"pmod(hash({key}), {_BUCKETS})")
+        version_id, bucket = joined_md5(key, "valid_from"), f"pmod(hash({key}), {_BUCKETS})"
+        rows = project(history, "*", version_id=version_id, sync_bucket=bucket)
         if not self._exists(table):
-            self._write(rows.limit(0), table, key)
-            self._execute(f'CREATE UNIQUE INDEX {table}_version ON {table} ("{key}", "valid_from")')
+            self._write(rows.limit(0), table)
+            self._execute(f'CREATE UNIQUE INDEX {table}_version ON {table} ("version_id")')
 
-        published = project(self.read(table), key, "valid_from", published="struct(valid_to, scd_hash)")
+        published = project(self._read(table), "version_id", published="struct(valid_to, scd_hash)")
         action = """CASE WHEN published IS NULL THEN 1 WHEN scd_hash IS NULL THEN -1
                          WHEN NOT (published <=> struct(valid_to, scd_hash)) THEN 0 END"""
-        compared = project(rows.join(published, [key, "valid_from"], "full"), *rows.columns, row_change=action)
+        compared = project(rows.join(published, "version_id", "full"), *rows.columns, row_change=action)
         difference = materialize(compared.where("row_change IS NOT NULL"))
         counts = dict(difference.groupBy("row_change").count().collect())
         if counts:
-            self._apply(table, difference, key, sum(counts.values()))
+            self._apply(table, difference, sum(counts.values()))
         inserted, updated, deleted = (counts.get(change, 0) for change in (1, 0, -1))
         total = self._count(table)
         return Sync(table, inserted, updated, deleted, total - inserted - updated, total)
 
-    def _apply(self, table: str, difference: DataFrame, key: str, size: int) -> None:
+    def _apply(self, table: str, difference: DataFrame, size: int) -> None:
         """A task that is retried after its own commit stages its rows twice; the count shows that."""
         columns = ", ".join(f'"{name}"' for name in difference.columns if name != "row_change")
         for _ in range(_STAGING_ATTEMPTS):
             staging = f"{table}_{uuid.uuid4().hex[:12]}"
-            same_version = " AND ".join(f's."{name}" = {table}."{name}"' for name in (key, "valid_from"))
+            outdated = f'SELECT "version_id" FROM {staging} WHERE "row_change" <= 0'
             try:
-                self._write(difference.repartition(self._connections, "sync_bucket"), staging, key)
+                self._write(difference.repartition(self._connections, "version_id"), staging)
                 if self._count(staging) == size:
                     return self._execute(
-                        f'DELETE FROM {table} WHERE EXISTS '
-                        f'(SELECT 1 FROM {staging} s WHERE s."row_change" <= 0 AND {same_version})',
+                        f'DELETE FROM {table} WHERE "version_id" IN ({outdated})',
                         f'INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} WHERE "row_change" >= 0',
                     )
             finally:
@@ -108,11 +110,12 @@ class Database:
                     self._execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"could not stage the {size} changes to {table} exactly once")
 
-    def _write(self, rows: DataFrame, table: str, key: str) -> None:
-        options = {"batchsize": "10000", **self._properties}
-        if dict(rows.dtypes)[key] == "string":
-            # The unbounded text type that Spark picks by default cannot be indexed everywhere.
-            options["createTableColumnTypes"] = f"{key} VARCHAR(1024)"
+    def _read(self, table: str) -> DataFrame:
+        bounds = {"column": "sync_bucket", "lowerBound": 0, "upperBound": _BUCKETS, "numPartitions": self._connections}
+        return self._spark.read.jdbc(self._url, table, properties={"fetchsize": "10000", **self._properties}, **bounds)
+
+    def _write(self, rows: DataFrame, table: str) -> None:
+        options = {"batchsize": "10000", "createTableColumnTypes": "version_id VARCHAR(32)", **self._properties}
         rows.write.jdbc(self._url, table, properties=options)
 
     def _exists(self, table: str) -> bool:

@@ -18,7 +18,7 @@ from daybook.operators.frames import project, summarize, union_all
 from daybook.parallel import together
 from daybook.period import Period
 from daybook.plans.reconciliation import matching
-from daybook.plans.snapshots.models import ACCOUNTS, TRANSACTIONS
+from daybook.plans.snapshots.models import ACCOUNTS, ENTRY_KEY, TRANSACTIONS
 from daybook.storage.scratch import materialize
 from daybook.storage.warehouse import Change, Warehouse
 from daybook.streaming.runner import start_stream
@@ -29,11 +29,16 @@ CANCELLATION_STATUSES = "live.cancellation_statuses"
 ORPHANED_ENTRIES = "live.orphaned_entries"
 
 
+def _only(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.select(*dict.fromkeys([*columns, *ROW_ORIGIN]))
+
+
 def follow_cash_totals(
     warehouse: Warehouse, journal: DataFrame, period: Period, every_seconds: int | None = None
 ) -> StreamingQuery:
     """Keep the entries and net cash per day, currency and entry type in ``CASH_TOTALS``."""
-    entries = LiveTable(warehouse, "entries_for_cash_totals", TRANSACTIONS, period)
+    needed = (*ENTRY_KEY, "currency", "transaction_code", "is_cancelled", "cash_amount")
+    entries = LiveTable(warehouse, "entries_for_cash_totals", TRANSACTIONS, period, lambda rows: _only(rows, *needed))
 
     def write_batch(batch: DataFrame) -> list[Change]:
         upsert = entries.upsert(batch)
@@ -52,7 +57,7 @@ def follow_cash_totals(
 def _affected_keys(upsert: Upsert) -> DataFrame:
     """The match keys that gain or lose an entry: a version that stays is there before and after."""
     key = [matching.KEY, "settlement_date"]
-    versions = summarize(matching.enrich(upsert.after.unionByName(upsert.before)), [*key, *ROW_ORIGIN], seen="count(*)")
+    versions = summarize(upsert.after.unionByName(upsert.before), [*key, *ROW_ORIGIN], seen="count(*)")
     return materialize(versions.where("seen = 1").select(*key).distinct())
 
 
@@ -60,7 +65,11 @@ def follow_cancellations(
     warehouse: Warehouse, journal: DataFrame, period: Period, every_seconds: int | None = None
 ) -> StreamingQuery:
     """Keep the status of each match key that has a cancelled entry in ``CANCELLATION_STATUSES``."""
-    entries = LiveTable(warehouse, "entries_for_cancellations", TRANSACTIONS, period)
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return _only(matching.enrich(rows), *ENTRY_KEY, *matching.SCOPE_COLUMNS)
+
+    entries = LiveTable(warehouse, "entries_for_cancellations", TRANSACTIONS, period, keyed)
 
     def write_batch(batch: DataFrame) -> list[Change]:
         upsert = entries.upsert(batch)
@@ -71,7 +80,7 @@ def follow_cancellations(
         nearby = entries.with_upsert(upsert, period.days).where(
             f"settlement_date IS NULL OR settlement_date IN ({settled})"
         )
-        scope = matching.cancellation_scope(matching.enrich(nearby), among=keys)
+        scope = matching.cancellation_scope(nearby, among=keys)
         statuses = matching.key_statuses(matching.judge_keys(scope, matching.pair_entries(scope), period.cutover))
         if CANCELLATION_STATUSES in warehouse.tables:
             statuses = warehouse.read(CANCELLATION_STATUSES).join(keys, matching.KEY, "left_anti").unionByName(statuses)
@@ -84,8 +93,9 @@ def follow_orphans(
     warehouse: Warehouse, journal: DataFrame, account_rows: DataFrame, period: Period, every_seconds: int | None = None
 ) -> StreamingQuery:
     """Keep, in ``ORPHANED_ENTRIES``, the accounts that have entries on a day but no row for it yet."""
-    entries = LiveTable(warehouse, "entries_for_orphans", TRANSACTIONS, period)
-    accounts = LiveTable(warehouse, "accounts_for_orphans", ACCOUNTS, period, columns=ACCOUNTS.key)
+    needed = (*ENTRY_KEY, "cash_amount")
+    entries = LiveTable(warehouse, "entries_for_orphans", TRANSACTIONS, period, lambda rows: _only(rows, *needed))
+    accounts = LiveTable(warehouse, "accounts_for_orphans", ACCOUNTS, period, lambda rows: _only(rows, *ACCOUNTS.grain))
 
     def write_batch(batch: DataFrame) -> list[Change]:
         new_entries, new_accounts = together(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -43,17 +43,22 @@ class LiveTable:
     """A snapshot table that takes in bronze rows in any order.
 
     It keeps each row's file and line, so that a stored version can be compared with one that comes later.
-    With ``columns``, only those are stored beside the key, although all are still judged.
+    ``shape`` may add or drop other columns of the typed rows, once, as they arrive.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, model: SnapshotModel, period: Period, columns: Sequence[str] = ()
+        self,
+        warehouse: Warehouse,
+        name: str,
+        model: SnapshotModel,
+        period: Period,
+        shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.table, self.quarantine = f"live.{name}", f"quarantine.live_{name}"
         self._warehouse = warehouse
         self._model = replace(model, stamps=(*model.stamps, SOURCE_FILE, LINE_NUMBER))
         self._period = period
-        self._columns = list(dict.fromkeys([*model.grain, *columns, *self._model.stamps])) if columns else ["*"]
+        self._shape = shape
 
     def upsert(self, batch: DataFrame) -> Upsert:
         """Write the days that a batch touches, with the newest readable version of each record."""
@@ -61,7 +66,7 @@ class LiveTable:
         snapshot = Snapshot(self._model, batch, self._period)
         arrived, quarantined = together(
             warehouse.spark,
-            lambda: materialize(snapshot.versions.select(*self._columns)),
+            lambda: materialize(self._shape(snapshot.versions)),
             lambda: warehouse.append(self.quarantine, snapshot.cast.rejected()),
         )
         days = distinct_days(arrived, day)

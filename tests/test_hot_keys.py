@@ -40,6 +40,15 @@ def test_running_aggregates_do_not_depend_on_the_slices(spark):
         assert rows(found, "at", "so_far", "peak", "overall") == [expected(key, at) for key, at, _ in records]
 
 
+def test_slicing_shuffles_the_rows_only_once(spark, configure):
+    configure(SMALL_PARTITIONS)
+    table = spark.range(1000).selectExpr("nullif(id % 2, 0) AS key", "id", "id DIV 10 AS part", "string(id) AS payload")
+    plan = executed_plan(running(table, ["key"], ["id"], "part", sums={"before": "id"})).split("== Initial Plan")[0]
+    above_join, _, below_join = plan.partition("Join")
+    assert "Exchange" not in above_join
+    assert below_join.partition("Range")[0].count("Exchange") == 1
+
+
 def test_a_hot_group_is_ranked_by_many_tasks(spark, configure):
     configure(SMALL_PARTITIONS | {"spark.sql.shuffle.partitions": "32"})
     table = spark.range(20_000).selectExpr("IF(id % 4 = 0, id % 100, -1) AS key", "md5(string(id)) AS text")
