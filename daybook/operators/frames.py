@@ -49,6 +49,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Compute a frame once for the jobs inside the block. Its lineage stays, so lost parts are rebuilt."""
     frame.persist()
     try:
+        frame.count()
         yield frame
     finally:
         frame.unpersist()

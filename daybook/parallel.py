@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 12
 
 
 def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -1,8 +1,12 @@
-"""Same-day foreign keys: whatever a row points to must be in its parent's snapshot of that day."""
+"""Same-day foreign keys: whatever a row points to must be in its parent table on that day.
+
+All keys of all tables are brought into one shape, so that any number of checks takes one anti-join.
+Children are counted per value first: a value that most rows share enters that join once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,34 +27,64 @@ from daybook.sources.tables import read_extracts
 from daybook.storage.scratch import materialize
 from daybook.storage.warehouse import Warehouse
 
+_TARGET = ["parent_model", "audit_date", "key"]
 
-def missing_parents(
-    child: str, parent: str, key: ForeignKey, children: DataFrame, day: str, parents: DataFrame
-) -> DataFrame:
-    """One row per day and key value that the parent lacks, with the number of rows that name it.
 
-    Children are counted per value first, so a value that most rows share enters the join once.
-    """
-    named = summarize(children, [day, *key.columns], orphan_rows="count(*)")
-    return project(
-        orphans(named, parents, key.mapping | {day: AS_OF}),
+def _as_text(columns: Iterable[str]) -> str:
+    return f"array({', '.join(f'string({column})' for column in columns)})"
+
+
+def _named_keys(child: str, rows: DataFrame, day: str, parents: Mapping[ForeignKey, str]) -> DataFrame:
+    """One row for each parent key that a table's rows name. A key with a null in it names nothing."""
+    pointers = ", ".join(
+        f"{literal(', '.join(key.columns))}, {literal(parent)}, "
+        f"IF({' OR '.join(f'{column} IS NULL' for column in key.columns)}, NULL, {_as_text(key.columns)})"
+        for key, parent in parents.items()
+    )
+    stacked = project(
+        rows,
+        f"stack({len(parents)}, {pointers}) AS (child_column, parent_model, key)",
         child_model=literal(child),
-        child_column=literal(", ".join(key.columns)),
-        parent_model=literal(parent),
         audit_date=day,
-        key_value=f"concat_ws(', ', {', '.join(f'string({column})' for column in key.columns)})",
-        orphan_rows="orphan_rows",
+    )
+    return stacked.where("key IS NOT NULL")
+
+
+def _known_keys(parent: str, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return project(rows, parent_model=literal(parent), audit_date=AS_OF, key=_as_text(columns))
+
+
+def _missing_parents(named: Iterable[DataFrame], known: Iterable[DataFrame]) -> DataFrame:
+    counted = summarize(union_all(named), ["child_model", "child_column", *_TARGET], orphan_rows="count(*)")
+    return orphans(counted, union_all(known), {column: column for column in _TARGET}).selectExpr(
+        "child_model", "child_column", "parent_model", "audit_date", "array_join(key, ', ') AS key_value", "orphan_rows"
+    )
+
+
+def snapshot_orphans(children: Sequence[SnapshotModel], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per foreign key, day and value that the parent lacks, given the snapshots by source."""
+    parents = {key: MODELS[key.parent] for model in children for key in model.foreign_keys}
+    return _missing_parents(
+        (
+            _named_keys(m.name, tables[m.source], m.day_column, {key: parents[key].name for key in m.foreign_keys})
+            for m in children
+        ),
+        (_known_keys(parent.name, tables[parent.source], parent.key) for parent in dict.fromkeys(parents.values())),
     )
 
 
-def foreign_key_audits(model: SnapshotModel, rows: DataFrame, parents: Mapping[str, DataFrame]) -> list[Audit]:
-    """The model's foreign key audits, given its parents by source. They warn but never block."""
+def foreign_key_audits(model: SnapshotModel, tables: Mapping[str, DataFrame]) -> list[Audit]:
+    """One audit per foreign key of the model. They share a table of findings, and warn but never block."""
+    if not model.foreign_keys:
+        return []
+    findings = snapshot_orphans([model], tables)
     return [
         Audit(
             model.name,
             f"fk_{'_'.join(key.columns)}",
-            missing_parents(model.name, MODELS[key.parent].name, key, rows, model.day_column, parents[key.parent]),
-            failing_rows="sum(orphan_rows)",
+            findings,
+            failing_rows=f"sum(orphan_rows) FILTER (WHERE child_column = {literal(', '.join(key.columns))})",
+            filed_under="foreign_keys",
         )
         for key in model.foreign_keys
     ]
@@ -61,15 +95,17 @@ def audit_foreign_keys_same_day(
 ) -> DataFrame:
     """Find and store, across all daily tables, the clients, accounts and securities that are named but absent."""
     snapshots = Snapshots(spark, data_dir, period)
+    children = [model for model in EXTRACT_MODELS if model.foreign_keys]
+    parents = {key.parent for model in children for key in model.foreign_keys}
 
     def key_columns(model: SnapshotModel) -> DataFrame:
-        columns = dict.fromkeys([*model.grain, *(column for key in model.foreign_keys for column in key.columns)])
-        return snapshots.computed(model, list(columns))
+        if model not in children:
+            return materialize(snapshots.keys(model))
+        own = model.grain if model.source in parents else [model.day_column]
+        return snapshots.computed(model, [*own, *(name for key in model.foreign_keys for name in key.columns)])
 
-    keys = {model.source: rows for model, rows in zip(EXTRACT_MODELS, for_each(spark, key_columns, EXTRACT_MODELS))}
-    audits = for_each(spark, lambda model: foreign_key_audits(model, keys[model.source], keys), EXTRACT_MODELS)
-    findings = union_all(audit.findings for of_model in audits for audit in of_model)
-    return (warehouse or Warehouse.in_scratch(spark)).store("audit.foreign_keys", findings)
+    tables = {model.source: rows for model, rows in zip(EXTRACT_MODELS, for_each(spark, key_columns, EXTRACT_MODELS))}
+    return (warehouse or Warehouse.in_scratch(spark)).store("audit.foreign_keys", snapshot_orphans(children, tables))
 
 
 def audit_crs_composite_key(spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD) -> DataFrame:
@@ -78,7 +114,7 @@ def audit_crs_composite_key(spark: SparkSession, data_dir: str, period: Period =
 
     def residences() -> DataFrame:
         (delivered,) = delivered_rows(spark, data_dir, model.source)
-        return materialize(Snapshot(model, delivered, period).rows().select(*model.grain))
+        return Snapshot(model, delivered, period).versions.select(*model.grain).distinct()
 
     records, clients, parties = together(
         spark, residences, lambda: materialize(snapshots.keys(CLIENTS)), lambda: materialize(snapshots.keys(PARTIES))
@@ -92,23 +128,24 @@ def audit_crs_composite_key(spark: SparkSession, data_dir: str, period: Period =
     )
 
 
-def declared_key_orphans(spec: SourceSpec, tables: Mapping[str, DataFrame], today: date) -> DataFrame:
-    """The findings of the foreign keys that a source's spec declares, given bronze tables by source.
+def declared_key_orphans(specs: Sequence[SourceSpec], tables: Mapping[str, DataFrame], today: date) -> DataFrame:
+    """The findings of the foreign keys that source specs declare, given the bronze tables by source.
 
     Both sides are read as the parent's snapshot or spec reads them. A parent counts once it is
     delivered, even if another of its columns would put it in quarantine.
     """
-
-    def findings(key: ForeignKey) -> DataFrame:
-        fields_for = MODELS[key.parent].fields if key.parent in MODELS else vendor_spec(key.parent).typed_fields
-        notations = {field.name: field.notation for field in fields_for(today)}
-        own = [Field(column, notations[theirs]) for column, theirs in key.mapping.items()]
-        children = TypedCast(tables[spec.name], own, [AS_OF]).tolerant()
-        parent_key = [Field(name, notations[name]) for name in key.mapping.values()]
-        parents = TypedCast(tables[key.parent], parent_key, [AS_OF])
-        return missing_parents(spec.name, key.parent, key, children, AS_OF, parents.tolerant())
-
-    return union_all(map(findings, spec.foreign_keys))
+    named, known = [], {}
+    for spec in specs:
+        for key in spec.foreign_keys:
+            fields_for = MODELS[key.parent].fields if key.parent in MODELS else vendor_spec(key.parent).typed_fields
+            notations = {field.name: field.notation for field in fields_for(today)}
+            own = [Field(column, notations[theirs]) for column, theirs in key.mapping.items()]
+            children = TypedCast(tables[spec.name], own, [AS_OF]).tolerant()
+            named.append(_named_keys(spec.name, children, AS_OF, {key: key.parent}))
+            theirs = [Field(name, notations[name]) for name in key.mapping.values()]
+            parents = TypedCast(tables[key.parent], theirs, [AS_OF]).tolerant()
+            known[key.parent] = _known_keys(key.parent, parents, key.mapping.values())
+    return _missing_parents(named, known.values())
 
 
 def audit_declared_foreign_keys(spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD) -> DataFrame:
@@ -120,5 +157,4 @@ def audit_declared_foreign_keys(spark: SparkSession, data_dir: str, period: Peri
         lambda: read_extracts(spark, data_dir, ("clients", "accounts", "securities"), spread=False),
     )
     tables = {source: rows.where(period.covers(AS_OF)) for source, rows in (landed | loaded).items()}
-    specs = [spec for spec in map(vendor_spec, delivered) if spec.foreign_keys]
-    return union_all(for_each(spark, lambda spec: declared_key_orphans(spec, tables, period.today), specs))
+    return declared_key_orphans([vendor_spec(source) for source in delivered], tables, period.today)

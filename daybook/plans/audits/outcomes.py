@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,17 +22,21 @@ OUTCOME_SCHEMA = "model string, audit_name string, is_blocking boolean, failing_
 
 @dataclass(frozen=True)
 class Audit:
-    """A query on ``model`` that should find nothing. ``failing_rows`` counts what it does find."""
+    """A query on ``model`` that should find nothing. ``failing_rows`` counts what it does find.
+
+    Audits that count different parts of the same findings are ``filed_under`` one name.
+    """
 
     model: str
     name: str
     findings: DataFrame
     blocking: bool = False
     failing_rows: str = "count(*)"
+    filed_under: str = ""
 
     @property
     def table(self) -> str:
-        return f"audit.{self.model}__{self.name}"
+        return f"audit.{self.model}__{self.filed_under or self.name}"
 
 
 class Outcome(NamedTuple):
@@ -51,23 +56,31 @@ class BlockingAuditError(RuntimeError):
         self.outcomes = list(outcomes)
 
 
+def _outcome(audit: Audit, failing_rows: int) -> Outcome:
+    verdict = "PASS" if not failing_rows else "BLOCK" if audit.blocking else "WARN"
+    if failing_rows:
+        log.warning("%s: %s found %d rows, listed in %s", verdict, audit.name, failing_rows, audit.table)
+    return Outcome(audit.model, audit.name, audit.blocking, failing_rows, verdict)
+
+
 def run_audits(warehouse: Warehouse, audits: Sequence[Audit]) -> list[Outcome]:
     """Evaluate all audits. Each one's table gets its latest findings; ``audit.results`` gains a row."""
-    if not audits:
+    by_table: dict[str, list[Audit]] = {}
+    for audit in audits:
+        by_table.setdefault(audit.table, []).append(audit)
+    if not by_table:
         return []
 
-    def evaluate(audit: Audit) -> tuple[Change, Outcome]:
-        findings = warehouse.rebuild(audit.table, audit.findings)
-        failing = warehouse.preview(findings).selectExpr(audit.failing_rows).collect()[0][0] or 0
-        verdict = "PASS" if not failing else "BLOCK" if audit.blocking else "WARN"
-        if failing:
-            log.warning("%s: %s found %d rows, listed in %s", verdict, audit.name, failing, audit.table)
-        return findings, Outcome(audit.model, audit.name, audit.blocking, failing, verdict)
+    def evaluate(sharing: Sequence[Audit]) -> tuple[Change, list[Outcome]]:
+        findings = warehouse.rebuild(sharing[0].table, sharing[0].findings)
+        (counts,) = warehouse.preview(findings).selectExpr(*(audit.failing_rows for audit in sharing)).collect()
+        return findings, [_outcome(audit, count or 0) for audit, count in zip(sharing, counts)]
 
-    changes, outcomes = zip(*for_each(warehouse.spark, evaluate, audits))
+    changes, per_table = zip(*for_each(warehouse.spark, evaluate, by_table.values()))
+    outcomes = list(chain.from_iterable(per_table))
     results = project(local_frame(warehouse.spark, outcomes, OUTCOME_SCHEMA), "*", audited_at="current_timestamp()")
     warehouse.commit(*changes, warehouse.append(RESULTS, results.coalesce(1)))
-    return list(outcomes)
+    return outcomes
 
 
 def raise_if_blocked(outcomes: Sequence[Outcome]) -> None:

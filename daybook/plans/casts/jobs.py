@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.columns import AS_OF, LINE_NUMBER, MODIFIED_AT, ROW_ORIGIN, SOURCE_FILE
 from daybook.functions import notations, vendor
 from daybook.operators.casting import ERRORS, Field, TypedCast
-from daybook.operators.frames import cached, project, summarize, union_all
+from daybook.operators.frames import project, summarize, union_all
 from daybook.parallel import for_each
 from daybook.period import OPENING_PERIOD
 from daybook.sources.deliveries import Deliveries, delivered_rows
 from daybook.sources.landing import LandingTable
 from daybook.sources.specs import vendor_spec
 from daybook.sources.tables import read_extract
+from daybook.storage.scratch import materialize
 from daybook.storage.warehouse import Warehouse
 
-# What people type into the vendor's screens for a value they don't have.
-TYPED_NULL_WORDS = ("", "NULL", "N/A", "NA")
+# Words that stand for a missing value, trimmed and in any case.
+NULL_WORDS = ("", "NULL", "N/A", "NA")
 
 
 def cast_distinct_rows(bronze: DataFrame, typed_fields: Sequence[Field]) -> TypedCast:
@@ -73,7 +74,7 @@ def cast_with_error_lists(
             vendor.LONG_DATE, notations.month_day_year(2, latest=date(today.year, 12, 31))
         ),
     }
-    typed_fields = [Field(name, notation.with_null_words(TYPED_NULL_WORDS)) for name, notation in readings.items()]
+    typed_fields = [Field(name, notation.with_null_words(NULL_WORDS)) for name, notation in readings.items()]
     positions = project(
         cast_distinct_rows(read_extract(spark, data_dir, "positions"), typed_fields).explained(),
         *ROW_ORIGIN,
@@ -81,8 +82,8 @@ def cast_with_error_lists(
         errors=f"transform({ERRORS}, e -> struct(e.source_column, e.target_type, e.source_value))",
     )
     tables = {"typed.positions": "size(errors) = 0", "typed.positions_with_errors": "size(errors) > 0"}
-    with cached(positions):
-        warehouse.commit(*for_each(spark, lambda name: warehouse.rebuild(name, positions.where(tables[name])), tables))
+    typed = materialize(positions)
+    warehouse.commit(*for_each(spark, lambda name: warehouse.rebuild(name, typed.where(tables[name])), tables))
     return union_all(map(warehouse.read, tables))
 
 

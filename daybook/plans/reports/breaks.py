@@ -22,7 +22,7 @@ from daybook.plans.reconciliation.matching import REVERSAL_CODES
 from daybook.plans.snapshots.build import Snapshots
 from daybook.plans.snapshots.models import ACCOUNTS, POSITIONS, TRADES, TRANSACTIONS
 
-# Fund units are reported to fewer places than they are booked, so smaller differences are no break.
+# A holding may be off by this many units without being reported.
 QUANTITY_TOLERANCE = "0.01"
 
 

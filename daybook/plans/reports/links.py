@@ -17,7 +17,7 @@ from daybook.plans.snapshots.build import Snapshots
 from daybook.plans.snapshots.models import CLIENTS, PARTIES, SECURITIES, TRADES
 from daybook.storage.scratch import materialize
 
-# What the vendor's screens take when a tax number is not known.
+# The vendor's placeholder for an unknown tax number.
 PLACEHOLDER_TAX_NUMBER = "000000000"
 
 

@@ -23,7 +23,7 @@ from daybook.storage.warehouse import Warehouse
 
 SCORECARD = "models.cancellation_scorecard"
 
-# The description is left out on purpose: it is often rewritten when an entry is cancelled.
+# What is known of an entry when it is booked.
 TRAITS = {
     "adviser": "ia_code",
     "entry_type": "transaction_code",

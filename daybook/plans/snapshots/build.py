@@ -76,11 +76,14 @@ class Snapshot:
         model, days = self.model, self.period.days
         if self._strict:
             return [warehouse.replace_days(model.table, self.rows(), model.day_column, days)]
-        with cached(self.cast.explained()) as judged:
+        in_period, explained = self.period.covers(model.day_column), self.cast.explained()
+        if model.reads_all_loads:
+            explained = filter_in_place(explained, f"{FAILED} OR {in_period}")
+        with cached(explained) as judged:
             rejected, readable = judged.where(FAILED).drop(FAILED), judged.where(f"NOT {FAILED}").drop(FAILED, ERRORS)
-            in_period = self.period.covers(model.day_column)
             kept = self.latest(readable.where(in_period))
-            writes = [partial(warehouse.replace_days, model.table, kept, model.day_column, days)]
+            # The rows of a single day need no further shuffle to end up in files of even size.
+            writes = [partial(warehouse.replace_days, model.table, kept, model.day_column, days, len(days) == 1)]
             if model.reads_all_loads:
                 writes.append(partial(warehouse.rebuild, model.quarantine, rejected))
             else:
@@ -101,15 +104,23 @@ def restate(warehouse: Warehouse, model: SnapshotModel, bronze: DataFrame, perio
 
 
 class Snapshots:
-    """The snapshots of a data folder's bronze tables, for jobs that use them without storing them."""
+    """The snapshots of a data folder's bronze tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str, period: Period) -> None:
         self._spark = spark
         self._data_dir = data_dir
-        self._period = period
+        self.period = period
+
+    def bronze(self, model: SnapshotModel) -> DataFrame:
+        """The model's bronze table. One day is too small a part of a modest table to be worth spreading."""
+        return read_extract(self._spark, self._data_dir, model.source, spread=self.period.start < self.period.end)
 
     def of(self, model: SnapshotModel) -> Snapshot:
-        return Snapshot(model, read_extract(self._spark, self._data_dir, model.source), self._period)
+        return Snapshot(model, self.bronze(model), self.period)
+
+    def store(self, warehouse: Warehouse, *models: SnapshotModel) -> None:
+        """Replace the period's days of these models in a warehouse."""
+        for_each(self._spark, lambda model: restate(warehouse, model, self.bronze(model), self.period), models)
 
     def rows(self, model: SnapshotModel) -> DataFrame:
         return self.of(model).rows()
@@ -121,20 +132,22 @@ class Snapshots:
         """Columns of a snapshot, typed once, for a job that reads them several times."""
         return materialize(self.rows(model).select(*columns))
 
-    def on_day(self, day: date) -> Snapshots:
-        return Snapshots(self._spark, self._data_dir, self._period.between(day, day))
+    def on_day(self, day: date | None) -> Snapshots:
+        """The snapshots of one day, or of the period's last if no day is given."""
+        day = day or self.period.end
+        return Snapshots(self._spark, self._data_dir, self.period.between(day, day))
 
     def latest_day(self, model: SnapshotModel) -> date | None:
         """The last day on which a daily list has a readable row, found without typing the earlier days."""
         bronze = read_extract(self._spark, self._data_dir, model.source, spread=False)
-        for day in reversed(distinct_days(bronze.where(self._period.covers(AS_OF)), AS_OF)):
-            if not Snapshot(model, bronze, self._period.between(day, day)).versions.isEmpty():
+        for day in reversed(distinct_days(bronze.where(self.period.covers(AS_OF)), AS_OF)):
+            if not Snapshot(model, bronze, self.period.between(day, day)).versions.isEmpty():
                 return day
         return None
 
     def on_latest_day(self, leader: SnapshotModel, *others: SnapshotModel) -> list[DataFrame]:
         """The computed rows of each model on the leader's latest day."""
-        that_day = self.on_day(self.latest_day(leader) or self._period.end)
+        that_day = self.on_day(self.latest_day(leader))
         return for_each(self._spark, that_day.computed, (leader, *others))
 
     def keys(self, model: SnapshotModel) -> DataFrame:

@@ -44,8 +44,8 @@ def _build(
         lambda: restate(warehouse, model, bronze(), period),
         *(partial(parent_keys, source) for source in sources),
     )
-    built = warehouse.read(model.table, period.days)
-    run_audits(warehouse, foreign_key_audits(model, built, dict(zip(sources, parents))))
+    tables = {model.source: warehouse.read(model.table, period.days), **dict(zip(sources, parents))}
+    run_audits(warehouse, foreign_key_audits(model, tables))
     return warehouse.read(model.table)
 
 

@@ -47,17 +47,13 @@ def build_strictly(warehouse: Warehouse, model: SnapshotModel, bronze: DataFrame
     tallies = [
         project(bronze.where(period.covers(AS_OF)), AS_OF, was_read="TRUE"),
         project(warehouse.read(model.table, sound_days), AS_OF, was_published="TRUE"),
-        local_frame(warehouse.spark, [row.asDict(recursive=True).values() for row in failed], failures.schema),
     ]
-    return summarize(
-        project(union_all(tallies), "*", model=literal(model.name), as_of_date=AS_OF),
-        ["model", "as_of_date"],
-        rows_read="count(was_read)",
-        bad_rows="coalesce(sum(bad_rows), 0)",
-        bad_columns="flatten(collect_list(bad_columns))",
-        status="IF(count(bad_rows) > 0, 'FAILED', 'PUBLISHED')",
-        rows_published="count(was_published)",
-        example="get(collect_list(example), 0)",
+    counts = summarize(union_all(tallies), [AS_OF], rows_read="count(was_read)", rows_published="count(was_published)")
+    failed_days = local_frame(warehouse.spark, [row.asDict(recursive=True).values() for row in failed], failures.schema)
+    return counts.join(failed_days, AS_OF, "left").selectExpr(
+        *(f"{literal(model.name)} AS model", f"{AS_OF} AS as_of_date", "rows_read"),
+        *("coalesce(bad_rows, 0) AS bad_rows", "coalesce(bad_columns, array()) AS bad_columns"),
+        *("IF(bad_rows > 0, 'FAILED', 'PUBLISHED') AS status", "rows_published", "example"),
     )
 
 

@@ -21,7 +21,7 @@ from daybook.sources.holidays import read_calendar
 from daybook.sources.landing import FILE_KEY, LandingTable
 from daybook.sources.records import null_if_token, stitch
 from daybook.sources.specs import SourceSpec, by_source, vendor_spec
-from daybook.storage.scratch import materialize
+from daybook.storage.scratch import materialize, materialize_counted
 
 
 class Deliveries:
@@ -62,7 +62,8 @@ class Deliveries:
         opening = self._lines.where(f"line_no <= {self._shape['last_header_line']}")
         first_lines = summarize(opening, FILE_KEY, line_no="min(line_no)", content="min_by(content, line_no)")
         mapped = map_headers(match_sources(first_lines, self._specs), self._specs)
-        return materialize(project(mapped, "*", delivery_id="monotonically_increasing_id()"))
+        numbered = project(mapped, "*", delivery_id="monotonically_increasing_id()")
+        return materialize_counted(numbered, self._shape["file_count"])
 
     @cached_property
     def _records(self) -> DataFrame:
@@ -91,7 +92,7 @@ class Deliveries:
             reason="coalesce(header_problem, IF(bad_line IS NULL, NULL, 'bad_record'))",
             record_count="coalesce(records, 0)",
         )
-        return materialize(verdicts)
+        return materialize_counted(verdicts, self._shape["file_count"])
 
     def rejects(self) -> DataFrame:
         return self.files.where("reason IS NOT NULL").select(*DELIVERY_KEY, "reason", "missing_columns", "bad_line")

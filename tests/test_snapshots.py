@@ -103,7 +103,8 @@ def test_the_latest_day_is_one_with_a_readable_row(spark, tmp_path):
 
 def test_a_parent_on_another_day_does_not_help(spark, warehouse):
     children = snapshot(spark, KYC, means("1", "1"), means("1", "1", TUE), means(None, "1"))
-    (audit,) = foreign_key_audits(KYC, children, {"clients": snapshot(spark, CLIENTS, {"client_code": "1"})})
+    clients = snapshot(spark, CLIENTS, {"client_code": "1"})
+    (audit,) = foreign_key_audits(KYC, {KYC.source: children, CLIENTS.source: clients})
     run_audits(warehouse, [audit])
     assert rows(warehouse.read(audit.table), "audit_date", "key_value") == [(TUE, "1")]
     assert rows(warehouse.read(RESULTS), "audit_name", "failing_rows", "outcome") == [("fk_client_code", 1, "WARN")]
