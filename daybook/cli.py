@@ -11,24 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.period import OPENING_PERIOD, Period
 from daybook.plans.audits.outcomes import BlockingAuditError
-from daybook.plans.history.store import merge_history, rebuild_history
+from daybook.plans.history.store import merge_history
 from daybook.plans.ingest.current import refresh_current
 from daybook.plans.ingest.loader import BATCH_FILES, Loader, bronze_table
 from daybook.plans.ingest.status import delivery_status, file_outcomes
+from daybook.plans.reports.stored import REPORTS, store_report
 from daybook.plans.runs.catalog import offer_everything
 from daybook.plans.runs.full_run import build_warehouse, gate_report
-from daybook.plans.snapshots.models import ACCOUNTS, CLIENTS, DAILY_LISTS, MODELS
+from daybook.plans.snapshots.models import (
+    ACCOUNTS,
+    CLIENTS,
+    DAILY_LISTS,
+    MODELS,
+    POSITIONS,
+    TRANSACTIONS,
+    SnapshotModel,
+)
 from daybook.plans.snapshots.schedule import BATCH_DAYS, backfill
 from daybook.session import build_session
 from daybook.sources.holidays import load_calendar, read_holiday_files
 from daybook.sources.landing import LandingFolder
 from daybook.sources.specs import VENDOR_FORMATS, SpecError, load_specs, vendor_spec
 from daybook.sources.tables import read_extracts
-from daybook.storage.compaction import compact
+from daybook.storage.compaction import compact, compact_log
 from daybook.storage.database import Database
 from daybook.storage.scratch import scratch_scope
-from daybook.storage.warehouse import SchemaError, Warehouse
+from daybook.storage.warehouse import SchemaError, UnavailableError, Warehouse
 from daybook.streaming.files import BATCH_SECONDS, watch_folder
+from daybook.streaming.journal import follow_cancellations, follow_cash_totals, follow_orphans
+from daybook.streaming.upsert import LiveTable, bronze_stream
 
 log = logging.getLogger("daybook")
 
@@ -99,16 +110,44 @@ def run_backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def run_history(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """merge new snapshot days into the client and account histories, and publish them"""
-    update = rebuild_history if args.rebuild else merge_history
     for model in (CLIENTS, ACCOUNTS):
-        history = update(warehouse, model, warehouse.read(model.table), warehouse.days(model.table))
+        history = merge_history(warehouse, model, warehouse.read(model.table), warehouse.days(model.table), args.since)
         if args.publish:
             print(Database.named(warehouse.spark).sync_history(f"{model.source}_history", history, model.key[0]))
 
 
+def run_report(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """rebuild one report from the stored tables, into reports.<name>"""
+    _show(store_report(warehouse, args.name, _period(args)), args)
+
+
+def run_follow(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """keep a live table current from folders that receive bronze rows as Parquet files"""
+    period, pace = _period(args), args.every_seconds
+
+    def feed(model: SnapshotModel) -> DataFrame:
+        return bronze_stream(warehouse.spark, f"{args.feeds}/{model.source}", model, period)
+
+    match args.table:
+        case "positions":
+            query = LiveTable(warehouse, "positions", POSITIONS, period).follow(feed(POSITIONS), pace)
+        case "cash-totals":
+            query = follow_cash_totals(warehouse, feed(TRANSACTIONS), period, pace)
+        case "cancellations":
+            query = follow_cancellations(warehouse, feed(TRANSACTIONS), period, pace)
+        case _:
+            query = follow_orphans(warehouse, feed(TRANSACTIONS), feed(ACCOUNTS), period, pace)
+    query.awaitTermination()
+
+
 def run_compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """merge the small files of a table"""
-    _show(compact(warehouse, args.table).where("files_after < files_before"), args)
+    if args.table not in warehouse.tables:
+        raise UnavailableError(f"there is no table {args.table}, only {', '.join(sorted(warehouse.tables))}")
+    if warehouse.tables[args.table].partition_by:
+        _show(compact(warehouse, args.table).where("files_after < files_before"), args)
+    else:
+        compact_log(warehouse, args.table)
 
 
 def run_leftovers(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -128,7 +167,7 @@ def _show(rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    landing, specs, store, today, period = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    landing, specs, store, today, period, extracts = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     landing.add_argument("landing", help="folder of delivered files")
     landing.add_argument("--holidays", help="folder of holiday files (default: the landing folder)")
     landing.add_argument("--batch-files", type=int, default=BATCH_FILES, help="files per commit (default: %(default)s)")
@@ -140,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     period.add_argument("--start", required=True, help="first day to build", **day)
     period.add_argument("--end", required=True, help="last day to build", **day)
     period.add_argument("--cutover", default=OPENING_PERIOD.cutover, help="first day of the warehouse", **day)
-    period.add_argument("--extracts", help="read bronze_<source>.parquet from this folder, not from the warehouse")
+    extracts.add_argument("--extracts", help="read bronze_<source>.parquet from this folder, not from the warehouse")
 
     parser = argparse.ArgumentParser(prog="daybook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -157,15 +196,20 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(run_status, landing, specs, store)
     add(run_current, store, specs, today).add_argument("source", help="for example clients")
-    build = add(run_build, store, period, today)
+    build = add(run_build, store, period, today, extracts)
     build.add_argument("--audits", choices=("enforce", "record"), default="enforce", help="whether audits may block")
     build.add_argument("--strict", action="store_true", help="fail on an unreadable value instead of quarantining")
-    add(run_backfill, store, period, today).add_argument(
+    add(run_backfill, store, period, today, extracts).add_argument(
         "--batch-days", type=int, default=BATCH_DAYS, help="days per commit (default: %(default)s)"
     )
     history = add(run_history, store)
-    history.add_argument("--rebuild", action="store_true", help="start over, as is needed after a restatement")
+    history.add_argument("--since", help="merge again from this day on, after it was restated", **day)
     history.add_argument("--publish", action="store_true", help="update the database named by spark.daybook.jdbc.url")
+    add(run_report, store, period, today).add_argument("name", choices=REPORTS, metavar="name", help="%(choices)s")
+    follow = add(run_follow, store, period, today)
+    follow.add_argument("table", choices=("positions", "cash-totals", "cancellations", "orphans"))
+    follow.add_argument("feeds", help="folder with one subfolder per source")
+    follow.add_argument("--every-seconds", type=int, help="keep running at this pace (default: catch up and stop)")
     add(run_compact, store).add_argument("table", help="for example bronze.positions")
     add(run_leftovers, store)
     add(run_sql, store, today).add_argument("query", help="Spark SQL; the table silver.x is called silver_x")
@@ -174,13 +218,16 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "start" in args and args.end < args.start:
+        parser.error("--end lies before --start")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = spark or build_session()
     try:
         with scratch_scope(spark):
             args.run(Warehouse(spark, args.warehouse), args)
-    except (SpecError, SchemaError, FileNotFoundError) as problem:
+    except (SpecError, SchemaError, UnavailableError, FileNotFoundError) as problem:
         log.error("%s", problem)
         return EXIT_BAD_INPUT
     except BlockingAuditError as blocked:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from daybook.functions.sql import literals
+from daybook.functions.sql import is_in
 
 LOOKBACK_DAYS = 31
 
@@ -21,7 +21,7 @@ class BusinessCalendar:
     closed_days: tuple[date, ...] = ()
 
     def is_closed(self, day: str) -> str:
-        return f"({day} IN ({literals(self.closed_days)}))" if self.closed_days else "FALSE"
+        return is_in(day, self.closed_days)
 
     def is_business_day(self, day: str) -> str:
         return f"(NOT ({is_weekend(day)} OR {self.is_closed(day)}))"

@@ -42,6 +42,12 @@ def literals(values: Iterable[object]) -> str:
     return ", ".join(literal(value) for value in values)
 
 
+def is_in(value: str, allowed: Iterable[object]) -> str:
+    """Predicate: ``value`` is one of ``allowed``, of which there may be none."""
+    listed = literals(allowed)
+    return f"({value} IN ({listed}))" if listed else "FALSE"
+
+
 def mapped(value: str, table: Mapping[object, object]) -> str:
     """Look ``value`` up in a short code table; a value that is not listed gives null."""
     entries = literals(item for entry in table.items() for item in entry)

@@ -51,9 +51,9 @@ def cast_with_null_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def tolerant_cast_trades(spark: SparkSession, data_dir: str, today: date = OPENING_PERIOD.today) -> DataFrame:
     """Type the fills, amounts and flags of trades by their declared casts; unreadable values become null."""
     columns = [
-        *("trade_number", "account_number"),
+        "trade_number", "account_number",
         *(f"fill_{measure}_{fill}" for measure in ("quantity", "price") for fill in range(1, 6)),
-        *("gross_amount", "commission", "net_amount", "cancel_number", "principal_trade", "cancelled", "cancel"),
+        "gross_amount", "commission", "net_amount", "cancel_number", "principal_trade", "cancelled", "cancel",
     ]
     declared = vendor_spec("trades").typed_fields(today, columns)
     typed = cast_distinct_rows(read_extract(spark, data_dir, "trades"), declared).tolerant()

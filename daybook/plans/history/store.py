@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from daybook.columns import AS_OF
-from daybook.functions.sql import literals
+from daybook.functions.sql import is_in, literal
 from daybook.operators.history import versions
 from daybook.plans.snapshots.models import SnapshotModel
 from daybook.storage.warehouse import Warehouse
@@ -28,23 +28,34 @@ def last_merged_day(warehouse: Warehouse, model: SnapshotModel) -> date | None:
 
 
 def rebuild_history(warehouse: Warehouse, model: SnapshotModel, snapshot: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Replace the history by that of a snapshot's sorted ``days``, as is needed after a restatement."""
+    """Replace the history by that of a snapshot's sorted ``days``."""
     table, (key,) = history_table(model), model.key
     rebuilt = warehouse.rebuild(table, versions(snapshot, key, days), "valid_to")
     warehouse.commit(rebuilt, marks={table: days[-1].isoformat() if days else None})
     return warehouse.read(table)
 
 
-def merge_history(warehouse: Warehouse, model: SnapshotModel, snapshot: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Merge those of a snapshot's sorted ``days`` that follow the last merged day; return the history."""
+def merge_history(
+    warehouse: Warehouse, model: SnapshotModel, snapshot: DataFrame, days: Sequence[date], since: date | None = None
+) -> DataFrame:
+    """Merge those of a snapshot's sorted ``days`` that follow the last merged day; return the history.
+
+    After a restatement, pass its first day as ``since``. The history is then taken back to how it stood
+    on the day before, and only the versions that ended later are written again.
+    """
     table, (key,), last = history_table(model), model.key, last_merged_day(warehouse, model)
+    restated = bool(last and since and since <= last)
+    if restated:
+        last = max((day for day in days if day < since), default=None)
     new_days = [day for day in days if last is None or day > last]
-    new_rows = snapshot.where(f"{AS_OF} IN ({literals(new_days or [None])})")
+    new_rows = snapshot.where(is_in(AS_OF, new_days))
     if last is None:
         return rebuild_history(warehouse, model, new_rows, new_days)
-    if new_days:
-        continued = versions(new_rows, key, [last, *new_days], open_versions=warehouse.read(table, [None]))
-        merged = warehouse.replace_days(table, continued, "valid_to", [None, *new_days])
-        warehouse.commit(merged, marks={table: new_days[-1].isoformat()})
+    if new_days or restated:
+        unsettled = {None, *new_days, *(day for day in warehouse.days(table) if day > last)}
+        open_then = warehouse.read(table, unsettled).where(f"valid_from <= {literal(last)}")
+        continued = versions(new_rows, key, [last, *new_days], open_then)
+        merged = warehouse.replace_days(table, continued, "valid_to", unsettled)
+        warehouse.commit(merged, marks={table: max(new_days, default=last).isoformat()})
         warehouse.tidy(table)
     return warehouse.read(table)

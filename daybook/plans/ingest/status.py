@@ -55,7 +55,7 @@ def delivery_status(outcomes: DataFrame, sources: Sequence[str], calendar: Busin
     }
     return project(
         counted,
-        *("source_name", "file_date", f"{found} AS files_found", "files_loaded", "files_rejected", "rows_loaded"),
+        "source_name", "file_date", f"{found} AS files_found", "files_loaded", "files_rejected", "rows_loaded",
         status=first_where(statuses, otherwise="OK"),
     )
 
@@ -79,6 +79,6 @@ def table_columns(warehouse: Warehouse, specs: Sequence[SourceSpec]) -> DataFram
             fill.append(values.selectExpr(f"inline(array({', '.join(counts)}))").toDF(*fill[0].columns))
     is_declared = by_source(specs, lambda spec: f"column_name IN ({literals(spec.column_names)})")
     return delivered.join(union_all(fill), ["source_name", "column_name"]).selectExpr(
-        *("source_name", "column_name", f"{is_declared} AS is_declared"),
-        *("added_by_run", "file_count", "total_rows", "filled_rows"),
+        "source_name", "column_name", f"{is_declared} AS is_declared",
+        "added_by_run", "file_count", "total_rows", "filled_rows",
     )

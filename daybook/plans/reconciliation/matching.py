@@ -34,8 +34,8 @@ _AMOUNTS = ("quantity", "cash_amount", "cost")
 
 # What pairing and judging need to know of an entry.
 SCOPE_COLUMNS = (
-    *(KEY, "row_id", "is_cancelled", "description", "time_sequencer", "sequencer", *_AMOUNTS),
-    *("account_number", "cusip", "settlement_date", "trade_date"),
+    KEY, "row_id", "is_cancelled", "description", "time_sequencer", "sequencer", *_AMOUNTS,
+    "account_number", "cusip", "settlement_date", "trade_date",
 )
 
 # A wholly cancelled key needs no test of its own here, as all of its entries are flagged.
@@ -54,8 +54,8 @@ def enrich(transactions: DataFrame) -> DataFrame:
         "*",
         cancel_match_key=joined_md5("account_number", "cusip", "settlement_date", "currency", *unsigned, original_code),
         row_id=joined_md5(
-            *("process_date", "time_sequencer", "account_number", "cusip", "trade_date", "settlement_date"),
-            *("currency", "transaction_code", *_AMOUNTS, "journal_reference_number", "description"),
+            "process_date", "time_sequencer", "account_number", "cusip", "trade_date", "settlement_date",
+            "currency", "transaction_code", *_AMOUNTS, "journal_reference_number", "description",
         ),
     )
 
@@ -80,7 +80,7 @@ def pair_entries(scope: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     side = f"int(sign(coalesce({', '.join(f'nullif({amount}, 0)' for amount in _AMOUNTS)})))"
     sided = project(
         scope,
-        *(KEY, "time_sequencer", "row_id", "sequencer"),
+        KEY, "time_sequencer", "row_id", "sequencer",
         side=side,
         unflagged="is_cancelled IS NOT TRUE",
         wording="coalesce(description, '')",
@@ -134,7 +134,7 @@ def key_statuses(judged: DataFrame) -> DataFrame:
     """The published columns of ``judge_keys``, with a note for the reader."""
     return project(
         judged,
-        *(KEY, "total_rows", "cancelled_rows", "paired_cancelled_rows", "is_in_coverage", "cancellation_recon_status"),
+        KEY, "total_rows", "cancelled_rows", "paired_cancelled_rows", "is_in_coverage", "cancellation_recon_status",
         cancellation_note=mapped("cancellation_recon_status", STATUS_NOTES),
     )
 

@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import AS_OF
 from daybook.functions.sql import first_where, literals, total
-from daybook.operators.casting import Field
 from daybook.operators.days import distinct_days, with_nearest_days, with_neighbour_days
 from daybook.operators.frames import project, summarize, union_all
 from daybook.parallel import together
 from daybook.period import OPENING_PERIOD, Period
 from daybook.plans.reconciliation.matching import REVERSAL_CODES
 from daybook.plans.snapshots.build import Snapshots
-from daybook.plans.snapshots.models import ACCOUNTS, POSITIONS, TRADES, TRANSACTIONS
+from daybook.plans.snapshots.models import ACCOUNTS, DETAILED_TRADES, POSITIONS, TRANSACTIONS
 
 # A holding may be off by this many units without being reported.
 QUANTITY_TOLERANCE = "0.01"
@@ -52,8 +51,7 @@ def trade_breaks(trades: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def trade_journal_match(spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD) -> DataFrame:
     """Reconcile trades with their journal entries, and list those that lack one side or differ in size."""
-    trades = TRADES.with_fields(Field("reference_number"))
-    return trade_breaks(*Snapshots(spark, data_dir, period).each(trades, TRANSACTIONS))
+    return trade_breaks(*Snapshots(spark, data_dir, period).each(DETAILED_TRADES, TRANSACTIONS))
 
 
 def holding_breaks(positions: DataFrame, transactions: DataFrame, days: Sequence[date], period: Period) -> DataFrame:
@@ -76,8 +74,8 @@ def holding_breaks(positions: DataFrame, transactions: DataFrame, days: Sequence
     )
     return project(
         with_neighbour_days(rolled, "as_of_date", days).where("previous_day IS NOT NULL"),
-        *(*holding, "as_of_date", "previous_day AS previous_date"),
-        *("previous_quantity", "current_quantity", "journal_change"),
+        *holding, "as_of_date", "previous_day AS previous_date",
+        "previous_quantity", "current_quantity", "journal_change",
         difference="CAST(current_quantity - previous_quantity - journal_change AS DECIMAL(28, 3))",
     ).where(f"abs(difference) > {QUANTITY_TOLERANCE}")
 

@@ -17,7 +17,7 @@ from daybook.operators.joins import lookup
 from daybook.parallel import together
 from daybook.period import OPENING_PERIOD, Period
 from daybook.plans.snapshots.build import Snapshots
-from daybook.plans.snapshots.models import ACCOUNTS, CLIENTS, RESTRICTIONS, SECURITIES, TRADES
+from daybook.plans.snapshots.models import ACCOUNTS, CLIENTS, DETAILED_TRADES, RESTRICTIONS, SECURITIES, TRADES
 from daybook.sources.deliveries import delivered_rows
 from daybook.sources.specs import vendor_spec
 
@@ -69,7 +69,7 @@ def restriction_breaches(
 
     probe = ["client_code", "process_date", "action", "scope"]
     effects = restrictions.selectExpr(
-        *("client_code", f"{AS_OF} AS process_date", "restriction_code"),
+        "client_code", f"{AS_OF} AS process_date", "restriction_code",
         f"{scope('account_number', 'security_class_code')} AS scope",
         "stack(2, 'B', buy_effect, 'S', sell_effect) AS (action, effect)",
     )
@@ -95,8 +95,8 @@ def restriction_breaches(
 
 def restricted_trade_breaches(spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD) -> DataFrame:
     """Flag purchases and sales that were made while a client or account restriction applied."""
-    trades = TRADES.with_fields(Field("action"))
-    return restriction_breaches(*Snapshots(spark, data_dir, period).each(trades, ACCOUNTS, SECURITIES, RESTRICTIONS))
+    tables = Snapshots(spark, data_dir, period).each(DETAILED_TRADES, ACCOUNTS, SECURITIES, RESTRICTIONS)
+    return restriction_breaches(*tables)
 
 
 def forms_owed(document_rows: DataFrame, clients: DataFrame, today: date) -> DataFrame:
@@ -107,7 +107,7 @@ def forms_owed(document_rows: DataFrame, clients: DataFrame, today: date) -> Dat
     current = newest(listed.dropna(subset=["client_code", "code"]), ["client_code", "code"], DELIVERY_ORDER)
     owed = project(
         current.where("date_received IS NULL"),
-        *("client_code", "code", f"{day} AS as_of_date", "date_requested"),
+        "client_code", "code", f"{day} AS as_of_date", "date_requested",
         days_outstanding=f"datediff({day}, date_requested)",
     )
     advisers = project(clients.where(f"{AS_OF} = {day}"), "client_code", "ia_code", client_status="status")

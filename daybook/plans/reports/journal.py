@@ -130,7 +130,7 @@ def in_cad(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     rate = "IF(currency = 'CAD', CAST(1 AS DECIMAL(18, 6)), rate)"
     return project(
         transactions.join(F.broadcast(rates), ["currency", "process_date"], "left"),
-        *(*ENTRY_KEY, "currency", "cash_amount"),
+        *ENTRY_KEY, "currency", "cash_amount",
         rate=rate,
         rate_date="IF(currency = 'CAD', process_date, rate_date)",
         cash_cad=f"CAST(cash_amount * {rate} AS DECIMAL(38, 3))",

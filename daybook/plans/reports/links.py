@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.sql import mapped
-from daybook.functions.vendor import INTEGER, SHORT_DATE
-from daybook.operators.casting import Field
 from daybook.operators.frames import project, summarize, union_all
 from daybook.operators.graph import connected_components, follow_links
 from daybook.operators.joins import lookup
 from daybook.period import OPENING_PERIOD, Period
 from daybook.plans.snapshots.build import Snapshots
-from daybook.plans.snapshots.models import CLIENTS, PARTIES, SECURITIES, TRADES
+from daybook.plans.snapshots.models import CLIENTS, DETAILED_TRADES, PARTIES, SECURITIES
 from daybook.storage.scratch import materialize
 
 # The vendor's placeholder for an unknown tax number.
@@ -52,10 +48,7 @@ def correction_chains(trades: DataFrame) -> DataFrame:
 
 def trade_correction_chains(spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD) -> DataFrame:
     """Trace each cancellation or rebooking back to the original trade. An unreadable link counts as none."""
-    model = TRADES.with_fields(
-        Field("cancel_number", replace(INTEGER, expects=None)), Field("cancel_date", replace(SHORT_DATE, expects=None))
-    )
-    return correction_chains(Snapshots(spark, data_dir, period).rows(model))
+    return correction_chains(Snapshots(spark, data_dir, period).rows(DETAILED_TRADES))
 
 
 def client_groups(clients: DataFrame, parties: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 
 from daybook.plans.reconciliation.publish import effective_view, enriched_view
 from daybook.plans.validation.jobs import journal_violations_view
-from daybook.storage.warehouse import Warehouse
+from daybook.storage.warehouse import UnavailableError, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -20,5 +20,5 @@ def offer_everything(warehouse: Warehouse, today: date) -> None:
     for offer in (enriched_view, effective_view, partial(journal_violations_view, today=today)):
         try:
             offer(warehouse)
-        except LookupError as unavailable:
+        except UnavailableError as unavailable:
             log.warning("a view is not offered: %s", unavailable)

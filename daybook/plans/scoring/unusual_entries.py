@@ -64,7 +64,7 @@ def score_unusual_entries(transactions: DataFrame, accounts: DataFrame) -> DataF
     entries = materialize(
         project(
             lookup(transactions, profiles, ["account_number"]),
-            *(*ENTRY_KEY, "transaction_code", "currency", "cash_amount"),
+            *ENTRY_KEY, "transaction_code", "currency", "cash_amount",
             account="coalesce(account_number, '')",
             peers="coalesce(peer_group, 'unknown')",
             kind="concat_ws(' ', transaction_code, currency, CAST(sign(cash_amount) AS INT))",
@@ -85,7 +85,7 @@ def score_unusual_entries(transactions: DataFrame, accounts: DataFrame) -> DataF
     share = f"(of_kind - 1 + {PEER_WEIGHT} * peers_of_kind / of_peers) / (of_account - 1 + {PEER_WEIGHT})"
     surprised = project(
         centred,
-        *(*ENTRY_KEY, "transaction_code", "currency", "cash_amount"),
+        *ENTRY_KEY, "transaction_code", "currency", "cash_amount",
         usual_amount="try_cast(sign(cash_amount) * exp(mean) AS DECIMAL(18, 3))",
         amount_surprise=f"coalesce({DEGREES_OF_FREEDOM + 1} / 2 * log1p({deviation} / {DEGREES_OF_FREEDOM}), 0)",
         kind_surprise=f"abs(ln({share}))",

@@ -52,10 +52,6 @@ class SnapshotModel:
     def grain(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys((*self.key, self.day_column)))
 
-    def with_fields(self, *extra: Field) -> SnapshotModel:
-        """The same model with further columns of the kept rows."""
-        return replace(self, fields=lambda today: [*self.fields(today), *extra])
-
 
 def _client_fields(today: date) -> list[Field]:
     short_date, long_date = vendor.past_dates(today)
@@ -220,6 +216,16 @@ def _trade_fields(today: date) -> list[Field]:
     ]
 
 
+def _detailed_trade_fields(today: date) -> list[Field]:
+    """The further fields are not judged: where they are unreadable they are null, and the row stays."""
+    return [
+        *_trade_fields(today),
+        *fields(TEXT, "action", "reference_number"),
+        Field("cancel_number", replace(INTEGER, expects=None)),
+        Field("cancel_date", replace(SHORT_DATE, expects=None)),
+    ]
+
+
 def _transaction_fields(today: date) -> list[Field]:
     return [
         Field("cusip", CUSIP),
@@ -295,6 +301,9 @@ TAX_RESIDENCES = SnapshotModel(
     stamps=(AS_OF,),
 )
 
+# The rows of the trades snapshot, with the further columns that some reports need.
+DETAILED_TRADES = replace(TRADES, fields=_detailed_trade_fields)
+
 DAILY_LISTS = (CLIENTS, ACCOUNTS, ADDRESSES, PARTIES, KYC, RESTRICTIONS, SECURITIES, POSITIONS)
 EXTRACT_MODELS = (*DAILY_LISTS, TRADES, TRANSACTIONS)
 MODELS = {model.source: model for model in (*EXTRACT_MODELS, TAX_RESIDENCES)}

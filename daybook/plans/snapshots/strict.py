@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import AS_OF
-from daybook.functions.sql import literal, literals
+from daybook.functions.sql import is_in, literal
 from daybook.operators.casting import ERRORS
 from daybook.operators.frames import local_frame, project, summarize, union_all
 from daybook.parallel import for_each
@@ -41,7 +41,7 @@ def build_strictly(warehouse: Warehouse, model: SnapshotModel, bronze: DataFrame
         log.error("%s failed for %s: %d unreadable rows, such as %s = %r", model.name, day, bad_rows, *value)
 
     sound_days = sorted(set(period.days) - {row[AS_OF] for row in failed})
-    sound = Snapshot(model, bronze.where(f"{AS_OF} IN ({literals(sound_days or [None])})"), period)
+    sound = Snapshot(model, bronze.where(is_in(AS_OF, sound_days)), period)
     warehouse.commit(warehouse.replace_days(model.table, sound.latest(sound.cast.tolerant()), AS_OF, sound_days))
 
     tallies = [
@@ -51,9 +51,9 @@ def build_strictly(warehouse: Warehouse, model: SnapshotModel, bronze: DataFrame
     counts = summarize(union_all(tallies), [AS_OF], rows_read="count(was_read)", rows_published="count(was_published)")
     failed_days = local_frame(warehouse.spark, [row.asDict(recursive=True).values() for row in failed], failures.schema)
     return counts.join(failed_days, AS_OF, "left").selectExpr(
-        *(f"{literal(model.name)} AS model", f"{AS_OF} AS as_of_date", "rows_read"),
-        *("coalesce(bad_rows, 0) AS bad_rows", "coalesce(bad_columns, array()) AS bad_columns"),
-        *("IF(bad_rows > 0, 'FAILED', 'PUBLISHED') AS status", "rows_published", "example"),
+        f"{literal(model.name)} AS model", f"{AS_OF} AS as_of_date", "rows_read",
+        "coalesce(bad_rows, 0) AS bad_rows", "coalesce(bad_columns, array()) AS bad_columns",
+        "IF(bad_rows > 0, 'FAILED', 'PUBLISHED') AS status", "rows_published", "example",
     )
 
 

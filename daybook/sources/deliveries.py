@@ -102,7 +102,7 @@ class Deliveries:
         loadable = self.files.where("reason IS NULL").select("delivery_id", *FILE_KEY)
         return project(
             self._records.join(self._per_file(loadable), "delivery_id"),
-            *(*DELIVERY_KEY, "record_no", "first_line", "line_count"),
+            *DELIVERY_KEY, "record_no", "first_line", "line_count",
             fields=f"transform({by_source(self._specs, split_fields)}, field -> {null_if_token('field')})",
         )
 

@@ -11,7 +11,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.functions.sql import literals
+from daybook.functions.sql import is_in
 from daybook.operators.frames import local_frame, project, summarize
 from daybook.operators.joins import lookup
 from daybook.operators.ordered import running
@@ -53,7 +53,7 @@ class LandingTable:
         return summarize(self.rows, FILE_KEY, size_bytes="sum(length(content))")
 
     def lines(self, names: Sequence[str] | None = None) -> DataFrame:
-        return self.rows if names is None else self.rows.where(f"file_name IN ({literals(names)})")
+        return self.rows if names is None else self.rows.where(is_in("file_name", names))
 
     def indexed(self, wanted: DataFrame) -> LandingTable:
         spark = self.rows.sparkSession

@@ -23,8 +23,8 @@ from daybook.storage.scratch import materialize
 
 # Field values that stand for a missing value. They must match exactly.
 NULL_TOKENS = (
-    *("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan"),
-    *("#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
+    "#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
 _FILE = ("delivery_id",)
@@ -77,7 +77,7 @@ def stitch(lines: DataFrame, specs: Sequence[SourceSpec], slice_lines: int | Non
     placed = project(counted, "*", record_no=f"before DIV {needed} + 1", role=role)
     return project(
         _assembled(placed),
-        *(*_FILE, "source_name", "record_no", "first_line", "line_count", "text"),
+        *_FILE, "source_name", "record_no", "first_line", "line_count", "text",
         is_bad=f"NOT (steps = {needed} AND {by_source(specs, _is_enclosed)})",
     )
 

@@ -16,6 +16,8 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields
 from datetime import date
 from functools import cache
+from importlib import resources
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import Any
 
@@ -25,7 +27,7 @@ from daybook.functions.notations import Notation
 from daybook.functions.sql import literal
 from daybook.operators.casting import Field
 
-VENDOR_FORMATS = Path(__file__).with_name("formats")
+VENDOR_FORMATS = resources.files(__package__) / "formats"
 
 DISPOSITIONS = ("merge", "append", "replace")
 STRATEGIES = ("incremental", "snapshot")
@@ -251,10 +253,11 @@ def check_distinct(specs: Sequence[SourceSpec]) -> None:
     _require(not repeats, f"sources declared more than once: {repeats}")
 
 
-def load_specs(folder: str | Path) -> tuple[SourceSpec, ...]:
+def load_specs(folder: str | Traversable) -> tuple[SourceSpec, ...]:
     """Read and check all specs in a folder."""
     specs = []
-    for path in sorted(Path(folder).glob("*.toml")):
+    entries = (Path(folder) if isinstance(folder, str) else folder).iterdir()
+    for path in sorted((entry for entry in entries if entry.name.endswith(".toml")), key=lambda entry: entry.name):
         try:
             specs.append(parse_spec(tomllib.loads(path.read_text(encoding="utf-8"))))
         except (SpecError, tomllib.TOMLDecodeError) as error:

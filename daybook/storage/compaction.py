@@ -1,4 +1,4 @@
-"""Merge the small files that daily loads leave in a table that is partitioned by day."""
+"""Merge the small files that daily loads leave in a table."""
 
 from __future__ import annotations
 
@@ -53,3 +53,9 @@ def compact(warehouse: Warehouse, table: str, target_bytes: int = TARGET_FILE_BY
     counted = local_frame(spark, [row[:2] for row in before], "__day date, files_before bigint")
     report = files_per_day(warehouse, table).join(F.broadcast(counted), F.expr(f"{day} <=> __day"))
     return report.selectExpr(day, "files_before", "file_count AS files_after")
+
+
+def compact_log(warehouse: Warehouse, table: str) -> None:
+    """Rewrite a table without partitions, such as the ledger, which gains a small file with every commit."""
+    warehouse.store(table, warehouse.read(table).hint("rebalance"))
+    warehouse.tidy(table)

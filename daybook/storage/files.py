@@ -49,6 +49,9 @@ class Files:
             if status.isFile():
                 yield status.getPath().getName(), status.getModificationTime(), status.getLen()
 
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path(f"{self.root}/{name}"))
+
     def size(self) -> int:
         """The bytes in the root file, or in all files below the root folder."""
         return self._fs.getContentSummary(self._path(self.root)).getLength()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.columns import AS_OF, ROW_ORIGIN
-from daybook.functions.sql import literals, total
+from daybook.functions.sql import is_in, total
 from daybook.operators.checks import orphans
 from daybook.operators.days import distinct_days
 from daybook.operators.frames import project, summarize, union_all
@@ -76,10 +76,8 @@ def follow_cancellations(
         affected = _affected_keys(upsert)
         keys = affected.select(matching.KEY)
         # A key's entries may lie on any day but share a settlement date, by which the scan skips files.
-        settled = literals(distinct_days(affected, "settlement_date") or [None])
-        nearby = entries.with_upsert(upsert, period.days).where(
-            f"settlement_date IS NULL OR settlement_date IN ({settled})"
-        )
+        settled = is_in("settlement_date", distinct_days(affected, "settlement_date"))
+        nearby = entries.with_upsert(upsert, period.days).where(f"settlement_date IS NULL OR {settled}")
         scope = matching.cancellation_scope(nearby, among=keys)
         statuses = matching.key_statuses(matching.judge_keys(scope, matching.pair_entries(scope), period.cutover))
         if CANCELLATION_STATUSES in warehouse.tables:

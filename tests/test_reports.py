@@ -2,12 +2,19 @@
 
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
-from daybook.operators.casting import Field
 from daybook.operators.frames import local_frame
 from daybook.plans.reports.assets import household_values
 from daybook.plans.reports.compliance import restriction_breaches
 from daybook.plans.reports.journal import daily_cad_rates, in_cad
-from daybook.plans.snapshots.models import ACCOUNTS, CLIENTS, POSITIONS, RESTRICTIONS, SECURITIES, TRADES, TRANSACTIONS
+from daybook.plans.snapshots.models import (
+    ACCOUNTS,
+    CLIENTS,
+    DETAILED_TRADES,
+    POSITIONS,
+    RESTRICTIONS,
+    SECURITIES,
+    TRANSACTIONS,
+)
 from tests.support import PERIOD, entry, rows, snapshot
 
 
@@ -40,7 +47,7 @@ def test_each_applicable_restriction_counts_once(spark):
         limit | {"restriction_code": "4", "buy_effect_code": None, "sell_effect_code": "E"},
     ]
     breaches = restriction_breaches(
-        snapshot(spark, TRADES.with_fields(Field("action")), *trades),
+        snapshot(spark, DETAILED_TRADES, *trades),
         snapshot(spark, ACCOUNTS, {"account_number": "1", "client_code": "7"}),
         snapshot(spark, SECURITIES, {"cusip": "AAA", "security_class_code": "EQ"}),
         snapshot(spark, RESTRICTIONS, *limits),

@@ -35,10 +35,10 @@ def test_the_newest_readable_version_wins(spark, warehouse):
     loaded = bronze(
         spark,
         KYC,
-        *(means("1", "30", **{INGESTED_AT: at(1)}), means("001", "10"), means("1", "??", **{INGESTED_AT: at(2)})),
-        *(means("2", "40", **{SOURCE_FILE: "later.txt"}), means("2", "50")),
-        *(means(None, "60"), means(None, "70")),
-        *(means("1", "80", TUE), means("3", "90", None)),
+        means("1", "30", **{INGESTED_AT: at(1)}), means("001", "10"), means("1", "??", **{INGESTED_AT: at(2)}),
+        means("2", "40", **{SOURCE_FILE: "later.txt"}), means("2", "50"),
+        means(None, "60"), means(None, "70"),
+        means("1", "80", TUE), means("3", "90", None),
     )
     restate(warehouse, KYC, loaded, PERIOD)
     expected = [(None, MON, 70), (1, MON, 30), (1, TUE, 80), (2, MON, 40)]

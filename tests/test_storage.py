@@ -7,7 +7,7 @@ from daybook.functions.vendor import INTEGER
 from daybook.operators.casting import Field
 from daybook.operators.frames import local_frame
 from daybook.plans.snapshots.models import KYC
-from daybook.storage.compaction import compact
+from daybook.storage.compaction import compact, compact_log
 from daybook.storage.dispositions import append_rows, merge_by_key, replace_by_day
 from daybook.storage.files import Files
 from daybook.storage.scratch import materialize, scratch_scope
@@ -59,6 +59,12 @@ def test_an_empty_table_keeps_its_columns(spark, warehouse):
     assert warehouse.store(TABLE, things(spark), "day").dtypes == [("day", "date"), ("n", "int")]
 
 
+def test_the_last_of_many_commits_is_found(warehouse):
+    for number in range(1, 20):
+        warehouse.commit(marks={"number": number})
+        assert reopened(warehouse).marks == {"number": number}
+
+
 def test_a_second_writer_is_refused(spark, warehouse):
     other = reopened(warehouse)
     warehouse.store(TABLE, things(spark, (MON, 1)))
@@ -108,6 +114,15 @@ def test_compaction_keeps_every_row_even_when_it_is_stopped(spark, warehouse):
     assert warehouse.leftovers() == []
 
 
+def test_an_empty_table_and_a_log_can_be_compacted(spark, warehouse):
+    warehouse.store(TABLE, things(spark), "day")
+    assert rows(compact(warehouse, TABLE)) == []
+    for number in range(3):
+        warehouse.commit(warehouse.append("ops.log", things(spark, (MON, number))))
+    compact_log(warehouse, "ops.log")
+    assert (rows(warehouse.read("ops.log"), "n"), len(warehouse.read("ops.log").inputFiles())) == ([0, 1, 2], 1)
+
+
 def test_a_large_day_is_compacted_into_several_files(spark, warehouse):
     large = spark.range(0, 8000, 1, 8).selectExpr("DATE '2026-03-02' AS day", "md5(string(id)) AS text")
     warehouse.commit(warehouse.append(TABLE, large, "day", arranged=True))
