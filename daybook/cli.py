@@ -37,9 +37,10 @@ from daybook.storage.compaction import compact, compact_log
 from daybook.storage.database import Database
 from daybook.storage.scratch import scratch_scope
 from daybook.storage.warehouse import SchemaError, UnavailableError, Warehouse
+from daybook.streaming.batches import bronze_stream
 from daybook.streaming.files import BATCH_SECONDS, watch_folder
 from daybook.streaming.journal import follow_cancellations, follow_cash_totals, follow_orphans
-from daybook.streaming.upsert import LiveTable, bronze_stream
+from daybook.streaming.upsert import LiveTable
 
 log = logging.getLogger("daybook")
 
@@ -130,7 +131,7 @@ def run_follow(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
     match args.table:
         case "positions":
-            query = LiveTable(warehouse, "positions", POSITIONS, period).follow(feed(POSITIONS), pace)
+            query = LiveTable(warehouse, POSITIONS, period).follow(feed(POSITIONS), pace)
         case "cash-totals":
             query = follow_cash_totals(warehouse, feed(TRANSACTIONS), period, pace)
         case "cancellations":

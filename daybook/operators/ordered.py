@@ -7,6 +7,8 @@ slice gets a window of its own, and learns from one summary row per slice what c
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,27 @@ from daybook.storage.scratch import materialize
 # The most rows of one group that a single task is asked to sort.
 TASK_ROWS = 200_000
 
-_PRECEDING = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_CARRIED = "__carried_"
+
+
+@dataclass(frozen=True)
+class _Measure:
+    name: str
+    function: Literal["sum", "max"]
+    value: str
+    whole_group: bool = False
+
+    def over(self, value: str, partition: Sequence[str], order: Sequence[str]) -> str:
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'UNBOUNDED FOLLOWING' if self.whole_group else '1 PRECEDING'}"
+        sql = f"{self.function}({value}) OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame})"
+        return f"coalesce({sql}, 0)" if self.function == "sum" else sql
+
+    def continued(self, one_slice: Sequence[str], order: Sequence[str]) -> str:
+        """What the other slices carry in, combined with the window over a row's own slice."""
+        carried, own = _CARRIED + self.name, self.over(self.value, one_slice, order)
+        if self.whole_group:
+            return carried
+        return f"{carried} + {own}" if self.function == "sum" else f"greatest({carried}, {own})"
 
 
 def running(
@@ -36,42 +58,26 @@ def running(
     group is known to fit one task.
     """
     measures = [
-        *((name, f"sum({sql})", "sum", True) for name, sql in (sums or {}).items()),
-        *((name, f"max({sql})", "max", True) for name, sql in (maxima or {}).items()),
-        *((name, f"sum({sql})", "sum", False) for name, sql in (totals or {}).items()),
+        *(_Measure(name, "sum", value) for name, value in (sums or {}).items()),
+        *(_Measure(name, "max", value) for name, value in (maxima or {}).items()),
+        *(_Measure(name, "sum", value, whole_group=True) for name, value in (totals or {}).items()),
     ]
-
-    def over(aggregate: str, partition: Sequence[str], ordering: Sequence[str], preceding: bool) -> str:
-        frame = _PRECEDING if preceding else "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        sql = f"{aggregate} OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(ordering)} {frame})"
-        return f"coalesce({sql}, 0)" if aggregate.startswith("sum") else sql
-
     if slice_column is None:
-        return project(rows, "*", **{name: over(sql, keys, order, before) for name, sql, _, before in measures})
+        return project(rows, "*", **{m.name: m.over(m.value, keys, order) for m in measures})
 
-    one_slice = ["__slice_hash", *keys, slice_column]
-    sliced = project(rows, "*", __slice_hash=f"xxhash64({', '.join(keys)}, {slice_column})")
+    one_slice = ["slice_hash", *keys, slice_column]
+    sliced = project(rows, "*", slice_hash=f"xxhash64({', '.join(keys)}, {slice_column})")
     carried = project(
-        summarize(sliced, one_slice, **{name: sql for name, sql, _, _ in measures}),
-        **{f"__carried_{column}": column for column in one_slice},
-        **{
-            f"__carried_{name}": over(f"{function}({name})", keys, [slice_column], before)
-            for name, _, function, before in measures
-        },
+        summarize(sliced, one_slice, **{m.name: f"{m.function}({m.value})" for m in measures}),
+        **{_CARRIED + column: column for column in one_slice},
+        **{_CARRIED + m.name: m.over(m.name, keys, [slice_column]) for m in measures},
     )
     # With the hash as its only key, the join leaves the rows partitioned as the window needs them. The
     # slice itself is compared by BETWEEN, since Spark would turn any equality into a further key.
-    own, theirs = (f"struct({', '.join(prefix + column for column in one_slice)})" for prefix in ("", "__carried_"))
-    same_slice = f"__slice_hash = __carried___slice_hash AND {own} BETWEEN {theirs} AND {theirs}"
-    joined = sliced.join(carried, F.expr(same_slice))
-
-    def combined(name: str, sql: str, function: str, before: bool) -> str:
-        if not before:
-            return f"__carried_{name}"
-        in_slice = over(sql, one_slice, order, before)
-        return f"__carried_{name} + {in_slice}" if function == "sum" else f"greatest(__carried_{name}, {in_slice})"
-
-    return project(joined, *rows.columns, **{measure[0]: combined(*measure) for measure in measures})
+    own, theirs = (f"struct({', '.join(prefix + column for column in one_slice)})" for prefix in ("", _CARRIED))
+    same_slice = F.expr(f"slice_hash = {_CARRIED}slice_hash AND {own} BETWEEN {theirs} AND {theirs}")
+    continued = {m.name: m.continued(one_slice, order) for m in measures}
+    return project(sliced.join(carried, same_slice), *rows.columns, **continued)
 
 
 def ranked(

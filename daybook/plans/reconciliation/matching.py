@@ -60,14 +60,12 @@ def enrich(transactions: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_scope(enriched: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """The entries of each key that has a cancelled one, optionally only ``among`` some distinct keys.
+def cancellation_scope(enriched: DataFrame) -> DataFrame:
+    """The entries of each key that has a cancelled one.
 
     They are a small part of the journal and every later step reads them, so they are computed once.
     """
     keys = enriched.where("is_cancelled").select(KEY).distinct()
-    if among is not None:
-        keys = keys.join(among, KEY)
     return materialize(lookup(enriched.select(*SCOPE_COLUMNS), keys, [KEY], "inner"))
 
 

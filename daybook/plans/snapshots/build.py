@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,14 @@ def check_bronze(model: SnapshotModel, bronze: DataFrame, today: date) -> None:
         raise SchemaError(f"bronze table {model.source}: {'; '.join(wrong)}")
 
 
+class Fates(NamedTuple):
+    """Typed rows by what becomes of them."""
+
+    versions: DataFrame
+    rejected: DataFrame
+    out_of_period: DataFrame
+
+
 class Snapshot:
     """What a period's run makes of a bronze table. Nothing is computed until it is asked for.
 
@@ -67,6 +76,14 @@ class Snapshot:
     def rows(self) -> DataFrame:
         return self.latest(self.versions)
 
+    def sort_out(self, explained: DataFrame) -> Fates:
+        """Share out the rows of ``cast.explained()``, which the caller has computed once."""
+        readable = explained.where(f"NOT {FAILED}").drop(FAILED, ERRORS)
+        in_period = self.period.covers(self.model.day_column)
+        return Fates(
+            readable.where(in_period), explained.where(FAILED).drop(FAILED), readable.where(f"{in_period} IS NOT TRUE")
+        )
+
     def write(self, warehouse: Warehouse) -> list[Change]:
         """Write the period's days of the table and of its side tables, to be committed together.
 
@@ -76,21 +93,20 @@ class Snapshot:
         model, days = self.model, self.period.days
         if self._strict:
             return [warehouse.replace_days(model.table, self.rows(), model.day_column, days)]
-        in_period, explained = self.period.covers(model.day_column), self.cast.explained()
+        explained = self.cast.explained()
         if model.reads_all_loads:
-            explained = filter_in_place(explained, f"{FAILED} OR {in_period}")
-        with cached(explained) as judged:
-            rejected, readable = judged.where(FAILED).drop(FAILED), judged.where(f"NOT {FAILED}").drop(FAILED, ERRORS)
-            kept = self.latest(readable.where(in_period))
+            explained = filter_in_place(explained, f"{FAILED} OR {self.period.covers(model.day_column)}")
+        with cached(explained):
+            versions, rejected, strays = self.sort_out(explained)
+            kept, replace_days = self.latest(versions), partial(warehouse.replace_days, days=days)
             # The rows of a single day need no further shuffle to end up in files of even size.
-            writes = [partial(warehouse.replace_days, model.table, kept, model.day_column, days, len(days) == 1)]
+            writes = [partial(replace_days, model.table, kept, model.day_column, arranged=len(days) == 1)]
             if model.reads_all_loads:
-                writes.append(partial(warehouse.rebuild, model.quarantine, rejected))
+                writes.append(partial(warehouse.rebuild, model.quarantine, rejected.hint("rebalance")))
             else:
-                writes.append(partial(warehouse.replace_days, model.quarantine, rejected, AS_OF, days))
+                writes.append(partial(replace_days, model.quarantine, rejected, AS_OF))
                 if model.day_column != AS_OF:
-                    strays = readable.where(f"{in_period} IS NOT TRUE")
-                    writes.append(partial(warehouse.replace_days, model.out_of_period, strays, AS_OF, days))
+                    writes.append(partial(replace_days, model.out_of_period, strays, AS_OF))
             return together(warehouse.spark, *writes)
 
 

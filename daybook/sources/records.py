@@ -55,7 +55,8 @@ def stitch(lines: DataFrame, specs: Sequence[SourceSpec], slice_lines: int | Non
     body = filter_in_place(body, "text <> ''")
     if cut_separators:
         body = _with_open_separator(body, specs, slice_column)
-    separators = by_source(specs, partial(_separators_in, "concat(open_separator, text)" if cut_separators else "text"))
+    scanned = "concat_ws('', open_separator, text)" if cut_separators else "text"
+    separators = by_source(specs, partial(_separators_in, scanned))
 
     # A file of one column has no separators; there, each line is the one step that a record needs.
     stepped, needed = project(body, "*", steps=f"IF(width = 1, 1, {separators})"), "greatest(width - 1, 1)"
@@ -107,6 +108,15 @@ def _is_enclosed(spec: SourceSpec) -> str:
     return f"({is_quoted(spec)} AND text <> {literal(spec.quote)} AND {opens} AND ({closes}) AND ({single}))"
 
 
+def _around_cuts(body: DataFrame, specs: Sequence[SourceSpec], slice_column: str | None) -> DataFrame:
+    """The few lines that start or end with a delimiter, and all that may be their neighbours."""
+    delimiter = by_source(specs, lambda spec: literal(spec.delimiter))
+    marked = project(body, "*", is_cut=f"startswith(text, {delimiter}) OR endswith(text, {delimiter})")
+    in_order = f"OVER (PARTITION BY {', '.join(filter(None, [*_FILE, slice_column]))} ORDER BY line_no)"
+    is_near = f"is_cut OR lag(is_cut, 1, TRUE) {in_order} OR lead(is_cut, 1, TRUE) {in_order}"
+    return materialize(project(marked, "*", is_near=is_near).where("is_near").select(*body.columns))
+
+
 def _with_open_separator(body: DataFrame, specs: Sequence[SourceSpec], slice_column: str | None) -> DataFrame:
     """Add ``open_separator``: the start of a separator that the earlier lines leave unfinished.
 
@@ -127,10 +137,10 @@ def _with_open_separator(body: DataFrame, specs: Sequence[SourceSpec], slice_col
         return f"IF({continues}, NULL, position + length(text) - length({from_quote}))"
 
     def open_part(spec: SourceSpec) -> str:
-        return f"coalesce(left({literal(spec.separator)}, int((position - stretch_start) % 4 % 3)), '')"
+        return f"left({literal(spec.separator)}, int((position - stretch_start) % 4 % 3))"
 
     located = running(
-        project(body, "*", stretch=by_source(specs, stretch)),
+        project(_around_cuts(body, specs, slice_column), "*", stretch=by_source(specs, stretch)),
         _FILE,
         ["line_no"],
         slice_column,
@@ -140,4 +150,5 @@ def _with_open_separator(body: DataFrame, specs: Sequence[SourceSpec], slice_col
     anchored = running(
         materialize(located), _FILE, ["line_no"], slice_column, maxima={"stretch_start": by_source(specs, first_quote)}
     )
-    return materialize(project(anchored, *body.columns, open_separator=by_source(specs, open_part)))
+    line = [*_FILE, "line_no"]
+    return body.join(materialize(project(anchored, *line, open_separator=by_source(specs, open_part))), line, "left")

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.columns import LINE_NUMBER
 from daybook.parallel import for_each
 from daybook.storage.files import Files
 
@@ -47,7 +46,7 @@ def read_extract(spark: SparkSession, data_dir: str, source: str, spread: bool =
     tasks = min(cores, size // _BYTES_PER_TASK)
     if tasks <= len(rows.inputFiles()) or size >= cores * _BYTES_PER_SPLIT:
         return rows
-    return rows.repartition(tasks, LINE_NUMBER)
+    return rows.repartition(tasks, "_metadata.row_index")
 
 
 def read_extracts(

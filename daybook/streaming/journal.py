@@ -1,8 +1,8 @@
 """Results that follow the journal stream: cash totals, cancellation statuses and orphaned entries.
 
-Each job keeps the newest version of every entry in a live table of its own. A micro-batch upserts it,
-recomputes just the affected part of the result, and commits both at once. A correction thus takes back
-whatever the older version had contributed.
+Each job keeps a log of additions and retractions. A micro-batch appends to it, applies the same rows to
+the stored result, and commits both at once. A correction thus takes back whatever the older version of
+its entry had contributed.
 """
 
 from __future__ import annotations
@@ -10,79 +10,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.columns import AS_OF, ROW_ORIGIN
+from daybook.columns import AS_OF
 from daybook.functions.sql import is_in, total
 from daybook.operators.checks import orphans
 from daybook.operators.days import distinct_days
 from daybook.operators.frames import project, summarize, union_all
+from daybook.operators.joins import lookup
 from daybook.parallel import together
 from daybook.period import Period
 from daybook.plans.reconciliation import matching
-from daybook.plans.snapshots.models import ACCOUNTS, ENTRY_KEY, TRANSACTIONS
+from daybook.plans.reconciliation.matching import KEY
+from daybook.plans.snapshots.models import ACCOUNTS
 from daybook.storage.scratch import materialize
 from daybook.storage.warehouse import Change, Warehouse
+from daybook.streaming.batches import Arrivals, type_batch, with_stored
+from daybook.streaming.changelog import current_entries, log_entries
 from daybook.streaming.runner import start_stream
-from daybook.streaming.upsert import LiveTable, Upsert
 
 CASH_TOTALS = "live.daily_cash_totals"
 CANCELLATION_STATUSES = "live.cancellation_statuses"
 ORPHANED_ENTRIES = "live.orphaned_entries"
 
 
-def _only(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.select(*dict.fromkeys([*columns, *ROW_ORIGIN]))
-
-
 def follow_cash_totals(
     warehouse: Warehouse, journal: DataFrame, period: Period, every_seconds: int | None = None
 ) -> StreamingQuery:
     """Keep the entries and net cash per day, currency and entry type in ``CASH_TOTALS``."""
-    needed = (*ENTRY_KEY, "currency", "transaction_code", "is_cancelled", "cash_amount")
-    entries = LiveTable(warehouse, "entries_for_cash_totals", TRANSACTIONS, period, lambda rows: _only(rows, *needed))
+    group = ("process_date", "currency", "transaction_code")
 
     def write_batch(batch: DataFrame) -> list[Change]:
-        upsert = entries.upsert(batch)
-        totals = summarize(
-            upsert.after,
-            ["process_date", "currency", "transaction_code"],
-            entries="count(*)",
-            flagged_entries="count_if(is_cancelled)",
-            net_cash=total("cash_amount"),
+        logged = log_entries(warehouse, "cash_log", batch, period, (*group, "is_cancelled", "cash_amount"))
+        shares = project(
+            logged.rows,
+            *group,
+            entries="weight",
+            flagged_entries="IF(is_cancelled, weight, 0)",
+            net_cash="weight * cash_amount",
         )
-        return [*upsert.changes, warehouse.replace_days(CASH_TOTALS, totals, "process_date", upsert.days)]
+        totals = summarize(
+            with_stored(warehouse, CASH_TOTALS, shares),
+            group,
+            entries="sum(entries)",
+            flagged_entries="sum(flagged_entries)",
+            net_cash=total("net_cash"),
+        ).where("entries > 0")
+        return [*logged.changes, warehouse.rebuild(CASH_TOTALS, totals)]
 
     return start_stream(warehouse, CASH_TOTALS, journal, write_batch, every_seconds)
 
 
-def _affected_keys(upsert: Upsert) -> DataFrame:
-    """The match keys that gain or lose an entry: a version that stays is there before and after."""
-    key = [matching.KEY, "settlement_date"]
-    versions = summarize(upsert.after.unionByName(upsert.before), [*key, *ROW_ORIGIN], seen="count(*)")
-    return materialize(versions.where("seen = 1").select(*key).distinct())
-
-
 def follow_cancellations(
     warehouse: Warehouse, journal: DataFrame, period: Period, every_seconds: int | None = None
 ) -> StreamingQuery:
-    """Keep the status of each match key that has a cancelled entry in ``CANCELLATION_STATUSES``."""
-
-    def keyed(rows: DataFrame) -> DataFrame:
-        return _only(matching.enrich(rows), *ENTRY_KEY, *matching.SCOPE_COLUMNS)
+    """Keep the status of each match key that has a cancelled entry in ``CANCELLATION_STATUSES``.
 
-    entries = LiveTable(warehouse, "entries_for_cancellations", TRANSACTIONS, period, keyed)
+    A key is judged again when it gains or loses an entry, provided that it has ever had a cancelled one.
+    """
 
     def write_batch(batch: DataFrame) -> list[Change]:
-        upsert = entries.upsert(batch)
-        affected = _affected_keys(upsert)
-        keys = affected.select(matching.KEY)
+        logged = log_entries(warehouse, "cancellation_log", batch, period, matching.SCOPE_COLUMNS, matching.enrich)
         # A key's entries may lie on any day but share a settlement date, by which the scan skips files.
-        settled = is_in("settlement_date", distinct_days(affected, "settlement_date"))
-        nearby = entries.with_upsert(upsert, period.days).where(f"settlement_date IS NULL OR {settled}")
-        scope = matching.cancellation_scope(nearby, among=keys)
-        statuses = matching.key_statuses(matching.judge_keys(scope, matching.pair_entries(scope), period.cutover))
+        settled = is_in("settlement_date", distinct_days(logged.rows, "settlement_date"))
+        whole_log = with_stored(warehouse, "live.cancellation_log", logged.rows)
+        log = whole_log.where(f"{settled} OR settlement_date IS NULL")
+        ever_cancelled = log.where("is_cancelled").select(KEY).distinct()
+        affected = materialize(ever_cancelled.join(logged.rows.select(KEY).distinct(), KEY))
+        scope = materialize(current_entries(lookup(log, affected, [KEY], "inner")))
+        judged = matching.judge_keys(scope, matching.pair_entries(scope), period.cutover)
+        statuses = matching.key_statuses(judged.where("cancelled_rows > 0"))
         if CANCELLATION_STATUSES in warehouse.tables:
-            statuses = warehouse.read(CANCELLATION_STATUSES).join(keys, matching.KEY, "left_anti").unionByName(statuses)
-        return [*upsert.changes, warehouse.rebuild(CANCELLATION_STATUSES, statuses)]
+            statuses = warehouse.read(CANCELLATION_STATUSES).join(affected, KEY, "left_anti").unionByName(statuses)
+        return [*logged.changes, warehouse.rebuild(CANCELLATION_STATUSES, statuses)]
 
     return start_stream(warehouse, CANCELLATION_STATUSES, journal, write_batch, every_seconds)
 
@@ -90,28 +88,35 @@ def follow_cancellations(
 def follow_orphans(
     warehouse: Warehouse, journal: DataFrame, account_rows: DataFrame, period: Period, every_seconds: int | None = None
 ) -> StreamingQuery:
-    """Keep, in ``ORPHANED_ENTRIES``, the accounts that have entries on a day but no row for it yet."""
-    needed = (*ENTRY_KEY, "cash_amount")
-    entries = LiveTable(warehouse, "entries_for_orphans", TRANSACTIONS, period, lambda rows: _only(rows, *needed))
-    accounts = LiveTable(warehouse, "accounts_for_orphans", ACCOUNTS, period, lambda rows: _only(rows, *ACCOUNTS.grain))
+    """Keep, in ``ORPHANED_ENTRIES``, the accounts that have entries on a day but no row for it yet.
+
+    An account that has arrived never leaves again, so totals need only be kept while they are orphaned.
+    """
+    group = {"process_date": AS_OF, "account_number": "account_number"}
+
+    def known_accounts(batch: DataFrame) -> Arrivals:
+        arrived = type_batch(warehouse, "known_accounts", ACCOUNTS, batch, period)
+        keys = arrived.rows.select(*ACCOUNTS.grain).distinct()
+        return Arrivals(keys, arrived.days, [*arrived.changes, warehouse.append("live.known_accounts", keys, AS_OF)])
 
     def write_batch(batch: DataFrame) -> list[Change]:
-        new_entries, new_accounts = together(
+        entry_batch, account_batch = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in batch.columns)
+        entries, accounts = together(
             warehouse.spark,
-            lambda: entries.upsert(batch.where("entry IS NOT NULL").select("entry.*")),
-            lambda: accounts.upsert(batch.where("account IS NOT NULL").select("account.*")),
+            lambda: log_entries(warehouse, "orphan_log", entry_batch, period, ("cash_amount",)),
+            lambda: known_accounts(account_batch),
         )
-        days = sorted({*new_entries.days, *new_accounts.days})
-        booked = summarize(
-            entries.with_upsert(new_entries, days),
-            ["process_date", "account_number"],
-            orphan_entries="count(*)",
-            net_cash=total("cash_amount"),
+        days = sorted({*entries.days, *accounts.days})
+        shares = project(entries.rows, *group, orphan_entries="weight", net_cash="weight * cash_amount")
+        candidates = summarize(
+            with_stored(warehouse, ORPHANED_ENTRIES, shares, days),
+            list(group),
+            orphan_entries="sum(orphan_entries)",
+            net_cash=total("net_cash"),
         )
-        same_day = {"account_number": "account_number", "process_date": AS_OF}
-        orphaned = orphans(booked, accounts.with_upsert(new_accounts, days), same_day)
+        orphaned = orphans(candidates, with_stored(warehouse, "live.known_accounts", accounts.rows, days), group)
         listed = warehouse.replace_days(ORPHANED_ENTRIES, orphaned, "process_date", days)
-        return [*new_entries.changes, *new_accounts.changes, listed]
+        return [*entries.changes, *accounts.changes, listed]
 
     both = union_all([project(journal, entry="struct(*)"), project(account_rows, account="struct(*)")])
     return start_stream(warehouse, ORPHANED_ENTRIES, both, write_batch, every_seconds)

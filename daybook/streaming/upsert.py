@@ -2,91 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from datetime import date
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.columns import LINE_NUMBER, SOURCE_FILE
-from daybook.operators.days import distinct_days
-from daybook.parallel import together
+from daybook.operators.dedup import newest
 from daybook.period import Period
-from daybook.plans.snapshots.build import Snapshot, expected_columns
 from daybook.plans.snapshots.models import SnapshotModel
-from daybook.storage.scratch import materialize
 from daybook.storage.warehouse import Change, Warehouse
+from daybook.streaming.batches import type_batch, with_stored
 from daybook.streaming.runner import start_stream
 
 
-def bronze_stream(
-    spark: SparkSession, folder: str, model: SnapshotModel, period: Period, batch_files: int | None = None
-) -> DataFrame:
-    """The rows of Parquet files that appear in or below a folder, in the model's bronze schema."""
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in expected_columns(model, period.today).items())
-    limit = {"maxFilesPerTrigger": batch_files} if batch_files else {}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(folder)
-
-
 @dataclass(frozen=True)
-class Upsert:
-    """A written but uncommitted upsert: the ``days`` it touches, and their rows before and after it."""
-
-    days: list[date]
-    before: DataFrame
-    after: DataFrame
-    changes: list[Change]
-
-
 class LiveTable:
     """A snapshot table that takes in bronze rows in any order.
 
     It keeps each row's file and line, so that a stored version can be compared with one that comes later.
-    ``shape`` may add or drop other columns of the typed rows, once, as they arrive.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        model: SnapshotModel,
-        period: Period,
-        shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
-        self.table, self.quarantine = f"live.{name}", f"quarantine.live_{name}"
-        self._warehouse = warehouse
-        self._model = replace(model, stamps=(*model.stamps, SOURCE_FILE, LINE_NUMBER))
-        self._period = period
-        self._shape = shape
+    warehouse: Warehouse
+    model: SnapshotModel
+    period: Period
 
-    def upsert(self, batch: DataFrame) -> Upsert:
-        """Write the days that a batch touches, with the newest readable version of each record."""
-        warehouse, day = self._warehouse, self._model.day_column
-        snapshot = Snapshot(self._model, batch, self._period)
-        arrived, quarantined = together(
-            warehouse.spark,
-            lambda: materialize(self._shape(snapshot.versions)),
-            lambda: warehouse.append(self.quarantine, snapshot.cast.rejected()),
-        )
-        days = distinct_days(arrived, day)
-        before = self.stored(days, like=arrived)
-        merged = warehouse.replace_days(self.table, snapshot.latest(before.unionByName(arrived)), day, days)
-        return Upsert(days, before, warehouse.preview(merged), [merged, quarantined])
+    @property
+    def table(self) -> str:
+        return f"live.{self.model.source}"
 
-    def stored(self, days: list[date], like: DataFrame) -> DataFrame:
-        """The committed rows of some days; before the first commit, no rows with the columns of ``like``."""
-        return self._warehouse.read(self.table, days) if self.table in self._warehouse.tables else like.limit(0)
+    def upsert(self, batch: DataFrame) -> list[Change]:
+        """Write the days that a batch touches, with the newest readable version of each record."""
+        warehouse, model = self.warehouse, self.model
+        arrived = type_batch(warehouse, model.source, model, batch, self.period)
+        merged = newest(with_stored(warehouse, self.table, arrived.rows, arrived.days), model.grain, model.order)
+        return [*arrived.changes, warehouse.replace_days(self.table, merged, model.day_column, arrived.days)]
 
-    def with_upsert(self, upsert: Upsert, days: list[date]) -> DataFrame:
-        """The rows that the upsert's days and the given ``days`` will have once it is committed."""
-        untouched = [day for day in days if day not in upsert.days]
-        return upsert.after.unionByName(self.stored(untouched, like=upsert.after))
+    def follow(self, rows: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+        """Start or resume upserting a stream of bronze rows."""
+        return start_stream(self.warehouse, self.table, rows, self.upsert, every_seconds)
 
     def read(self) -> DataFrame:
         """The committed table, in the columns of the model's snapshot."""
-        return self._warehouse.read(self.table).drop(SOURCE_FILE, LINE_NUMBER)
-
-    def follow(self, rows: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
-        """Start or resume upserting a stream of bronze rows."""
-        return start_stream(self._warehouse, self.table, rows, lambda batch: self.upsert(batch).changes, every_seconds)
+        return self.warehouse.read(self.table).drop(SOURCE_FILE, LINE_NUMBER)
