@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from daybook.functions.notations import Notation
 from daybook.functions.sql import literal, quoted
-from daybook.operators.frames import filter_in_place
+from daybook.operators.frames import filter_in_place, project
 
 ERRORS = "__errors"
 FAILED = "__failed"
 
+_PARSES_PER_METHOD = 16
 _ERROR_TYPE = "STRUCT<source_column: STRING, target_type: STRING, source_value: STRING, reason: STRING>"
 
 
@@ -52,6 +53,17 @@ def fields(notation: Notation, *names: str) -> list[Field]:
     return [Field(name, notation) for name in names]
 
 
+def _in_short_methods(parses: list[str]) -> list[str]:
+    """Keep a wide projection out of whole-stage code generation, by a lambda in its first expression.
+
+    As one method it would be too long for the JVM to compile. On its own, Spark splits it into short
+    ones, which types a wide table about a third faster.
+    """
+    if len(parses) <= _PARSES_PER_METHOD:
+        return parses
+    return [f"transform(array({parses[0]}), value -> value)[0]", *parses[1:]]
+
+
 class TypedCast:
     """The reading of ``rows`` by ``typed_fields``. Each method is one way to treat failures.
 
@@ -64,11 +76,11 @@ class TypedCast:
         self._keep = [quoted(name) for name in keep]
         slots: dict[str, str] = {}
         self._slot: dict[str, str] = {}
-        for field in self._fields:
+        for field in sorted(self._fields, key=lambda field: not field.can_fail):
             raw = quoted(field.source_column)
             sql = field.notation.parse(raw)
             self._slot[field.name] = raw if sql == raw else slots.setdefault(sql, f"__parsed_{len(slots)}")
-        self._parsed = rows.selectExpr("*", *(f"{sql} AS {slot}" for sql, slot in slots.items()))
+        self._parsed = project(rows, "*", **dict(zip(slots.values(), _in_short_methods(list(slots)))))
         self._failed = " OR ".join(self._fails(field) for field in self._fields if field.can_fail) or "FALSE"
 
     def tolerant(self) -> DataFrame:

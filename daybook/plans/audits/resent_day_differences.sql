@@ -10,7 +10,8 @@ WITH keyed AS (
     SELECT table_name, __data_as_of_date, min(__ingested_at) AS first_load, max(__ingested_at) AS last_load
     FROM keyed GROUP BY ALL HAVING first_load < last_load
 ), records AS (
-    SELECT days.*, key, bool_or(__ingested_at = first_load) AS was_there, bool_or(__ingested_at = last_load) AS is_there,
+    SELECT days.*, key, bool_or(__ingested_at = first_load) AS was_there,
+           bool_or(__ingested_at = last_load) AS is_there,
            count(DISTINCT content) AS spellings
     FROM (SELECT * FROM keyed QUALIFY $newest(table_name, __data_as_of_date, __ingested_at, key))
     JOIN days USING (table_name, __data_as_of_date)

@@ -1,7 +1,9 @@
 WITH days AS (
-    SELECT day, lag(day) OVER (ORDER BY day) AS previous FROM (SELECT DISTINCT __data_as_of_date AS day FROM accounts_snapshot)
+    SELECT day, lag(day) OVER (ORDER BY day) AS previous
+    FROM (SELECT DISTINCT __data_as_of_date AS day FROM accounts_snapshot)
 ), cells AS (
-    UNPIVOT (SELECT account_number AS account, __data_as_of_date AS day, coalesce('=' || COLUMNS('^[a-z].*')::TEXT, '') AS '\0'
+    UNPIVOT (SELECT account_number AS account, __data_as_of_date AS day,
+           coalesce('=' || COLUMNS('^[a-z].*')::TEXT, '') AS '\0'
              FROM accounts_snapshot WHERE account_number IS NOT NULL)
     ON COLUMNS(* EXCLUDE (account, day)) INTO NAME name VALUE now
 ), differing AS (

@@ -3,7 +3,8 @@ WITH days AS (
     SELECT __data_as_of_date, row_number() OVER by_day AS day_no, lead(__data_as_of_date) OVER by_day AS next_day
     FROM (SELECT DISTINCT __data_as_of_date FROM accounts_snapshot) WINDOW by_day AS (ORDER BY __data_as_of_date)
 ), states AS (
-    SELECT struct_pack(*COLUMNS('^[a-z]')) AS state, __data_as_of_date FROM accounts_snapshot WHERE account_number IS NOT NULL
+    SELECT struct_pack(*COLUMNS('^[a-z]')) AS state, __data_as_of_date FROM accounts_snapshot
+    WHERE account_number IS NOT NULL
 ), islands AS (
     SELECT *, day_no - row_number() OVER (PARTITION BY state ORDER BY day_no) AS island
     FROM states JOIN days USING (__data_as_of_date)

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT day, lag(day) OVER (ORDER BY day) AS previous FROM (SELECT DISTINCT __data_as_of_date AS day FROM clients_snapshot)
+    SELECT day, lag(day) OVER (ORDER BY day) AS previous
+    FROM (SELECT DISTINCT __data_as_of_date AS day FROM clients_snapshot)
 ), states AS (
     SELECT client_code, __data_as_of_date AS day, struct_pack(*COLUMNS('^[a-z]')) AS state,
            min(__data_as_of_date) OVER (PARTITION BY client_code) AS first_day

@@ -3,6 +3,7 @@ SELECT process_date, t.account_number, journal_reference_number, cusip, sequence
        c.valid_from AS client_valid_from, c.ia_code AS client_ia_code, household_id
 FROM transactions_snapshot t
 LEFT JOIN accounts_history a
-       ON a.account_number = t.account_number AND trade_date BETWEEN a.valid_from AND coalesce(a.valid_to - 1, 'infinity')
+       ON a.account_number = t.account_number
+              AND trade_date BETWEEN a.valid_from AND coalesce(a.valid_to - 1, 'infinity')
 LEFT JOIN clients_history c
        ON c.client_code = a.client_code AND trade_date BETWEEN c.valid_from AND coalesce(c.valid_to - 1, 'infinity')

@@ -1,5 +1,6 @@
 WITH RECURSIVE clients AS MATERIALIZED (
-    SELECT * FROM clients_snapshot QUALIFY __data_as_of_date = max(__data_as_of_date) OVER () AND client_code IS NOT NULL
+    SELECT * FROM clients_snapshot
+    QUALIFY __data_as_of_date = max(__data_as_of_date) OVER () AND client_code IS NOT NULL
 ), persons AS (
     SELECT client_code, trim(sin, ' ') AS sin FROM clients
     UNION SELECT client_code, trim(p.sin, ' ')

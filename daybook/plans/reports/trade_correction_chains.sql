@@ -12,4 +12,5 @@ SELECT w.trade.number AS trade_number, w.trade.day AS process_date,
        if(link IS NULL, path[-1].number, NULL) AS origin_trade_number,
        if(link IS NULL, path[-1].day, NULL) AS origin_process_date, if(link IS NULL, len(path) - 1, NULL)::INT AS depth,
        CASE WHEN t.trade IS NULL THEN 'BROKEN' WHEN link IS NULL THEN 'COMPLETE' ELSE 'CYCLE' END AS outcome
-FROM (SELECT trade, arg_max(path, len(path)) AS path FROM walks GROUP BY trade) w LEFT JOIN trades t ON t.trade = path[-1]
+FROM (SELECT trade, arg_max(path, len(path)) AS path FROM walks GROUP BY trade) w
+LEFT JOIN trades t ON t.trade = path[-1]

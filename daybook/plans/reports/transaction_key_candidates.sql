@@ -1,5 +1,6 @@
 WITH sizes(candidate, size) AS (
-    SELECT unnest(['reference', 'reference_account_day', 'reference_account_day_sequencer', 'row_id', 'cancel_match_key']), 0
+    SELECT unnest(['reference', 'reference_account_day', 'reference_account_day_sequencer', 'row_id',
+           'cancel_match_key']), 0
     UNION ALL SELECT 'reference', count(*) FROM transactions_enriched GROUP BY journal_reference_number
     UNION ALL SELECT 'reference_account_day', count(*) FROM transactions_enriched
               GROUP BY journal_reference_number, account_number, process_date

@@ -1,5 +1,6 @@
 WITH quotes AS (
-    SELECT $mdy(f['date']) AS day, f['time'] AS time, $cur(f['buy_currency']) AS bought, $rate(f['exchange_rate']) AS quoted
+    SELECT $mdy(f['date']) AS day, f['time'] AS time, $cur(f['buy_currency']) AS bought,
+           $rate(f['exchange_rate']) AS quoted
     FROM loaded_records
     WHERE source_name = 'exchange_rates' AND $cur(f['sell_currency']) = 'CAD' AND time IS NOT NULL AND quoted > 0
 ), rates AS (

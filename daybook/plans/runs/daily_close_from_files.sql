@@ -10,5 +10,6 @@ SELECT process_date, currency, cancellation_recon_status, count(*) AS entries,
        coalesce(sum(cash_amount) FILTER (NOT is_cancelled_effective), 0)::DECIMAL(28, 3) AS net_cash
 FROM transactions_effective
 JOIN origins
-  ON entry IS NOT DISTINCT FROM (process_date, account_number, journal_reference_number, cusip, sequencer, time_sequencer)
+  ON entry IS NOT DISTINCT FROM (process_date, account_number, journal_reference_number, cusip, sequencer,
+         time_sequencer)
 GROUP BY ALL

@@ -25,37 +25,71 @@ PEER_WEIGHT = 4
 LEAST_VARIANCE = 0.01
 # Log amounts are taken to follow Student's t with this many degrees of freedom, for its heavy tails.
 DEGREES_OF_FREEDOM = 6
-# A score is a surprise in nats; at 7, an entry is about a thousand times less likely than a typical one.
-UNUSUAL_SCORE = 7
+# Surprises are in nats. At 5, a trait of an entry is about 150 times less likely than is usual.
+UNUSUAL_SURPRISE = 5
 
+# Traits with few values, each with the fields that are taken as given when its odds are judged.
+# A reversal, for one, is expected to have the opposite sign of its entry type.
+TRAITS = {"type": (), "currency": (), "sign": ("type", "flagged")}
+_SIZE_GIVEN = ("type", "currency")
+_MOMENTS = ("sized", "size_sum", "size_squares")
 
-def _habits(entries: DataFrame) -> DataFrame:
-    """Per account and kind of entry: its own counts and moments, and those of its peers."""
-    own = materialize(
-        summarize(
-            entries,
-            ["account", "peers", "kind"],
-            of_kind="count(*)",
-            sized="count(size)",
-            size_sum="coalesce(sum(size), 0)",
-            size_squares="coalesce(sum(size * size), 0)",
-        )
+
+def _within(owner: str, *fields: str) -> str:
+    return f"OVER (PARTITION BY {', '.join([owner, *(f'kind.{field}' for field in fields)])})"
+
+
+def _tallies(counts: DataFrame, owner: str) -> DataFrame:
+    """Add the owner's totals that a kind of entry is judged against. An owner has one row per kind."""
+
+    def total(measure: str, *fields: str) -> str:
+        return f"double(sum({measure}) {_within(owner, *fields)})"
+
+    return project(
+        counts,
+        *dict.fromkeys([owner, "peers", "kind"]),
+        **{f"{owner}_same_{trait}": total("entries", *given, trait) for trait, given in TRAITS.items()},
+        **{f"{owner}_any_{trait}": total("entries", *given) for trait, given in TRAITS.items()},
+        **{f"{owner}_{moment}": total(moment, *_SIZE_GIVEN) for moment in _MOMENTS},
     )
-    peer_mean = "try_divide(double(sum(size_sum)), sum(sized))"
-    peers = summarize(
-        own,
-        ["peers", "kind"],
-        peers_of_kind="sum(of_kind)",
-        peer_mean=peer_mean,
-        peer_variance=f"try_divide(double(sum(size_squares)), sum(sized)) - pow({peer_mean}, 2)",
+
+
+def _habits(entries: DataFrame) -> DataFrame:
+    """Per account and kind of entry: the account's own tallies, and those of its peers."""
+    own = summarize(
+        entries,
+        ["account", "peers", "kind"],
+        entries="count(*)",
+        sized="count(size)",
+        size_sum="sum(size)",
+        size_squares="sum(size * size)",
     )
-    habits = lookup(own, summarize(own, ["account"], of_account="sum(of_kind)"), ["account"])
-    habits = lookup(habits, summarize(own, ["peers"], of_peers="sum(of_kind)"), ["peers"])
-    return lookup(habits, peers, ["peers", "kind"]).drop("peers")
+    peers = summarize(own, ["peers", "kind"], **{measure: f"sum({measure})" for measure in ("entries", *_MOMENTS)})
+    commonest = {
+        f"peers_most_{trait}": f"max(peers_same_{trait}) {_within('peers', *given)}" for trait, given in TRAITS.items()
+    }
+    of_peers = project(_tallies(peers, "peers"), "*", **commonest)
+    return lookup(_tallies(own, "account"), of_peers, ["peers", "kind"]).drop("peers")
+
+
+def _trait_surprise(trait: str) -> str:
+    """How much less likely the entry's value is for its account than the commonest value is for its peers."""
+    seen = f"account_same_{trait} - 1 + {PEER_WEIGHT} * peers_same_{trait} / peers_any_{trait}"
+    share = f"({seen}) / (account_any_{trait} - 1 + {PEER_WEIGHT})"
+    return f"greatest(ln(peers_most_{trait} / peers_any_{trait}) - ln({share}), 0)"
+
+
+def _usual_size(moment: str, own_share: str) -> str:
+    """The mean of a moment over the account's other entries, blended with that of its peers."""
+    blended = f"account_{moment} - {own_share} + {PEER_WEIGHT} * try_divide(peers_{moment}, peers_sized)"
+    return f"(({blended}) / (account_sized - 1 + {PEER_WEIGHT}))"
 
 
 def score_unusual_entries(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each entry once, with its ``score``, the two surprises that add up to it, and the main ``reason``."""
+    """Each entry once, with how surprising its amount, type, currency and sign are.
+
+    ``score`` is the greatest of the four. For an unusual entry, ``reason`` says which one that is.
+    """
     profiles = project(
         newest(accounts, ["account_number"], [AS_OF]),
         "account_number",
@@ -67,38 +101,26 @@ def score_unusual_entries(transactions: DataFrame, accounts: DataFrame) -> DataF
             *ENTRY_KEY, "transaction_code", "currency", "cash_amount",
             account="coalesce(account_number, '')",
             peers="coalesce(peer_group, 'unknown')",
-            kind="concat_ws(' ', transaction_code, currency, CAST(sign(cash_amount) AS INT))",
+            kind="(transaction_code AS type, currency, int(sign(cash_amount)) AS sign, is_cancelled AS flagged)",
             # As decimals, sums don't depend on the order of addition, and scores repeat exactly.
             size="CAST(ln(abs(cash_amount)) AS DECIMAL(7, 5))",
         )
     )
-    others = project(
-        lookup(entries, _habits(entries), ["account", "kind"]),
-        "*",
-        n="sized - 1",
-        total="double(size_sum - size)",
-        squares="double(size_squares - size * size)",
-    )
-    centred = project(others, "*", mean=f"(total + {PEER_WEIGHT} * peer_mean) / (n + {PEER_WEIGHT})")
-    scatter = f"squares - 2 * mean * total + n * mean * mean + {PEER_WEIGHT} * peer_variance"
-    deviation = f"pow(size - mean, 2) / greatest(({scatter}) / (n + {PEER_WEIGHT}), {LEAST_VARIANCE})"
-    share = f"(of_kind - 1 + {PEER_WEIGHT} * peers_of_kind / of_peers) / (of_account - 1 + {PEER_WEIGHT})"
+    mean = _usual_size("size_sum", "size")
+    variance = f"greatest({_usual_size('size_squares', 'size * size')} - pow({mean}, 2), {LEAST_VARIANCE})"
+    deviation = f"pow(size - {mean}, 2) / {variance}"
     surprised = project(
-        centred,
+        lookup(entries, _habits(entries), ["account", "kind"]),
         *ENTRY_KEY, "transaction_code", "currency", "cash_amount",
-        usual_amount="try_cast(sign(cash_amount) * exp(mean) AS DECIMAL(18, 3))",
+        usual_amount=f"try_cast(exp({mean}) AS DECIMAL(18, 3))",
         amount_surprise=f"coalesce({DEGREES_OF_FREEDOM + 1} / 2 * log1p({deviation} / {DEGREES_OF_FREEDOM}), 0)",
-        kind_surprise=f"abs(ln({share}))",
-    )
-    score = "amount_surprise + kind_surprise"
-    reasons = {"usual": f"{score} < {UNUSUAL_SCORE}", "unusual_amount": "amount_surprise >= kind_surprise"}
-    return project(
-        surprised,
-        "*",
-        score=score,
-        is_unusual=f"{score} >= {UNUSUAL_SCORE}",
-        reason=first_where(reasons, otherwise="unusual_type_currency_or_sign"),
+        **{f"{trait}_surprise": _trait_surprise(trait) for trait in TRAITS},
     )
+    aspects = ("amount", *TRAITS)
+    scored = project(surprised, "*", score=f"greatest({', '.join(f'{aspect}_surprise' for aspect in aspects)})")
+    is_unusual = f"score >= {UNUSUAL_SURPRISE}"
+    reasons = {aspect: f"{is_unusual} AND score = {aspect}_surprise" for aspect in aspects}
+    return project(scored, "*", is_unusual=is_unusual, reason=first_where(reasons))
 
 
 def unusual_entry_scores(spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD) -> DataFrame:

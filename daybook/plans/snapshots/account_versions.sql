@@ -19,5 +19,6 @@ SELECT $acct(account_number) AS account_number, $int(client_code) AS client_code
        $past_mdy(last_interest_date) AS last_interest_date, $past_mdy(last_roi_date) AS last_roi_date,
        $past_mdy(last_statement_date) AS last_statement_date, $past_mdy(last_seg_date) AS last_seg_date,
        $past_mdy(last_trade_date) AS last_trade_date, use_spouses_birthdate, $bool(open_items) AS open_items,
-       closed_reason, $bool(check_credit) AS check_credit, __ingested_at, __data_as_of_date, __source_file, __line_number
+       closed_reason, $bool(check_credit) AS check_credit, __ingested_at, __data_as_of_date, __source_file,
+       __line_number
 FROM readable_rows WHERE table_name = 'bronze_accounts'

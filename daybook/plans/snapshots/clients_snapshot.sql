@@ -4,7 +4,8 @@ WITH typed AS (
            ['Other', 'Individual', 'Joint', 'Corporate', 'Association/Trust', 'Government', 'Charity']
                [$int(recipient_type_code) + 1] AS recipient_type,
            first_name, last_name, residence_code, employee_code,
-           MAP {'N': 'Non-Professional', 'Y': 'Employee', 'P': 'Non-Employee Professional'}[employee_code] AS is_employee,
+           MAP {'N': 'Non-Professional', 'Y': 'Employee', 'P': 'Non-Employee Professional'}[employee_code]
+                  AS is_employee,
            monitor_code, citizenship, $bool(is_us_person) AS is_us_person, $past_mdyyyy(birth_date) AS birth_date,
            $past_mdyyyy(deceased_date) AS deceased_date, sin, ssn, corporate_id_type, corporate_id, spouse_name,
            spouse_sin, $past_mdyyyy(spouse_birth_date) AS spouse_birth_date, $int(nrt_code) AS nrt_code,

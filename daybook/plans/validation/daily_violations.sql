@@ -11,10 +11,11 @@ WITH accounts AS (
            opened_date < birth_date AS OPEN_DATE_003, opened_date < birth_date + to_years(18) AS OPEN_DATE_004,
            account_type_code = 4 AS TYPE_001,
            NOT regexp_full_match(concat(account_type_code, ' ', currency, ' ', account_number[-1]),
-               '0 CAD [AIJKNOPQSTVWXYZ]|0 USD [B6RU]|2 CAD [EL]|2 USD [FM]|3 CAD G|3 USD H|4 CAD A|4 USD B') AS SUFFIX_001,
+               '0 CAD [AIJKNOPQSTVWXYZ]|0 USD [B6RU]|2 CAD [EL]|2 USD [FM]|3 CAD G|3 USD H|4 CAD A|4 USD B')
+                      AS SUFFIX_001,
            NOT regexp_full_match(concat(coalesce(sub_type_code, '-'), ' ', currency, ' ', account_number[-1]),
-               '- CAD [ACEGLN]|- USD [BDFHM]|C CAD O|D CAD W|[EV] CAD Z|G CAD V|I CAD I|J CAD J|L CAD K|N CAD T|P CAD P|'
-               || 'R CAD [SU]|S CAD Y|T CAD Q|X CAD X|[CINPX] USD R|[LRS] USD U|T USD 6') AS SUFFIX_002
+               '- CAD [ACEGLN]|- USD [BDFHM]|C CAD O|D CAD W|[EV] CAD Z|G CAD V|I CAD I|J CAD J|L CAD K|N CAD T|'
+               || 'P CAD P|R CAD [SU]|S CAD Y|T CAD Q|X CAD X|[CINPX] USD R|[LRS] USD U|T USD 6') AS SUFFIX_002
     FROM daily_accounts_in_scope a JOIN clients_snapshot c USING (client_code, __data_as_of_date)
 ), clients AS (
     SELECT __data_as_of_date AS day, 'client' AS entity_type, client_code::TEXT AS entity_id,
@@ -31,7 +32,8 @@ WITH accounts AS (
     FROM (SELECT *, list_count([spouse_name, spouse_sin, spouse_birth_date::TEXT]) AS spouse_fields
           FROM daily_clients_in_scope)
 ), parties AS (
-    SELECT __data_as_of_date AS day, 'associated_party' AS entity_type, client_code || ' - ' || sequence_number AS entity_id,
+    SELECT __data_as_of_date AS day, 'associated_party' AS entity_type,
+           client_code || ' - ' || sequence_number AS entity_id,
            title IS NULL AS TITLE_001, (p.citizenship || p.residence_code) IS NULL AS MISSING_DATA_001,
            p.sin[1] = '9' AS SIN_001,
            sequence_number = 1 AND p.sin <> c.sin AS PRIMARY_PROCESSING_RECORD_001,
@@ -43,12 +45,14 @@ WITH accounts AS (
     WHERE p.status = 'ACTIVE'
 ), addresses AS (
     SELECT __data_as_of_date AS day, 'address' AS entity_type, client_code || ' - ' || sequence_number AS entity_id,
-           list_where(['city', 'province', 'postal code'], [city IS NULL, province IS NULL, postal_code IS NULL]) AS gaps,
+           list_where(['city', 'province', 'postal code'], [city IS NULL, province IS NULL, postal_code IS NULL])
+                  AS gaps,
            NOT is_structured AS CAN_US_001, len(gaps) > 0 AS CAN_US_002
     FROM addresses_snapshot SEMI JOIN daily_clients_in_scope USING (client_code, __data_as_of_date)
     WHERE country IN ('CAN', 'USA')
 ), verdicts AS (
-    UNPIVOT (FROM accounts UNION ALL BY NAME FROM clients UNION ALL BY NAME FROM parties UNION ALL BY NAME FROM addresses)
+    UNPIVOT (FROM accounts UNION ALL BY NAME FROM clients UNION ALL BY NAME FROM parties
+           UNION ALL BY NAME FROM addresses)
     ON COLUMNS('_\d{3}$') INTO NAME rule_id VALUE is_violated
 )
 SELECT day, gaps, upper(entity_type) || '_CODING' AS rule_group, rule_id,
