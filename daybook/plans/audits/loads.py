@@ -31,7 +31,7 @@ def _over_extracts(
     """Run a check on each extract table, all at once, and put the results under one ``table_name`` column."""
 
     def checked(model: SnapshotModel) -> DataFrame:
-        result = check(model, read_extract(spark, data_dir, model.source))
+        result = check(model, read_extract(spark, data_dir, model.source, spread=False))
         return materialize(result.selectExpr(f"{literal(f'bronze_{model.source}')} AS table_name", "*"))
 
     return union_all(for_each(spark, checked, models))

@@ -16,7 +16,7 @@ from daybook.period import OPENING_PERIOD
 from daybook.sources.deliveries import Deliveries, delivered_rows
 from daybook.sources.landing import LandingTable
 from daybook.sources.specs import vendor_spec
-from daybook.sources.tables import read_extract
+from daybook.sources.tables import read_table
 from daybook.storage.scratch import materialize
 from daybook.storage.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ def cast_with_null_policies(spark: SparkSession, data_dir: str) -> DataFrame:
         Field("is_discretionary", vendor.FLAG),
     ]
     return project(
-        cast_distinct_rows(read_extract(spark, data_dir, "accounts"), policies).explained(),
+        cast_distinct_rows(read_table(spark, data_dir, "bronze_accounts"), policies).explained(),
         *ROW_ORIGIN,
         *(field.name for field in policies),
         failed_columns=f"{ERRORS}.source_column",
@@ -56,7 +56,7 @@ def tolerant_cast_trades(spark: SparkSession, data_dir: str, today: date = OPENI
         "gross_amount", "commission", "net_amount", "cancel_number", "principal_trade", "cancelled", "cancel",
     ]
     declared = vendor_spec("trades").typed_fields(today, columns)
-    typed = cast_distinct_rows(read_extract(spark, data_dir, "trades"), declared).tolerant()
+    typed = cast_distinct_rows(read_table(spark, data_dir, "bronze_trades"), declared).tolerant()
     return typed.select(*ROW_ORIGIN, *columns)
 
 
@@ -76,7 +76,7 @@ def cast_with_error_lists(
     }
     typed_fields = [Field(name, notation.with_null_words(NULL_WORDS)) for name, notation in readings.items()]
     positions = project(
-        cast_distinct_rows(read_extract(spark, data_dir, "positions"), typed_fields).explained(),
+        cast_distinct_rows(read_table(spark, data_dir, "bronze_positions"), typed_fields).explained(),
         *ROW_ORIGIN,
         *readings,
         errors=f"transform({ERRORS}, e -> struct(e.source_column, e.target_type, e.source_value))",

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from daybook.functions.business_days import BusinessCalendar
 from daybook.functions.sql import first_where, literal, literals, quoted
-from daybook.operators.frames import local_frame, project, summarize, union_all
+from daybook.operators.frames import project, summarize, union_all
 from daybook.plans.ingest.ledger import LEDGER, REJECTS
-from daybook.plans.ingest.loader import StoredNames
+from daybook.plans.ingest.loader import StoredNames, bronze_table
 from daybook.sources.specs import SourceSpec, by_source
 from daybook.storage.warehouse import Warehouse
 
@@ -60,6 +60,16 @@ def delivery_status(outcomes: DataFrame, sources: Sequence[str], calendar: Busin
     )
 
 
+def _fill_counts(warehouse: Warehouse, spec: SourceSpec, names: Sequence[str]) -> DataFrame:
+    """The rows of a bronze table, and those in which each named column has a value, in one pass."""
+    stored, plain = StoredNames(warehouse, spec), [f"column_{at}" for at in range(len(names))]
+    values = bronze_table(warehouse, spec).select(*(quoted(stored.of(name)) for name in names)).toDF(*plain)
+    counts = ", ".join(f"({literal(name)}, count(*), count({column}))" for name, column in zip(names, plain))
+    return project(
+        values, f"inline(array({counts})) AS (column_name, total_rows, filled_rows)", source_name=literal(spec.name)
+    )
+
+
 def table_columns(warehouse: Warehouse, specs: Sequence[SourceSpec]) -> DataFrame:
     """Per bronze table and vendor column: the run that brought it, its files and how well it is filled."""
     delivered = summarize(
@@ -68,15 +78,8 @@ def table_columns(warehouse: Warehouse, specs: Sequence[SourceSpec]) -> DataFram
         added_by_run="min_by(run_id, loaded_at)",
         file_count="count(*)",
     )
-    schemas = delivered.select("source_name", "column_name").collect()
-    counted = "source_name string, column_name string, total_rows bigint, filled_rows bigint"
-    fill = [local_frame(warehouse.spark, [], counted)]
-    for spec in specs:
-        if names := [column for source, column in schemas if source == spec.name]:
-            stored = map(StoredNames(warehouse, spec).of, names)
-            values = warehouse.read(spec.table).select(*map(quoted, stored)).toDF(*(f"c{i}" for i in range(len(names))))
-            counts = (f"({literal(spec.name)}, {literal(name)}, count(*), count(c{i}))" for i, name in enumerate(names))
-            fill.append(values.selectExpr(f"inline(array({', '.join(counts)}))").toDF(*fill[0].columns))
+    names = dict(summarize(delivered, ["source_name"], table_schema="collect_list(column_name)").collect())
+    fill = [_fill_counts(warehouse, spec, names.get(spec.name, spec.column_names)) for spec in specs]
     is_declared = by_source(specs, lambda spec: f"column_name IN ({literals(spec.column_names)})")
     return delivered.join(union_all(fill), ["source_name", "column_name"]).selectExpr(
         "source_name", "column_name", f"{is_declared} AS is_declared",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import AS_OF
 from daybook.functions.sql import literal
-from daybook.operators.casting import FAILED
+from daybook.operators.casting import ERRORS, FAILED
 from daybook.operators.days import distinct_days
 from daybook.operators.frames import local_frame, project, summarize, union_all
 from daybook.parallel import together
@@ -59,14 +59,14 @@ def load_day_by_day(warehouse: Warehouse, snapshot: Snapshot) -> DataFrame:
     """
     model, period, day = snapshot.model, snapshot.period, snapshot.model.day_column
     table, quarantine = f"silver.{model.source}_daily", f"quarantine.{model.source}_daily"
-    typed = materialize(snapshot.cast.flagged())
-    readable = typed.where(f"NOT {FAILED}").drop(FAILED)
+    typed = materialize(snapshot.cast.explained())
+    readable = typed.where(f"NOT {FAILED}").drop(FAILED, ERRORS)
     on_day = f"({day} <=> {AS_OF})"
     changes = together(
         warehouse.spark,
         lambda: warehouse.replace_days(table, snapshot.latest(readable.where(on_day)), day, period.days),
         lambda: warehouse.replace_days(f"{quarantine}_off_day", readable.where(f"NOT {on_day}"), AS_OF, period.days),
-        lambda: warehouse.replace_days(quarantine, snapshot.cast.rejected(), AS_OF, period.days),
+        lambda: warehouse.replace_days(quarantine, snapshot.sort_out(typed).rejected, AS_OF, period.days),
     )
     warehouse.commit(*changes)
 

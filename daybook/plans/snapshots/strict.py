@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.columns import AS_OF
 from daybook.functions.sql import is_in, literal
 from daybook.operators.casting import ERRORS
-from daybook.operators.frames import local_frame, project, summarize, union_all
+from daybook.operators.frames import project, summarize, union_all
 from daybook.parallel import for_each
 from daybook.period import OPENING_PERIOD, Period
 from daybook.plans.snapshots.build import Snapshot
 from daybook.plans.snapshots.models import DAILY_LISTS, SnapshotModel
 from daybook.sources.tables import read_extract
-from daybook.storage.scratch import materialize
+from daybook.storage.scratch import materialize, materialize_counted
 from daybook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,32 +28,31 @@ def build_strictly(warehouse: Warehouse, model: SnapshotModel, bronze: DataFrame
 
     A failed day keeps whatever was stored for it before. Its report names one offending value.
     """
-    failures = summarize(
-        Snapshot(model, bronze, period).cast.rejected().selectExpr(AS_OF, f"posexplode({ERRORS}) AS (at, error)"),
+    explained = Snapshot(model, bronze, period).cast.explained()
+    per_day = summarize(
+        explained.selectExpr(AS_OF, f"posexplode_outer({ERRORS}) AS (at, error)"),
         [AS_OF],
+        rows_read="count_if(coalesce(at, 0) = 0)",
         bad_rows="count_if(at = 0)",
         bad_columns="sort_array(collect_set(error.source_column))",
         example="min(error)",
     )
-    failed = failures.collect()
-    for day, bad_rows, _, example in failed:
+    verdicts = materialize_counted(per_day, len(period.days))
+    sound_days = set(period.days)
+    for day, _, bad_rows, _, example in verdicts.where("bad_rows > 0").collect():
         value = example.source_column, example.source_value
         log.error("%s failed for %s: %d unreadable rows, such as %s = %r", model.name, day, bad_rows, *value)
+        sound_days.remove(day)
 
-    sound_days = sorted(set(period.days) - {row[AS_OF] for row in failed})
-    sound = Snapshot(model, bronze.where(is_in(AS_OF, sound_days)), period)
+    sound = Snapshot(model, bronze.where(is_in(AS_OF, sorted(sound_days))), period)
     warehouse.commit(warehouse.replace_days(model.table, sound.latest(sound.cast.tolerant()), AS_OF, sound_days))
-
-    tallies = [
-        project(bronze.where(period.covers(AS_OF)), AS_OF, was_read="TRUE"),
-        project(warehouse.read(model.table, sound_days), AS_OF, was_published="TRUE"),
-    ]
-    counts = summarize(union_all(tallies), [AS_OF], rows_read="count(was_read)", rows_published="count(was_published)")
-    failed_days = local_frame(warehouse.spark, [row.asDict(recursive=True).values() for row in failed], failures.schema)
-    return counts.join(failed_days, AS_OF, "left").selectExpr(
-        f"{literal(model.name)} AS model", f"{AS_OF} AS as_of_date", "rows_read",
-        "coalesce(bad_rows, 0) AS bad_rows", "coalesce(bad_columns, array()) AS bad_columns",
-        "IF(bad_rows > 0, 'FAILED', 'PUBLISHED') AS status", "rows_published", "example",
+    published = summarize(warehouse.read(model.table, sound_days), [AS_OF], stored_rows="count(*)")
+    return project(
+        verdicts.join(published, AS_OF, "left"),
+        f"{literal(model.name)} AS model", f"{AS_OF} AS as_of_date", "rows_read", "bad_rows", "bad_columns",
+        status="IF(bad_rows > 0, 'FAILED', 'PUBLISHED')",
+        rows_published="coalesce(stored_rows, 0)",
+        example="example",
     )
 
 

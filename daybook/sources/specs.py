@@ -156,7 +156,7 @@ class SourceSpec:
     delimiter: str = "\t"
     quote: str = '"'
     encoding: str = "latin-1"
-    date_regex: str = r"_(\d{6})\d*\.txt$"
+    date_regex: str = r"_(\d{6})\d*\.txt\z"
     date_format: str = "yyMMdd"
     disposition: str = "merge"
     strategy: str = "incremental"

@@ -6,10 +6,12 @@ a staging table. One transaction then applies it, so readers never see half of a
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any, NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,8 @@ SYNC_REPORT = "table_name string, inserted long, updated long, deleted long, unc
 # and a bucket by which Spark reads the table back over several connections.
 _SYNC_COLUMNS = ("version_id", "sync_bucket")
 _BUCKETS = 1024
+
+_INSERT, _UPDATE, _DELETE = range(3)
 _STAGING_ATTEMPTS = 3
 
 
@@ -62,9 +66,11 @@ class Database:
         """As ``named``, but a local session that names none gets an embedded database in scratch space."""
         if spark.conf.get(f"{SETTINGS}.url", None) or not is_local(spark):
             return cls.named(spark)
-        folder = Files(spark, scratch_folder(spark, "database")).root.removeprefix("file:")
-        spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
-        embedded = cls(spark, f"jdbc:derby:{folder};create=true")
+        scratch = urlsplit(Files(spark, scratch_folder(spark, "database")).root)
+        on_disk = scratch.scheme == "file"
+        log_file = f"{scratch.path}.log" if on_disk else os.devnull
+        spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", log_file)
+        embedded = cls(spark, f"jdbc:derby:{'' if on_disk else 'memory:'}{scratch.path};create=true")
         with embedded._transaction():
             return embedded
 
@@ -81,14 +87,14 @@ class Database:
             self._execute(f'CREATE UNIQUE INDEX {table}_version ON {table} ("version_id")')
 
         published = project(self._read(table), "version_id", published="struct(valid_to, scd_hash)")
-        action = """CASE WHEN published IS NULL THEN 1 WHEN scd_hash IS NULL THEN -1
-                         WHEN NOT (published <=> struct(valid_to, scd_hash)) THEN 0 END"""
+        action = f"""CASE WHEN published IS NULL THEN {_INSERT} WHEN scd_hash IS NULL THEN {_DELETE}
+                          WHEN NOT (published <=> struct(valid_to, scd_hash)) THEN {_UPDATE} END"""
         compared = project(rows.join(published, "version_id", "full"), *rows.columns, row_change=action)
         difference = materialize(compared.where("row_change IS NOT NULL"))
         counts = dict(difference.groupBy("row_change").count().collect())
         if counts:
             self._apply(table, difference, sum(counts.values()))
-        inserted, updated, deleted = (counts.get(change, 0) for change in (1, 0, -1))
+        inserted, updated, deleted = (counts.get(change, 0) for change in (_INSERT, _UPDATE, _DELETE))
         total = self._count(table)
         return Sync(table, inserted, updated, deleted, total - inserted - updated, total)
 
@@ -97,13 +103,14 @@ class Database:
         columns = ", ".join(f'"{name}"' for name in difference.columns if name != "row_change")
         for _ in range(_STAGING_ATTEMPTS):
             staging = f"{table}_{uuid.uuid4().hex[:12]}"
-            outdated = f'SELECT "version_id" FROM {staging} WHERE "row_change" <= 0'
+            outdated = f'SELECT "version_id" FROM {staging} WHERE "row_change" <> {_INSERT}'
+            fresh = f'SELECT {columns} FROM {staging} WHERE "row_change" <> {_DELETE}'
             try:
                 self._write(difference.repartition(self._connections, "version_id"), staging)
                 if self._count(staging) == size:
                     return self._execute(
                         f'DELETE FROM {table} WHERE "version_id" IN ({outdated})',
-                        f'INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} WHERE "row_change" >= 0',
+                        f"INSERT INTO {table} ({columns}) {fresh}",
                     )
             finally:
                 if self._exists(staging):
