@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.period import OPENING_PERIOD, Period
@@ -160,7 +161,11 @@ def run_leftovers(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def run_sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """query the warehouse's tables and views"""
     offer_everything(warehouse, args.today)
-    _show(warehouse.spark.sql(args.query), args)
+    try:
+        result = warehouse.spark.sql(args.query)
+    except AnalysisException as problem:
+        raise UnavailableError(problem.getMessage()) from problem
+    _show(result, args)
 
 
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:
