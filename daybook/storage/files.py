@@ -64,12 +64,15 @@ class Files:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
         target = self._path(f"{self.root}/{name}")
         draft = self._path(f"{self.root}/{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

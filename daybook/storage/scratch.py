@@ -17,13 +17,10 @@ INLINE_ROWS = 2_000
 _SCOPE_PROPERTY = "daybook.scratch.scope"
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a session on one machine may do without naming it."""
     context = spark.sparkContext
-    root = (
-        context.getLocalProperty(_SCOPE_PROPERTY)
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or context.getCheckpointDir()
-    )
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_local(spark):
@@ -34,7 +31,8 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder in the shared scratch space."""
-    return new_folder(_scratch_root(spark), f"daybook-{label}-")
+    root = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_root(spark)
+    return new_folder(root, f"daybook-{label}-")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
