@@ -41,9 +41,10 @@ class TableSampler:
         return tables.reshape(shape)
 
     def _draw_crowded(self, customers: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Draw from a binomial with the mean and variance that the seating has at its saddle point.
+        """Draw with the mean and variance that the seating has at its saddle point.
 
         The saddle point ``1 - slack`` solves ``weight * (1 - slack) * slack ** (discount - 1) = customers``.
+        A wide distribution is close to normal. A narrow one lies near an end of its range, and is binomial.
         """
         discount, others = self.discount, customers - 1
         low, high = np.full(len(others), -700.0), np.zeros(len(others))
@@ -53,9 +54,9 @@ class TableSampler:
             low, high = np.where(too_full, middle, low), np.where(too_full, high, middle)
         slack = np.exp(low)
         mean = weights / discount * -np.expm1(discount * low)
-        chance = np.clip(others * slack / (1 - discount * (1 - slack)) / mean, mean / others, 1)
-        trials = np.minimum(np.ceil(mean / chance), others)
-        return 1 + random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+        spread = np.sqrt(np.maximum(mean - others * slack / (1 - discount * (1 - slack)), 0))
+        wide, narrow = np.rint(random.normal(mean, spread)), random.binomial(others, np.minimum(mean / others, 1))
+        return 1 + np.clip(np.where(spread > 3, wide, narrow), 0, others).astype(np.int64)
 
 
 def log_stirling(customers: int, discount: float) -> np.ndarray:
