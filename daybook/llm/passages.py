@@ -1,17 +1,18 @@
 """Find and remove passages that a document repeats, exactly or nearly, from an earlier one.
 
-Seeds are runs of a few words, thinned to the least hash of each window so that equal text picks equal
-seeds. Each seed is joined to its first occurrence in the corpus only, which keeps a passage that a million
-documents share at a million matches. A document's matches with each source are chained, the stretch of the
-source under each chain is fetched, and the two are aligned word by word.
+Seeds of a few words are each joined to their first occurrence in the corpus only, which keeps a passage
+that a million documents share at a million matches. A document's matches with each source are chained, the
+stretch of the source under each chain is fetched, and the two are aligned word by word.
+
+The seeds of a passage may all have occurred earlier still, in quotes too short to count. A second join on
+seeds of a whole passage's length settles those few cases, so no exact repeat is missed.
 
 Words are what lies between ASCII white space, with A-Z lower-cased.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -20,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from daybook.llm.chaining import Anchor, align, chains
-from daybook.llm.corpus import discard, store, texts_of
-from daybook.llm.vectors import mix, offsets_of, ranges, run_starts, slice_bounds, text_slices
+from daybook.llm.corpus import discard, store, texts_of, without
+from daybook.llm.seeds import SEED_SCHEMA, PassageSearch, Runs, long_seeds, short_seeds
+from daybook.llm.vectors import offsets_of, run_starts, slice_bounds, text_slices
 from daybook.llm.words import Words, merged_spans
 from daybook.operators.frames import project, summarize
 from daybook.operators.joins import broadcast_if_small, lookup
@@ -29,9 +31,6 @@ from daybook.operators.joins import broadcast_if_small, lookup
 # Source text fetched on either side of a chain, for the alignment to extend into.
 MARGIN_BYTES = 1_024
 
-# A place in a text is its word number in the high half of a bigint, and its byte offset in the low half.
-_BYTE_OFFSET = (1 << 32) - 1
-
 _MATCHES_PER_SLICE = 200_000
 
 _CHAIN = pa.schema(
@@ -48,26 +47,6 @@ _RESULT = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class PassageSearch:
-    """Passages have ``min_words`` or more, of which a share of ``min_identity`` needs no edit.
-
-    Any ``seed_words + window - 1`` words that two texts share hold a common seed. ``gap_cost`` is what a
-    chain pays for a skipped word, where a matched word earns 1.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 6
-    window: int = 10
-    gap_cost: float = 0.1
-
-    @property
-    def min_chain_words(self) -> int:
-        """What a chain must span to be aligned. Seeds miss a passage's ends, and edits cost more of them."""
-        return self.min_words // 3
-
-
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """For each row: ``doc_id``, ``n_words``, ``n_repeated_words``, its ``passages``, and its ``text`` without them.
 
@@ -75,68 +54,36 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     It repeats the document ``source_id`` from word ``source_word`` on, with the given ``identity``. The
     source always has a lesser ``doc_id``, so the first occurrence stays. Repeats within one text stay too.
 
-    A null text stays null. A row without an id has no place in the order: it is neither changed nor a
-    source. Rows that share an id each get their row and are not compared. Other columns are ignored.
+    A null text stays null, and repeated rows each get the same result. A row without an id, or whose id also
+    names a different text, has no place in the order: it is neither changed nor a source. Other columns are
+    ignored.
     """
-    texts = texts_of(docs).where("doc_id IS NOT NULL")
-    schema = "seed bigint, doc_id bigint, place bigint, citable boolean"
-    seeds = store(texts.mapInArrow(lambda batches: (_seeds(batch, search) for batch in text_slices(batches)), schema))
-    origins = summarize(
-        seeds.where("citable"), ["seed"], source_id="min(doc_id)", origin="min_by(place, doc_id)", last="max(doc_id)"
-    )
-    shared = store(origins.where("source_id < last").drop("last"))
-    matches = lookup(seeds, shared, ["seed"], "inner", where="source_id < doc_id")
-    by_document = summarize(matches, ["doc_id"], matches="collect_set(struct(source_id, place, origin))")
-    chained = store(by_document.mapInArrow(lambda batches: _chains(batches, search), from_arrow_schema(_CHAIN)))
-    discard(seeds, shared)
+    named = texts_of(docs).where("doc_id IS NOT NULL")
+    ids = summarize(project(named, "doc_id", text="xxhash64(text)"), ["doc_id"], is_shared="min(text) < max(text)")
+    texts = without(named, "doc_id", store(ids.where("is_shared").select("doc_id")))
+    matched = _matches(texts, short_seeds, search, "source_id <= doc_id")
+    verbatim = _matches(lookup(texts, matched, ["doc_id"], "inner"), long_seeds, search, "source_id < doc_id")
+    chained = store(matched.mapInArrow(lambda batches: _chains(batches, search), from_arrow_schema(_CHAIN)))
+    evidence = store(_with_excerpts(chained, texts).join(verbatim, "doc_id", "full"))
+    discard(matched, verbatim, chained)
 
-    excerpts = store(_with_excerpts(chained, texts))
-    discard(chained)
     targets = project(docs, doc_id="bigint(doc_id)", text="string(text)")
-    return lookup(targets, excerpts, ["doc_id"]).mapInArrow(
+    return lookup(targets, evidence, ["doc_id"]).mapInArrow(
         lambda batches: (_cleaned(batch, search) for batch in text_slices(batches)), from_arrow_schema(_RESULT)
     )
 
 
-def _seeds(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
-    """The seeds of some texts. A seed's nth occurrence in a text is keyed to meet its nth in another.
-
-    That keeps copies of repetitive text collinear. An occurrence far from the one before may begin a second
-    copy of a passage, so it looks for the seed's first occurrence as well, without being ``citable`` as that.
-    """
-    words = Words(batch["text"])
-    hashes, counts = words.windows(search.seed_words)
-    chosen = _minimizers(hashes, counts, search.window)
-    owner = np.searchsorted(offsets_of(counts), chosen, "right") - 1
-    order = np.argsort(mix(hashes[chosen], owner), kind="stable")
-    hashes, owner, word = hashes[chosen[order]], owner[order], (chosen - offsets_of(counts)[owner])[order]
-
-    firsts = run_starts(hashes, owner)
-    occurrence = np.arange(len(hashes)) - np.repeat(firsts, np.diff(firsts, append=len(hashes)))
-    again = np.flatnonzero((occurrence > 0) & (np.diff(word, prepend=0) >= search.min_words))
-    place = word << 32 | words.starts[words.first[owner] + word] - words.text_offsets[owner]
-    rows = np.concatenate([np.arange(len(hashes)), again])
-    seeds = {
-        "seed": np.concatenate([mix(hashes, occurrence), mix(hashes[again], 0)]),
-        "doc_id": batch["doc_id"].to_numpy()[owner[rows]],
-        "place": place[rows],
-        "citable": np.arange(len(rows)) < len(hashes),
-    }
-    return pa.record_batch(seeds).take(np.argsort(chosen[order][rows]))
-
-
-def _minimizers(hashes: np.ndarray, counts: np.ndarray, window: int) -> np.ndarray:
-    """The indexes of the hashes that are least in some ``window`` of consecutive ones of the same text."""
-    slots = ranges(offsets_of(counts + window)[:-1] + window, counts)
-    padded = np.full(len(hashes) + (len(counts) + 1) * window, np.iinfo(np.int64).max)
-    padded[slots] = hashes
-    least = padded.copy()
-    for shift in range(1, window):
-        np.minimum(least[:-shift], padded[shift:], out=least[:-shift])
-    greatest = least.copy()
-    for shift in range(1, window):
-        np.maximum(greatest[shift:], least[:-shift], out=greatest[shift:])
-    return np.flatnonzero(greatest[slots] == hashes)
+def _matches(texts: DataFrame, seeder: Callable, search: PassageSearch, wanted: str) -> DataFrame:
+    """Each document's ``matches``: the ``place`` of a shared seed, and its first ``origin`` in ``source_id``."""
+    seeds = store(texts.mapInArrow(lambda batches: (seeder(own, search) for own in text_slices(batches)), SEED_SCHEMA))
+    origins = summarize(
+        seeds.where("citable"), ["seed"], source_id="min(doc_id)", origin="min_by(place, doc_id)", last="max(doc_id)"
+    )
+    shared = store(origins.where("source_id < last").drop("last"))
+    matches = lookup(seeds, shared, ["seed"], "inner", where=wanted)
+    by_document = store(summarize(matches, ["doc_id"], matches="collect_set(struct(source_id, place, origin))"))
+    discard(seeds, shared)
+    return by_document
 
 
 def _chains(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
@@ -146,29 +93,23 @@ def _chains(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterato
 
 
 def _chain_rows(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict]:
-    """The chains of each document with each source. Neighbouring matches on one diagonal are one anchor."""
-    source_id, place, origin = (field.to_numpy() for field in batch["matches"].flatten().flatten())
-    doc_id = np.repeat(batch["doc_id"].to_numpy(), batch["matches"].value_lengths().to_numpy())
-    word, diagonal = place >> 32, (place >> 32) - (origin >> 32)
-    order = np.lexsort((word, diagonal, source_id, doc_id))
-    doc_id, source_id, word, diagonal, origin = (column[order] for column in (doc_id, source_id, word, diagonal, origin))
-
-    heads = run_starts(doc_id, source_id, diagonal, np.cumsum(np.diff(word, prepend=0) > search.window))
-    tails = np.append(heads[1:], len(word)) - 1
-    lengths = word[tails] - word[heads] + 1
-    table = np.column_stack([word[heads], origin[heads] >> 32, lengths, lengths + search.seed_words - 1])
-    pairs = run_starts(doc_id[heads], source_id[heads])
-    spans = np.maximum.reduceat(word[tails], pairs) - np.minimum.reduceat(word[heads], pairs) + search.seed_words
-    for first, end in np.column_stack([pairs, np.append(pairs[1:], len(heads))])[spans >= search.min_chain_words]:
+    """The chains of each document with each of its sources. A run of matches is one anchor."""
+    runs = Runs.of(batch["matches"], search.seed_words)
+    doc_id, weight = batch["doc_id"].to_numpy()[runs.row], runs.length + search.seed_words - 1
+    table = np.column_stack([runs.word, runs.source_word, runs.length, weight])
+    pairs = run_starts(runs.row, runs.source_id)
+    spans = np.maximum.reduceat(runs.word + weight, pairs) - np.minimum.reduceat(runs.word, pairs)
+    promising = (spans >= search.min_chain_words) & (runs.source_id < doc_id)[pairs]
+    for first, end in zip(pairs[promising], np.append(pairs[1:], len(table))[promising]):
         anchors = [Anchor(*row) for row in table[first:end].tolist()]
         for chain in chains(anchors, search.gap_cost):
             head, tail = anchors[chain[0]], anchors[chain[-1]]
             if tail.target + tail.weight - head.target >= search.min_chain_words:
                 yield {
-                    "doc_id": doc_id[heads[first]],
-                    "source_id": source_id[heads[first]],
-                    "first_byte": origin[heads[first + chain[0]]] & _BYTE_OFFSET,
-                    "last_byte": origin[tails[first + chain[-1]]] & _BYTE_OFFSET,
+                    "doc_id": doc_id[first],
+                    "source_id": runs.source_id[first],
+                    "first_byte": runs.first_byte[first + chain[0]],
+                    "last_byte": runs.last_byte[first + chain[-1]],
                     "anchors": [list(anchors[index]) for index in chain],
                 }
 
@@ -178,9 +119,13 @@ def _with_excerpts(chained: DataFrame, texts: DataFrame) -> DataFrame:
     cited = chained.select("source_id").distinct()
     sources = project(texts, source_id="doc_id", source="CAST(text AS BINARY)")
     sources = sources.join(broadcast_if_small(cited, cited.count()), "source_id", "left_semi").distinct()
-    fetched = project(lookup(chained, sources, ["source_id"], "inner"), "*", lead=f"least(first_byte, {MARGIN_BYTES})")
-    excerpt = f"substring(source, first_byte - lead + 1, lead + last_byte - first_byte + {MARGIN_BYTES})"
-    return summarize(fetched, ["doc_id"], chains=f"collect_list(struct(source_id, anchors, lead, {excerpt} AS excerpt))")
+    fetched = project(
+        lookup(chained, sources, ["source_id"], "inner"),
+        "*",
+        lead=f"least(first_byte, {MARGIN_BYTES})",
+        excerpt=f"substring(source, first_byte - lead + 1, lead + last_byte - first_byte + {MARGIN_BYTES})",
+    )
+    return summarize(fetched, ["doc_id"], chains="collect_list(struct(source_id, anchors, lead, excerpt))")
 
 
 def _cleaned(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
@@ -191,38 +136,48 @@ def _cleaned(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     lead_words = np.searchsorted(cited.starts, cited.text_offsets[:-1] + leads.to_numpy()) - cited.first[:-1]
     sources = np.split(cited.hashes(), cited.first[1:-1])
     all_chains = list(zip(source_ids.to_pylist(), anchors.to_pylist(), lead_words.tolist(), sources))
-    bounds = offsets_of(batch["chains"].value_lengths().fill_null(0).to_numpy())
+    first_chain = offsets_of(batch["chains"].value_lengths().fill_null(0).to_numpy())
+    runs = Runs.of(batch["matches"], search.min_words)
+    verbatim = np.column_stack([runs.word, runs.word + runs.length + search.min_words - 1, runs.source_id, runs.source_word])
+    first_run = np.searchsorted(runs.row, np.arange(len(batch) + 1))
 
     hashes, texts = words.hashes(), batch["text"].to_pylist()
     passages, repeated = [[] for _ in texts], np.zeros(len(texts), np.int64)
-    for row in np.flatnonzero(np.diff(bounds)):
+    for row in np.flatnonzero(np.diff(first_chain) + np.diff(first_run)):
         target = hashes[words.first[row] : words.first[row + 1]].tolist()
-        if found := sorted(_passages(target, all_chains[bounds[row] : bounds[row + 1]], search)):
+        covered = np.zeros(len(target), bool)
+        found = list(_aligned(target, all_chains[first_chain[row] : first_chain[row + 1]], covered, search))
+        found += _left_over(verbatim[first_run[row] : first_run[row + 1]].tolist(), covered)
+        if found := sorted(found):
             spans = np.array([passage[:2] for passage in found])
             passages[row] = [(*at, *passage) for at, passage in zip(words.character_spans(row, spans).tolist(), found)]
-            removed = merged_spans(spans)
-            repeated[row] = np.diff(removed).sum()
-            cuts = [(0, 0), *words.character_spans(row, removed).tolist(), (None, None)]
+            repeated[row] = covered.sum()
+            cuts = [(0, 0), *words.character_spans(row, merged_spans(spans)).tolist(), (None, None)]
             texts[row] = "".join(texts[row][start:end] for (_, start), (end, _) in pairwise(cuts))
     return pa.record_batch([batch["doc_id"], words.counts, repeated, passages, texts], schema=_RESULT)
 
 
-def _passages(target: list[int], own_chains: list[tuple], search: PassageSearch) -> Iterator[tuple]:
-    """One document's passages. Long chains go first, and a chain inside what they cover is not aligned."""
+def _aligned(target: list[int], own_chains: list[tuple], covered: np.ndarray, search: PassageSearch) -> Iterator[tuple]:
+    """The passages along one document's chains. Long chains go first, and one that they have ``covered`` is skipped."""
 
     def precedence(chain: tuple) -> tuple:
         source_id, anchors, _, _ = chain
         return anchors[0][0] - anchors[-1][0] - anchors[-1][2], source_id, anchors
 
-    covered = np.zeros(len(target), bool)
     for source_id, anchors, lead_words, source in sorted(own_chains, key=precedence):
         shift = anchors[0][1] - lead_words
         chain = [Anchor(start, origin - shift, length, weight) for start, origin, length, weight in anchors]
         head, tail = chain[0], chain[-1]
-        # Different texts under one id receive each other's chains.
-        fits = tail.target + tail.length <= len(target) and tail.source + tail.length <= len(source)
-        if fits and not covered[head.target : tail.target + tail.weight].all():
+        if not covered[head.target : tail.target + tail.weight].all():
             for found in align(target, source.tolist(), chain, search.min_identity):
                 if found.target_end - found.target_start >= search.min_words:
                     covered[found.target_start : found.target_end] = True
                     yield found.target_start, found.target_end, source_id, found.source_start + shift, found.identity
+
+
+def _left_over(verbatim: list[list[int]], covered: np.ndarray) -> Iterator[tuple]:
+    """Those exact repeats that are needed to cover what alignment has not."""
+    for (start, end, *source), (next_start, next_end, *_) in pairwise([*sorted(verbatim), [len(covered)] * 2]):
+        if not (covered[start : min(end, next_start)].all() and covered[next_end:end].all()):
+            covered[start:end] = True
+            yield start, end, *source, 1.0
