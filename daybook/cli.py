@@ -10,19 +10,27 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.functions.business_days import BusinessCalendar
+from daybook.functions.sql import is_in
 from daybook.period import OPENING_PERIOD, Period
 from daybook.plans.audits.outcomes import BlockingAuditError
 from daybook.plans.history.store import merge_history
 from daybook.plans.ingest.current import refresh_current
 from daybook.plans.ingest.loader import BATCH_FILES, Loader, bronze_table
+from daybook.plans.ingest.reprocess import mark_files, mark_misdated
 from daybook.plans.ingest.status import delivery_status, file_outcomes
+from daybook.plans.reconciliation.publish import reconcile
 from daybook.plans.reports.stored import REPORTS, store_report
 from daybook.plans.runs.catalog import offer_everything
+from daybook.plans.runs.catch_up import BronzeReader, catch_up
+from daybook.plans.runs.from_files import build_from_files
 from daybook.plans.runs.full_run import build_warehouse, gate_report
+from daybook.plans.snapshots.merge import merge_day, replay_quarantine, widened
 from daybook.plans.snapshots.models import (
     ACCOUNTS,
     CLIENTS,
     DAILY_LISTS,
+    EXTRACT_MODELS,
     MODELS,
     POSITIONS,
     TRANSACTIONS,
@@ -30,10 +38,10 @@ from daybook.plans.snapshots.models import (
 )
 from daybook.plans.snapshots.schedule import BATCH_DAYS, backfill
 from daybook.session import build_session
-from daybook.sources.holidays import load_calendar, read_holiday_files
+from daybook.sources.holidays import landing_calendar
 from daybook.sources.landing import LandingFolder
 from daybook.sources.specs import VENDOR_FORMATS, SpecError, load_specs, vendor_spec
-from daybook.sources.tables import read_extracts
+from daybook.sources.tables import read_extract
 from daybook.storage.compaction import compact, compact_log
 from daybook.storage.database import Database
 from daybook.storage.scratch import scratch_scope
@@ -51,23 +59,30 @@ EXIT_BLOCKED = 3
 Command = Callable[[Warehouse, argparse.Namespace], None]
 
 
+def _calendar(warehouse: Warehouse, args: argparse.Namespace) -> BusinessCalendar:
+    return landing_calendar(LandingFolder(warehouse.spark, args.holidays or args.landing))
+
+
 def _loader(warehouse: Warehouse, args: argparse.Namespace) -> Loader:
-    specs = load_specs(args.specs)
-    calendar = load_calendar(read_holiday_files(warehouse.spark, args.holidays or args.landing))
-    return Loader(warehouse, specs, calendar, args.batch_files)
+    return Loader(warehouse, load_specs(args.specs), _calendar(warehouse, args), args.batch_files)
 
 
 def _period(args: argparse.Namespace) -> Period:
-    return Period(args.start, args.end, args.today, args.cutover)
+    return Period(args.start or args.cutover, args.end, args.today, args.cutover)
 
 
-def _bronze(warehouse: Warehouse, args: argparse.Namespace) -> dict[str, DataFrame]:
+def _bronze_reader(warehouse: Warehouse, args: argparse.Namespace) -> BronzeReader:
     if args.extracts:
-        return read_extracts(warehouse.spark, args.extracts)
-    return {
-        source: bronze_table(warehouse, vendor_spec(source), None if model.reads_all_loads else _period(args).days)
-        for source, model in MODELS.items()
-    }
+        return lambda model, days: read_extract(warehouse.spark, args.extracts, model.source)
+    return lambda model, days: bronze_table(warehouse, vendor_spec(model.source), None if model.reads_all_loads else days)
+
+
+def _models(args: argparse.Namespace) -> Sequence[SnapshotModel]:
+    return EXTRACT_MODELS if args.extracts else list(MODELS.values())
+
+
+def _bronze(warehouse: Warehouse, args: argparse.Namespace) -> dict[str, DataFrame]:
+    return {model.source: _bronze_reader(warehouse, args)(model, _period(args).days) for model in _models(args)}
 
 
 def run_ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -81,9 +96,17 @@ def run_watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     watch_folder(_loader(warehouse, args), args.landing, args.every_seconds)
 
 
+def run_reprocess(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """mark loaded files for the next ingest to load again: those named, and those that the holidays date anew"""
+    marked = mark_files(warehouse, is_in("file_name", args.files), "requested") if args.files else 0
+    if args.holidays:
+        marked += mark_misdated(warehouse, _calendar(warehouse, args))
+    print(f"marked {marked} files")
+
+
 def run_status(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """show the sources and days whose files are missing, failed or duplicated"""
-    calendar = load_calendar(read_holiday_files(warehouse.spark, args.holidays or args.landing))
+    calendar = _calendar(warehouse, args)
     status = delivery_status(file_outcomes(warehouse), [spec.name for spec in load_specs(args.specs)], calendar)
     _show(status.where("status NOT IN ('OK', 'NOT_DUE')").orderBy("file_date", "source_name", ascending=False), args)
 
@@ -103,6 +126,33 @@ def run_build(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _show(gate_report(warehouse.spark, outcomes).drop("model_published"), args)
 
 
+def run_daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """build and audit the unfinished days of all snapshots, then refresh the reconciliation and the validations"""
+    run = catch_up(warehouse, _bronze_reader(warehouse, args), _period(args), _models(args))
+    _show(gate_report(warehouse.spark, run.outcomes).drop("model_published"), args)
+
+
+def run_all(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """take a landing folder with all sources and the holiday files to a built and audited warehouse"""
+    landing = LandingFolder(warehouse.spark, args.landing)
+    _show(build_from_files(warehouse, landing, load_specs(args.specs), _period(args)), args)
+
+
+def run_merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """merge the journal rows delivered for a date range into their own days, however late, and reconcile"""
+    period = _period(args)
+    covered = period.between(period.looking_back.start, max(period.end, period.today))
+    for day in period.days:
+        merge_day(warehouse, TRANSACTIONS, _bronze_reader(warehouse, args)(TRANSACTIONS, [day]), day, covered)
+    reconcile(warehouse, period.cutover, "record")
+
+
+def run_replay(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """release the quarantined journal rows of a date range that widened casts can read, and reconcile"""
+    _show(replay_quarantine(warehouse, widened(TRANSACTIONS), _period(args)), args)
+    reconcile(warehouse, args.cutover, "record")
+
+
 def run_backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """build those days of the daily lists that are not yet recorded as finished"""
     bronze = _bronze(warehouse, args)
@@ -160,7 +210,7 @@ def run_leftovers(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def run_sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """query the warehouse's tables and views"""
-    offer_everything(warehouse, args.today)
+    offer_everything(warehouse, args.today, load_specs(args.specs))
     try:
         result = warehouse.spark.sql(args.query)
     except AnalysisException as problem:
@@ -173,8 +223,10 @@ def _show(rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    landing, specs, store, today, period, extracts = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    landing.add_argument("landing", help="folder of delivered files")
+    folder, specs, store, today, extracts = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    period, until, unending = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    folder.add_argument("landing", help="folder of delivered files")
+    landing = argparse.ArgumentParser(add_help=False, parents=[folder])
     landing.add_argument("--holidays", help="folder of holiday files (default: the landing folder)")
     landing.add_argument("--batch-files", type=int, default=BATCH_FILES, help="files per commit (default: %(default)s)")
     specs.add_argument("--specs", default=VENDOR_FORMATS, help="folder of source specs (default: the vendor's)")
@@ -183,8 +235,13 @@ def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     today.add_argument("--today", default=date.today(), help="the date to take as today", **day)
     period.add_argument("--start", required=True, help="first day to build", **day)
-    period.add_argument("--end", required=True, help="last day to build", **day)
-    period.add_argument("--cutover", default=OPENING_PERIOD.cutover, help="first day of the warehouse", **day)
+    unending.add_argument("--end", default=date.max, help="set aside the rows of later days (default: none)", **day)
+    for dates in (until, unending):
+        dates.add_argument("--start", help="first day to take (default: the cutover)", **day)
+    for dates in (period, until):
+        dates.add_argument("--end", required=True, help="last day to build", **day)
+    for dates in (period, until, unending):
+        dates.add_argument("--cutover", default=OPENING_PERIOD.cutover, help="first day of the warehouse", **day)
     extracts.add_argument("--extracts", help="read bronze_<source>.parquet from this folder, not from the warehouse")
 
     parser = argparse.ArgumentParser(prog="daybook", description=__doc__)
@@ -200,11 +257,18 @@ def _parser() -> argparse.ArgumentParser:
     add(run_watch, landing, specs, store).add_argument(
         "--every-seconds", type=int, default=BATCH_SECONDS, help="wait between commits (default: %(default)s)"
     )
+    reprocess = add(run_reprocess, store)
+    reprocess.add_argument("files", nargs="*", help="names of loaded files")
+    reprocess.add_argument("--holidays", help="folder of holiday files to check all as-of dates against")
     add(run_status, landing, specs, store)
     add(run_current, store, specs, today).add_argument("source", help="for example clients")
     build = add(run_build, store, period, today, extracts)
     build.add_argument("--audits", choices=("enforce", "record"), default="enforce", help="whether audits may block")
     build.add_argument("--strict", action="store_true", help="fail on an unreadable value instead of quarantining")
+    add(run_daily, store, until, today, extracts)
+    add(run_all, folder, specs, store, until, today)
+    add(run_merge, store, period, today, extracts)
+    add(run_replay, store, until, today)
     add(run_backfill, store, period, today, extracts).add_argument(
         "--batch-days", type=int, default=BATCH_DAYS, help="days per commit (default: %(default)s)"
     )
@@ -212,13 +276,13 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--since", help="merge again from this day on, after it was restated", **day)
     history.add_argument("--publish", action="store_true", help="update the database named by spark.daybook.jdbc.url")
     add(run_report, store, period, today).add_argument("name", choices=REPORTS, metavar="name", help="%(choices)s")
-    follow = add(run_follow, store, period, today)
+    follow = add(run_follow, store, unending, today)
     follow.add_argument("table", choices=("positions", "cash-totals", "cancellations", "orphans"))
     follow.add_argument("feeds", help="folder with one subfolder per source")
     follow.add_argument("--every-seconds", type=int, help="keep running at this pace (default: catch up and stop)")
     add(run_compact, store).add_argument("table", help="for example bronze.positions")
     add(run_leftovers, store)
-    add(run_sql, store, today).add_argument("query", help="Spark SQL; the table silver.x is called silver_x")
+    add(run_sql, store, specs, today).add_argument("query", help="Spark SQL; the table silver.x is called silver_x")
     return parser
 
 
@@ -226,7 +290,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit code."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if "start" in args and args.end < args.start:
+    if "start" in args and args.end < (args.start or args.cutover):
         parser.error("--end lies before --start")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = spark or build_session()

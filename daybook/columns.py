@@ -15,6 +15,11 @@ SYSTEM_TYPES = {
 }
 SYSTEM_COLUMNS = tuple(SYSTEM_TYPES)
 
+# What stored snapshots note beside a row: its place in the bronze table, and the run that merged it in first.
+ORIGIN = "__origin"
+FIRST_RUN = "__first_run_date"
+BOOKKEEPING = (ORIGIN, FIRST_RUN)
+
 # One load is one file read at one time, and one bronze row is one line of a load.
 LOAD = (SOURCE_FILE, INGESTED_AT)
 ROW_ORIGIN = (*LOAD, LINE_NUMBER)

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 from typing import Literal
 
 from daybook.functions.sql import literal, literals, mapped
@@ -34,6 +35,7 @@ class Notation:
     ``parse`` does the costly part and gives null for unreadable text. ``finish`` takes the parsed
     value and the raw text, and may use either several times at no cost. ``expects`` describes
     readable text; it is None where all text is readable. ``null_words`` stand for a missing value.
+    ``settings`` are the choices that the notation was made with, which errors record.
     """
 
     type_name: str
@@ -41,6 +43,7 @@ class Notation:
     expects: str | None = None
     finish: Callable[[str, str], str] = lambda parsed, raw: parsed
     null_words: tuple[str, ...] = ()
+    settings: Mapping[str, object] = field(default_factory=dict, compare=False)
 
     def read(self, raw: str) -> str:
         """The typed value of ``raw``, null if it is missing or unreadable."""
@@ -62,6 +65,7 @@ class Notation:
             self,
             parse=lambda raw: f"IF({_folded(raw)} IN ({literals(folded)}), NULL, {self.parse(raw)})",
             null_words=folded,
+            settings={**self.settings, "null_words": folded},
         )
 
 
@@ -78,7 +82,8 @@ def text(case: Literal["keep", "upper", "lower"] = "keep", max_length: int | Non
         value = f"trim({raw})" if case == "keep" else f"{case}(trim({raw}))"
         return value if max_length is None else f"IF(length({value}) <= {max_length}, {value}, NULL)"
 
-    return Notation("string", parse, None if max_length is None else f"at most {max_length} characters")
+    expects = None if max_length is None else f"at most {max_length} characters"
+    return Notation("string", parse, expects, settings={"case": case, "max_length": max_length})
 
 
 def decimal(
@@ -115,8 +120,9 @@ def decimal(
         marked = f"{'startswith' if prefix else 'endswith'}({bare}, {wanted})"
         return f"IF({marked} = {literal(negate == 'marked')}, -{parsed}, {parsed})"
 
-    expects = f"a number of at most {precision - scale} whole digits"
-    return Notation("decimal", parse, expects + (f", marked {mark!r} or not" if mark else ""), finish)
+    expects = f"a number of at most {precision - scale} whole digits" + (f", marked {mark!r} or not" if mark else "")
+    sign = {"prefix": prefix, "suffix": suffix, "negate": negate, "any_case": any_case} if mark else {}
+    return Notation("decimal", parse, expects, finish, settings={"precision": precision, "scale": scale, **sign})
 
 
 def integer() -> Notation:
@@ -126,7 +132,7 @@ def integer() -> Notation:
     def parse(raw: str) -> str:
         return f"IF({raw} RLIKE '[^0-9]', try_cast({spelled.parse(raw)} AS BIGINT), try_cast({raw} AS BIGINT))"
 
-    return Notation("integer", parse, "a whole number")
+    return Notation("integer", parse, "a whole number", settings={"bits": 64})
 
 
 def boolean(true_words: Sequence[str] = TRUE_WORDS, false_words: Sequence[str] = FALSE_WORDS) -> Notation:
@@ -138,17 +144,18 @@ def boolean(true_words: Sequence[str] = TRUE_WORDS, false_words: Sequence[str] =
     if shared := sorted(set(yes) & set(no)):
         raise ValueError(f"{', '.join(shared)} cannot mean both true and false")
     meanings = dict.fromkeys(yes, True) | dict.fromkeys(no, False)
+    flag = partial(Notation, "boolean", settings={"true_words": yes, "false_words": no})
     if not meanings:
-        return Notation("boolean", lambda raw: f"try_cast({raw} AS BOOLEAN)", "true or false")
+        return flag(lambda raw: f"try_cast({raw} AS BOOLEAN)", "true or false")
     if yes and no:
-        return Notation("boolean", lambda raw: mapped(_folded(raw), meanings), f"one of {', '.join(meanings)}")
-    return Notation("boolean", lambda raw: f"({_folded(raw)} {'IN' if yes else 'NOT IN'} ({literals(meanings)}))")
+        return flag(lambda raw: mapped(_folded(raw), meanings), f"one of {', '.join(meanings)}")
+    return flag(lambda raw: f"({_folded(raw)} {'IN' if yes else 'NOT IN'} ({literals(meanings)}))")
 
 
 def labelled(code: Notation, labels: Mapping[object, str]) -> Notation:
     """The label of a code; a code that is not listed is unreadable."""
-    listed = ", ".join(str(key) for key in labels)
-    return Notation("string", lambda raw: mapped(code.read(raw), labels), f"one of the codes {listed}")
+    expects = f"one of the codes {', '.join(str(key) for key in labels)}"
+    return Notation("string", lambda raw: mapped(code.read(raw), labels), expects, settings={"codes": list(labels)})
 
 
 def piece(position: int, then: Notation | None = None, delimiter: str = "-") -> Notation:
@@ -161,7 +168,8 @@ def piece(position: int, then: Notation | None = None, delimiter: str = "-") ->
         part = f"trim(substring_index({up_to}, {literal(delimiter)}, -1))"
         return f"IF(contains({raw}, {literal(delimiter)}), {inner.read(part)}, NULL)"
 
-    return Notation(inner.type_name, parse, f"a code and a label separated by {delimiter!r}")
+    settings = {**inner.settings, "delimiter": delimiter}
+    return Notation(inner.type_name, parse, f"a code and a label separated by {delimiter!r}", settings=settings)
 
 
 def month_day_year(year_digits: Literal[2, 4], latest: date | None = None) -> Notation:
@@ -177,6 +185,7 @@ def month_day_year(year_digits: Literal[2, 4], latest: date | None = None) -> No
         lambda raw: f"try_cast(regexp_replace({raw}, {literal(pattern)}, '{iso}') AS DATE)",
         f"a date written month/day/year with a year of {year_digits} digits",
         lambda parsed, raw: _not_after(parsed, latest),
+        settings={"format": f"M/d/{'y' * year_digits}", "latest": latest},
     )
 
 
@@ -189,6 +198,7 @@ def formatted_date(date_format: str, latest: date | None = None) -> Notation:
         lambda raw: f"try_to_date(trim({raw}), {literal(date_format)})",
         f"a date written {date_format}",
         lambda parsed, raw: _not_after(parsed, latest),
+        settings={"format": date_format, "latest": latest},
     )
 
 
@@ -233,7 +243,8 @@ def loose_date(
         by_digits = f"transform(array({digits}), digits -> coalesce({', '.join(layouts)}))[0]"
         return f"coalesce({by_digits}, IF({raw} RLIKE {unpadded_iso}, try_cast({raw} AS DATE), NULL))"
 
-    return Notation("date", parse, "a date of six or eight digits, or written year-month-day")
+    expects = "a date of six or eight digits, or written year-month-day"
+    return Notation("date", parse, expects, settings={"years": years, "first_year": first})
 
 
 def either(*notations: Notation) -> Notation:
@@ -242,4 +253,5 @@ def either(*notations: Notation) -> Notation:
         notations[0].type_name,
         lambda raw: f"coalesce({', '.join(notation.read(raw) for notation in notations)})",
         ", or ".join(notation.expects or "any text" for notation in notations),
+        settings={"either": [notation.settings for notation in notations]},
     )

@@ -1,13 +1,14 @@
-"""Very many narrow records, carried as arrays of up to a thousand per Spark row.
+"""Very many narrow records, carried by the thousand in each Spark row.
 
 A record of two or three numbers costs far more as a row of its own than its numbers do. A bundle is a row
-with a ``shard`` and one array column per field. Spark shuffles and stores bundles by shard like any rows,
-and a task sees the records of a shard as flat NumPy arrays.
+with a ``shard`` and one packed NumPy array per field, in the narrowest type that fits, which its ``layout``
+names. Spark shuffles and stores bundles by shard like any rows, and a task sees flat arrays again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
 from types import SimpleNamespace
 
 import numpy as np
@@ -15,59 +16,89 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from daybook.llm.vectors import run_starts
-from daybook.operators.frames import project, summarize
+from daybook.llm.vectors import from_bytes, run_starts, to_bytes
+from daybook.operators.frames import summarize
 
-BUNDLE_RECORDS = 1_024
+BUNDLE_RECORDS = 2_048
 
 
-def bundle_schema(integers: str = "", doubles: str = "") -> str:
+def bundle_schema(fields: str) -> str:
     """The schema of bundles with the named fields."""
-    fields = [f"{name} array<bigint>" for name in integers.split()]
-    return ", ".join(["shard bigint", *fields, *(f"{name} array<double>" for name in doubles.split())])
+    return ", ".join(["shard bigint", "layout string", *(f"{name} binary" for name in fields.split())])
+
+
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Deal 64-bit hashes evenly over the shards."""
+    return ((hashes.view(np.uint64) >> 32) * np.uint64(shards) >> 32).view(np.int64)
 
 
 def bundle(shards: np.ndarray | int, **fields: np.ndarray) -> pa.Table:
-    """Records as bundles, by their shards. A field with several values per record is a matrix."""
-    shards = np.broadcast_to(shards, len(next(iter(fields.values()))))
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    starts = run_starts(shards[order], np.arange(len(order)) // BUNDLE_RECORDS)
-    offsets = np.append(starts, len(order))
-    lists = {
-        name: pa.ListArray.from_arrays(offsets * np.prod(values.shape[1:], dtype=int), values[order].ravel())
+    """Records as bundles, by their shards and otherwise in order. A field with several values a record is a matrix."""
+    count = len(next(iter(fields.values())))
+    fields = {name: _narrowed(values) for name, values in fields.items()}
+    if np.ndim(shards):
+        order = np.argsort(shards := _narrowed(shards), kind="stable")
+        shards, fields = shards.take(order), {name: values.take(order, axis=0) for name, values in fields.items()}
+    shards = np.broadcast_to(shards, count)
+    starts = np.union1d(run_starts(shards), np.arange(0, count, BUNDLE_RECORDS))
+    layout = json.dumps({name: values.dtype.str for name, values in fields.items()})
+    packed = {
+        name: from_bytes(values.ravel(), np.append(starts, count) * values[:1].nbytes).cast(pa.binary())
         for name, values in fields.items()
     }
-    return pa.table({"shard": shards[order[starts]]} | lists)
+    return pa.table({"shard": shards[starts].astype(np.int64), "layout": pa.repeat(layout, len(starts))} | packed)
 
 
 def unbundle(bundles: pa.Table) -> SimpleNamespace:
-    """Each field's values in all of the bundles. Bundles in which a field is null add nothing to it."""
-    names = (name for name in bundles.column_names if name != "shard")
-    return SimpleNamespace(**{name: pc.list_flatten(bundles[name]).to_numpy() for name in names})
-
-
-def bundle_slices(batches: Iterable[pa.RecordBatch], bundles: int = 1_000) -> Iterator[pa.Table]:
-    """The same bundles, a bounded number at a time."""
+    """Each field's values in all of the bundles, flat and 64 bits wide. Bundles without a field add nothing to it."""
+    pieces = {name: [np.empty(0, np.int64)] for name in bundles.column_names if name not in ("shard", "layout")}
+    for layout in bundles["layout"].unique():
+        alike = bundles.filter(pc.equal(bundles["layout"], layout))
+        for name, kind in json.loads(layout.as_py()).items():
+            if name in pieces:
+                pieces[name] += [to_bytes(chunk)[0].view(kind) for chunk in alike[name].chunks]
+    return SimpleNamespace(**{name: np.concatenate(own) for name, own in pieces.items()})
+
+
+def bundle_slices(batches: Iterable[pa.RecordBatch], bundles: int = 400) -> Iterator[SimpleNamespace]:
+    """The records of the bundles, a bounded number at a time."""
     for batch in batches:
         for start in range(0, len(batch), bundles):
-            yield pa.Table.from_batches([batch.slice(start, bundles)])
+            yield unbundle(pa.Table.from_batches([batch.slice(start, bundles)]))
+
+
+def totals(bundles: DataFrame, width: int, measure: Callable[[SimpleNamespace], Iterable[int]]) -> np.ndarray:
+    """The sums of the ``width`` counts that ``measure`` takes of some records, over all records."""
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in bundle_slices(batches):
+            yield pa.record_batch({"counts": [np.fromiter(measure(records), np.int64)]})
+
+    sums = {f"total_{index}": f"coalesce(sum(counts[{index}]), 0)" for index in range(width)}
+    return np.array(summarize(bundles.mapInArrow(measured, "counts array<bigint>"), [], **sums).first())
+
+
+def grouped(*keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct values in all of the arrays, and for each array the index among them of each element."""
+    coded = pa.array(np.concatenate(keys)).dictionary_encode()
+    ends = np.cumsum([len(own) for own in keys])
+    return coded.dictionary.to_numpy(), *np.split(coded.indices.to_numpy().astype(np.intp), ends[:-1])
 
 
-def field_totals(bundles: DataFrame, field: str, width: int = 1) -> np.ndarray:
-    """The sum over all records of each of the ``width`` values of an integer field."""
-    values = project(bundles.selectExpr(f"posexplode({field})"), "col", place=f"pos % {width}")
-    sums = {f"total_{i}": f"coalesce(sum(col) FILTER (WHERE place = {i}), 0)" for i in range(width)}
-    return np.array(summarize(values, [], **sums).first())
+def sums(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the values, or of each of their columns, in each of ``count`` groups."""
+    if values.ndim > 1:
+        return np.column_stack([sums(groups, column, count) for column in values.T])
+    return np.bincount(groups, values, count).astype(np.result_type(values, np.int64))
 
 
-def sums_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each distinct key, in ascending order: the index of one record with it, and the sums of the values."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return order[starts], *(np.add.reduceat(column[order], starts) for column in values)
+def rows_of(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The index of each wanted key among the unique ``keys``, or their number if it is missing."""
+    return pc.index_in(wanted, pa.array(keys)).fill_null(len(keys)).to_numpy().astype(np.intp)
 
 
-def values_at(keys: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The values of each wanted key among the unique ``keys``, or zeros."""
-    rows = pc.index_in(wanted, pa.array(keys)).fill_null(len(keys)).to_numpy()
-    return tuple(np.concatenate([column, np.zeros((1, *column.shape[1:]), column.dtype)])[rows] for column in values)
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Counts in the smallest unsigned type that holds them. Hashes and fractions stay as they are."""
+    if values.dtype == np.int64 and (largest := values.view(np.uint64).max(initial=0)) < 1 << 32:
+        return values.astype(np.min_scalar_type(largest))
+    return values

@@ -1,12 +1,12 @@
 """Segment words into SentencePiece pieces with relational operators.
 
 A word's substrings are exploded and joined to the piece table, which gives the edges of its lattice. The
-edges are grouped by word, and a higher-order aggregate folds the Viterbi recurrence over them.
+edges are grouped by word. One higher-order aggregate folds the Viterbi recurrence over them, keeping the
+best edge into each position, and a second follows those edges back from the word's end.
 
 A unigram model wants the path with the best score. BPE scores are only an order of merges, so there the
-fold takes the longest edge into each position that no earlier merge rules out: an edge is ruled out if a
-piece that crosses its start forms before the edge has closed the place where that piece ends. The result
-is the segmentation that greedy merging gives.
+best edge is the longest that the paths into its inner positions do not rule out. The result is the
+segmentation that greedy merging gives.
 """
 
 from __future__ import annotations
@@ -17,77 +17,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.sql import literal
+from daybook.llm.corpus import store
+from daybook.llm.expressions import let
 from daybook.llm.piece_model import PieceModel
 from daybook.operators.frames import local_frame, project, summarize
+from daybook.session import configured
 
-# The characters whose edges one task gathers.
-TASK_CHARS = 300_000
+# The characters whose edges one task gathers. They fit in memory, so Spark need not sort them by word.
+TASK_CHARS = 120_000
+_GROUP_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(TASK_CHARS)}
 
 # Long words are cut into overlapping chunks first, since a substring is found by counting from the start.
 _CHUNK_CHARS = 256
 
+# In both folds, edges come by their ``stop``, longest first, and ``best[n]`` is the best edge into position n + 1.
+_TOTAL = "coalesce(get(best, e.start - 1).total, 0) + e.score"
+_BEST_BY_SCORE = f"""aggregate(
+    edges,
+    filter(array(struct(edges[0] AS edge, 0D AS total)), e -> FALSE),
+    (best, e) -> IF(
+        get(best, e.stop - 1).total >= {_TOTAL},
+        best,
+        concat(slice(best, 1, e.stop - 1), array(struct(e AS edge, {_TOTAL} AS total)))),
+    best -> best.edge)"""
+
+# An edge cannot form if, before its own merges close one of its inner places, the path into that place has
+# merged across the edge's start.
+_BEST_BY_MERGES = """aggregate(
+    edges,
+    filter(array(edges[0]), e -> FALSE),
+    (best, e) -> IF(
+        size(best) = e.stop OR exists(e.joins, j ->
+            get(best[e.start + j.place].joins, e.start - best[e.start + j.place].start - 1).rank <= j.rank),
+        best,
+        concat(best, array(e))))"""
+
+_TRACED_BACK = """aggregate(
+    reverse(best), array(element_at(best, -1)), (path, e) -> IF(e.stop = path[0].start, concat(array(e), path), path))"""
+
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The piece ``ids`` of each non-empty ``word``, by its unique ``word_id``. ``words`` is read twice.
+    """A stored table of ``words``, which have a unique ``word_id``, with the piece ``ids`` of each non-empty ``word``.
 
     The words are shuffled and their far more numerous edges are not.
     """
     spark = words.sparkSession
     pieces = list(model.edges())
     longest = max(len(piece) for piece, *_ in pieces)
-    piece_table = local_frame(spark, pieces, "piece string, id int, score double, rank int, joins array<int>")
+    schema = "piece string, id bigint, score double, joins array<struct<place: int, rank: int>>"
 
     characters = words.selectExpr("sum(length(word))").first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(characters / TASK_CHARS))
-    dealt = words.select("word_id", "word").repartition(tasks, "word_id")
+    dealt = words.repartition(max(spark.sparkContext.defaultParallelism, math.ceil(characters / TASK_CHARS)), "word_id")
     chunks = project(
         project(dealt, "*", done=f"explode(sequence(0, length(word) - 1, {_CHUNK_CHARS}))"),
         "word_id",
-        "done",
         overlap=f"least(done, {longest})",
-        chunk=f"substring(word, done - overlap + 1, overlap + {_CHUNK_CHARS})",
+        offset="done - overlap",
+        chunk=f"substring(word, offset + 1, overlap + {_CHUNK_CHARS})",
     )
-    stops = project(chunks, "*", stop="explode(sequence(overlap + 1, length(chunk)))")
+    stops = project(chunks, "*", last="explode(sequence(overlap + 1, length(chunk)))")
     substrings = project(
-        project(stops, "*", length=f"explode(sequence(1, least(stop, {longest})))"),
+        project(stops, "*", length=f"explode(sequence(least(last, {longest}), 1))"),
         "word_id",
         "length",
-        piece="substring(chunk, stop - length + 1, length)",
-        place=f"bigint(done - overlap + stop) * {longest + 1} + length",
+        piece="substring(chunk, last - length + 1, length)",
+        stop="offset + last",
+    )
+    joined = substrings.join(F.broadcast(local_frame(spark, pieces, schema)), "piece", "left")
+    # A character that the model lacks is an edge too. Its negative id holds its bytes.
+    weight = "joins" if model.is_bpe else f"coalesce(score, {literal(model.unknown_score)}) AS score"
+    edge = f"struct(stop, stop - length AS start, coalesce(id, ~bigint(conv(hex(piece), 16, 10))) AS id, {weight})"
+    lattices = summarize(joined.where("id IS NOT NULL OR length = 1"), ["word_id"], edges=f"collect_list({edge})")
+    ids = let(
+        f"CAST(IF(array_min(ids) < 0, flatten(transform(ids, id -> {_spelled_out(model)})), ids) AS ARRAY<INT>)",
+        edges="sort_array(edges)",
+        best=_BEST_BY_MERGES if model.is_bpe else _BEST_BY_SCORE,
+        ids=f"{_TRACED_BACK}.id",
     )
-    edges = substrings.join(F.broadcast(piece_table), "piece", "left").where("id IS NOT NULL OR length = 1")
-    edge = f"""struct(
-        place, length, coalesce(score, {literal(model.unknown_score)}) AS score, rank, joins,
-        IF(id IS NULL, {_unknown_ids(model)}, array(id)) AS ids)"""
-    lattices = summarize(edges, ["word_id"], edges=f"sort_array(collect_list({edge}))")
-    return project(lattices, "word_id", ids=_viterbi(longest))
+    with configured(spark, _GROUP_IN_MEMORY):
+        return store(dealt.join(project(lattices, "word_id", ids=ids), "word_id").drop("word_id"))
 
 
-def _unknown_ids(model: PieceModel) -> str:
-    """SQL: the ids for a character ``piece`` that the model lacks."""
+def _spelled_out(model: PieceModel) -> str:
+    """SQL: the ids for one edge's ``id``. An unknown character takes the unknown piece, or a piece for each byte."""
     if model.first_byte_id is None:
-        return f"array({model.unknown_id})"
-    octets = (f"{model.first_byte_id} + int(conv(substring(hex(piece), {2 * i + 1}, 2), 16, 10))" for i in range(4))
-    return f"slice(array({', '.join(octets)}), 1, octet_length(piece))"
-
-
-def _viterbi(longest: int) -> str:
-    """SQL: the ids along the best path through ``edges``, which are ordered by their end and then their length.
-
-    The state holds the best path to each of the latest positions, newest first. A one-character edge opens
-    the next position, and a longer edge may then take it over. ``crossed`` lists, for each place before the
-    position, the rank at which a piece that ends there first crosses it.
-    """
-
-    def path(before: str, crossed: str) -> str:
-        return f"array(struct({before}.score + e.score AS score, concat({before}.ids, e.ids) AS ids, {crossed} AS crossed))"
-
-    none = "CAST(array() AS ARRAY<INT>)"
-    opened = f"concat({path('best[0]', none)}, slice(best, 1, {longest}))"
-    crossed = "concat(best[0].crossed, array_repeat(e.rank, e.length - 1 - size(best[0].crossed)))"
-    taken = f"concat({path('best[e.length]', crossed)}, slice(best, 2, {longest}))"
-    allowed = "size(filter(e.joins, (closed, k) -> get(best[e.length - 1 - k].crossed, k) <= closed)) = 0"
-    wins = f"best[e.length].score + e.score >= best[0].score AND {allowed}"
-    step = f"CASE WHEN e.length = 1 THEN {opened} WHEN {wins} THEN {taken} ELSE best END"
-    start = f"array(struct(0D AS score, {none} AS ids, {none} AS crossed))"
-    return f"aggregate(edges, {start}, (best, e) -> {step}, best -> best[0].ids)"
+        return f"array(IF(id < 0, {model.unknown_id}, id))"
+    shifts = "filter(array(24, 16, 8, 0), bits -> bits = 0 OR shiftright(~id, bits) > 0)"
+    return f"IF(id < 0, transform({shifts}, bits -> {model.first_byte_id} + shiftright(~id, bits) % 256), array(id))"

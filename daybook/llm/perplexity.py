@@ -17,14 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from daybook.functions.sql import mapped
-from daybook.llm.bundles import bundle, bundle_schema, sums_by, unbundle, values_at
+from daybook.llm.bundles import bundle, bundle_schema, grouped, rows_of, shard_of, sums, unbundle
 from daybook.llm.corpus import store, texts_of
 from daybook.llm.pitman_yor import BOUNDARY, PitmanYorModel, bigrams, text_bytes
-from daybook.llm.vectors import mix, text_slices
+from daybook.llm.vectors import mix, run_starts, text_slices
 from daybook.operators.frames import project, summarize, union_all
 from daybook.operators.joins import lookup
 
-_COUNTS, _SCORES = ("copies", "n_tokens", "n_known"), ("unigram_score", "score")
+_MEASURES = {"copies": "bigint", "n_tokens": "bigint", "n_known": "bigint", "unigram_score": "double", "score": "double"}
 
 
 def score_documents(docs: DataFrame, model: PitmanYorModel, passes: int = 4) -> DataFrame:
@@ -38,11 +38,12 @@ def score_documents(docs: DataFrame, model: PitmanYorModel, passes: int = 4) ->
     The shards are taken in ``passes``. Each reads the texts again and needs that fraction of the shuffle space.
     """
     keyed = project(texts_of(docs), "*", doc="xxhash64(doc_id, text)")
-    replicas = _replicas(model, text_bytes(docs))
-    parts = [store(_partial_sums(keyed, model, replicas, part, passes)) for part in range(min(passes, model.shards))]
-    sums = summarize(union_all(parts), ["doc"], **{name: f"sum({name})" for name in (*_COUNTS, *_SCORES)})
+    replicas = max(1, round(text_bytes(docs) / (model.shards * model.shard_bytes)))
+    shares = (range(model.shards * part // passes, model.shards * (part + 1) // passes) for part in range(passes))
+    parts = [store(_partial_sums(keyed, model, share, replicas)) for share in shares if share]
+    totals = summarize(union_all(parts), ["doc"], **{name: f"sum({name})" for name in _MEASURES})
     return project(
-        lookup(keyed.drop("text"), sums, ["doc"], "inner"),
+        lookup(keyed.drop("text"), totals, ["doc"], "inner"),
         "doc_id",
         n_tokens="n_tokens DIV copies",
         n_known="n_known DIV copies",
@@ -52,96 +53,82 @@ def score_documents(docs: DataFrame, model: PitmanYorModel, passes: int = 4) ->
     )
 
 
-def _replicas(model: PitmanYorModel, size: int) -> tuple[int, dict[int, int]]:
-    """Into how many tasks each shard is split to score ``size`` bytes: the usual number, and that of hot shards.
+def _partial_sums(keyed: DataFrame, model: PitmanYorModel, share: range, replicas: int) -> DataFrame:
+    """Each document's sums over the pairs that lie in a ``share`` of the shards.
 
-    A shard is hot if one of its pairs was as frequent in training as all pairs of an average shard.
+    The documents that ask of a shard are split over ``replicas`` tasks, or over more if the shard is hot.
     """
-    usual = max(1, round(size / (model.shards * model.shard_bytes)))
-    peaks = summarize(model.pairs, ["shard"], peak=f"max(array_max(count)) DIV {max(1, model.tokens // model.shards)}")
-    return usual, {shard: usual * (1 + peak) for shard, peak in peaks.where("peak > 0").collect()}
-
-
-def _partial_sums(
-    keyed: DataFrame, model: PitmanYorModel, replicas: tuple[int, dict[int, int]], part: int, passes: int
-) -> DataFrame:
-    """Each document's sums over the pairs that lie in one pass's shards."""
-    shards, (usual, hot) = model.shards, replicas
-    settings = replace(model, pairs=None, seating=None, words=None)
+    shards, settings = model.shards, replace(model, dishes=None, words=None)
+    hot = {shard: replicas * (1 + excess) for shard, excess in model.hot_shards.items()}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hot_shards, hot_replicas = np.array(list(hot), np.int64), np.array(list(hot.values()), np.int64)
         for batch in text_slices(batches):
-            owner, context, word = bigrams(batch["text"])
-            dish = mix(context, word)
-            mine = np.flatnonzero(dish % shards % passes == part)
-            doc = batch["doc"].to_numpy()[owner[mine]]
-            rows, times = sums_by(mix(doc, dish[mine]), np.ones_like(doc))
-            # Back in the order of the texts, the document keys compress to almost nothing.
-            order = np.argsort(rows)
-            doc, mine, times = doc[rows[order]], mine[rows[order]], times[order]
-            shard = dish[mine] % shards
-            replica = doc % np.maximum(usual, *values_at(hot_shards, shard, hot_replicas))
-            asks = bundle(shard + shards * replica, doc=doc, before=context[mine], token=word[mine], times=times)
-            yield from asks.to_batches()
+            counts, before, token = bigrams(batch["text"])
+            shard = shard_of(mix(before, token), shards)
+            mine = np.flatnonzero((shard >= share.start) & (shard < share.stop))
+            doc, shard = np.repeat(batch["doc"].to_numpy(), counts)[mine], shard[mine]
+            split = np.array([*hot.values(), replicas])[rows_of(np.array(list(hot), np.int64), shard)]
+            yield from bundle(shard + shards * (doc % split), doc=doc, before=before[mine], token=token[mine]).to_batches()
 
     def words_needed(key: tuple, bundles: pa.Table) -> pa.Table:
-        asks = unbundle(bundles)
+        asks = unbundle(bundles.drop_columns("doc"))
         wanted = pc.unique(pa.chunked_array([asks.before, asks.token])).to_numpy()
-        return bundle(wanted % shards, asker=np.full(len(wanted), key[0].as_py()), wanted=wanted)
+        return bundle(shard_of(wanted, shards), asker=np.full(len(wanted), key[0].as_py()), wanted=wanted)
 
     def describe(requests: pa.Table, own: pa.Table) -> pa.Table:
         needs, words = unbundle(requests), unbundle(own)
-        names = ("opened", "served", "root_tables")
-        tables = (getattr(words, name).reshape(-1, len(settings.root_tables)) for name in names)
-        tokens, *tables = values_at(words.term, needs.wanted, words.tokens, *tables)
-        return bundle(needs.asker, term=needs.wanted, tokens=tokens, **dict(zip(names, tables)))
+        rows = rows_of(words.term, needs.wanted)
+        known = rows < len(words.term)
+        for name in ("opened", "served", "root_tables"):
+            setattr(words, name, getattr(words, name).reshape(-1, len(settings.root_tables)))
+        return bundle(needs.asker[known], **{name: own.take(rows[known], axis=0) for name, own in vars(words).items()})
 
     def by_document(bundles: pa.Table) -> pa.Table:
-        fields = vars(unbundle(bundles))
-        doc = fields.pop("doc")
-        rows, *sums = sums_by(doc, *fields.values())
-        return pa.table({"doc": doc[rows]} | dict(zip(fields, sums)))
+        parts = unbundle(bundles)
+        docs, groups = grouped(parts.doc)
+        return pa.table({"doc": docs} | {name: sums(groups, getattr(parts, name), len(docs)) for name in _MEASURES})
 
-    asks = keyed.select("doc", "text").mapInArrow(ask, bundle_schema("doc before token times")).groupBy("shard")
+    asks = keyed.select("doc", "text").mapInArrow(ask, bundle_schema("doc before token")).groupBy("shard")
     needs = asks.applyInArrow(words_needed, bundle_schema("asker wanted"))
     described = needs.groupBy("shard").cogroup(model.words.groupBy("shard")).applyInArrow(describe, model.words.schema)
 
-    copies = f"coalesce({mapped('shard', hot)}, {usual})" if hot else str(usual)
-    seated = union_all([model.pairs, model.seating]).where(f"shard % {passes} = {part}")
-    fields = (name for name in seated.columns if name != "shard")
-    replicated = project(seated, *fields, shard=f"explode(sequence(shard, {shards}L * {copies} - 1, {shards}L))")
-    scored = asks.cogroup(union_all([replicated, described]).groupBy("shard")).applyInArrow(
+    copies = f"coalesce({mapped('shard', hot)}, {replicas})" if hot else str(replicas)
+    dishes = project(
+        model.dishes.where(f"shard >= {share.start} AND shard < {share.stop}"),
+        "* EXCEPT (shard)",
+        shard=f"explode(sequence(shard, {shards}L * {copies} - 1, {shards}L))",
+    )
+    scored = asks.cogroup(union_all([dishes, described]).groupBy("shard")).applyInArrow(
         lambda asked, known: _score(unbundle(asked), unbundle(known), settings),
-        bundle_schema(" ".join(["doc", *_COUNTS]), " ".join(_SCORES)),
+        bundle_schema(" ".join(["doc", *_MEASURES])),
     )
-    columns = ["doc bigint", *(f"{name} bigint" for name in _COUNTS), *(f"{name} double" for name in _SCORES)]
-    return scored.groupBy("shard").applyInArrow(by_document, ", ".join(columns))
+    schema = ", ".join(["doc bigint", *(f"{name} {kind}" for name, kind in _MEASURES.items())])
+    return scored.groupBy("shard").applyInArrow(by_document, schema)
 
 
 def _score(asks: SimpleNamespace, known: SimpleNamespace, model: PitmanYorModel) -> pa.Table:
-    """Bundles of each document's sums over the pairs asked of one shard."""
+    """Bundles of sums per document over the pairs asked of one shard. A last row of zeros stands for unknown words."""
     discount, strength, chains = model.discount, model.strength, len(model.root_tables)
-    opened, served, root_tables, tables = (
-        values.reshape(-1, chains) for values in (known.opened, known.served, known.root_tables, known.tables)
+    opened, served, root_tables = (
+        np.append(values, [0] * chains).reshape(-1, chains) for values in (known.opened, known.served, known.root_tables)
     )
+    frequency = np.append(known.tokens, 0)
     unseen = (strength + discount * model.root_tables) / (model.vocabulary + 1)
     parent = (served - discount * root_tables + unseen) / (strength + model.root_customers)
-    customers, new_table = values_at(known.term, asks.before, known.tokens, strength + discount * opened)
-    frequency, parent = values_at(known.term, asks.token, known.tokens, parent)
-
-    dish = mix(asks.before, asks.token)
-    (count,) = values_at(mix(known.context, known.word), dish, known.count)
-    (tables,) = values_at(known.dish, dish, tables.mean(axis=1))
-    seated = count - discount * np.where(count > 1, tables, count)
-    probability = (seated + np.einsum("ij,ij->i", new_table, parent) / chains) / (strength + customers)
+    new_table = (strength + discount * opened) / chains
+    repeated = known.count - discount * known.tables.reshape(-1, chains).mean(axis=1)
+    seated = np.concatenate([repeated, np.full(len(known.lone), 1 - discount), [0]])
 
+    before, token = rows_of(known.term, np.concatenate([asks.before, asks.token])).reshape(2, -1)
+    dish = rows_of(np.concatenate([known.dish, known.lone]), mix(asks.before, asks.token))
+    from_parent = np.einsum("ij,ij->i", new_table.take(before, axis=0), parent.take(token, axis=0))
     per_token = {
         "copies": asks.token == BOUNDARY,
-        "n_tokens": 1,
-        "n_known": frequency > 0,
-        "unigram_score": np.log10((frequency + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))),
-        "score": np.log10(probability),
+        "n_tokens": np.ones(len(token), bool),
+        "n_known": token < len(known.term),
+        "unigram_score": np.log10((frequency + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))[token],
+        "score": np.log10((seated[dish] + from_parent) / (strength + frequency)[before]),
     }
-    rows, *sums = sums_by(asks.doc, *(asks.times * values for values in per_token.values()))
-    return bundle(asks.doc[rows] % model.shards, doc=asks.doc[rows], **dict(zip(per_token, sums)))
+    starts = run_starts(asks.doc)
+    summed = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
+    return bundle(shard_of(asks.doc[starts], model.shards), doc=asks.doc[starts], **summed)

@@ -2,7 +2,8 @@
 
 Texts are cut into words wherever no piece could span the cut, and each distinct word goes through the
 lattice once. A bounded dictionary of the commonest words is broadcast, so hot words never meet in a join.
-Every other word reaches its documents through a shuffle.
+Every other word reaches its documents through a shuffle, where each text waits as an outline: one short code
+per word, about a third of the text's size.
 """
 
 from __future__ import annotations
@@ -16,23 +17,35 @@ import sentencepiece
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daybook.functions.sql import quoted
 from daybook.llm.corpus import discard, store
 from daybook.llm.digest_array import DigestArray
 from daybook.llm.lattice import segment_words
 from daybook.llm.piece_model import NORMAL, SPACE_MARK, PieceModel
-from daybook.llm.vectors import byte_lengths, digests, from_bytes, offsets_of, slice_bounds, text_slices, to_bytes
+from daybook.llm.vectors import (
+    byte_lengths,
+    digests,
+    from_bytes,
+    from_varints,
+    offsets_of,
+    slice_bounds,
+    text_slices,
+    to_bytes,
+    to_varints,
+)
 from daybook.operators.frames import project, summarize
 from daybook.operators.joins import lookup
 
 DICTIONARY_BYTES = 48 << 20
 
-# What a word takes in the dictionary: itself, its ids, a digest and two offsets.
-_ENTRY_BYTES = "octet_length(word) + 4 * size(ids) + 20"
+# What a word takes in the dictionary: itself, its ids, a digest, a code and two offsets.
+_ENTRY_BYTES = "octet_length(word) + 4 * size(ids) + 24"
 
-_PACKED_SLICE_BYTES = 1 << 20
+# The code in an outline for a word that the dictionary lacks.
+_RARE = 0
+
+_OUTLINE_SLICE_BYTES = 1 << 19
 _IDS_PER_SLICE = 1 << 20
 
 
@@ -47,34 +60,46 @@ def encode(
     cutter = _Cutter(model)
     counted = summarize(docs.select("text").mapInArrow(cutter.count, "word string, n bigint"), ["word"], n="sum(n)")
     words = store(project(counted, "*", word_id="monotonically_increasing_id()"))
-    spelled = store(words.join(segment_words(words, model), "word_id").select("word", "n", "ids"))
+    spelled = segment_words(words, model)
     discard(words)
 
     least = _least_common_count(spelled, dictionary_bytes)
-    common = DigestArray.build(project(spelled.where(f"n >= {least}"), "ids", key="word").toArrow())
-    dictionary = docs.sparkSession.sparkContext.broadcast(common)
+    common = project(spelled.where(f"n >= {least}"), "n", "ids", key="word").toArrow()
+    packed = docs.sparkSession.sparkContext.broadcast(_Dictionary.pack(common))
+    unknown = model.unknown_id
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dictionary = _Dictionary(packed.value)
+        for batch in text_slices(batches):
+            distinct, indexes, first = cutter.cut(batch["text"])
+            data, offsets = to_varints(dictionary.codes(distinct)[indexes])
+            outlines = pc.if_else(batch["text"].is_null(), None, from_bytes(data, offsets[first]).cast(pa.binary()))
+            yield batch.drop_columns("text").append_column("outline", outlines)
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = DigestArray(dictionary.value)
+        dictionary = _Dictionary(packed.value)
         for batch in text_slices(batches):
-            distinct, codes, first = cutter.cut(batch["text"])
-            rare = np.flatnonzero((known.find(distinct, digests(distinct)) < 0)[codes])
-            owner, code = divmod(np.unique((np.searchsorted(first, rare, "right") - 1) << 32 | codes[rare]), 1 << 32)
-            yield pa.record_batch({"key": batch["key"].take(owner), "word": distinct.take(code)})
+            distinct, indexes, first = cutter.cut(batch["text"])
+            rare = np.flatnonzero((dictionary.codes(distinct) == _RARE)[indexes])
+            owner = np.searchsorted(first, rare, "right") - 1
+            nth = (np.arange(len(rare)) - np.searchsorted(owner, owner)).astype(np.int32)
+            yield pa.record_batch({"key": batch["key"].take(owner), "nth": nth, "word": distinct.take(indexes[rare])})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = DigestArray(dictionary.value)
-        for batch in text_slices(batches, _PACKED_SLICE_BYTES):
-            ids = cutter.spell(_unpacked(batch["text"]), known, *batch["rare"].flatten().flatten())
-            yield pa.record_batch({"kept": batch["kept"], "ids": ids})
+        dictionary = _Dictionary(packed.value)
+        for batch in batches:
+            for start, end in slice_bounds(byte_lengths(batch["outline"]), _OUTLINE_SLICE_BYTES):
+                rows = batch.slice(start, end - start)
+                ids = dictionary.spell(rows["outline"], rows["rare"].flatten(), unknown)
+                yield pa.record_batch({"kept": rows["kept"], "ids": ids})
 
     keyed = project(docs, "text", key="xxhash64(doc_id, text)", kept=f"struct({', '.join(map(quoted, keep))})")
-    wanted = keyed.select("key", "text").mapInArrow(rare_words, "key bigint, word string")
-    found = lookup(wanted, spelled.where(f"n < {least}").drop("n"), ["word"], "inner")
-    rare = summarize(found, ["key"], rare="collect_set(struct(word, ids))")
-    packed = keyed.withColumn("text", F.arrow_udf(_packed, "binary")("text"))
-    schema = StructType([keyed.schema["kept"], *StructType.fromDDL("ids array<int>")])
-    return lookup(packed, rare, ["key"]).mapInArrow(assemble, schema).select("kept.*", "ids")
+    wanted = keyed.select("key", "text").mapInArrow(rare_words, "key bigint, nth int, word string")
+    found = wanted.join(spelled.where(f"n < {least}"), "word")
+    rare = summarize(found, ["key"], rare="sort_array(collect_set(struct(nth, ids))).ids")
+    outlines = keyed.mapInArrow(outline, project(keyed, "key", "kept", outline="binary(NULL)").schema)
+    schema = project(keyed, "kept", ids="CAST(NULL AS ARRAY<INT>)").schema
+    return lookup(outlines, rare, ["key"]).mapInArrow(assemble, schema).select("kept.*", "ids")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -117,7 +142,6 @@ class _Cutter:
         self._joinable = model.joinable_bytes()
         self._normaliser = model.content if model.normalises else None
         self._adds_prefix = model.adds_prefix and not model.normalises
-        self._unknown = model.unknown_id
 
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct words, the index among them of each word in turn, and where each text's words begin."""
@@ -140,18 +164,35 @@ class _Cutter:
             distinct, codes, _ = self.cut(batch["text"])
             yield pa.record_batch({"word": distinct, "n": np.bincount(codes)})
 
-    def spell(self, texts: pa.Array, common: DigestArray, rare_words: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        """The ids of each text, from those of its words. A run of unknown pieces is one."""
-        distinct, codes, first = self.cut(texts)
-        rows = common.find(distinct, digests(distinct))
-        spellings = pa.concat_arrays([common.rows["ids"].take(rows[rows >= 0]), rare_ids])
-        source = np.cumsum(rows >= 0) - 1
-        source[rows < 0] = len(spellings) - len(rare_ids) + pc.index_in(distinct.filter(rows < 0), rare_words).to_numpy()
-        by_word = spellings.take(source[codes])
+
+class _Dictionary:
+    """The commonest words with their ids. Their codes count from 1 by falling frequency, so most take one byte."""
+
+    def __init__(self, packed: bytes) -> None:
+        self._words = DigestArray(zstandard.decompress(packed))
+        self._rows = np.zeros(len(self._words.rows) + 1, np.int32)
+        self._rows[self._words.rows["code"]] = np.arange(len(self._words.rows))
+
+    @staticmethod
+    def pack(words: pa.Table) -> bytes:
+        codes = pc.rank(words["n"].combine_chunks(), "descending").cast(pa.int32())
+        return zstandard.compress(DigestArray.build(words.drop_columns("n").append_column("code", codes)))
+
+    def codes(self, words: pa.Array) -> np.ndarray:
+        rows = self._words.find(words, digests(words))
+        return self._words.rows["code"].take(pa.array(rows, mask=rows < 0)).fill_null(_RARE).to_numpy()
+
+    def spell(self, outlines: pa.Array, rare_ids: pa.Array, unknown: int) -> pa.Array:
+        """The ids of each outlined text, given those of each rare word in turn. A run of unknown pieces is one."""
+        codes, first = from_varints(*to_bytes(outlines))
+        common = self._words.rows["ids"].take(self._rows[codes[codes != _RARE]])
+        rare_so_far = np.cumsum(codes == _RARE)
+        source = np.where(codes == _RARE, len(common) + rare_so_far - 1, np.arange(len(codes)) - rare_so_far)
+        by_word = pa.concat_arrays([common, rare_ids]).take(source)
         ids, bounds = by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[first]
-        repeats = np.setdiff1d(np.flatnonzero((ids[1:] == self._unknown) & (ids[:-1] == self._unknown)) + 1, bounds)
+        repeats = np.setdiff1d(np.flatnonzero((ids[1:] == unknown) & (ids[:-1] == unknown)) + 1, bounds)
         bounds = bounds - np.searchsorted(repeats, bounds)
-        return pa.ListArray.from_arrays(bounds, np.delete(ids, repeats), mask=texts.is_null())
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, repeats), mask=outlines.is_null())
 
 
 def _least_common_count(spelled: DataFrame, dictionary_bytes: int) -> int:
@@ -165,14 +206,3 @@ def _least_common_count(spelled: DataFrame, dictionary_bytes: int) -> int:
         if used > dictionary_bytes:
             return count + 1
     return 1
-
-
-def _packed(texts: pa.Array) -> pa.Array:
-    """Texts compressed for the shuffle, to about half of what Spark's own fast codec leaves."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([text and compress(text) for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
-
-
-def _unpacked(packed: pa.Array) -> pa.Array:
-    decompress = zstandard.ZstdDecompressor().decompress
-    return pa.array([text and decompress(text) for text in packed.to_pylist()], pa.string())

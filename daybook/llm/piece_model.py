@@ -78,23 +78,23 @@ class PieceModel:
 
     @property
     def unknown_score(self) -> float:
-        return 0.0 if self.is_bpe else min(self.scores[index] for index in self.vocabulary.values()) - _UNKNOWN_PENALTY
+        return min(self.scores[index] for index in self.vocabulary.values()) - _UNKNOWN_PENALTY
 
-    def edges(self) -> Iterator[tuple[str, int, float, int, list[int]]]:
-        """Each usable piece with its id, its score on a path, its merge ``rank`` and its ``joins``.
+    def edges(self) -> Iterator[tuple[str, int, float, list[tuple[int, int]] | None]]:
+        """Each usable piece with its id, its score and its joins.
 
-        Ranks and joins constrain a BPE lattice, where all scores are 0. The joins say, for each place between
-        two characters of the piece, at which rank its own merges close it. A piece that its own characters do
-        not merge into is never produced, and is left out.
+        Joins constrain a BPE lattice. They say, for each place between two characters of the piece, at which
+        rank of merge it closes. A piece that its own characters do not merge into is never produced, and is
+        left out.
         """
         vocabulary = self.vocabulary
         places = {score: rank for rank, score in enumerate(sorted(set(self.scores), reverse=True))}
         ranks = {piece: places[self.scores[index]] for piece, index in vocabulary.items()}
         for piece, index in vocabulary.items():
             if not self.is_bpe:
-                yield piece, index, self.scores[index], 0, []
+                yield piece, index, self.scores[index], None
             elif (joins := _joins(piece, ranks)) is not None:
-                yield piece, index, 0.0, max(joins, default=0), joins
+                yield piece, index, self.scores[index], list(enumerate(joins)) or None
 
     def joinable_bytes(self) -> np.ndarray:
         """By ``256 * first + second``: whether two adjacent bytes can lie within one character or one piece."""

@@ -13,7 +13,7 @@ Words are what lies between ASCII white space, with A-Z lower-cased, and are kno
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from types import SimpleNamespace
 
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, PandasCogroupedOps
 
-from daybook.llm.bundles import bundle, bundle_schema, bundle_slices, field_totals, sums_by, unbundle, values_at
+from daybook.llm.bundles import bundle, bundle_schema, bundle_slices, grouped, rows_of, shard_of, sums, totals, unbundle
 from daybook.llm.corpus import discard, store
 from daybook.llm.seating import TableSampler
 from daybook.llm.vectors import mix, text_slices
@@ -35,25 +35,28 @@ SHARD_BYTES = 6 << 20
 
 _ROOT_SWEEPS = 3
 
-_PAIRS = bundle_schema("context word count")
-_USAGE = bundle_schema("asker used opened served")
+_WORD_COUNTS = "term tokens lone_opened lone_served"
+_REPEATED = "repeat_context repeat_word repeat_count"
+_USAGE = "asker used opened served"
 
 
 @dataclass(frozen=True)
 class PitmanYorModel:
     """The final seatings of several independent chains, as stored tables of bundles.
 
-    ``pairs`` has each ``context``, ``word`` and ``count``. ``seating`` has the ``tables`` of each ``dish``, which
-    is the hash of a pair; a pair seen once sits at one table and is not listed. ``words`` has each ``term``, its
+    A dish is the hash of a word pair. ``dishes`` lists each ``lone`` one, which was seen once and so has one
+    table, and each other ``dish`` with its ``count`` and its ``tables``. ``words`` has each ``term``, its
     ``tokens``, the tables ``opened`` in its own restaurant, the tables that ``served`` it in any, which are its
     customers in the parent, and its ``root_tables`` there. Numbers of tables come once per chain.
+
+    ``hot_shards`` has the shards in which one dish outweighs a whole average shard, and how many times over.
     """
 
-    pairs: DataFrame
-    seating: DataFrame
+    dishes: DataFrame
     words: DataFrame
     shards: int
     shard_bytes: int
+    hot_shards: Mapping[int, int]
     discount: float
     strength: float
     tokens: int
@@ -79,27 +82,31 @@ def fit_pitman_yor(
     if strength <= 0 or chains < 1 or sweeps < 1 or not (discount is None or 0 < discount < 1):
         raise ValueError("the discount must lie in (0, 1), and strength, chains and sweeps be positive")
     shards = max(1, math.ceil(text_bytes(docs) / shard_bytes))
-    pairs = store(_count_pairs(docs, shards))
-    repeated = store(pairs.mapInArrow(lambda batches: _repeated_pairs(batches, shards), _PAIRS))
-    counts = store(_count_words(pairs, shards))
-    totals = counts.selectExpr("inline(arrays_zip(tokens, lone_served))")
-    vocabulary, tokens, once = (n or 0 for n in totals.selectExpr("count(*)", "sum(tokens)", "sum(lone_served)").first())
+    counted = store(_count_pairs(docs, shards))
+    repeated = _records(counted, f"local_term {_REPEATED}")
+    counts = store(_count_words(_records(counted, _WORD_COUNTS)))
+    vocabulary, tokens, once = totals(counts, 3, lambda w: (len(w.term), w.tokens.sum(), w.lone_served.sum())).tolist()
+    summaries = counted.where("peak IS NOT NULL")
     if discount is None:
-        twice = repeated.selectExpr("explode(count)").where("col = 2").count()
-        discount = (once + 1) / (once + 2 * twice + 2)
+        discount = (once + 1) / (once + 2 * (summaries.selectExpr("sum(twice)").first()[0] or 0) + 2)
+    excess = summaries.selectExpr("shard", f"peak DIV {max(1, tokens // shards)} AS excess").where("excess > 0")
 
     gibbs = _Gibbs(TableSampler(discount), strength, chains, seed, shards, vocabulary)
-    usage = store(repeated.groupBy("shard").applyInArrow(lambda bundles: gibbs.first_usage(bundles), _USAGE))
+    usage = store(repeated.groupBy("shard").applyInArrow(lambda own: gibbs.first_usage(own), bundle_schema(_USAGE)))
     for sweep in range(sweeps):
-        weights = gibbs.draw_weights(counts, usage, once + field_totals(usage, "served", chains), sweep)
+        served = totals(_records(usage, "served"), chains, lambda used: used.served.reshape(-1, chains).sum(axis=0))
+        weights = gibbs.draw_weights(counts, usage, once + served, sweep)
         seated = store(gibbs.reseat(repeated, weights, sweep, keep_seating=sweep == sweeps - 1))
         discard(usage)
         usage = seated
     words = store(gibbs.seat_root(counts, usage, sweeps))
-    discard(repeated, counts)
-    seating = usage.where("dish IS NOT NULL").select("shard", "dish", "tables")
-    root = (field_totals(words, field, chains) for field in ("served", "root_tables"))
-    return PitmanYorModel(pairs, seating, words, shards, shard_bytes, discount, strength, tokens, vocabulary, *root)
+    dishes = store(_records(counted, "lone").unionByName(_records(usage, "dish count tables"), allowMissingColumns=True))
+    hot_shards = dict(excess.collect())
+    discard(counted, counts, usage)
+
+    root = totals(words, 2 * chains, lambda w: np.stack([w.served, w.root_tables]).reshape(2, -1, chains).sum(1).flat)
+    settings = (shards, shard_bytes, hot_shards, discount, strength, tokens, vocabulary)
+    return PitmanYorModel(dishes, words, *settings, root[:chains], root[chains:])
 
 
 def text_bytes(docs: DataFrame) -> int:
@@ -108,62 +115,74 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token of the texts, ends included: the index of its text, the token before it, and itself."""
+    """Each text's number of tokens, its end included; and for each token, the one before it and itself."""
     words = Words(texts)
-    hashes = words.hashes()
-    owner = np.repeat(np.arange(len(texts)), words.counts + 1)
-    return owner, np.insert(hashes, words.first[:-1], BOUNDARY), np.insert(hashes, words.first[1:], BOUNDARY)
-
-
-def _count_pairs(docs: DataFrame, shards: int) -> DataFrame:
-    def summed(context: np.ndarray, word: np.ndarray, count: np.ndarray) -> pa.Table:
-        dish = mix(context, word)
-        rows, count = sums_by(dish, count)
-        return bundle(dish[rows] % shards, context=context[rows], word=word[rows], count=count)
-
-    def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            _, context, word = bigrams(batch["text"])
-            yield from summed(context, word, np.ones_like(word)).to_batches()
+    tokens = np.insert(words.hashes(), words.first, BOUNDARY)
+    return words.counts + 1, tokens[:-1], tokens[1:]
 
-    partial = docs.selectExpr("string(text) AS text").mapInArrow(count_locally, _PAIRS)
-    return partial.groupBy("shard").applyInArrow(lambda bundles: summed(**vars(unbundle(bundles))), _PAIRS)
 
+def _records(bundles: DataFrame, fields: str) -> DataFrame:
+    """From a table of several kinds of bundles, those with any of the named fields."""
+    return bundles.select("shard", "layout", *fields.split()).dropna(how="all", subset=fields.split())
 
-def _repeated_pairs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """The pairs seen more than once. No other seating is in doubt."""
-    for bundles in bundle_slices(batches):
-        pairs = unbundle(bundles)
-        kept = {name: values[pairs.count > 1] for name, values in vars(pairs).items()}
-        yield from bundle(mix(kept["context"], kept["word"]) % shards, **kept).to_batches()
 
+def _count_pairs(docs: DataFrame, shards: int) -> DataFrame:
+    """Count all word pairs. Each shard gives its lone dishes, its repeated pairs, its counts by word and a summary.
 
-def _count_words(pairs: DataFrame, shards: int) -> DataFrame:
-    """Each ``term`` with its ``tokens``, and the tables that pairs seen once opened in it and served it at."""
-    schema = bundle_schema("term tokens lone_opened lone_served")
+    Only the seating of repeated pairs is in doubt. Their words are indexes into the shard's sorted ``local_term``.
+    """
 
-    def summed(term: np.ndarray, **measures: np.ndarray) -> pa.Table:
-        rows, *sums = sums_by(term, *measures.values())
-        return bundle(term[rows] % shards, term=term[rows], **dict(zip(measures, sums)))
+    def summed(context: np.ndarray, word: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+        dishes, groups = grouped(mix(context, word))
+        rows = np.empty(len(dishes), np.intp)
+        rows[groups] = np.arange(len(groups))
+        return dishes, context[rows], word[rows], sums(groups, count, len(dishes))
 
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bundles in bundle_slices(batches):
-            pairs = unbundle(bundles)
-            lone, none = (pairs.count == 1).astype(np.int64), np.zeros_like(pairs.count)
-            yield from summed(
-                np.concatenate([pairs.context, pairs.word]),
-                tokens=np.concatenate([none, pairs.count]),
-                lone_opened=np.concatenate([lone, none]),
-                lone_served=np.concatenate([none, lone]),
-            ).to_batches()
-
-    partial = pairs.mapInArrow(count_locally, schema)
-    return partial.groupBy("shard").applyInArrow(lambda bundles: summed(**vars(unbundle(bundles))), schema)
+        for batch in text_slices(batches):
+            _, context, word = bigrams(batch["text"])
+            dishes, context, word, count = summed(context, word, np.ones_like(word))
+            yield from bundle(shard_of(dishes, shards), context=context, word=word, count=count).to_batches()
+
+    def sort_out(key: tuple, bundles: pa.Table) -> pa.Table:
+        shard = key[0].as_py()
+        dishes, context, word, count = summed(**vars(unbundle(bundles)))
+        terms, context, word = grouped(context, word)
+        lone = count == 1
+        by_word = [sums(*of, len(terms)) for of in ((word, count), (context, lone), (word, lone))]
+        local, pairs = np.unique(terms[np.stack([context[~lone], word[~lone]])], return_inverse=True)
+        repeats = np.vstack([pairs, count[~lone]])[:, np.argsort(pairs[0] << 32 | pairs[1])]
+        kinds = [
+            bundle(shard, lone=dishes[lone]),
+            bundle(shard, local_term=local),
+            bundle(shard, **dict(zip(_REPEATED.split(), repeats))),
+            bundle(shard_of(terms, shards), **dict(zip(_WORD_COUNTS.split(), [terms, *by_word]))),
+            pa.table({"shard": [shard], "peak": [count.max()], "twice": [(count == 2).sum()]}),
+        ]
+        return pa.concat_tables(kinds, promote_options="default")
+
+    partial = docs.selectExpr("string(text) AS text").mapInArrow(count_locally, bundle_schema("context word count"))
+    schema = f"{bundle_schema(f'lone local_term {_REPEATED} {_WORD_COUNTS}')}, peak bigint, twice bigint"
+    return partial.groupBy("shard").applyInArrow(sort_out, schema)
+
+
+def _count_words(partial: DataFrame) -> DataFrame:
+    """Each ``term`` with its ``tokens``, and the tables that lone dishes opened in it and served it at."""
+
+    def summed(key: tuple, bundles: pa.Table) -> pa.Table:
+        counts = vars(unbundle(bundles))
+        terms, groups = grouped(counts.pop("term"))
+        return bundle(key[0].as_py(), term=terms, **{name: sums(groups, own, len(terms)) for name, own in counts.items()})
+
+    return partial.groupBy("shard").applyInArrow(summed, bundle_schema(_WORD_COUNTS))
 
 
 @dataclass(frozen=True)
 class _Gibbs:
-    """The steps of a sweep. Between them travels the *usage*: each shard's tables, summed by word."""
+    """The steps of a sweep. Between them travels the *usage*: each shard's tables, summed by word.
+
+    Every draw is made on records in sorted order, from a generator seeded by its sweep and shard.
+    """
 
     sampler: TableSampler
     strength: float
@@ -174,7 +193,7 @@ class _Gibbs:
 
     def first_usage(self, bundles: pa.Table) -> pa.Table:
         """Chains start from the power law that the numbers of tables follow on average."""
-        pairs = unbundle(bundles)
+        pairs = self._repeated_pairs(bundles)
         tables = np.ceil(pairs.count**self.sampler.discount).astype(np.int64)
         return self._usage(bundles["shard"][0].as_py(), pairs, np.tile(tables[:, None], self.chains))
 
@@ -184,70 +203,78 @@ class _Gibbs:
 
         def draw(key: tuple, own: pa.Table, reported: pa.Table) -> pa.Table:
             random, usage = self._random(sweep, 0, key), unbundle(reported)
-            words, new_table = self._seated_words(unbundle(own), usage, random)
-            restaurant = discount * random.gamma(self.strength / discount + words.opened)
-            parent = random.gamma(words.served - discount * words.root_tables) + new_table
-            restaurant, parent = values_at(words.term, usage.used, restaurant, parent / (self.strength + root_customers))
-            return bundle(usage.asker, term=usage.used, restaurant=restaurant, parent=parent)
+            words, rows, new_table = self._seated_words(unbundle(own), usage, random)
+            used = np.bincount(rows, minlength=len(words.term)) > 0
+            restaurant = discount * random.gamma(self.strength / discount + words.opened[used])
+            parent = random.gamma(words.served[used] - discount * words.root_tables[used]) + new_table
+            weights = {"restaurant": restaurant, "parent": parent / (self.strength + root_customers)}
+            rows = (np.cumsum(used) - 1)[rows]
+            told = {name: values.astype(np.float32).take(rows, axis=0) for name, values in weights.items()}
+            return bundle(usage.asker, term=usage.used, **told)
 
-        return self._by_word(counts, usage).applyInArrow(draw, bundle_schema("term", "restaurant parent"))
+        return self._by_word(counts, usage).applyInArrow(draw, bundle_schema("term restaurant parent"))
 
     def reseat(self, repeated: DataFrame, weights: DataFrame, sweep: int, keep_seating: bool) -> DataFrame:
         """Draw the tables of every repeated pair. Gives the new usage, and on request the seating in further rows."""
 
         def draw(key: tuple, own: pa.Table, told: pa.Table) -> pa.Table:
-            pairs, weights = unbundle(own), unbundle(told)
-            order = np.argsort(mix(pairs.context, pairs.word))
-            pairs = SimpleNamespace(**{name: values[order] for name, values in vars(pairs).items()})
-            (restaurant,) = values_at(weights.term, pairs.context, weights.restaurant.reshape(-1, self.chains))
-            (parent,) = values_at(weights.term, pairs.word, weights.parent.reshape(-1, self.chains))
-            tables = self.sampler.draw(pairs.count[:, None], restaurant * parent, self._random(sweep, 1, key))
+            shard, pairs, weights = key[0].as_py(), self._repeated_pairs(own), unbundle(told)
+            rows = rows_of(weights.term, pairs.term)
+            restaurant = weights.restaurant.reshape(-1, self.chains).take(rows[pairs.context], axis=0)
+            parent = weights.parent.reshape(-1, self.chains).take(rows[pairs.word], axis=0)
+            tables = self.sampler.draw(pairs.count, restaurant * parent, self._random(sweep, 1, key))
             kept = slice(None if keep_seating else 0)
-            seating = bundle(key[0].as_py(), dish=mix(pairs.context, pairs.word)[kept], tables=tables[kept])
-            return pa.concat_tables([self._usage(key[0].as_py(), pairs, tables), seating], promote_options="default")
+            dishes = mix(pairs.term[pairs.context[kept]], pairs.term[pairs.word[kept]])
+            seating = bundle(shard, dish=dishes, count=pairs.count[kept], tables=tables[kept])
+            return pa.concat_tables([self._usage(shard, pairs, tables), seating], promote_options="default")
 
         together = repeated.groupBy("shard").cogroup(weights.groupBy("shard"))
-        return together.applyInArrow(draw, bundle_schema("asker used opened served dish tables"))
+        return together.applyInArrow(draw, bundle_schema(f"{_USAGE} dish count tables"))
 
     def seat_root(self, counts: DataFrame, usage: DataFrame, sweep: int) -> DataFrame:
         """The model's table of words."""
 
         def draw(key: tuple, own: pa.Table, reported: pa.Table) -> pa.Table:
-            words, _ = self._seated_words(unbundle(own), unbundle(reported), self._random(sweep, 0, key))
+            words, _, _ = self._seated_words(unbundle(own), unbundle(reported), self._random(sweep, 0, key))
             return bundle(key[0].as_py(), **vars(words))
 
         return self._by_word(counts, usage).applyInArrow(draw, bundle_schema("term tokens opened served root_tables"))
 
     def _seated_words(
         self, counts: SimpleNamespace, usage: SimpleNamespace, random: np.random.Generator
-    ) -> tuple[SimpleNamespace, np.ndarray]:
-        """A shard's words with their tables, the parent's freshly drawn, and the worth of a new table there.
+    ) -> tuple[SimpleNamespace, np.ndarray, np.ndarray]:
+        """A shard's words with the parent's tables drawn anew, each usage's row in them, and a new table's worth.
 
         That worth depends on the parent's tables per word. Words are dealt by hash, so the shard's own mean
         stands for the corpus's.
         """
         order = np.argsort(counts.term)
-        rows, *sums = sums_by(usage.used, *(tables.reshape(-1, self.chains) for tables in (usage.opened, usage.served)))
-        opened, served = values_at(usage.used[rows], counts.term[order], *sums)
-        opened, served = opened + counts.lone_opened[order, None], served + counts.lone_served[order, None]
+        rows = rows_of(counts.term[order], usage.used)
+        opened = sums(rows, usage.opened.reshape(-1, self.chains), len(order)) + counts.lone_opened[order, None]
+        served = sums(rows, usage.served.reshape(-1, self.chains), len(order)) + counts.lone_served[order, None]
         root_tables = np.ones_like(served)
         for _ in range(_ROOT_SWEEPS):
             all_tables = root_tables.mean(axis=0) * self.vocabulary
             new_table = (self.strength + self.sampler.discount * all_tables) / (self.vocabulary + 1)
-            root_tables = self.sampler.draw(served, np.broadcast_to(new_table, served.shape), random)
+            root_tables = self.sampler.draw_alike(served, new_table, random)
         words = {"term": counts.term[order], "tokens": counts.tokens[order], "opened": opened, "served": served}
-        return SimpleNamespace(**words, root_tables=root_tables), new_table
+        return SimpleNamespace(**words, root_tables=root_tables), rows, new_table
 
     def _usage(self, shard: int, pairs: SimpleNamespace, tables: np.ndarray) -> pa.Table:
-        used, none = np.concatenate([pairs.context, pairs.word]), np.zeros_like(tables)
-        rows, opened, served = sums_by(used, np.concatenate([tables, none]), np.concatenate([none, tables]))
-        asker = np.full(len(rows), shard)
-        return bundle(used[rows] % self.shards, asker=asker, used=used[rows], opened=opened, served=served)
+        opened, served = (sums(side, tables, len(pairs.term)) for side in (pairs.context, pairs.word))
+        asker = np.full(len(pairs.term), shard)
+        return bundle(shard_of(pairs.term, self.shards), asker=asker, used=pairs.term, opened=opened, served=served)
 
     def _random(self, sweep: int, step: int, key: tuple) -> np.random.Generator:
         return np.random.default_rng([self.seed, sweep, step, key[0].as_py()])
 
+    @staticmethod
+    def _repeated_pairs(bundles: pa.Table) -> SimpleNamespace:
+        own = unbundle(bundles)
+        order = np.argsort(own.repeat_context << 32 | own.repeat_word, kind="stable")
+        pairs = {name.removeprefix("repeat_"): getattr(own, name)[order] for name in _REPEATED.split()}
+        return SimpleNamespace(term=np.sort(own.local_term, kind="stable"), **pairs)
+
     @staticmethod
     def _by_word(counts: DataFrame, usage: DataFrame) -> PandasCogroupedOps:
-        reported = usage.where("used IS NOT NULL").select("shard", "asker", "used", "opened", "served")
-        return counts.groupBy("shard").cogroup(reported.groupBy("shard"))
+        return counts.groupBy("shard").cogroup(_records(usage, _USAGE).groupBy("shard"))

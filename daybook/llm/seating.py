@@ -24,21 +24,38 @@ class TableSampler:
         self._log_stirling = log_stirling(TABULATED_CUSTOMERS, discount)
 
     def draw(self, customers: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """A number of tables for each dish. The result has the shape of ``weights``."""
-        shape, weights = weights.shape, np.maximum(weights.ravel(), np.finfo(float).tiny)
-        customers = np.broadcast_to(customers, shape).ravel()
-        tables = np.minimum(customers, 1)
+        """Tables for each dish and chain, given each dish's ``customers`` and its ``weights`` in each chain."""
+        weights = np.maximum(weights, np.finfo(float).tiny)
+        tables = np.ones(weights.shape, np.int64)
         crowded = customers > TABULATED_CUSTOMERS
-        tables[crowded] = self._draw_crowded(customers[crowded], weights[crowded], random)
+        tables[crowded] = self._draw_crowded(customers[crowded, None], weights[crowded], random)
 
-        dishes = np.flatnonzero((customers > 1) & ~crowded)
-        dishes = dishes[np.argsort(customers[dishes].astype(np.int16), kind="stable")]
+        dishes = np.flatnonzero(~crowded)[np.argsort(customers[~crowded].astype(np.uint8), kind="stable")]
+        log_weights, chances = np.log(weights.take(dishes, axis=0)), random.random((len(dishes), weights.shape[1]))
         for start, end in pairwise([*run_starts(customers[dishes]), len(dishes)]):
-            alike, count = dishes[start:end], customers[dishes[start]]
-            odds = self._log_stirling[count, 1 : count + 1, None] + np.outer(np.arange(count), np.log(weights[alike]))
+            count = customers[dishes[start]]
+            odds = np.multiply.outer(np.arange(count, dtype=float), log_weights[start:end])
+            odds += self._log_stirling[count, 1 : count + 1, None, None]
             odds = np.exp(odds - odds.max(axis=0)).cumsum(axis=0)
-            tables[alike] += (odds < random.random(len(alike)) * odds[-1]).sum(axis=0)
-        return tables.reshape(shape)
+            tables[dishes[start:end]] = 1 + (odds < chances[start:end] * odds[-1]).sum(axis=0)
+        return tables
+
+    def draw_alike(self, customers: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """As ``draw``, where ``customers`` differ by chain but all dishes of a chain have the same weight.
+
+        The cumulative odds for each count of customers are laid end to end, so that one search draws all dishes.
+        """
+        tables, crowded = np.ones_like(customers), customers > TABULATED_CUSTOMERS
+        tables[crowded] = self._draw_crowded(customers[crowded], weights[np.nonzero(crowded)[1]], random)
+        steps = np.arange(TABULATED_CUSTOMERS)
+        for chain, weight in enumerate(weights):
+            odds = self._log_stirling[1:, 1:] + steps * np.log(weight)
+            odds = np.exp(odds - odds.max(axis=1, keepdims=True)).cumsum(axis=1)
+            ladder = (odds / odds[:, -1:] + steps[:, None]).ravel()
+            dishes = np.flatnonzero((customers[:, chain] > 1) & ~crowded[:, chain])
+            rungs = np.searchsorted(ladder, customers[dishes, chain] - random.random(len(dishes)))
+            tables[dishes, chain] += rungs % TABULATED_CUSTOMERS
+        return tables
 
     def _draw_crowded(self, customers: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Draw with the mean and variance that the seating has at its saddle point.
@@ -47,7 +64,7 @@ class TableSampler:
         A wide distribution is close to normal. A narrow one lies near an end of its range, and is binomial.
         """
         discount, others = self.discount, customers - 1
-        low, high = np.full(len(others), -700.0), np.zeros(len(others))
+        low, high = np.full(weights.shape, -700.0), np.zeros(weights.shape)
         for _ in range(60):
             middle = (low + high) / 2
             too_full = np.log(weights) + np.log(-np.expm1(middle)) + (discount - 1) * middle > np.log(others)

@@ -67,6 +67,29 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 32-bit ints at seven bits a byte, and their offsets. A high bit says that more bytes follow."""
+    offsets = offsets_of(sum((values >= 1 << bits for bits in (7, 14, 21, 28)), np.int8(1)))
+    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(values):
+        more = values > 127
+        data[places] = values.astype(np.uint8) | more.view(np.uint8) << 7
+        values, places = values[more] >> 7, places[more] + 1
+    return data, offsets
+
+
+def from_varints(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ints that ``to_varints`` wrote, and how many of them lie before each of the byte offsets."""
+    bounds = np.concatenate([[0], np.flatnonzero(data < 128) + 1])
+    values = (data[bounds[:-1]] & 127).astype(np.int32)
+    longer, step = np.flatnonzero(np.diff(bounds) > 1), 1
+    while len(longer):
+        following = data[bounds[longer] + step]
+        values[longer] |= (following & 127).astype(np.int32) << 7 * step
+        longer, step = longer[following > 127], step + 1
+    return values, np.searchsorted(bounds, offsets)
+
+
 def slice_bounds(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Start and end of consecutive runs of whole rows, each of about ``limit`` in total size."""
     return pairwise([*run_starts(offsets_of(sizes)[:-1] // limit).tolist(), len(sizes)])

@@ -16,6 +16,8 @@ def spelling(separators: bytes) -> bytes:
 BETWEEN_SPACES = spelling(b" \t\n\v\f\r")
 LETTERS_AND_DIGITS = spelling(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
+
 
 class Words:
     """All words of some texts, numbered consecutively. Null texts have none.
@@ -26,8 +28,8 @@ class Words:
 
     def __init__(self, texts: pa.Array, translation: bytes = BETWEEN_SPACES) -> None:
         data, self.text_offsets = to_bytes(texts)
-        spelled = np.frombuffer(data.tobytes().translate(translation), np.uint8)
-        inside = spelled != 32
+        self._data, self._spelled = data, data.tobytes().translate(translation) + b" " * 8
+        inside = np.frombuffer(self._spelled, np.uint8, len(data)) != 32
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.text_offsets] = False
@@ -35,16 +37,25 @@ class Words:
         self.ends = np.flatnonzero(inside & ~joined[1:]) + 1
         self.first = np.searchsorted(self.starts, self.text_offsets)
         self.counts = np.diff(self.first)
-        self._data, self._letters = data, spelled[inside]
 
     def strings(self) -> pa.Array:
         """The words in their normal spelling, as binary strings."""
-        return from_bytes(self._letters, offsets_of(self.ends - self.starts))
+        spelled = np.frombuffer(self._spelled, np.uint8)
+        return from_bytes(spelled[spelled != 32], offsets_of(self.ends - self.starts))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        coded = self.strings().dictionary_encode()
-        return digests(coded.dictionary)[coded.indices.to_numpy()]
+        """A 64-bit hash of each word. All words take in eight bytes at a time; only very long ones go singly."""
+        octets = np.ndarray(len(self._data), "<i8", self._spelled, strides=1)
+        lengths = self.ends - self.starts
+        hashes = mix(lengths, octets[self.starts] & _LOW_BYTES.take(lengths, mode="clip"))
+        longer = np.flatnonzero(lengths > 8)
+        for done in (8, 16, 24):
+            left = lengths[longer] - done
+            hashes[longer] = mix(hashes[longer], octets[self.starts[longer] + done] & _LOW_BYTES.take(left, mode="clip"))
+            longer = longer[left > 8]
+        rest = [self._spelled[start:end] for start, end in zip(self.starts[longer], self.ends[longer])]
+        hashes[longer] = digests(pa.array(rest, pa.large_binary()))
+        return hashes
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of each run of ``width`` words, text by text, and how many each text has.

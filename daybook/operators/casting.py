@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -14,9 +15,10 @@ from daybook.operators.frames import filter_in_place, project
 
 ERRORS = "__errors"
 FAILED = "__failed"
+RAW = "__raw"
 
 _PARSES_PER_METHOD = 16
-_ERROR_TYPE = "STRUCT<source_column: STRING, target_type: STRING, source_value: STRING, reason: STRING>"
+_ERROR_TYPE = "STRUCT<source_column STRING, target_type STRING, source_value STRING, reason STRING, settings STRING>"
 
 
 @dataclass(frozen=True)
@@ -92,9 +94,13 @@ class TypedCast:
         return self._typed(self._parsed, f"{self._failed} AS {FAILED}")
 
     def explained(self) -> DataFrame:
-        """As ``flagged``, and with ``__errors`` listing each failed column, its text and the reason."""
-        errors = f"IF({self._failed}, {self._errors()}, array())"
-        return self._typed(self._parsed, f"{self._failed} AS {FAILED}", f"{errors} AS {ERRORS}")
+        """As ``flagged``, with ``__errors`` and, if the row failed, the ``__raw`` text of all its fields.
+
+        An error has the column, its target type, its text, the reason, and the cast's settings as JSON.
+        """
+        sources = ", ".join(dict.fromkeys(quoted(field.source_column) for field in self._fields))
+        errors, raw = f"IF({FAILED}, {self._errors()}, array())", f"IF({FAILED}, struct({sources}), NULL)"
+        return self._typed(self._parsed, f"{self._failed} AS {FAILED}", f"{errors} AS {ERRORS}", f"{raw} AS {RAW}")
 
     def accepted(self) -> DataFrame:
         """The rows without a failure, typed."""
@@ -134,8 +140,8 @@ class TypedCast:
             if field.can_fail:
                 expected = literal(f"expected {field.notation.expects}")
                 reason = f"IF({self._is_bad(field)}, {expected}, 'expected a value')"
-                column = field.source_column
-                error = f"struct({literal(column)}, '{field.notation.type_name}', {quoted(column)}, {reason})"
+                column, settings = field.source_column, literal(json.dumps(field.notation.settings, default=str))
+                error = f"struct({literal(column)}, '{field.notation.type_name}', {quoted(column)}, {reason}, {settings})"
                 branch = f"WHEN {self._fails(field)} THEN CAST({error} AS {_ERROR_TYPE})"
                 branches.setdefault(column, []).append(branch)
         errors = [f"CASE {' '.join(branches[column])} END" for column in sorted(branches)]

@@ -36,6 +36,11 @@ class Period:
     def between(self, start: date, end: date) -> Period:
         return replace(self, start=start, end=end)
 
+    @property
+    def looking_back(self) -> Period:
+        """The period and all covered days before it, for results that depend on what came earlier."""
+        return replace(self, start=min(self.start, self.cutover))
+
 
 # The first backfill of the warehouse. Jobs use it when they are given no period.
 OPENING_PERIOD = Period(

@@ -11,30 +11,38 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.columns import AS_OF
+from daybook.columns import AS_OF, INGESTED_AT, ORIGIN, ROW_ORIGIN
 from daybook.functions.sql import literal
 from daybook.operators.casting import Field, TypedCast
 from daybook.operators.checks import orphans
 from daybook.operators.frames import project, summarize, union_all
 from daybook.parallel import for_each, together
 from daybook.period import OPENING_PERIOD, Period
-from daybook.plans.audits.outcomes import Audit
+from daybook.plans.audits.outcomes import Audit, Outcome, write_outcomes
 from daybook.plans.snapshots.build import Snapshot, Snapshots
 from daybook.plans.snapshots.models import CLIENTS, EXTRACT_MODELS, MODELS, PARTIES, TAX_RESIDENCES, SnapshotModel
 from daybook.sources.deliveries import delivered_rows
 from daybook.sources.specs import ForeignKey, SourceSpec, vendor_spec
 from daybook.sources.tables import read_extracts
 from daybook.storage.scratch import materialize
-from daybook.storage.warehouse import Warehouse
+from daybook.storage.warehouse import Change, Warehouse
 
 _TARGET = ["parent_model", "audit_date", "key"]
+_KEY_VALUE = "array_join(key, ', ') AS key_value"
+_CHECK = ("child_model", "child_column", "parent_model", "audit_date", "key_value")
+
+# The columns, other than days, that identify a record in any of the daily tables.
+_RECORD_KEYS = (
+    "client_code", "account_number", "cusip", "sequence_number", "security_class_code", "restriction_code",
+    "trade_number", "journal_reference_number", "sequencer", "time_sequencer",
+)
 
 
 def _as_text(columns: Iterable[str]) -> str:
     return f"array({', '.join(f'string({column})' for column in columns)})"
 
 
-def _named_keys(child: str, rows: DataFrame, day: str, parents: Mapping[ForeignKey, str]) -> DataFrame:
+def _named_keys(child: str, rows: DataFrame, day: str, parents: Mapping[ForeignKey, str], *kept: str) -> DataFrame:
     """One row for each parent key that a table's rows name. A key with a null in it names nothing."""
     pointers = ", ".join(
         f"{literal(', '.join(key.columns))}, {literal(parent)}, "
@@ -43,6 +51,7 @@ def _named_keys(child: str, rows: DataFrame, day: str, parents: Mapping[ForeignK
     )
     stacked = project(
         rows,
+        *kept,
         f"stack({len(parents)}, {pointers}) AS (child_column, parent_model, key)",
         child_model=literal(child),
         audit_date=day,
@@ -57,7 +66,7 @@ def _known_keys(parent: str, rows: DataFrame, columns: Iterable[str]) -> DataFra
 def _missing_parents(named: Iterable[DataFrame], known: Iterable[DataFrame]) -> DataFrame:
     counted = summarize(union_all(named), ["child_model", "child_column", *_TARGET], orphan_rows="count(*)")
     return orphans(counted, union_all(known), {column: column for column in _TARGET}).selectExpr(
-        "child_model", "child_column", "parent_model", "audit_date", "array_join(key, ', ') AS key_value", "orphan_rows"
+        "child_model", "child_column", "parent_model", "audit_date", _KEY_VALUE, "orphan_rows"
     )
 
 
@@ -73,22 +82,79 @@ def snapshot_orphans(children: Sequence[SnapshotModel], tables: Mapping[str, Dat
     )
 
 
-def foreign_key_audits(model: SnapshotModel, tables: Mapping[str, DataFrame]) -> list[Audit]:
-    """One audit per foreign key of the model. They share a table of findings, and warn but never block."""
+def findings_table(model: SnapshotModel) -> str:
+    """The table of a model's missing parents, by ``audit_date``, with the number of rows that name each."""
+    return f"audit.{model.name}__foreign_keys"
+
+
+def offenders_table(model: SnapshotModel) -> str:
+    """The table of a model's rows that name a missing parent, by ``audit_date``, once for each key that they fail."""
+    return f"audit.{model.name}__foreign_key_rows"
+
+
+def write_foreign_key_audits(
+    warehouse: Warehouse, model: SnapshotModel, tables: Mapping[str, DataFrame], days: Sequence[date]
+) -> tuple[list[Change], list[Outcome]]:
+    """Audit some days of a model, given those days of it and its parents by source. The caller commits.
+
+    The changes replace those days' findings and offending rows. These audits warn but never block.
+    """
     if not model.foreign_keys:
-        return []
-    findings = snapshot_orphans([model], tables)
-    return [
-        Audit(
-            model.name,
-            f"fk_{'_'.join(key.columns)}",
-            findings,
-            failing_rows=f"sum(orphan_rows) FILTER (WHERE child_column = {literal(', '.join(key.columns))})",
-            filed_under="foreign_keys",
+        return [], []
+    counted = warehouse.replace_days(findings_table(model), snapshot_orphans([model], tables), "audit_date", days)
+    findings = warehouse.preview(counted)
+    tallies = summarize(findings, ["child_column"], rows="sum(orphan_rows)", values="count(*)").collect()
+    failing = {tally.child_column: tally.rows for tally in tallies}
+    counts = [
+        (
+            Audit(model.name, f"fk_{'_'.join(key.columns)}", findings, filed_under="foreign_key_rows"),
+            failing.get(", ".join(key.columns), 0),
         )
         for key in model.foreign_keys
     ]
 
+    rows, parents = tables[model.source], {key: MODELS[key.parent].name for key in model.foreign_keys}
+    named = _named_keys(model.name, rows, model.day_column, parents, "*").selectExpr("* EXCEPT (key)", _KEY_VALUE)
+    missing = broadcast_if_small(findings.drop("orphan_rows"), sum(tally["values"] for tally in tallies))
+    offending = named.join(missing, missing.columns, "left_semi")
+    offenders, (results, outcomes) = together(
+        warehouse.spark,
+        lambda: warehouse.replace_days(offenders_table(model), offending, "audit_date", days),
+        lambda: write_outcomes(warehouse, counts),
+    )
+    return [counted, offenders, results], outcomes
+
+
+def audit_foreign_keys(
+    warehouse: Warehouse, model: SnapshotModel, tables: Mapping[str, DataFrame], days: Sequence[date]
+) -> list[Outcome]:
+    """As ``write_foreign_key_audits``, and commit."""
+    changes, outcomes = write_foreign_key_audits(warehouse, model, tables, days)
+    if changes:
+        warehouse.commit(*changes)
+    return outcomes
+
+
+def audit_foreign_key_offending_rows(
+    spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the rows of all daily tables that name a missing parent, and list their keys and places of origin."""
+    warehouse, snapshots = warehouse or Warehouse.in_scratch(spark), Snapshots(spark, data_dir, period)
+
+    def typed(model: SnapshotModel) -> tuple[str, DataFrame]:
+        snapshot = snapshots.of(model)
+        rows = snapshot.latest(snapshot.versions) if model.foreign_keys else snapshots.keys(model)
+        return model.source, materialize(rows)
+
+    def offenders(model: SnapshotModel) -> DataFrame:
+        audit_foreign_keys(warehouse, model, tables, period.days)
+        stored = warehouse.read(offenders_table(model), period.days, bookkeeping=True)
+        return stored.select(*_CHECK, *model.key, INGESTED_AT, f"{ORIGIN}.*")
+
+    tables = dict(for_each(spark, typed, EXTRACT_MODELS))
+    listed = union_all(for_each(spark, offenders, [model for model in EXTRACT_MODELS if model.foreign_keys]))
+    return listed.select(*_CHECK, *_RECORD_KEYS, *ROW_ORIGIN)
+
 
 def audit_foreign_keys_same_day(
     spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD, warehouse: Warehouse | None = None
@@ -100,9 +166,10 @@ def audit_foreign_keys_same_day(
 
     def key_columns(model: SnapshotModel) -> DataFrame:
         if model not in children:
-            return materialize(snapshots.keys(model))
-        own = model.grain if model.source in parents else [model.day_column]
-        return snapshots.computed(model, [*own, *(name for key in model.foreign_keys for name in key.columns)])
+            return snapshots.keys(model)
+        if model.source not in parents:
+            return snapshots.rows(model)
+        return snapshots.computed(model, [*model.grain, *(name for key in model.foreign_keys for name in key.columns)])
 
     tables = {model.source: rows for model, rows in zip(EXTRACT_MODELS, for_each(spark, key_columns, EXTRACT_MODELS))}
     return (warehouse or Warehouse.in_scratch(spark)).store("audit.foreign_keys", snapshot_orphans(children, tables))
@@ -154,7 +221,7 @@ def audit_declared_foreign_keys(spark: SparkSession, data_dir: str, period: Peri
     landed, loaded = together(
         spark,
         lambda: dict(zip(delivered, delivered_rows(spark, data_dir, *delivered))),
-        lambda: read_extracts(spark, data_dir, ("clients", "accounts", "securities"), spread=False),
+        lambda: read_extracts(spark, data_dir, ("clients", "accounts", "securities")),
     )
     tables = {source: rows.where(period.covers(AS_OF)) for source, rows in (landed | loaded).items()}
     return declared_key_orphans([vendor_spec(source) for source in delivered], tables, period.today)

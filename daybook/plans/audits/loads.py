@@ -6,18 +6,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybook.columns import AS_OF, INGESTED_AT, LOAD, LOAD_ORDER, ROW_ORIGIN, without_system_columns
 from daybook.functions.hashing import value_hash
 from daybook.functions.sql import literal
 from daybook.operators.casting import ERRORS, TypedCast
 from daybook.operators.frames import project, summarize, union_all
+from daybook.operators.joins import broadcast_if_small
 from daybook.operators.profile import profile_columns
 from daybook.parallel import for_each
 from daybook.period import OPENING_PERIOD
 from daybook.plans.snapshots.models import DAILY_LISTS, EXTRACT_MODELS, SnapshotModel, all_fields
 from daybook.sources.tables import read_extract
+from daybook.storage.dispositions import load_columns, with_standing
 from daybook.storage.scratch import materialize
 from daybook.storage.warehouse import Warehouse
 
@@ -31,7 +32,7 @@ def _over_extracts(
     """Run a check on each extract table, all at once, and put the results under one ``table_name`` column."""
 
     def checked(model: SnapshotModel) -> DataFrame:
-        result = check(model, read_extract(spark, data_dir, model.source, spread=False))
+        result = check(model, read_extract(spark, data_dir, model.source))
         return materialize(result.selectExpr(f"{literal(f'bronze_{model.source}')} AS table_name", "*"))
 
     return union_all(for_each(spark, checked, models))
@@ -58,29 +59,31 @@ def audit_business_keys(spark: SparkSession, data_dir: str, today: date = OPENIN
 
 
 def resent_day_changes(model: SnapshotModel, bronze: DataFrame, today: date) -> DataFrame:
-    """For each day that was loaded more than once, how its last load differs from its first.
+    """For each day that was sent again, how its last delivery differs from its first. Volumes are no resend.
 
     Records are matched by their typed key and compared as raw text.
     """
-    loads = summarize(bronze, [AS_OF], first_load=f"min({INGESTED_AT})", last_load=f"max({INGESTED_AT})")
-    # One row per day, however large the table.
-    resent = F.broadcast(loads.where("first_load < last_load"))
-    compared = bronze.join(resent, AS_OF).where(f"{INGESTED_AT} IN (first_load, last_load)")
+    standing = with_standing(bronze.select(*load_columns(bronze)).distinct()).where("is_first OR is_last")
+    of_day = f"OVER (PARTITION BY {AS_OF})"
+    spans = {"first_load": f"min({INGESTED_AT}) {of_day}", "last_load": f"max({INGESTED_AT}) {of_day}"}
+    loads = project(standing, AS_OF, *LOAD, "is_first", "is_last", **spans, resent=f"any(is_first <> is_last) {of_day}")
+    resent = materialize(loads.where("resent"))
+    compared = bronze.join(broadcast_if_small(resent, resent.count()), [AS_OF, *LOAD])
     hashed = project(compared, "*", content=value_hash(without_system_columns(bronze.columns)))
     key = [field for field in model.fields(today) if field.name in model.key]
 
     def kept_in(load: str) -> str:
-        return f"max(IF({INGESTED_AT} = {load}, struct({', '.join(LOAD_ORDER)}, content), NULL)).content"
+        return f"max(IF({load}, struct({', '.join(LOAD_ORDER)}, content), NULL)).content"
 
     records = summarize(
-        TypedCast(hashed, key, [*loads.columns, *LOAD_ORDER, "content"]).tolerant(),
-        [*loads.columns, *model.key],
-        before=kept_in("first_load"),
-        after=kept_in("last_load"),
+        TypedCast(hashed, key, [AS_OF, *spans, *LOAD_ORDER, "is_first", "is_last", "content"]).tolerant(),
+        [AS_OF, *spans, *model.key],
+        before=kept_in("is_first"),
+        after=kept_in("is_last"),
     )
     return summarize(
         records,
-        loads.columns,
+        [AS_OF, *spans],
         added="count_if(before IS NULL)",
         omitted="count_if(after IS NULL)",
         corrected="count_if(before <> after)",

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -63,23 +62,23 @@ def _outcome(audit: Audit, failing_rows: int) -> Outcome:
     return Outcome(audit.model, audit.name, audit.blocking, failing_rows, verdict)
 
 
+def write_outcomes(warehouse: Warehouse, counts: Sequence[tuple[Audit, int]]) -> tuple[Change, list[Outcome]]:
+    """Judge audits by their numbers of failing rows, and write the rows that ``audit.results`` is to gain."""
+    outcomes = [_outcome(audit, failing_rows) for audit, failing_rows in counts]
+    results = project(local_frame(warehouse.spark, outcomes, OUTCOME_SCHEMA), "*", audited_at="current_timestamp()")
+    return warehouse.append(RESULTS, results.coalesce(1)), outcomes
+
+
 def run_audits(warehouse: Warehouse, audits: Sequence[Audit]) -> list[Outcome]:
     """Evaluate all audits. Each one's table gets its latest findings; ``audit.results`` gains a row."""
-    by_table: dict[str, list[Audit]] = {}
-    for audit in audits:
-        by_table.setdefault(audit.table, []).append(audit)
-    if not by_table:
-        return []
-
-    def evaluate(sharing: Sequence[Audit]) -> tuple[Change, list[Outcome]]:
-        findings = warehouse.rebuild(sharing[0].table, sharing[0].findings)
-        (counts,) = warehouse.preview(findings).selectExpr(*(audit.failing_rows for audit in sharing)).collect()
-        return findings, [_outcome(audit, count or 0) for audit, count in zip(sharing, counts)]
-
-    changes, per_table = zip(*for_each(warehouse.spark, evaluate, by_table.values()))
-    outcomes = list(chain.from_iterable(per_table))
-    results = project(local_frame(warehouse.spark, outcomes, OUTCOME_SCHEMA), "*", audited_at="current_timestamp()")
-    warehouse.commit(*changes, warehouse.append(RESULTS, results.coalesce(1)))
+
+    def evaluate(audit: Audit) -> tuple[Change, int]:
+        findings = warehouse.rebuild(audit.table, audit.findings)
+        return findings, warehouse.preview(findings).selectExpr(audit.failing_rows).first()[0] or 0
+
+    changes, counts = zip(*for_each(warehouse.spark, evaluate, audits))
+    results, outcomes = write_outcomes(warehouse, list(zip(audits, counts)))
+    warehouse.commit(*changes, results)
     return outcomes
 
 

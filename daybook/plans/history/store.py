@@ -12,9 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from daybook.columns import AS_OF
-from daybook.functions.sql import is_in, literal
+from daybook.functions.sql import first_where, is_in, literal
+from daybook.operators.frames import project
 from daybook.operators.history import versions
+from daybook.period import Period
+from daybook.plans.snapshots.build import restate
 from daybook.plans.snapshots.models import SnapshotModel
+from daybook.storage.scratch import materialize
 from daybook.storage.warehouse import Warehouse
 
 
@@ -59,3 +63,18 @@ def merge_history(
         warehouse.commit(merged, marks={table: max(new_days, default=last).isoformat()})
         warehouse.tidy(table)
     return warehouse.read(table)
+
+
+def restate_history(warehouse: Warehouse, model: SnapshotModel, bronze: DataFrame, period: Period) -> DataFrame:
+    """Restate a period of the stored snapshot and repair its history, reading no snapshot day before the period.
+
+    Returns the history with each version's ``repair_action``: it is NEW, or was KEPT or CHANGED.
+    """
+    version, outline = [*model.key, "valid_from"], "struct(scd_hash, valid_to)"
+    before = materialize(project(warehouse.read(history_table(model)), *version, before=outline))
+    restate(warehouse, model, bronze, period)
+    days = warehouse.days(model.table)
+    onwards = warehouse.read(model.table, [day for day in days if day >= period.start])
+    repaired = merge_history(warehouse, model, onwards, days, since=period.start)
+    action = first_where({"NEW": "before IS NULL", "KEPT": f"before <=> {outline}"}, otherwise="CHANGED")
+    return project(repaired.join(before, version, "left"), *repaired.columns, repair_action=action)

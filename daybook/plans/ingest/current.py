@@ -9,15 +9,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import AS_OF, INGESTED_AT, LINE_NUMBER, SOURCE_FILE
+from daybook.functions import vendor
+from daybook.operators.casting import Field
 from daybook.period import OPENING_PERIOD
 from daybook.plans.ingest.loader import bronze_table
+from daybook.plans.snapshots.models import MODELS
 from daybook.sources.specs import SourceSpec, SpecError, vendor_spec
 from daybook.sources.tables import read_table
-from daybook.storage.dispositions import append_rows, merge_by_key, replace_by_day
+from daybook.storage.dispositions import append_rows, merge_by_key, merged_table, replace_by_day
 from daybook.storage.warehouse import Change, Warehouse
 
 _ORIGIN = (SOURCE_FILE, LINE_NUMBER, INGESTED_AT, AS_OF)
 
+# How key columns are read in the sources that have no snapshot.
+_KEY_NOTATIONS = {
+    "account_number": vendor.ACCOUNT,
+    "cusip": vendor.CUSIP,
+    "buy_currency": vendor.UPPER_TEXT,
+    "sell_currency": vendor.UPPER_TEXT,
+}
+
 
 def load_batches(bronze: DataFrame, count: int) -> list[DataFrame]:
     """Cut a bronze table into batches of similar size, in load order, without splitting a load."""
@@ -34,17 +45,33 @@ def _table(spec: SourceSpec) -> str:
     return f"current.{spec.name}"
 
 
+def key_fields(spec: SourceSpec, today: date) -> list[Field]:
+    """The business key, read as the source's snapshot reads it, so that all spellings of one key merge.
+
+    Its first column must be filled; the others may be null.
+    """
+    model = MODELS.get(spec.name)
+    readings = _KEY_NOTATIONS | {field.name: field.notation for field in (model.fields(today) if model else ())}
+    declared = spec.typed_fields(today, spec.business_key)
+    first, *further = (replace(field, notation=readings.get(field.name, field.notation)) for field in declared)
+    return [replace(first, on_null="error", default=None), *further]
+
+
+def current_table(warehouse: Warehouse, spec: SourceSpec) -> DataFrame:
+    """The committed rows of a source's current table."""
+    if spec.disposition == "merge":
+        return merged_table(warehouse, _table(spec), spec.business_key).read()
+    return warehouse.read(_table(spec))
+
+
 def _write_batch(warehouse: Warehouse, spec: SourceSpec, batch: DataFrame, today: date) -> list[Change]:
-    """A merge needs the first column of the business key to be filled; the others may be null."""
     if spec.disposition == "append":
         return append_rows(warehouse, _table(spec), batch)
     if spec.disposition == "replace":
         return replace_by_day(warehouse, _table(spec), batch)
     if not spec.business_key:
         raise SpecError(f"{spec.name} has no business key to merge by")
-    first, *further = spec.typed_fields(today, spec.business_key)
-    key = [replace(first, on_null="error", default=None), *further]
-    return merge_by_key(warehouse, _table(spec), batch, key, quarantine=f"quarantine.current_{spec.name}")
+    return merge_by_key(warehouse, _table(spec), batch, key_fields(spec, today), f"quarantine.current_{spec.name}")
 
 
 def apply_loads(warehouse: Warehouse, spec: SourceSpec, batches: Sequence[DataFrame], today: date) -> DataFrame:
@@ -52,7 +79,7 @@ def apply_loads(warehouse: Warehouse, spec: SourceSpec, batches: Sequence[DataFr
     for batch in batches:
         warehouse.commit(*_write_batch(warehouse, spec, batch, today))
     warehouse.tidy(_table(spec))
-    return warehouse.read(_table(spec))
+    return current_table(warehouse, spec)
 
 
 def refresh_current(warehouse: Warehouse, spec: SourceSpec, today: date) -> DataFrame:
@@ -63,7 +90,7 @@ def refresh_current(warehouse: Warehouse, spec: SourceSpec, today: date) -> Data
     newest = batch.selectExpr(f"unix_micros(max({INGESTED_AT}))").collect()[0][0]
     if newest is not None or applied is None:
         warehouse.commit(*_write_batch(warehouse, spec, batch, today), marks={table: newest})
-    return warehouse.read(table)
+    return current_table(warehouse, spec)
 
 
 def load_merge_by_business_key(

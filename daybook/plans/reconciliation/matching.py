@@ -137,10 +137,16 @@ def key_statuses(judged: DataFrame) -> DataFrame:
     )
 
 
-def effective(enriched: DataFrame, pairs: DataFrame, statuses: DataFrame) -> DataFrame:
+def entry_verdicts(scope: DataFrame, pairs: DataFrame, statuses: DataFrame) -> DataFrame:
+    """One row per ``row_id`` of the scope, with its key's status and note, and whether it ``is_paired``."""
+    entries = _with_pairing(scope.select(KEY, "row_id").distinct(), pairs)
+    return lookup(entries, statuses.select(KEY, "cancellation_recon_status", "cancellation_note"), [KEY])
+
+
+def effective(enriched: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each entry once, with its key's status and whether it counts as cancelled, flagged or not."""
-    noted = lookup(enriched, statuses.select(KEY, "cancellation_recon_status", "cancellation_note"), [KEY])
-    return project(_with_pairing(noted, pairs), "* EXCEPT (is_paired)", is_cancelled_effective=_COUNTS_AS_CANCELLED)
+    judged = lookup(enriched, verdicts, [KEY, "row_id"])
+    return project(judged, "* EXCEPT (is_paired)", is_cancelled_effective=_COUNTS_AS_CANCELLED)
 
 
 def with_effective_flag(transactions: DataFrame) -> DataFrame:

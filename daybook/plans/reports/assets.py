@@ -19,12 +19,15 @@ from daybook.plans.snapshots.build import Snapshots
 from daybook.plans.snapshots.models import ACCOUNTS, CLIENTS, POSITIONS, SECURITIES
 from daybook.sources.deliveries import delivered_rows
 
+_SPLIT = 10**18
+
 
 def household_values(positions: DataFrame, securities: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """Positions and their value per day, household and currency. Unknown ones form groups of their own.
 
     The product of three amounts has more digits than a Spark decimal, which would drop some before the
     value is taken to three places. Multiplying whole and fractional part apart keeps it exact.
+    Values are summed in two halves too, so that a total is null only if it does not fit in the end.
     """
     prices = project(securities, "cusip", AS_OF, "last_trade_price", "price_factor", currency="currency_code")
     households = lookup(
@@ -35,21 +38,23 @@ def household_values(positions: DataFrame, securities: DataFrame, accounts: Data
     held = positions.select("account_number", "cusip", AS_OF, "current_quantity")
     priced = project(lookup(held, prices, ["cusip", AS_OF]), "*", gross="current_quantity * last_trade_price")
     whole, fraction = "CAST(gross - gross % 1 AS DECIMAL(31, 0))", "CAST(gross % 1 AS DECIMAL(6, 6))"
-    value = f"try_multiply({whole}, price_factor) + CAST({fraction} * price_factor AS DECIMAL(19, 3))"
+    value = f"try_add(try_multiply({whole}, price_factor), CAST({fraction} * price_factor AS DECIMAL(19, 3)))"
     per_account = summarize(
         project(priced, "*", value=value),
         ["account_number", AS_OF, "currency"],
         positions="count(*)",
         unpriced="count_if(value IS NULL)",
-        value="sum(value)",
+        high=f"sum(CAST(value DIV {_SPLIT} AS DECIMAL(18, 0)))",
+        low=f"sum(CAST(value % {_SPLIT} AS DECIMAL(21, 3)))",
     )
+    high, low = f"coalesce(sum(high) + sum(low) DIV {_SPLIT}, 0)", f"coalesce(sum(low) % {_SPLIT}, 0)"
     return summarize(
         project(lookup(per_account, households, ["account_number", AS_OF]), "*", as_of_date=AS_OF),
         ["as_of_date", "household_id", "currency"],
         position_count="sum(positions)",
         account_count="count(account_number)",
         unpriced_count="sum(unpriced)",
-        market_value=total("value", precision=38),
+        market_value=f"try_add(try_cast(try_multiply({high}, {_SPLIT}) AS DECIMAL(35, 0)), {low})",
     )
 
 

@@ -55,14 +55,17 @@ def trade_journal_match(spark: SparkSession, data_dir: str, period: Period = OPE
 
 
 def holding_breaks(positions: DataFrame, transactions: DataFrame, days: Sequence[date], period: Period) -> DataFrame:
-    """Holdings that moved between two consecutive position ``days`` by other than their entries."""
+    """Holdings that moved between two consecutive position ``days`` by other than their entries.
+
+    Breaks are given for the period's days, so the inputs must reach back to the position day before it.
+    """
     holding = ["account_number", "cusip"]
     held = with_neighbour_days(positions, AS_OF, days).selectExpr(
         *holding,
         f"stack(2, {AS_OF}, current_quantity, NULL, next_day, NULL, current_quantity) "
         "AS (as_of_date, closing, opening)",
     )
-    dated = with_nearest_days(transactions, "process_date", period.days, days)
+    dated = with_nearest_days(transactions, "process_date", period.looking_back.days, days)
     # The journal shows a purchase as a negative quantity.
     booked = project(dated, *holding, as_of_date="day_on_or_after", bought="-quantity")
     rolled = summarize(
@@ -77,12 +80,12 @@ def holding_breaks(positions: DataFrame, transactions: DataFrame, days: Sequence
         *holding, "as_of_date", "previous_day AS previous_date",
         "previous_quantity", "current_quantity", "journal_change",
         difference="CAST(current_quantity - previous_quantity - journal_change AS DECIMAL(28, 3))",
-    ).where(f"abs(difference) > {QUANTITY_TOLERANCE}")
+    ).where(f"abs(difference) > {QUANTITY_TOLERANCE} AND {period.covers('as_of_date')}")
 
 
 def position_roll_forward_breaks(spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD) -> DataFrame:
     """Find holdings whose change from one snapshot to the next the journal does not explain."""
-    snapshots = Snapshots(spark, data_dir, period)
+    snapshots = Snapshots(spark, data_dir, period.looking_back)
     positions, transactions = together(
         spark,
         lambda: snapshots.computed(POSITIONS, [*POSITIONS.grain, "current_quantity"]),
@@ -124,4 +127,5 @@ def cash_breaks(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def cash_balance_breaks(spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD) -> DataFrame:
     """Find accounts whose cash balance moved by something other than their journal entries."""
-    return cash_breaks(*Snapshots(spark, data_dir, period).each(ACCOUNTS, TRANSACTIONS))
+    tables = Snapshots(spark, data_dir, period.looking_back).each(ACCOUNTS, TRANSACTIONS)
+    return cash_breaks(*tables).where(period.covers("as_of_date"))

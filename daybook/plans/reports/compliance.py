@@ -119,6 +119,6 @@ def outstanding_documents(spark: SparkSession, data_dir: str, period: Period = O
     (documents,), clients = together(
         spark,
         lambda: delivered_rows(spark, data_dir, "documents"),
-        lambda: Snapshots(spark, data_dir, period).rows(CLIENTS),
+        lambda: Snapshots(spark, data_dir, period.looking_back).rows(CLIENTS),
     )
     return forms_owed(documents, clients, period.today)

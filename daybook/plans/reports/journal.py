@@ -74,7 +74,7 @@ def year_to_date_activity(effective: DataFrame, today: date) -> DataFrame:
 
 def ytd_account_activity(spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD) -> DataFrame:
     """Report each account's cash flow for the year so far by entry type, net of cancellations."""
-    effective = with_effective_flag(Snapshots(spark, data_dir, period).computed(TRANSACTIONS))
+    effective = with_effective_flag(Snapshots(spark, data_dir, period.looking_back).computed(TRANSACTIONS))
     return year_to_date_activity(effective, period.today)
 
 
@@ -100,7 +100,8 @@ def cash_quantiles(effective: DataFrame) -> DataFrame:
 
 def approx_cash_quantiles(spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD) -> DataFrame:
     """Estimate typical and extreme cash amounts per entry type and currency, as thresholds for review."""
-    return cash_quantiles(with_effective_flag(Snapshots(spark, data_dir, period).computed(TRANSACTIONS)))
+    effective = with_effective_flag(Snapshots(spark, data_dir, period.looking_back).computed(TRANSACTIONS))
+    return cash_quantiles(effective.where(period.covers(TRANSACTIONS.day_column)))
 
 
 def daily_cad_rates(quote_rows: DataFrame, period: Period) -> DataFrame:

@@ -48,7 +48,8 @@ def correction_chains(trades: DataFrame) -> DataFrame:
 
 def trade_correction_chains(spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD) -> DataFrame:
     """Trace each cancellation or rebooking back to the original trade. An unreadable link counts as none."""
-    return correction_chains(Snapshots(spark, data_dir, period).rows(DETAILED_TRADES))
+    trades = Snapshots(spark, data_dir, period.looking_back).rows(DETAILED_TRADES)
+    return correction_chains(trades).where(period.covers("process_date"))
 
 
 def client_groups(clients: DataFrame, parties: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -33,11 +33,22 @@ from daybook.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Stored:
-    """A warehouse's tables, narrowed to a period."""
+    """A warehouse's tables, narrowed to a period. Reports that compare with earlier days widen it first."""
 
     warehouse: Warehouse
     period: Period
 
+    def looking_back(self, model: SnapshotModel | None = None) -> Stored:
+        """Reach back to the model's last day before the period, or without a model to the warehouse's first day."""
+        if model is None:
+            return replace(self, period=self.period.looking_back)
+        earlier = (day for day in self.warehouse.days(model.table) if day < self.period.start)
+        return replace(self, period=self.period.between(max(earlier, default=self.period.start), self.period.end))
+
+    def only(self, day_column: str, report: DataFrame) -> DataFrame:
+        """The rows of a report that are dated within the period."""
+        return report.where(self.period.covers(day_column))
+
     def days(self, model: SnapshotModel) -> list[date]:
         return [day for day in self.warehouse.days(model.table) if self.period.start <= day <= self.period.end]
 
@@ -58,10 +69,22 @@ class Stored:
         return view(self.warehouse).where(self.period.covers(TRANSACTIONS.day_column))
 
 
+def _account_changes(stored: Stored) -> DataFrame:
+    wider = stored.looking_back(ACCOUNTS)
+    return stored.only("as_of_date", change_feed(*wider.rows(ACCOUNTS), "account_number", wider.days(ACCOUNTS)))
+
+
+def _holding_breaks(stored: Stored) -> DataFrame:
+    wider = stored.looking_back(POSITIONS)
+    return breaks.holding_breaks(*wider.rows(POSITIONS, TRANSACTIONS), wider.days(POSITIONS), stored.period)
+
+
 REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
-    "account_change_feed": lambda s: change_feed(*s.rows(ACCOUNTS), "account_number", s.days(ACCOUNTS)),
+    "account_change_feed": _account_changes,
     "approx_cash_quantiles": lambda s: journal.cash_quantiles(s.entries(effective_view)),
-    "cash_balance_breaks": lambda s: breaks.cash_breaks(*s.rows(ACCOUNTS, TRANSACTIONS)),
+    "cash_balance_breaks": lambda s: s.only(
+        "as_of_date", breaks.cash_breaks(*s.looking_back().rows(ACCOUNTS, TRANSACTIONS))
+    ),
     "fee_group_assets": lambda s: assets.group_assets(
         s.bronze("fee_groups"), s.bronze("accounts_fee_data"), *s.latest(ACCOUNTS), max(s.days(ACCOUNTS), default=None)
     ),
@@ -70,23 +93,29 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
         *s.rows(TRADES, ACCOUNTS), s.bronze("insider_records"), s.period
     ),
     "linked_client_groups": lambda s: links.client_groups(*s.latest(CLIENTS, PARTIES)),
-    "outstanding_documents": lambda s: compliance.forms_owed(s.bronze("documents"), *s.rows(CLIENTS), s.period.today),
-    "position_cost_signs": lambda s: assets.cost_signs(*s.rows(POSITIONS, SECURITIES)),
-    "position_roll_forward_breaks": lambda s: breaks.holding_breaks(
-        *s.rows(POSITIONS, TRANSACTIONS), s.days(POSITIONS), s.period
+    "outstanding_documents": lambda s: compliance.forms_owed(
+        s.bronze("documents"), s.warehouse.read(CLIENTS.table), s.period.today
     ),
+    "position_cost_signs": lambda s: assets.cost_signs(*s.rows(POSITIONS, SECURITIES)),
+    "position_roll_forward_breaks": _holding_breaks,
     "restricted_trade_breaches": lambda s: compliance.restriction_breaches(
         s.detailed_trades(), *s.rows(ACCOUNTS, SECURITIES, RESTRICTIONS)
     ),
     "security_underlying_roots": lambda s: links.underlying_roots(*s.latest(SECURITIES)),
-    "trade_correction_chains": lambda s: links.correction_chains(s.detailed_trades()),
+    "trade_correction_chains": lambda s: s.only(
+        "process_date", links.correction_chains(s.looking_back().detailed_trades())
+    ),
     "trade_journal_match": lambda s: breaks.trade_breaks(s.detailed_trades(), *s.rows(TRANSACTIONS)),
     "transaction_key_candidates": lambda s: journal.key_candidates(s.entries(enriched_view)),
     "transactions_in_cad": lambda s: journal.in_cad(
         *s.rows(TRANSACTIONS), journal.daily_cad_rates(s.bronze("exchange_rates"), s.period)
     ),
-    "unusual_entry_scores": lambda s: score_unusual_entries(*s.rows(TRANSACTIONS, ACCOUNTS)),
-    "ytd_account_activity": lambda s: journal.year_to_date_activity(s.entries(effective_view), s.period.today),
+    "unusual_entry_scores": lambda s: s.only(
+        "process_date", score_unusual_entries(*s.looking_back().rows(TRANSACTIONS, ACCOUNTS))
+    ),
+    "ytd_account_activity": lambda s: journal.year_to_date_activity(
+        s.looking_back().entries(effective_view), s.period.today
+    ),
 }
 
 

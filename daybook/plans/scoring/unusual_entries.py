@@ -125,4 +125,5 @@ def score_unusual_entries(transactions: DataFrame, accounts: DataFrame) -> DataF
 
 def unusual_entry_scores(spark: SparkSession, data_dir: str, period: Period = OPENING_PERIOD) -> DataFrame:
     """Score all journal entries against their accounts' habits, to catch errors that no rule names."""
-    return score_unusual_entries(*Snapshots(spark, data_dir, period).each(TRANSACTIONS, ACCOUNTS))
+    tables = Snapshots(spark, data_dir, period.looking_back).each(TRANSACTIONS, ACCOUNTS)
+    return score_unusual_entries(*tables).where(period.covers(TRANSACTIONS.day_column))

@@ -9,8 +9,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.columns import AS_OF, SYSTEM_TYPES
-from daybook.operators.casting import ERRORS, FAILED, TypedCast
+from daybook.columns import AS_OF, ORIGIN, SYSTEM_TYPES
+from daybook.functions.sql import literal
+from daybook.operators.casting import ERRORS, FAILED, RAW, TypedCast
 from daybook.operators.days import distinct_days
 from daybook.operators.dedup import newest
 from daybook.operators.frames import cached, filter_in_place
@@ -18,6 +19,7 @@ from daybook.parallel import for_each, together
 from daybook.period import Period
 from daybook.plans.snapshots.models import SnapshotModel, all_fields
 from daybook.sources.tables import read_extract
+from daybook.storage.dispositions import append_unseen
 from daybook.storage.scratch import materialize
 from daybook.storage.warehouse import Change, SchemaError, Warehouse
 
@@ -39,6 +41,20 @@ def check_bronze(model: SnapshotModel, bronze: DataFrame, today: date) -> None:
         raise SchemaError(f"bronze table {model.source}: {'; '.join(wrong)}")
 
 
+def _due_in(model: SnapshotModel, period: Period) -> str:
+    """Which bronze rows a period's run types.
+
+    Where entries may come in any load, only their day is read at first. Besides the period's entries, the run
+    then judges the period's loads, and those that belong to no covered day, so that every load is judged once.
+    """
+    if not model.reads_all_loads:
+        return period.covers(AS_OF)
+    (day,) = (field for field in model.fields(period.today) if field.name == model.day_column)
+    covered = period.between(min(period.cutover, period.start), max(period.today, period.end))
+    entry_day = f"{day.notation.read(day.source_column)} BETWEEN {literal(period.start)} AND {literal(period.end)}"
+    return f"{period.covers(AS_OF)} OR {covered.covers(AS_OF)} IS NOT TRUE OR {entry_day}"
+
+
 class Fates(NamedTuple):
     """Typed rows by what becomes of them."""
 
@@ -57,8 +73,8 @@ class Snapshot:
         self.model = model
         self.period = period
         self._strict = strict
-        loaded = bronze if model.reads_all_loads else bronze.where(period.covers(AS_OF))
-        self.cast = TypedCast(loaded, model.fields(period.today), list(dict.fromkeys((*model.stamps, *model.order))))
+        loaded = bronze.where(_due_in(model, period))
+        self.cast = TypedCast(loaded, model.fields(period.today), model.carried)
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -69,16 +85,15 @@ class Snapshot:
         return filter_in_place(readable, self.period.covers(self.model.day_column))
 
     def latest(self, versions: DataFrame) -> DataFrame:
-        """One row per record and day."""
-        tie_breakers = [name for name in self.model.order if name not in self.model.stamps]
-        return newest(versions, self.model.grain, self.model.order).drop(*tie_breakers)
+        """One row per record and day, with its ``ORIGIN``."""
+        return self.model.with_origin(newest(versions, self.model.grain, self.model.order))
 
     def rows(self) -> DataFrame:
-        return self.latest(self.versions)
+        return self.latest(self.versions).drop(ORIGIN)
 
     def sort_out(self, explained: DataFrame) -> Fates:
         """Share out the rows of ``cast.explained()``, which the caller has computed once."""
-        readable = explained.where(f"NOT {FAILED}").drop(FAILED, ERRORS)
+        readable = explained.where(f"NOT {FAILED}").drop(FAILED, ERRORS, RAW)
         in_period = self.period.covers(self.model.day_column)
         return Fates(
             readable.where(in_period), explained.where(FAILED).drop(FAILED), readable.where(f"{in_period} IS NOT TRUE")
@@ -88,21 +103,21 @@ class Snapshot:
         """Write the period's days of the table and of its side tables, to be committed together.
 
         Beside the quarantine, entries have a side table for those that were loaded within the period
-        but are dated outside it. One pass over the bronze rows feeds all of them.
+        but are dated outside it. One pass over the bronze rows feeds all of them. The table's change comes
+        first, and its rows are written as the one shuffle that deduplicates them leaves them.
         """
         model, days = self.model, self.period.days
         if self._strict:
-            return [warehouse.replace_days(model.table, self.rows(), model.day_column, days)]
+            return [warehouse.replace_days(model.table, self.latest(self.versions), model.day_column, days, True)]
         explained = self.cast.explained()
         if model.reads_all_loads:
             explained = filter_in_place(explained, f"{FAILED} OR {self.period.covers(model.day_column)}")
         with cached(explained):
             versions, rejected, strays = self.sort_out(explained)
             kept, replace_days = self.latest(versions), partial(warehouse.replace_days, days=days)
-            # The rows of a single day need no further shuffle to end up in files of even size.
-            writes = [partial(replace_days, model.table, kept, model.day_column, arranged=len(days) == 1)]
+            writes = [partial(replace_days, model.table, kept, model.day_column, arranged=True)]
             if model.reads_all_loads:
-                writes.append(partial(warehouse.rebuild, model.quarantine, rejected.hint("rebalance")))
+                writes.append(partial(append_unseen, warehouse, model.quarantine, rejected))
             else:
                 writes.append(partial(replace_days, model.quarantine, rejected, AS_OF))
                 if model.day_column != AS_OF:
@@ -128,8 +143,7 @@ class Snapshots:
         self.period = period
 
     def bronze(self, model: SnapshotModel) -> DataFrame:
-        """The model's bronze table. One day is too small a part of a modest table to be worth spreading."""
-        return read_extract(self._spark, self._data_dir, model.source, spread=self.period.start < self.period.end)
+        return read_extract(self._spark, self._data_dir, model.source)
 
     def of(self, model: SnapshotModel) -> Snapshot:
         return Snapshot(model, self.bronze(model), self.period)
@@ -155,7 +169,7 @@ class Snapshots:
 
     def latest_day(self, model: SnapshotModel) -> date | None:
         """The last day on which a daily list has a readable row, found without typing the earlier days."""
-        bronze = read_extract(self._spark, self._data_dir, model.source, spread=False)
+        bronze = self.bronze(model)
         for day in reversed(distinct_days(bronze.where(self.period.covers(AS_OF)), AS_OF)):
             if not Snapshot(model, bronze, self.period.between(day, day)).versions.isEmpty():
                 return day

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.parallel import together
 from daybook.period import OPENING_PERIOD, Period
-from daybook.plans.audits.foreign_keys import foreign_key_audits
-from daybook.plans.audits.outcomes import run_audits
+from daybook.plans.audits.foreign_keys import audit_foreign_keys
 from daybook.plans.ingest.jobs import ingest_source
 from daybook.plans.snapshots import models
 from daybook.plans.snapshots.build import Snapshots, restate
@@ -44,8 +43,8 @@ def _build(
         lambda: restate(warehouse, model, bronze(), period),
         *(partial(parent_keys, source) for source in sources),
     )
-    tables = {model.source: warehouse.read(model.table, period.days), **dict(zip(sources, parents))}
-    run_audits(warehouse, foreign_key_audits(model, tables))
+    tables = {model.source: warehouse.read(model.table, period.days, bookkeeping=True), **dict(zip(sources, parents))}
+    audit_foreign_keys(warehouse, model, tables, period.days)
     return warehouse.read(model.table)
 
 

@@ -6,7 +6,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from daybook.columns import AS_OF, DELIVERY_ORDER, INGESTED_AT, LOAD_ORDER
+from pyspark.sql import DataFrame
+
+from daybook.columns import AS_OF, DELIVERY_ORDER, INGESTED_AT, LOAD_ORDER, ORIGIN
 from daybook.functions import vendor
 from daybook.functions.notations import labelled, piece
 from daybook.functions.vendor import ACCOUNT, CURRENCY, CUSIP, FLAG, INTEGER, NUMBER, SHORT_DATE, STATUS, TEXT
@@ -52,6 +54,16 @@ class SnapshotModel:
     def grain(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys((*self.key, self.day_column)))
 
+    @property
+    def carried(self) -> tuple[str, ...]:
+        """The system columns that typed versions keep."""
+        return tuple(dict.fromkeys((*self.stamps, *self.order)))
+
+    def with_origin(self, versions: DataFrame) -> DataFrame:
+        """Typed rows as they are stored: what orders them but is no stamp moves into ``ORIGIN``."""
+        origin = [name for name in self.order if name not in self.stamps]
+        return versions.selectExpr("*", f"struct({', '.join(origin)}) AS {ORIGIN}").drop(*origin)
+
 
 def _client_fields(today: date) -> list[Field]:
     short_date, long_date = vendor.past_dates(today)

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, date, datetime
 from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import AS_OF
-from daybook.functions.sql import literal
-from daybook.operators.casting import ERRORS, FAILED
-from daybook.operators.days import distinct_days
+from daybook.operators.casting import ERRORS, FAILED, RAW
 from daybook.operators.frames import local_frame, project, summarize, union_all
 from daybook.parallel import together
 from daybook.period import OPENING_PERIOD, Period
@@ -20,7 +18,7 @@ from daybook.plans.snapshots.build import Snapshot, Snapshots
 from daybook.plans.snapshots.models import TRANSACTIONS, SnapshotModel
 from daybook.storage.logs import Log
 from daybook.storage.scratch import materialize
-from daybook.storage.warehouse import Warehouse
+from daybook.storage.warehouse import Change, Warehouse
 
 BATCH_DAYS = 7
 FINISHED_DAYS = Log("ops.finished_days", "model string, day date, run_id string, finished_at timestamp")
@@ -32,6 +30,23 @@ def _stretches(days: Sequence[date], longest: int) -> Iterator[tuple[date, ...]]
         yield from batched((day for _, day in unbroken), longest)
 
 
+def unfinished_stretches(
+    warehouse: Warehouse, models: Sequence[SnapshotModel], period: Period, longest: int
+) -> dict[str, list[tuple[date, ...]]]:
+    """By model name, the period's days that are not recorded as finished, in stretches of at most ``longest``."""
+    finished = set(FINISHED_DAYS.read(warehouse).where(period.covers("day")).select("model", "day").collect())
+    return {
+        model.name: list(_stretches([day for day in period.days if (model.name, day) not in finished], longest))
+        for model in models
+    }
+
+
+def record_finished(warehouse: Warehouse, run_id: str, models: Iterable[str], days: Sequence[date | None]) -> Change:
+    """Write the record that a run has finished these days of the named models. The caller commits it with them."""
+    run = {"run_id": run_id, "finished_at": datetime.now(UTC)}
+    return FINISHED_DAYS.append(warehouse, [run | {"model": model, "day": day} for model in models for day in days])
+
+
 def backfill(
     warehouse: Warehouse, model: SnapshotModel, bronze: DataFrame, period: Period, batch_days: int = BATCH_DAYS
 ) -> str:
@@ -42,11 +57,9 @@ def backfill(
     """
     run_id = uuid.uuid4().hex
     warehouse.tidy(model.table, model.quarantine, FINISHED_DAYS.table)
-    finished = set(distinct_days(FINISHED_DAYS.read(warehouse).where(f"model = {literal(model.name)}"), "day"))
-    for days in _stretches([day for day in period.days if day not in finished], batch_days):
+    for days in unfinished_stretches(warehouse, [model], period, batch_days)[model.name]:
         changes = Snapshot(model, bronze, period.between(days[0], days[-1])).write(warehouse)
-        record = {"model": model.name, "run_id": run_id, "finished_at": datetime.now(UTC)}
-        warehouse.commit(*changes, FINISHED_DAYS.append(warehouse, [record | {"day": day} for day in days]))
+        warehouse.commit(*changes, record_finished(warehouse, run_id, [model.name], days))
     return run_id
 
 
@@ -60,7 +73,7 @@ def load_day_by_day(warehouse: Warehouse, snapshot: Snapshot) -> DataFrame:
     model, period, day = snapshot.model, snapshot.period, snapshot.model.day_column
     table, quarantine = f"silver.{model.source}_daily", f"quarantine.{model.source}_daily"
     typed = materialize(snapshot.cast.explained())
-    readable = typed.where(f"NOT {FAILED}").drop(FAILED, ERRORS)
+    readable = typed.where(f"NOT {FAILED}").drop(FAILED, ERRORS, RAW)
     on_day = f"({day} <=> {AS_OF})"
     changes = together(
         warehouse.spark,

@@ -15,7 +15,7 @@ from daybook.period import OPENING_PERIOD, Period
 from daybook.plans.snapshots.build import Snapshot
 from daybook.plans.snapshots.models import DAILY_LISTS, SnapshotModel
 from daybook.sources.tables import read_extract
-from daybook.storage.scratch import materialize, materialize_counted
+from daybook.storage.scratch import materialize
 from daybook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ def build_strictly(warehouse: Warehouse, model: SnapshotModel, bronze: DataFrame
         bad_columns="sort_array(collect_set(error.source_column))",
         example="min(error)",
     )
-    verdicts = materialize_counted(per_day, len(period.days))
+    verdicts = materialize(per_day)
     sound_days = set(period.days)
     for day, _, bad_rows, _, example in verdicts.where("bad_rows > 0").collect():
         value = example.source_column, example.source_value

@@ -21,7 +21,7 @@ from daybook.sources.holidays import read_calendar
 from daybook.sources.landing import FILE_KEY, LandingTable
 from daybook.sources.records import null_if_token, stitch
 from daybook.sources.specs import SourceSpec, by_source, vendor_spec
-from daybook.storage.scratch import materialize, materialize_counted
+from daybook.storage.scratch import materialize
 
 
 class Deliveries:
@@ -63,7 +63,7 @@ class Deliveries:
         first_lines = summarize(opening, FILE_KEY, line_no="min(line_no)", content="min_by(content, line_no)")
         mapped = map_headers(match_sources(first_lines, self._specs), self._specs)
         numbered = project(mapped, "*", delivery_id="monotonically_increasing_id()")
-        return materialize_counted(numbered, self._shape["file_count"])
+        return materialize(numbered)
 
     @cached_property
     def _records(self) -> DataFrame:
@@ -92,7 +92,7 @@ class Deliveries:
             reason="coalesce(header_problem, IF(bad_line IS NULL, NULL, 'bad_record'))",
             record_count="coalesce(records, 0)",
         )
-        return materialize_counted(verdicts, self._shape["file_count"])
+        return materialize(verdicts)
 
     def rejects(self) -> DataFrame:
         return self.files.where("reason IS NOT NULL").select(*DELIVERY_KEY, "reason", "missing_columns", "bad_line")
@@ -107,16 +107,23 @@ class Deliveries:
         )
 
     def rows(
-        self, spec: SourceSpec, columns: Sequence[str], rename: Callable[[str], str] = str, **per_file: str
+        self,
+        spec: SourceSpec,
+        columns: Sequence[str],
+        rename: Callable[[str], str] = str,
+        files: DataFrame | None = None,
+        **per_file: str,
     ) -> DataFrame:
         """The records of a source's loadable files as text ``columns``, wherever each file has them.
 
         A column that a file lacks is null. The rows' file and line follow, then the ``per_file``
-        expressions, which are computed once per file from its ``file_name`` and ``modified_at``.
+        expressions, which are computed once per file. ``files`` may narrow this object's own, and give
+        them further columns for those expressions.
         """
         places = f"transform(array({literals(columns)}), name -> int(array_position(column_names, name)) - 1)"
         of_source = f"source_name = {literal(spec.name)}"
-        records, loadable = self._records.where(of_source), self.files.where(f"{of_source} AND reason IS NULL")
+        records = self._records.where(of_source)
+        loadable = (self.files if files is None else files).where(f"{of_source} AND reason IS NULL")
         layouts = project(loadable, "delivery_id", *FILE_KEY, places=places, **per_file)
         split = project(records.join(self._per_file(layouts), "delivery_id"), "*", fields=split_fields(spec))
         values = {f"field_{at}": f"get(fields, places[{at}])" for at in range(len(columns))}

@@ -2,30 +2,54 @@
 
 from __future__ import annotations
 
+import csv
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.columns import SOURCE_FILE
 from daybook.functions.business_days import BusinessCalendar
+from daybook.functions.sql import literal
 from daybook.functions.vendor import SHORT_DATE
 from daybook.operators.frames import project, summarize
+from daybook.sources.landing import Landing
+from daybook.sources.specs import SpecError
 from daybook.sources.tables import read_table
-from daybook.storage.files import Files, glob_escaped
+from daybook.storage.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 # The vendor's holiday files: their names, and the header of each column.
-HOLIDAY_FILES = "DD_holidays_table_*.txt"
+HOLIDAY_FILES = r"(?s)^DD_holidays_table_.*\.txt\z"
 HOLIDAY_HEADERS = {"holiday_date": "Holiday", "region_code": "Region Code", "type_code": "Type"}
 
 
-def read_holiday_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest edition among the quoted, tab-separated holiday files of a folder."""
-    files = Files(spark, folder)
-    editions = files.glob(HOLIDAY_FILES)
-    if not editions:
-        raise FileNotFoundError(f"{folder} holds no {HOLIDAY_FILES}; as-of dates cannot be set without holidays")
-    newest = spark.read.csv(glob_escaped(f"{files.root}/{max(editions)}"), sep="\t", header=True)
-    columns = {name: f"`{header}`" for name, header in HOLIDAY_HEADERS.items()}
-    return project(newest, **columns, **{SOURCE_FILE: "_metadata.file_name"})
+def landing_calendar(landing: Landing) -> BusinessCalendar:
+    """The calendar of the newest of a landing's quoted, tab-separated holiday files.
+
+    Without any, it warns and takes every weekday for a business day, so that loading can go on.
+    """
+    editions = landing.files().where(f"file_name RLIKE {literal(HOLIDAY_FILES)}")
+    newest = materialize(editions.orderBy("file_name", "modified_at", ascending=False).limit(1))
+    text = r"trim(TRAILING '\r\n' FROM make_valid_utf8(CAST(content AS STRING)))"
+    lines = materialize(project(landing.lines(newest), "line_no", **{SOURCE_FILE: "file_name"}, text=text))
+    (header,) = lines.selectExpr("min_by(text, line_no)").first()
+    if not header:
+        return weekday_calendar()
+    headers = next(csv.reader([header], delimiter="\t"))
+    if missing := sorted(set(HOLIDAY_HEADERS.values()) - set(headers)):
+        raise SpecError(f"the newest holiday file lacks the columns {missing}")
+    schema = ", ".join(f"field_{at} string" for at in range(len(headers)))
+    fields = project(lines, SOURCE_FILE, fields=f"from_csv(text, {literal(schema)}, map('sep', '\\t'))")
+    columns = {name: f"fields.field_{headers.index(header)}" for name, header in HOLIDAY_HEADERS.items()}
+    return load_calendar(project(fields, SOURCE_FILE, **columns))
+
+
+def weekday_calendar() -> BusinessCalendar:
+    """The calendar to fall back on while there is no holiday file."""
+    log.warning("no holiday file: every weekday counts as a business day; reprocess misdated files once it arrives")
+    return BusinessCalendar()
 
 
 def closures(holidays: DataFrame) -> DataFrame:

@@ -5,23 +5,24 @@ A delivery is identified by its name and modification time, so a name that is se
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.functions.sql import is_in
 from daybook.operators.frames import local_frame, project, summarize
-from daybook.operators.joins import lookup
+from daybook.operators.joins import broadcast_if_small
 from daybook.operators.ordered import running
 from daybook.sources.tables import read_table
 from daybook.storage.files import Files, glob_escaped
-from daybook.storage.scratch import materialize, scratch_folder
+from daybook.storage.scratch import materialize
 
 FILE_KEY = ("file_name", "modified_at")
 LINES_SCHEMA = "file_name string, modified_at timestamp, line_no bigint, content binary"
 
+# Spark's readers do not open files with such names.
+IS_HIDDEN = "(left(file_name, 1) IN ('.', '_'))"
+
 
 def name_in(uri: str) -> str:
     """SQL for the file name at the end of a percent-encoded path, in which a plus is just a plus."""
@@ -32,11 +33,8 @@ class Landing(Protocol):
     def files(self) -> DataFrame:
         """``file_name``, ``modified_at`` and ``size_bytes`` of each delivery."""
 
-    def lines(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The physical lines of the named files, or of all, in ``LINES_SCHEMA`` with their line ends."""
-
-    def indexed(self, wanted: DataFrame) -> Landing:
-        """A landing in which a few of the ``wanted`` files can be read without scanning the rest."""
+    def lines(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The physical lines of some of the ``files``, or of all, in ``LINES_SCHEMA`` with their line ends."""
 
 
 @dataclass(frozen=True)
@@ -52,15 +50,10 @@ class LandingTable:
     def files(self) -> DataFrame:
         return summarize(self.rows, FILE_KEY, size_bytes="sum(length(content))")
 
-    def lines(self, names: Sequence[str] | None = None) -> DataFrame:
-        return self.rows if names is None else self.rows.where(is_in("file_name", names))
-
-    def indexed(self, wanted: DataFrame) -> LandingTable:
-        spark = self.rows.sparkSession
-        folder = scratch_folder(spark, "lines")
-        needed = lookup(self.rows, wanted.select(*FILE_KEY), FILE_KEY, "left_semi")
-        needed.hint("rebalance", "file_name").write.parquet(folder, partitionBy="file_name")
-        return LandingTable(spark.read.schema(self.rows.schema).parquet(folder))
+    def lines(self, wanted: DataFrame | None = None) -> DataFrame:
+        if wanted is None:
+            return self.rows
+        return self.rows.join(broadcast_if_small(wanted.select(*FILE_KEY), wanted.count()), list(FILE_KEY), "left_semi")
 
 
 class LandingFolder:
@@ -71,12 +64,14 @@ class LandingFolder:
         self._folder = Files(spark, folder)
 
     def files(self) -> DataFrame:
-        listing = local_frame(self._spark, self._listing(), "file_name string, millis bigint, size_bytes bigint")
+        schema = "file_name string, millis bigint, size_bytes bigint"
+        listing = local_frame(self._spark, self._folder.listing(), schema)
         return project(listing, "file_name", modified_at="timestamp_millis(millis)", size_bytes="size_bytes")
 
-    def lines(self, names: Sequence[str] | None = None) -> DataFrame:
+    def lines(self, wanted: DataFrame | None = None) -> DataFrame:
         """Large files are read in splits; a line's number counts the lines of earlier splits too."""
-        names = [name for name, _, _ in self._listing()] if names is None else names
+        readable = (self.files() if wanted is None else wanted).where(f"NOT {IS_HIDDEN}")
+        names = sorted({name for (name,) in readable.select("file_name").collect()})
         if not names:
             return local_frame(self._spark, [], LINES_SCHEMA)
         text = self._spark.read.text([glob_escaped(f"{self._folder.root}/{name}") for name in names], lineSep="\n")
@@ -99,9 +94,3 @@ class LandingFolder:
         # The reader drops each line feed. Only a last line that reaches the file's end had none.
         ended = "IF(bytes_before + length(content) < size_bytes, concat(content, X'0A'), content)"
         return materialize(project(counted, *FILE_KEY, line_no="lines_before + 1", content=ended))
-
-    def indexed(self, wanted: DataFrame) -> LandingFolder:
-        return self
-
-    def _listing(self) -> list[tuple[str, int, int]]:
-        return [entry for entry in self._folder.listing() if not entry[0].startswith((".", "_"))]

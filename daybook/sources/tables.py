@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.parallel import for_each
-from daybook.storage.files import Files
 
 # The extracts that have a bronze table in a data folder.
 EXTRACTS = (
@@ -23,34 +22,16 @@ EXTRACTS = (
     "transactions",
 )
 
-# Compressed text worth a task of its own to parse, and the size at which Spark's own splits suffice.
-_BYTES_PER_TASK = 256 * 1024
-_BYTES_PER_SPLIT = 64 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_extract(spark: SparkSession, data_dir: str, source: str, spread: bool = True) -> DataFrame:
-    """The bronze table of a source.
-
-    Parsing text costs far more than moving it, and a modest table may be a single row group that one
-    task would parse alone. With ``spread``, such a table is dealt out to the cores first. A large
-    table is always read as it lies.
-    """
-    rows = read_table(spark, data_dir, f"bronze_{source}")
-    if not spread:
-        return rows
-    size, cores = Files(spark, f"{data_dir}/bronze_{source}.parquet").size(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_PER_TASK)
-    if tasks <= len(rows.inputFiles()) or size >= cores * _BYTES_PER_SPLIT:
-        return rows
-    return rows.repartition(tasks, "_metadata.row_index")
+def read_extract(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """The bronze table of a source."""
+    return read_table(spark, data_dir, f"bronze_{source}")
 
 
-def read_extracts(
-    spark: SparkSession, data_dir: str, sources: Sequence[str] = EXTRACTS, spread: bool = True
-) -> dict[str, DataFrame]:
+def read_extracts(spark: SparkSession, data_dir: str, sources: Sequence[str] = EXTRACTS) -> dict[str, DataFrame]:
     """The bronze tables of several sources, by source."""
-    return dict(zip(sources, for_each(spark, lambda source: read_extract(spark, data_dir, source, spread), sources)))
+    return dict(zip(sources, for_each(spark, lambda source: read_extract(spark, data_dir, source), sources)))

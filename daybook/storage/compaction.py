@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.sql import quoted
 from daybook.operators.frames import local_frame, summarize
+from daybook.storage.files import glob_escaped
 from daybook.storage.warehouse import SchemaError, Warehouse
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -22,12 +23,14 @@ def _day_column(warehouse: Warehouse, table: str) -> str:
 
 
 def files_per_day(warehouse: Warehouse, table: str) -> DataFrame:
-    """The number of data files of each day, and their bytes."""
+    """The number of data files of each day, and their bytes. No file is opened."""
     day = _day_column(warehouse, table)
-    if not warehouse.tables[table].folders:
+    folders, base = warehouse.tables[table].folders, f"{warehouse.root}/{table.replace('.', '/')}"
+    if not folders:
         return local_frame(warehouse.spark, [], f"{day} date, file_count bigint, size_bytes bigint")
-    files = warehouse.read(table).select(day, "_metadata.file_path", "_metadata.file_size").distinct()
-    return summarize(files, [day], file_count="count(*)", size_bytes="sum(file_size)")
+    listing = warehouse.spark.read.format("binaryFile").option("basePath", base)
+    files = listing.load([glob_escaped(f"{base}/{folder}") for folder in folders]).withColumn(day, F.col(day).cast("date"))
+    return summarize(files, [day], file_count="count(*)", size_bytes="sum(length)")
 
 
 def compact(warehouse: Warehouse, table: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -44,7 +47,7 @@ def compact(warehouse: Warehouse, table: str, target_bytes: int = TARGET_FILE_BY
             tasks += wanted
     if plan:
         days = {stored_day for stored_day, _, _ in plan}
-        rows = warehouse.read(table, days)
+        rows = warehouse.read(table, days, bookkeeping=True)
         shares = F.broadcast(local_frame(spark, plan, "__day date, __first_task int, __files int"))
         task = F.expr(f"__first_task + pmod(hash({', '.join(map(quoted, rows.columns))}), __files)")
         arranged = rows.join(shares, F.expr(f"{day} <=> __day")).repartitionById(tasks, task).drop(*shares.columns)

@@ -10,58 +10,100 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.columns import AS_OF, INGESTED_AT, LOAD_ORDER
-from daybook.functions.sql import quoted
+from daybook.columns import AS_OF, INGESTED_AT, LOAD, LOAD_ORDER, MODIFIED_AT, ROW_ORIGIN, SOURCE_FILE
+from daybook.functions.sql import literal, quoted
 from daybook.operators.casting import Field, TypedCast
-from daybook.operators.frames import local_frame, project, summarize, union_all
+from daybook.operators.frames import project, summarize, union_all
+from daybook.operators.joins import broadcast_if_small
 from daybook.parallel import together
+from daybook.storage.scratch import materialize
+from daybook.storage.versions import Versions
 from daybook.storage.warehouse import Change, Warehouse
 
+# A file's name ends in six digits of date, perhaps six of time, and then the number of its volume.
+_VOLUME_NUMBER = literal(r"(_\d{6}(?:\d{6})?)\d*\.txt\z")
+
 
 def append_rows(warehouse: Warehouse, table: str, batch: DataFrame) -> list[Change]:
     """Add the batch to whatever is stored."""
     return [warehouse.append(table, batch, AS_OF)]
 
 
+def append_unseen(warehouse: Warehouse, table: str, rows: DataFrame) -> Change:
+    """Add those bronze rows to a side table whose place of origin it does not list yet."""
+    if table in warehouse.tables:
+        rows = rows.join(warehouse.read(table).select(*ROW_ORIGIN), list(ROW_ORIGIN), "left_anti")
+    return warehouse.append(table, rows.hint("rebalance"))
+
+
+def merged_table(warehouse: Warehouse, table: str, key: Sequence[str]) -> Versions:
+    """The table that ``merge_by_key`` keeps: each key's newest row, whole, and the time the key was first loaded."""
+
+    def settle(versions: DataFrame) -> DataFrame:
+        others = [quoted(name) for name in versions.columns if name not in (*key, "first_ingested_at")]
+        latest = f"max_by(struct({', '.join(others)}), struct({', '.join(LOAD_ORDER)}))"
+        merged = summarize(versions, key, latest=latest, first_ingested_at="min(first_ingested_at)")
+        return merged.select(*key, "latest.*", "first_ingested_at")
+
+    return Versions(warehouse, table, settle)
+
+
 def merge_by_key(
     warehouse: Warehouse, table: str, batch: DataFrame, key: Sequence[Field], quarantine: str
 ) -> list[Change]:
-    """Upsert: keep each key's newest row, whole, and the time the key was first loaded.
+    """Upsert into a ``merged_table``.
 
-    Rows whose key fails its fields go to the ``quarantine`` table. The newest row wins wherever it
+    Rows whose key fails its fields go to the ``quarantine`` table, once. The newest row wins wherever it
     comes from, so batches may be repeated or applied out of order.
     """
     key_names = [field.name for field in key]
     cast = TypedCast(batch, key, keep=[name for name in batch.columns if name not in key_names])
     versions = project(cast.accepted(), "*", first_ingested_at=INGESTED_AT)
-    if table in warehouse.tables:
-        versions = union_all([warehouse.read(table), versions])
-    others = [quoted(name) for name in versions.columns if name not in (*key_names, "first_ingested_at")]
-    merged = summarize(
-        versions,
-        key_names,
-        latest=f"max_by(struct({', '.join(others)}), struct({', '.join(LOAD_ORDER)}))",
-        first_ingested_at="min(first_ingested_at)",
-    )
-    return together(
+    merged, quarantined = together(
         warehouse.spark,
-        lambda: warehouse.rebuild(table, merged.select(*key_names, "latest.*", "first_ingested_at")),
-        lambda: warehouse.append(quarantine, cast.rejected()),
+        lambda: merged_table(warehouse, table, key_names).add(versions),
+        lambda: append_unseen(warehouse, quarantine, cast.rejected()),
     )
+    return [*merged, quarantined]
 
 
-def replace_by_day(warehouse: Warehouse, table: str, batch: DataFrame) -> list[Change]:
-    """Let each day's last load in the batch replace that whole day, unless a later load is stored.
+def with_standing(loads: DataFrame) -> DataFrame:
+    """To rows that stand for the loads of some days, add whether each ``is_first`` and ``is_last`` for its day.
 
-    Only the days that change are written. Undated rows count as one more day.
+    A delivery may come in several volumes, which are loaded at different times and may each be sent again.
+    A day's last loads are the latest of each volume of its latest delivery, and likewise its first ones.
+    Rows that were loaded elsewhere have no file time; there, a delivery is what was loaded at one time.
     """
+    file_time = MODIFIED_AT if MODIFIED_AT in loads.columns else "NULL"
+    by_name = f"regexp_replace({SOURCE_FILE}, {_VOLUME_NUMBER}, '$1')"
+    named = project(loads, "*", delivery=f"IF({file_time} IS NULL, string(unix_micros({INGESTED_AT})), {by_name})")
+
+    def at_end(end: str) -> str:
+        of_day = f"({end}(struct({INGESTED_AT}, delivery)) OVER (PARTITION BY {AS_OF})).delivery"
+        of_volume = f"{end}({INGESTED_AT}) OVER (PARTITION BY {AS_OF}, delivery, {SOURCE_FILE})"
+        return f"delivery = {of_day} AND {INGESTED_AT} = {of_volume}"
+
+    return project(named, *loads.columns, is_first=at_end("min"), is_last=at_end("max"))
+
+
+def load_columns(bronze: DataFrame) -> list[str]:
+    """The columns that ``with_standing`` needs of a bronze table."""
+    return [name for name in (AS_OF, *LOAD, MODIFIED_AT) if name in bronze.columns]
 
-    def last_loads(rows: DataFrame) -> dict:
-        return dict(summarize(rows, [AS_OF], micros=f"unix_micros(max({INGESTED_AT}))").collect())
 
-    offered = last_loads(batch)
-    stored = last_loads(warehouse.read(table, offered)) if table in warehouse.tables else {}
-    winners = {day: micros for day, micros in offered.items() if micros >= stored.get(day, micros)}
-    loads = F.broadcast(local_frame(warehouse.spark, winners.items(), "__day date, __micros bigint"))
-    kept = batch.join(loads, F.expr(f"{AS_OF} <=> __day AND unix_micros({INGESTED_AT}) = __micros"), "left_semi")
-    return [warehouse.replace_days(table, kept, AS_OF, winners)]
+def replace_by_day(warehouse: Warehouse, table: str, batch: DataFrame) -> list[Change]:
+    """Let each day hold just its last delivery, whether that is in the batch, stored, or partly either.
+
+    Only the days that change are written. Undated rows count as one more day.
+    """
+    rows = project(batch, "*", __is_new="TRUE")
+    if table in warehouse.tables:
+        offered = {day for (day,) in batch.select(AS_OF).distinct().collect()}
+        rows = union_all([rows, project(warehouse.read(table, offered), "*", __is_new="FALSE")])
+    loads = with_standing(summarize(rows, load_columns(rows), __is_new="bool_or(__is_new)")).where("is_last")
+    changed = project(loads, "*", changes=f"bool_or(__is_new) OVER (PARTITION BY {AS_OF})").where("changes")
+    winners = materialize(project(changed, __winner=f"struct({AS_OF}, {', '.join(LOAD)}, __is_new)"))
+    days = dict(winners.groupBy(f"__winner.{AS_OF}").count().collect())
+    is_winner = F.expr(f"struct({AS_OF}, {', '.join(LOAD)}, __is_new) = __winner")
+    kept = rows.join(broadcast_if_small(winners, sum(days.values())), is_winner, "left_semi")
+    return [warehouse.replace_days(table, kept.drop("__is_new"), AS_OF, days)]

@@ -52,10 +52,6 @@ class Files:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(f"{self.root}/{name}"))
 
-    def size(self) -> int:
-        """The bytes in the root file, or in all files below the root folder."""
-        return self._fs.getContentSummary(self._path(self.root)).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(f"{self.root}/{name}"))
         try:
@@ -76,8 +72,18 @@ class Files:
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
+            self._fs.delete(draft, False)
             raise FileExistsError(f"{self.root}/{name} was written by another run")
 
+    def split_own(self, folder: str, part: str, prefix: str) -> str:
+        """Make one ``part`` of a folder that this process wrote a new folder beside it, and return that."""
+        if folder not in _own_folders:
+            raise PermissionError(f"{folder} was not made by this run")
+        target = new_folder(folder.rpartition("/")[0], prefix)
+        if not self._fs.rename(self._path(f"{folder}/{part}"), self._path(target)):
+            raise OSError(f"{folder}/{part} could not be renamed")
+        return target
+
     def remove_own(self, folder: str, part: str = "") -> None:
         """Remove a folder that ``new_folder`` named in this process, or one ``part`` inside it."""
         if folder not in _own_folders or ".." in part.split("/"):

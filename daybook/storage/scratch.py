@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.session import is_local
 from daybook.storage.files import Files, new_folder
 
-INLINE_ROWS = 2_000
-
 # Spark hands local properties on to the threads that a job starts, so they share its scope.
 _SCOPE_PROPERTY = "daybook.scratch.scope"
 
@@ -46,13 +44,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def materialize_counted(frame: DataFrame, row_count: int) -> DataFrame:
-    """As ``materialize``, for narrow rows that are already counted. A few need no table; the plan holds them."""
-    if row_count > INLINE_ROWS:
-        return materialize(frame)
-    return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the scratch tables that were made inside it."""

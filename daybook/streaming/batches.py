@@ -7,10 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.columns import AS_OF
+from daybook.operators.casting import ERRORS, FAILED, RAW, TypedCast
 from daybook.operators.days import distinct_days
 from daybook.parallel import together
 from daybook.period import Period
-from daybook.plans.snapshots.build import Snapshot, expected_columns
+from daybook.plans.snapshots.build import expected_columns
 from daybook.plans.snapshots.models import SnapshotModel
 from daybook.storage.scratch import materialize
 from daybook.storage.warehouse import Change, Warehouse
@@ -35,15 +37,22 @@ class Arrivals:
 
 
 def type_batch(warehouse: Warehouse, name: str, model: SnapshotModel, batch: DataFrame, period: Period) -> Arrivals:
-    """The readable versions in a batch, with their file and line. The others go to ``quarantine.live_<name>``."""
-    snapshot = Snapshot(model, batch, period)
-    fates = snapshot.sort_out(materialize(snapshot.cast.explained()))
-    days, quarantined = together(
+    """The readable versions in a batch that are dated within the period, with their file and line.
+
+    A stream reads each row only once, so none is dropped. Unreadable ones go to ``quarantine.live_<name>``,
+    and those dated outside the period to ``quarantine.live_<name>_out_of_period``.
+    """
+    typed = materialize(TypedCast(batch, model.fields(period.today), model.carried).explained())
+    readable = typed.where(f"NOT {FAILED}").drop(FAILED, ERRORS, RAW)
+    in_period = f"({period.covers(AS_OF)} AND {period.covers(model.day_column)})"
+    rejected, strays = typed.where(FAILED).drop(FAILED), readable.where(f"{in_period} IS NOT TRUE")
+    days, *set_aside = together(
         warehouse.spark,
-        lambda: distinct_days(fates.versions, model.day_column),
-        lambda: warehouse.append(f"quarantine.live_{name}", fates.rejected.hint("rebalance")),
+        lambda: distinct_days(readable.where(in_period), model.day_column),
+        lambda: warehouse.append(f"quarantine.live_{name}", rejected.hint("rebalance")),
+        lambda: warehouse.append(f"quarantine.live_{name}_out_of_period", strays.hint("rebalance")),
     )
-    return Arrivals(fates.versions, days, [quarantined])
+    return Arrivals(readable.where(in_period), days, set_aside)
 
 
 def with_stored(warehouse: Warehouse, table: str, rows: DataFrame, days: list[date] | None = None) -> DataFrame:

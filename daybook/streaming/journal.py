@@ -14,6 +14,7 @@ from daybook.columns import AS_OF
 from daybook.functions.sql import is_in, total
 from daybook.operators.checks import orphans
 from daybook.operators.days import distinct_days
+from daybook.operators.dedup import newest
 from daybook.operators.frames import project, summarize, union_all
 from daybook.operators.joins import lookup
 from daybook.parallel import together
@@ -22,6 +23,7 @@ from daybook.plans.reconciliation import matching
 from daybook.plans.reconciliation.matching import KEY
 from daybook.plans.snapshots.models import ACCOUNTS
 from daybook.storage.scratch import materialize
+from daybook.storage.versions import Versions
 from daybook.storage.warehouse import Change, Warehouse
 from daybook.streaming.batches import Arrivals, type_batch, with_stored
 from daybook.streaming.changelog import current_entries, log_entries
@@ -62,29 +64,40 @@ def follow_cash_totals(
 def follow_cancellations(
     warehouse: Warehouse, journal: DataFrame, period: Period, every_seconds: int | None = None
 ) -> StreamingQuery:
-    """Keep the status of each match key that has a cancelled entry in ``CANCELLATION_STATUSES``.
+    """Keep the status of each match key that has a cancelled entry; ``cancellation_statuses`` reads them.
 
-    A key is judged again when it gains or loses an entry, provided that it has ever had a cancelled one.
+    A key is judged again when it gains or loses an entry, provided that it has ever had a cancelled one. Its
+    entries may lie on any day but share a settlement date, so the log is also kept by that date, and a batch
+    reads only the dates that it brings. It then appends one new version for each key that it judged.
     """
+    by_settlement, day = "live.cancellation_log_by_settlement", "settlement_date"
 
     def write_batch(batch: DataFrame) -> list[Change]:
         logged = log_entries(warehouse, "cancellation_log", batch, period, matching.SCOPE_COLUMNS, matching.enrich)
-        # A key's entries may lie on any day but share a settlement date, by which the scan skips files.
-        settled = is_in("settlement_date", distinct_days(logged.rows, "settlement_date"))
-        whole_log = with_stored(warehouse, "live.cancellation_log", logged.rows)
-        log = whole_log.where(f"{settled} OR settlement_date IS NULL")
+        log = with_stored(warehouse, by_settlement, logged.rows, [None, *distinct_days(logged.rows, day)])
         ever_cancelled = log.where("is_cancelled").select(KEY).distinct()
-        affected = materialize(ever_cancelled.join(logged.rows.select(KEY).distinct(), KEY))
-        scope = materialize(current_entries(lookup(log, affected, [KEY], "inner")))
+        affected, filed = together(
+            warehouse.spark,
+            lambda: materialize(ever_cancelled.join(logged.rows.select(KEY, day).distinct(), KEY)),
+            lambda: warehouse.append(by_settlement, logged.rows, day),
+        )
+        scope = materialize(current_entries(lookup(log, affected.select(KEY), [KEY], "inner")))
         judged = matching.judge_keys(scope, matching.pair_entries(scope), period.cutover)
-        statuses = matching.key_statuses(judged.where("cancelled_rows > 0"))
-        if CANCELLATION_STATUSES in warehouse.tables:
-            statuses = warehouse.read(CANCELLATION_STATUSES).join(affected, KEY, "left_anti").unionByName(statuses)
-        return [*logged.changes, warehouse.rebuild(CANCELLATION_STATUSES, statuses)]
+        statuses = project(affected.join(matching.key_statuses(judged), KEY, "left"), "*", version=f"{warehouse.version}L")
+        return [*logged.changes, filed, *_status_versions(warehouse).add(statuses)]
 
     return start_stream(warehouse, CANCELLATION_STATUSES, journal, write_batch, every_seconds)
 
 
+def cancellation_statuses(warehouse: Warehouse) -> DataFrame:
+    """The current status of each match key that has a cancelled entry."""
+    return _status_versions(warehouse).read().where("cancelled_rows > 0").drop("settlement_date", "version")
+
+
+def _status_versions(warehouse: Warehouse) -> Versions:
+    return Versions(warehouse, CANCELLATION_STATUSES, lambda rows: newest(rows, [KEY], ["version"]), "settlement_date")
+
+
 def follow_orphans(
     warehouse: Warehouse, journal: DataFrame, account_rows: DataFrame, period: Period, every_seconds: int | None = None
 ) -> StreamingQuery:

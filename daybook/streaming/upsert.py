@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +12,9 @@ from daybook.columns import LINE_NUMBER, SOURCE_FILE
 from daybook.operators.dedup import newest
 from daybook.period import Period
 from daybook.plans.snapshots.models import SnapshotModel
+from daybook.storage.versions import Versions
 from daybook.storage.warehouse import Change, Warehouse
-from daybook.streaming.batches import type_batch, with_stored
+from daybook.streaming.batches import type_batch
 from daybook.streaming.runner import start_stream
 
 
@@ -32,11 +34,9 @@ class LiveTable:
         return f"live.{self.model.source}"
 
     def upsert(self, batch: DataFrame) -> list[Change]:
-        """Write the days that a batch touches, with the newest readable version of each record."""
-        warehouse, model = self.warehouse, self.model
-        arrived = type_batch(warehouse, model.source, model, batch, self.period)
-        merged = newest(with_stored(warehouse, self.table, arrived.rows, arrived.days), model.grain, model.order)
-        return [*arrived.changes, warehouse.replace_days(self.table, merged, model.day_column, arrived.days)]
+        """Add a batch's readable versions to their days. Reading picks the newest of each record."""
+        arrived = type_batch(self.warehouse, self.model.source, self.model, batch, self.period)
+        return [*arrived.changes, *_versions(self.warehouse, self.model).add(arrived.rows)]
 
     def follow(self, rows: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
         """Start or resume upserting a stream of bronze rows."""
@@ -44,4 +44,14 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The committed table, in the columns of the model's snapshot."""
-        return self.warehouse.read(self.table).drop(SOURCE_FILE, LINE_NUMBER)
+        return live_rows(self.warehouse, self.model)
+
+
+def live_rows(warehouse: Warehouse, model: SnapshotModel) -> DataFrame:
+    """The newest version of each record of a model's live table."""
+    return _versions(warehouse, model).read().drop(SOURCE_FILE, LINE_NUMBER)
+
+
+def _versions(warehouse: Warehouse, model: SnapshotModel) -> Versions:
+    settle = partial(newest, keys=model.grain, order=model.order)
+    return Versions(warehouse, f"live.{model.source}", settle, model.day_column)

@@ -70,10 +70,12 @@ def test_tables_are_drawn_from_their_conditional(customers, weight):
     odds = np.exp(odds - odds.max()) / np.exp(odds - odds.max()).sum()
     mean = odds @ tables
     spread = math.sqrt(odds @ (tables - mean) ** 2)
-    drawn = TableSampler(0.75).draw(np.array(customers), np.full(20_000, weight), np.random.default_rng(0))
-    assert 1 <= drawn.min() and drawn.max() <= customers
-    assert drawn.mean() == pytest.approx(mean, rel=0.02, abs=0.25 * spread)
-    assert drawn.std() == pytest.approx(spread, rel=0.15, abs=0.02)
+    sampler, chance, dishes = TableSampler(0.75), np.random.default_rng(0), np.full(20_000, customers)
+    each = sampler.draw(dishes, np.full((len(dishes), 1), weight), chance)
+    for drawn in (each, sampler.draw_alike(dishes[:, None], np.array([weight]), chance)):
+        assert 1 <= drawn.min() and drawn.max() <= customers
+        assert drawn.mean() == pytest.approx(mean, rel=0.02, abs=0.25 * spread)
+        assert drawn.std() == pytest.approx(spread, rel=0.15, abs=0.02)
 
 
 def test_predictions_agree_with_seating_one_customer_at_a_time(spark):
