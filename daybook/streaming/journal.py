@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.columns import AS_OF
-from daybook.functions.sql import is_in, total
+from daybook.functions.sql import total
 from daybook.operators.checks import orphans
 from daybook.operators.days import distinct_days
 from daybook.operators.dedup import newest
@@ -83,8 +83,9 @@ def follow_cancellations(
         )
         scope = materialize(current_entries(lookup(log, affected.select(KEY), [KEY], "inner")))
         judged = matching.judge_keys(scope, matching.pair_entries(scope), period.cutover)
-        statuses = project(affected.join(matching.key_statuses(judged), KEY, "left"), "*", version=f"{warehouse.version}L")
-        return [*logged.changes, filed, *_status_versions(warehouse).add(statuses)]
+        statuses = affected.join(matching.key_statuses(judged), KEY, "left")
+        versions = project(statuses, "*", version=f"{warehouse.version}L")
+        return [*logged.changes, filed, *_status_versions(warehouse).add(versions)]
 
     return start_stream(warehouse, CANCELLATION_STATUSES, journal, write_batch, every_seconds)
 
