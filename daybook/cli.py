@@ -74,7 +74,11 @@ def _period(args: argparse.Namespace) -> Period:
 def _bronze_reader(warehouse: Warehouse, args: argparse.Namespace) -> BronzeReader:
     if args.extracts:
         return lambda model, days: read_extract(warehouse.spark, args.extracts, model.source)
-    return lambda model, days: bronze_table(warehouse, vendor_spec(model.source), None if model.reads_all_loads else days)
+
+    def stored(model: SnapshotModel, days: Sequence[date]) -> DataFrame:
+        return bronze_table(warehouse, vendor_spec(model.source), None if model.reads_all_loads else days)
+
+    return stored
 
 
 def _models(args: argparse.Namespace) -> Sequence[SnapshotModel]:

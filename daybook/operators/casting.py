@@ -141,8 +141,8 @@ class TypedCast:
                 expected = literal(f"expected {field.notation.expects}")
                 reason = f"IF({self._is_bad(field)}, {expected}, 'expected a value')"
                 column, settings = field.source_column, literal(json.dumps(field.notation.settings, default=str))
-                error = f"struct({literal(column)}, '{field.notation.type_name}', {quoted(column)}, {reason}, {settings})"
-                branch = f"WHEN {self._fails(field)} THEN CAST({error} AS {_ERROR_TYPE})"
+                error = f"{literal(column)}, '{field.notation.type_name}', {quoted(column)}, {reason}, {settings}"
+                branch = f"WHEN {self._fails(field)} THEN CAST(struct({error}) AS {_ERROR_TYPE})"
                 branches.setdefault(column, []).append(branch)
         errors = [f"CASE {' '.join(branches[column])} END" for column in sorted(branches)]
         return f"array_compact(array({', '.join(errors) or f'CAST(NULL AS {_ERROR_TYPE})'}))"

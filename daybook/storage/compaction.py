@@ -29,8 +29,9 @@ def files_per_day(warehouse: Warehouse, table: str) -> DataFrame:
     if not folders:
         return local_frame(warehouse.spark, [], f"{day} date, file_count bigint, size_bytes bigint")
     listing = warehouse.spark.read.format("binaryFile").option("basePath", base)
-    files = listing.load([glob_escaped(f"{base}/{folder}") for folder in folders]).withColumn(day, F.col(day).cast("date"))
-    return summarize(files, [day], file_count="count(*)", size_bytes="sum(length)")
+    files = listing.load([glob_escaped(f"{base}/{folder}") for folder in folders])
+    dated = files.withColumn(day, F.col(day).cast("date"))
+    return summarize(dated, [day], file_count="count(*)", size_bytes="sum(length)")
 
 
 def compact(warehouse: Warehouse, table: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

@@ -8,10 +8,18 @@ from daybook.session import build_session
 from daybook.storage.scratch import scratch_scope
 from daybook.storage.warehouse import Warehouse
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    # The tables are tiny, so the JVM's optimising compiler costs more time than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark_session():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -45,4 +53,6 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def sample():
     """The folder of the sample tables of a given size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda size: os.path.join(os.environ["TEST_DATA_DIR"], size)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+from daybook import plans
 from daybook.plans.ingest.jobs import landing_specs
 
 # Columns that SQL cannot know: hashes of our own design, load times, ids of runs, and wording.
@@ -23,6 +24,7 @@ OPEN_COLUMNS = {
     "transactions_effective": ["cancellation_note"],
     "clients_history": ["scd_hash"],
     "accounts_history": ["scd_hash"],
+    "quarantine_replay": ["params_json"],
     "client_data_quality_validations": ["message"],
     "account_coding_violations": ["message"],
     "account_suffix_violations": ["message"],
@@ -119,7 +121,8 @@ def _declared_headers() -> str:
 
 
 def sql_files(*more_folders: Path) -> dict[str, Path]:
-    return {path.stem: path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")}
+    folders = (Path(plans.__file__).parent, *more_folders)
+    return {path.stem: path for folder in folders for path in folder.rglob("*.sql")}
 
 
 def expected_sql(name: str, *more_folders: Path) -> str:

@@ -11,7 +11,7 @@ from daybook.operators.frames import local_frame
 from daybook.period import OPENING_PERIOD
 from daybook.plans.snapshots.build import Snapshot, expected_columns
 from daybook.sources.landing import LINES_SCHEMA, LandingTable
-from daybook.sources.specs import parse_spec
+from daybook.sources.specs import parse_spec, vendor_spec
 from daybook.storage.warehouse import Warehouse
 
 PERIOD = OPENING_PERIOD
@@ -82,6 +82,13 @@ def file_of(*records, end="\n"):
     return "".join("\t".join(f'"{field}"' for field in record) + end for record in records).encode("latin-1")
 
 
+def vendor_file(source, stamp, *records):
+    """``{name: bytes}`` of one file in the vendor's layout of a source, with the given partial records."""
+    spec = vendor_spec(source)
+    lines = [[record.get(column.name) or "" for column in spec.columns] for record in records]
+    return {spec.pattern.replace("*", stamp): file_of([column.headers[0] for column in spec.columns], *lines)}
+
+
 def landing(spark, files):
     """A landing table of files given as ``{name: bytes}`` or ``{(name, modified_at): bytes}``."""
     lines = []

@@ -8,7 +8,8 @@ from daybook.functions.sql import literal
 from daybook.operators.frames import local_frame
 from daybook.plans.audits.outcomes import BlockingAuditError
 from daybook.plans.calendar.jobs import as_of_map_audits, doubtful_as_of_dates, store_as_of_map
-from daybook.sources.holidays import load_calendar, read_holiday_files
+from daybook.sources.holidays import landing_calendar
+from daybook.sources.landing import LandingFolder
 from tests.support import FRI, MON, THU, TUE, WED, file_of, rows
 
 
@@ -23,7 +24,7 @@ def test_a_day_is_closed_only_if_the_newest_edition_closes_both_markets(spark, t
     withdrawn = [["B", "03/04/26", "CAN"], ["B", "03/04/26", "USA"]]
     (tmp_path / "DD_holidays_table_260101.txt").write_bytes(file_of(header, *withdrawn))
     (tmp_path / "DD_holidays_table_260201.txt").write_bytes(file_of(header, *both, *not_enough, end="\r\n"))
-    assert load_calendar(read_holiday_files(spark, str(tmp_path))).closed_days == (MON,)
+    assert landing_calendar(LandingFolder(spark, str(tmp_path))).closed_days == (MON,)
 
 
 @pytest.mark.parametrize(("closed", "expected"), [(0, THU), (4, date(2026, 2, 27)), (30, date(2026, 2, 3)), (31, THU)])

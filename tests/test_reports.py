@@ -1,11 +1,18 @@
-"""Corners of the reports that the sample tables don't reach."""
+"""The reports on a few made-up records, with results worked out by hand."""
 
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
+from daybook.columns import AS_OF
+from daybook.functions.business_days import BusinessCalendar
 from daybook.operators.frames import local_frame
-from daybook.plans.reports.assets import household_values
-from daybook.plans.reports.compliance import restriction_breaches
+from daybook.plans.audits.foreign_keys import declared_key_orphans
+from daybook.plans.ingest.loader import Loader, bronze_table
+from daybook.plans.reports.assets import cost_signs, group_assets, household_values
+from daybook.plans.reports.breaks import cash_breaks, holding_breaks, trade_breaks
+from daybook.plans.reports.compliance import forms_owed, insider_trades, restriction_breaches
 from daybook.plans.reports.journal import daily_cad_rates, in_cad
+from daybook.plans.snapshots.build import Snapshot
+from daybook.plans.snapshots.lineage import journal_row_fates
 from daybook.plans.snapshots.models import (
     ACCOUNTS,
     CLIENTS,
@@ -15,7 +22,17 @@ from daybook.plans.snapshots.models import (
     SECURITIES,
     TRANSACTIONS,
 )
-from tests.support import PERIOD, entry, rows, snapshot
+from daybook.plans.snapshots.schedule import load_day_by_day
+from daybook.plans.validation.population import daily_trend
+from daybook.sources.specs import vendor_spec
+from tests.support import MON, PERIOD, THU, TUE, WED, bronze, entry, landing, rows, snapshot, vendor_file
+
+
+def delivered(warehouse, source, stamp, *records):
+    """A source's bronze table after one more file with these records."""
+    spec = vendor_spec(source)
+    Loader(warehouse, [spec], BusinessCalendar()).run(landing(warehouse.spark, vendor_file(source, stamp, *records)))
+    return bronze_table(warehouse, spec)
 
 
 def test_position_values_are_exact(spark):
@@ -73,3 +90,106 @@ def test_the_last_usable_quote_applies_however_old(spark):
     converted = in_cad(entries, daily_cad_rates(local_frame(spark, quotes, schema), PERIOD))
     expected = {"CAD": -50, "USD": Decimal("-62.501"), "EUR": None, "UNKNOWN": None}
     assert dict(rows(converted, "currency", "cash_cad")) == expected
+
+
+def test_what_is_too_large_counts_as_unpriced_or_gives_no_total(spark):
+    huge = "100000000000000"
+    priced = {"last_trade_price": huge, "price_factor": "6000000"}
+    securities = [priced | {"cusip": "FITS", "currency": "C"}, priced | {"cusip": "OVER", "price_factor": huge}]
+    held = [{"account_number": a, "cusip": c, "current_quantity": huge} for a in "12" for c in ("FITS", "OVER")]
+    tables = (POSITIONS, *held), (SECURITIES, *securities), (ACCOUNTS,), (CLIENTS,)
+    values = household_values(*(snapshot(spark, *table) for table in tables))
+    assert rows(values, "currency", "unpriced_count", "market_value") == [(None, 2, 0), ("CAD", 0, None)]
+
+
+def test_trades_and_entries_that_lack_each_other_or_differ_in_size(spark):
+    def trade(number, quantity):
+        return entry(number, trade_number=str(number), reference_number=f"J{number}", quantity=quantity)
+
+    trades = snapshot(spark, DETAILED_TRADES, trade(1, "5"), trade(2, "7"), trade(3, "5"))
+    entries = snapshot(spark, TRANSACTIONS, entry(1), entry(2), entry(4), entry(5, transaction_code="DIV - DIVIDEND"))
+    columns = ("reference_number", "trade_quantity", "journal_quantity", "break_type")
+    assert rows(trade_breaks(trades, entries), *columns) == [
+        ("J2", 7, 5, "QUANTITY"), ("J3", 5, 0, "NO_JOURNAL"), ("J4", 0, 5, "NO_TRADE"),
+    ]
+
+
+def test_holdings_roll_forward_across_a_missing_day(spark):
+    held = [("AAA", MON, "10"), ("AAA", WED, "15"), ("BBB", MON, "3"), ("CCC", WED, "6")]
+    positions = (entry(0, cusip=cusip, current_quantity=units, **{AS_OF: day}) for cusip, day, units in held)
+    bought = (entry(1, cusip=cusip, process_date="03/03/26") for cusip in ("AAA", "CCC"))
+    tables = snapshot(spark, POSITIONS, *positions), snapshot(spark, TRANSACTIONS, *bought)
+    breaks = holding_breaks(*tables, [MON, WED], PERIOD)
+    assert rows(breaks, "cusip", "previous_date", "as_of_date", "difference") == [
+        ("BBB", MON, WED, -3), ("CCC", MON, WED, 1),
+    ]
+
+
+def test_a_balance_is_compared_with_the_last_one_known(spark):
+    balances = {MON: "100CR", TUE: None, WED: "50CR", THU: "10CR"}
+    accounts = (entry(0, trade_date_cash_balance=balance, **{AS_OF: day}) for day, balance in balances.items())
+    entries = (entry(1, process_date=day) for day in ("03/02/26", "03/03/26", "03/05/26"))
+    breaks = cash_breaks(snapshot(spark, ACCOUNTS, *accounts), snapshot(spark, TRANSACTIONS, *entries))
+    assert rows(breaks.drop("account_number")) == [(THU, WED, 50, 10, 1, -50, 10)]
+
+
+def test_a_cost_should_oppose_its_quantity(spark):
+    held = [("1", "5", "50"), ("2", "5", "20"), ("3", "5-", "30"), ("4", "5", None)]
+    positions = snapshot(spark, POSITIONS, *(dict(zip(("cusip", "current_quantity", "cost"), own)) for own in held))
+    assert rows(cost_signs(positions, snapshot(spark, SECURITIES)).drop("as_of_date", "security_class_code")) == [
+        ("negative", "negative", 1, -30, True),
+        ("positive", "missing", 1, 0, False),
+        ("positive", "negative", 2, -70, False),
+    ]
+
+
+def test_a_trade_meets_the_insider_list_of_its_time_and_the_list_its_parents(spark, warehouse):
+    insider = {"client_code": "7", "cusip": "aaa"}
+    delivered(warehouse, "insider_records", "260304", *(insider | {"relationship_code": code} for code in "OD"))
+    lists = delivered(warehouse, "insider_records", "260306", insider | {"cusip": "BBB"})
+    trades = snapshot(spark, DETAILED_TRADES, *(entry(0, process_date=f"03/0{day}/26") for day in range(2, 6)))
+    accounts = snapshot(spark, ACCOUNTS, *(entry(0, client_code="7", **{AS_OF: day}) for day in (MON, TUE, WED, THU)))
+    matches = insider_trades(trades, accounts, lists, PERIOD)
+    assert rows(matches, "process_date", "list_date", "relationship_codes") == [
+        (TUE, TUE, ["D", "O"]), (WED, TUE, ["D", "O"]),
+    ]
+
+    clients = bronze(spark, CLIENTS, {"client_code": "007", AS_OF: THU})
+    securities = bronze(spark, SECURITIES, {"cusip": "AAA", AS_OF: TUE})
+    tables = {"insider_records": lists, "clients": clients, "securities": securities}
+    orphans = declared_key_orphans([vendor_spec("insider_records")], tables, PERIOD.today)
+    assert rows(orphans, "audit_date", "key_value", "orphan_rows") == [(TUE, "7", 2), (THU, "BBB", 1)]
+
+
+def test_only_forms_that_the_latest_list_still_lacks_are_owed(spark, warehouse):
+    form = {"client_code": "7", "date_requested": "20260301"}
+    delivered(warehouse, "documents", "260303", form | {"code": "OLD"})
+    forms = [form | {"code": "W8"}, form | {"code": "ID"}, form | {"code": "ID", "date_received": "20260302"}]
+    clients = snapshot(spark, CLIENTS, {"client_code": "7", "ia_code": "AB", "status_code": "A", AS_OF: TUE})
+    owed = forms_owed(delivered(warehouse, "documents", "260304", *forms), clients, PERIOD.today)
+    assert rows(owed.drop("date_requested")) == [(7, "W8", TUE, 2, "AB", "ACTIVE")]
+
+
+def test_a_billing_group_sums_its_active_accounts_by_currency(spark, warehouse):
+    groups = delivered(warehouse, "fee_groups", "_260303", {"group_id": "1"}, {"group_id": "2"})
+    listed = ({"account_number": n, "group_id": "1", "is_active": state} for n, state in enumerate("AaAC", 1))
+    values = [("1", "C", "10"), ("2", "U", "5CR"), ("4", "C", "99")]
+    accounts = (dict(zip(("account_number", "currency", "market_value_amount"), own)) for own in values)
+    members = delivered(warehouse, "accounts_fee_data", "260303", *listed)
+    assets = group_assets(groups, members, snapshot(spark, ACCOUNTS, *accounts), MON)
+    assert rows(assets.drop("group_name", "rate", "minimum_fee")) == [(1, 3, 1, 10, -5), (2, 0, 0, 0, 0)]
+
+
+def test_findings_are_new_open_and_then_resolved(spark):
+    found = [(MON, "g", "r", "1"), (MON, "g", "r", "2"), (WED, "g", "r", "2"), (WED, "g", "r", "3")]
+    findings = local_frame(spark, found, f"{AS_OF} date, rule_group string, rule_id string, entity_id string")
+    trend = daily_trend(findings, [MON, WED, THU]).drop("rule_group", "rule_id")
+    assert rows(trend) == [(MON, 2, 2, 0), (WED, 2, 1, 1), (THU, 0, 0, 2)]
+
+
+def test_every_journal_row_is_accounted_for(spark, warehouse):
+    late, garbled, dateless = entry(2, **{AS_OF: TUE}), entry(3, cost="??"), entry(4, process_date=None)
+    loaded = bronze(spark, TRANSACTIONS, entry(1), entry(1), late, garbled, dateless, entry(5, **{AS_OF: None}))
+    assert rows(journal_row_fates(loaded, PERIOD).drop("__source_file", "__ingested_at")) == [(6, 1, 1, 1, 2, 1)]
+    by_day = load_day_by_day(warehouse, Snapshot(TRANSACTIONS, loaded, PERIOD.between(MON, WED)))
+    assert rows(by_day) == [(MON, 4, 1, 1, 1, 1), (TUE, 1, 0, 1, 0, 0), (WED, 0, 0, 0, 0, 0)]

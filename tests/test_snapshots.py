@@ -3,8 +3,8 @@
 import pytest
 
 from daybook.columns import AS_OF, INGESTED_AT, SOURCE_FILE
-from daybook.plans.audits.foreign_keys import foreign_key_audits
-from daybook.plans.audits.outcomes import RESULTS, run_audits
+from daybook.plans.audits.foreign_keys import audit_foreign_keys, findings_table, offenders_table
+from daybook.plans.audits.outcomes import RESULTS
 from daybook.plans.snapshots.build import Snapshot, Snapshots, check_bronze, restate
 from daybook.plans.snapshots.models import CLIENTS, KYC, TRADES, TRANSACTIONS
 from daybook.plans.snapshots.schedule import FINISHED_DAYS, backfill
@@ -102,13 +102,16 @@ def test_the_latest_day_is_one_with_a_readable_row(spark, tmp_path):
 
 
 def test_a_parent_on_another_day_does_not_help(spark, warehouse):
-    children = snapshot(spark, KYC, means("1", "1"), means("1", "1", TUE), means(None, "1"))
+    children = snapshot(spark, KYC, means("1", "1"), means("1", "2", TUE), means(None, "1"))
     clients = snapshot(spark, CLIENTS, {"client_code": "1"})
-    (audit,) = foreign_key_audits(KYC, {KYC.source: children, CLIENTS.source: clients})
-    run_audits(warehouse, [audit])
-    assert rows(warehouse.read(audit.table), "audit_date", "key_value") == [(TUE, "1")]
+    audit_foreign_keys(warehouse, KYC, {KYC.source: children, CLIENTS.source: clients}, [MON, TUE])
+    assert rows(warehouse.read(findings_table(KYC)), "audit_date", "key_value") == [(TUE, "1")]
+    assert rows(warehouse.read(offenders_table(KYC)), "child_column", "income") == [("client_code", 2)]
     assert rows(warehouse.read(RESULTS), "audit_name", "failing_rows", "outcome") == [("fk_client_code", 1, "WARN")]
 
+    audit_foreign_keys(warehouse, KYC, {KYC.source: children, CLIENTS.source: children}, [MON, TUE])
+    assert warehouse.read(offenders_table(KYC)).isEmpty()
+
 
 def test_a_bronze_table_with_wrong_columns_is_refused(spark):
     wrong = bronze(spark, KYC).selectExpr("* EXCEPT (income, net_worth)", "1 AS income")

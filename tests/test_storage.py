@@ -1,17 +1,21 @@
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
 from daybook.columns import AS_OF, INGESTED_AT
 from daybook.functions.vendor import INTEGER
 from daybook.operators.casting import Field
-from daybook.operators.frames import local_frame
+from daybook.operators.frames import local_frame, summarize
 from daybook.plans.snapshots.models import KYC
+from daybook.storage import versions
 from daybook.storage.compaction import compact, compact_log
-from daybook.storage.dispositions import append_rows, merge_by_key, replace_by_day
+from daybook.storage.dispositions import append_rows, merge_by_key, merged_table, replace_by_day
 from daybook.storage.files import Files
 from daybook.storage.scratch import materialize, scratch_scope
-from daybook.storage.warehouse import SchemaError, Warehouse
+from daybook.storage.warehouse import FULL_MARKER_EVERY, SchemaError, Warehouse
 from tests.support import MON, TUE, WED, DyingWarehouse, Killed, at, bronze, reopened, rows
 
 TABLE = "silver.things"
@@ -59,18 +63,21 @@ def test_an_empty_table_keeps_its_columns(spark, warehouse):
     assert warehouse.store(TABLE, things(spark), "day").dtypes == [("day", "date"), ("n", "int")]
 
 
-def test_the_last_of_many_commits_is_found(warehouse):
-    for number in range(1, 20):
+def test_the_last_of_many_commits_is_found_and_few_of_them_list_all_tables(spark, warehouse, tmp_path):
+    warehouse.store(TABLE, things(spark, (MON, 1)), "day")
+    for number in range(FULL_MARKER_EVERY + 5):
         warehouse.commit(marks={"number": number})
-        assert reopened(warehouse).marks == {"number": number}
+        assert (reopened(warehouse).marks, reopened(warehouse).tables) == ({"number": number}, warehouse.tables)
+    assert sum(TABLE in marker.read_text() for marker in tmp_path.glob("warehouse/_commits/*.json")) == 2
 
 
-def test_a_second_writer_is_refused(spark, warehouse):
+def test_a_second_writer_is_refused_only_for_the_same_table(spark, warehouse):
     other = reopened(warehouse)
     warehouse.store(TABLE, things(spark, (MON, 1)))
     with pytest.raises(FileExistsError):
         other.store(TABLE, things(spark, (MON, 2)))
-    assert rows(reopened(warehouse).read(TABLE), "n") == [1]
+    other.store("silver.others", things(spark, (MON, 3)))
+    assert [rows(reopened(warehouse).read(name), "n") for name in (TABLE, "silver.others")] == [[1], [3]]
 
 
 def test_the_root_may_hold_spaces_and_brackets(spark, tmp_path):
@@ -89,6 +96,33 @@ def test_folders_of_other_runs_are_listed_but_never_removed(spark, warehouse, tm
         Files(spark, str(tmp_path)).remove_own(str(foreign))
 
 
+def test_what_a_dead_process_left_stays_unseen_and_is_listed(spark, warehouse):
+    dying = f"""if True:
+        import os
+        from daybook.session import build_session
+        from daybook.storage.warehouse import Warehouse
+        opened = Warehouse(spark := build_session("local[1]"), {warehouse.root!r})
+        opened.store({TABLE!r}, spark.range(1))
+        opened.append({TABLE!r}, spark.range(1, 2))
+        os._exit(0)"""
+    subprocess.run([sys.executable, "-c", dying], cwd=Path(__file__).parent.parent, check=True, timeout=300)
+    resumed = reopened(warehouse)
+    assert (rows(resumed.read(TABLE), "id"), len(resumed.leftovers())) == ([0], 1)
+    compact_log(resumed, TABLE)
+    assert (rows(resumed.read(TABLE), "id"), len(resumed.leftovers())) == ([0], 2)
+
+
+def test_versions_are_settled_once_their_day_has_many_appends(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_APPENDS", 2)
+    table = versions.Versions(warehouse, TABLE, lambda own: summarize(own, ["day"], n="max(n)"), "day")
+    stored = []
+    for batch in ([(MON, 1), (TUE, 1)], [(MON, 3)], [(MON, 2), (TUE, 2)]):
+        warehouse.commit(*table.add(things(spark, *batch)))
+        stored.append(rows(warehouse.read(TABLE, [MON]), "n"))
+    assert stored == [[1], [1, 3], [3]]
+    assert rows(table.read()) == [(MON, 3), (TUE, 2)]
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
@@ -133,9 +167,10 @@ def test_a_merge_keeps_the_newest_row_whatever_the_order_of_batches(spark, wareh
     old = bronze(spark, KYC, {"client_code": "1", "income": "10"}, {"client_code": "2"}, {"client_code": "x"})
     new = bronze(spark, KYC, {"client_code": " 001", "income": None, INGESTED_AT: at(1)})
     key = [Field("client_code", INTEGER, on_null="error")]
-    for batch in (new, old, new):
+    for batch in (new, old, old):
         warehouse.commit(*merge_by_key(warehouse, TABLE, batch, key, "quarantine.things"))
-    merged = rows(warehouse.read(TABLE), "client_code", "income", f"hour({INGESTED_AT})", "hour(first_ingested_at)")
+    current = merged_table(warehouse, TABLE, ["client_code"]).read()
+    merged = rows(current, "client_code", "income", f"hour({INGESTED_AT})", "hour(first_ingested_at)")
     assert merged == [(1, None, 1, 0), (2, None, 0, 0)]
     assert rows(warehouse.read("quarantine.things"), "client_code") == ["x"]
 
