@@ -4,6 +4,8 @@ Each set is represented by the tokens of its MinHash signature. A bucket of sets
 for that bucket, so sets stay together while they share the sampled tokens. Splitting stops when a bucket
 is small, and is compared pair by pair on sketches; or when its members are so alike on average that
 splitting would not thin it. Independent runs are added until the target recall is reached.
+
+Shuffles do the splitting until a bucket fits one task, which then carries on alone.
 """
 
 from __future__ import annotations
@@ -18,17 +20,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from daybook.llm.corpus import discard, store
-from daybook.llm.shingles import SIGNATURE_SIZE, least_connected, similar_within
-from daybook.llm.vectors import mix, slice_bounds
+from daybook.llm.shingles import SIGNATURE_SIZE, least_connected, similar_within, sketched_tokens
+from daybook.llm.vectors import mix, offsets_of, slice_bounds
 from daybook.operators.frames import project, summarize, union_all
 from daybook.operators.joins import lookup
 
-# The depth that the first runs are planned for, and that at which any bucket goes to exact comparison.
-PLANNED_DEPTH = 10
+# Splits by shuffle: those that the first runs are planned for, and those after which a bucket is compared whole.
+PLANNED_DEPTH = 4
 MAX_DEPTH = 40
 
+# The further splits within a task, after which it compares all sketches of a bucket however many they are.
+TASK_DEPTH = 6
+
+# The mean similarity, as a share of the threshold, from which a bucket is not worth splitting.
+_DENSITY = 0.9
 _DENSITY_TOKENS = 64
-_PAIRS_PER_SLICE = 500_000
+
+_SETS_PER_SLICE = 20_000
 
 
 @dataclass(frozen=True)
@@ -36,12 +44,13 @@ class ChosenPath:
     """Find each pair of similarity ``threshold`` or more with probability ``recall`` or more.
 
     The recall holds for a pair right at the threshold, in the deepest bucket; other pairs fare better.
-    Buckets of up to ``bucket_size`` sets are not split further.
+    A task takes buckets of up to ``task_sets`` sets, and splits them down to ``bucket_size``.
     """
 
     threshold: float = 0.8
     recall: float = 0.995
-    bucket_size: int = 1_000
+    task_sets: int = 20_000
+    bucket_size: int = 250
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -51,21 +60,22 @@ class ChosenPath:
     def candidate_groups(self, sets: DataFrame) -> DataFrame:
         """Stored rows of ``group`` and ``node`` such that similar sets share a group, with the target recall.
 
-        ``sets`` has a unique ``node``, its ``signature`` and its ``sketch``.
+        ``sets`` has a unique ``node``, its ``signature`` and its ``sketch``. A group's least node is its ``anchor``.
         """
         small, dense, tables = [], [], []
         done, depth = 0, PLANNED_DEPTH
-        while done < (wanted := self.runs_needed(depth)):
+        while done < (wanted := self.runs_needed(depth + TASK_DEPTH)):
             frontier = project(sets, "node", "signature", path=f"explode(sequence({done}L, {wanted - 1}L))")
             for level in count(1):
                 buckets = store(self._split(frontier))
                 tables.append(buckets)
-                small.append(buckets.where(f"size <= {self.bucket_size}"))
-                large = buckets.where(f"size > {self.bucket_size}").select("path", "node")
+                small.append(buckets.where(f"size <= {self.task_sets}"))
+                large = buckets.where(f"size > {self.task_sets}").select("path", "node")
                 if large.isEmpty():
                     break
                 members = large.join(sets.select("node", "signature"), "node")
-                verdicts = store(summarize(members, ["path"], alike=f"{self._alike()} OR {level} = {MAX_DEPTH}"))
+                alike = f"{self._alike()} OR {level} = {MAX_DEPTH}"
+                verdicts = store(summarize(members, ["path"], alike=alike, anchor="min(node)"))
                 tables.append(verdicts)
                 dense.append(lookup(large, verdicts.where("alike"), ["path"], "inner"))
                 if verdicts.where("NOT alike").isEmpty():
@@ -73,8 +83,8 @@ class ChosenPath:
                 frontier = lookup(members, verdicts.where("NOT alike"), ["path"], "inner")
             done, depth = wanted, max(depth, level)
 
-        whole = (project(buckets, "node", group="path") for buckets in dense)
-        groups = store(union_all([self._brute_force(union_all(small), sets), *whole]).distinct())
+        whole = (project(buckets, "node", "anchor", group="path") for buckets in dense)
+        groups = store(union_all([self._search_in_tasks(union_all(small), sets), *whole]).distinct())
         discard(*tables)
         return groups
 
@@ -114,25 +124,60 @@ class ChosenPath:
     def _alike(self) -> str:
         """SQL aggregate: whether a bucket's mean similarity, estimated from one bit a token, nears the threshold."""
         leanings = " + ".join(f"pow(2 * sum(signature[{i}] & 1) / count(*) - 1, 2)" for i in range(_DENSITY_TOKENS))
-        return f"{leanings} >= {0.9 * self.threshold * _DENSITY_TOKENS}D"
-
-    def _brute_force(self, buckets: DataFrame, sets: DataFrame) -> DataFrame:
-        """Compare all sketches within each small bucket. A ``group`` is what the close pairs connect."""
-        min_agreement = self.min_agreement
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
-                for start, end in slice_bounds(sizes * sizes // 2, _PAIRS_PER_SLICE):
-                    nodes, sketch = batch["members"][start:end].flatten().flatten()
-                    nodes, sketch = nodes.to_numpy(), sketch.flatten().to_numpy().reshape(len(nodes), -1)
-                    roots = least_connected(len(nodes), *similar_within(sizes[start:end], sketch, min_agreement))
-                    # Named after its members, a group that several runs find is kept once.
-                    names = np.zeros(len(nodes), np.int64)
-                    np.add.at(names, roots, mix(nodes, 1))
-                    linked = np.bincount(roots)[roots] > 1
-                    yield pa.record_batch({"node": nodes[linked], "group": names[roots[linked]]})
+        return f"{leanings} >= {_DENSITY * self.threshold * _DENSITY_TOKENS}D"
 
+    def _search_in_tasks(self, buckets: DataFrame, sets: DataFrame) -> DataFrame:
+        search = _TaskSearch(self.threshold, self.min_agreement, self.bucket_size)
         members = buckets.join(sets.select("node", "sketch"), "node")
         gathered = summarize(members, ["path"], members="collect_list(struct(node, sketch))")
-        return gathered.select("members").mapInArrow(compare, "node bigint, group bigint")
+        return gathered.mapInArrow(search.groups, "node bigint, group bigint, anchor bigint")
+
+
+@dataclass(frozen=True)
+class _TaskSearch:
+    """The rest of the search, in buckets that fit one task."""
+
+    threshold: float
+    min_agreement: int
+    bucket_size: int
+
+    def groups(self, buckets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A ``group`` is what the close pairs of one bucket connect."""
+        for batch in buckets:
+            sizes, paths = batch["members"].value_lengths().to_numpy().astype(np.int64), batch["path"].to_numpy()
+            for start, end in slice_bounds(sizes, _SETS_PER_SLICE):
+                nodes, sketch = batch["members"][start:end].flatten().flatten()
+                nodes, sketch = nodes.to_numpy(), sketch.flatten().to_numpy().reshape(len(nodes), -1)
+                roots = np.arange(len(nodes))
+                for pairs in self._close_pairs(sizes[start:end], paths[start:end], sketch):
+                    roots = least_connected(len(nodes), *roots[pairs])[roots]
+                # Named after its members, a group that several runs find is kept once.
+                names, anchors = np.zeros_like(nodes), nodes.copy()
+                np.add.at(names, roots, mix(nodes, 1))
+                np.minimum.at(anchors, roots, nodes)
+                groups = pa.record_batch({"node": nodes, "group": names[roots], "anchor": anchors[roots]})
+                yield groups.filter(np.bincount(roots)[roots] > 1)
+
+    def _close_pairs(self, sizes: np.ndarray, paths: np.ndarray, sketch: np.ndarray) -> Iterator[np.ndarray]:
+        """Pairs of rows that connect the similar sets within each of some consecutive buckets."""
+        is_small, offsets = sizes <= self.bucket_size, offsets_of(sizes)
+        small = np.flatnonzero(np.repeat(is_small, sizes))
+        yield from (small[pairs] for pairs in similar_within(sizes[is_small], sketch[small], self.min_agreement))
+        for bucket in np.flatnonzero(~is_small):
+            own = sketch[offsets[bucket] : offsets[bucket + 1]]
+            random = np.random.default_rng(paths[bucket].view(np.uint64))
+            yield from (offsets[bucket] + pairs for pairs in self._recurse(own, TASK_DEPTH, random))
+
+    def _recurse(self, sketch: np.ndarray, depth: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+        """Go on splitting one bucket. Sets that share a token also share what their sketches keep of it."""
+        if len(sketch) <= self.bucket_size or not depth:
+            yield from similar_within(np.array([len(sketch)]), sketch, self.min_agreement)
+            return
+        tokens = sketched_tokens(sketch)
+        if np.mean((2 * (tokens & 1).mean(axis=0) - 1) ** 2) >= _DENSITY * self.threshold:
+            yield np.stack([np.zeros(len(sketch), np.int64), np.arange(len(sketch))])
+            return
+        for position in random.integers(SIGNATURE_SIZE, size=int(1 / self.threshold + random.random())):
+            for token in np.flatnonzero(np.bincount(tokens[:, position]) > 1):
+                rows = np.flatnonzero(tokens[:, position] == token)
+                yield from (rows[pairs] for pairs in self._recurse(sketch[rows], depth - 1, random))

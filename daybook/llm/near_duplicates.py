@@ -1,13 +1,11 @@
 """Join a corpus with itself on the Jaccard similarity of word shingles.
 
 Equal texts become one node first, so a group of copies costs no more than one document. The chosen-path
-search then proposes groups of nodes, and every link is confirmed on the full shingle sets. For that, nodes
-are packed into blocks of bounded size, neighbours together, and each two blocks that share a group are
-compared in one matrix product. A pair belongs to just one such tile, so links are counted there and never
-listed, however large a group of near copies is.
+search then proposes groups of nodes, and every link is confirmed on the full shingle sets.
 
 Words are what lies between ASCII white space, with A-Z lower-cased. A text shorter than a shingle is one
-shingle. A null text, or one without words, is similar to nothing.
+shingle, and one of any length is taken whole. A null text, or one without words, is similar to nothing.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -16,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from daybook.llm.chosen_path import ChosenPath
 from daybook.llm.corpus import DIGEST, discard, store, texts_of, without
-from daybook.llm.shingles import jaccard_matrix, least_connected, signatures, sketches
+from daybook.llm.shingles import signatures, sketches
+from daybook.llm.tiles import BLOCK_TEXTS, Tiling
 from daybook.llm.vectors import text_slices
 from daybook.operators.frames import project, summarize
 from daybook.operators.graph import connected_components
@@ -28,10 +27,6 @@ from daybook.operators.joins import broadcast_if_small, lookup
 
 SHINGLE_WORDS = 5
 
-# A block holds about this many texts, or fewer long ones with as many shingles in all as 500 words each give.
-BLOCK_TEXTS = 500
-_TEXT_SHINGLES = 500
-
 # Signatures pass over the shingles many times, which is fastest while they fit the processor's cache.
 _SIGNATURE_SLICE_BYTES = 256 << 10
 
@@ -45,7 +40,7 @@ def similarity_classes(
     linked like any others. A row without an id takes part but names no class. Other columns are ignored.
     """
     rows = project(texts_of(docs), "doc_id", digest=DIGEST)
-    found = lookup(rows, _linked_texts(docs, search, width, block_texts), ["digest"])
+    found = lookup(rows, _linked_texts(docs, search, Tiling(search.threshold, width, block_texts)), ["digest"])
     return project(found, "doc_id", class_id="coalesce(class_id, doc_id)", n_links="coalesce(n_links, 0)")
 
 
@@ -56,10 +51,9 @@ def drop_near_duplicates(
 
     Of rows that tie on id and text, any one stays.
     """
-    linked = _linked_texts(docs, search, width, block_texts)
-    leaders = linked.where("leads").select("digest", "class_id")
-    rows = project(docs, "doc_id", row="struct(*)", digest=DIGEST)
-    chosen = rows.join(broadcast_if_small(leaders, leaders.count()), "digest").where("doc_id <=> class_id")
+    linked = _linked_texts(docs, search, Tiling(search.threshold, width, block_texts))
+    leaders = project(linked.where("leads"), "digest", first_id="class_id")
+    chosen = _first_rows(project(docs, "doc_id", row="struct(*)", digest=DIGEST), leaders)
     # Grouping on a hash of the digest leaves the join free to split the partition of a much-copied text.
     once = summarize(project(chosen, "row", key="sha1(digest)"), ["key"], row="any_value(row)").select("row.*")
     return without(docs, DIGEST, linked.select("digest")).unionByName(once)
@@ -68,33 +62,23 @@ def drop_near_duplicates(
 def similar_pairs(
     docs: DataFrame, search: ChosenPath = ChosenPath(), width: int = SHINGLE_WORDS, block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
-    """Each link between different texts, once: the least id of either, ``left_id`` and ``right_id``, and ``jaccard``."""
-    threshold = search.threshold
-
-    def listed(tile: pa.Table) -> pa.Table:
-        left, right, jaccard = _links(tile, threshold, width)
-        return pa.table({"one": tile["first_id"].take(left), "other": tile["first_id"].take(right), "jaccard": jaccard})
-
+    """Each link between different texts, once: their least ids, ``left_id`` and ``right_id``, and ``jaccard``."""
     sets = _sets(docs, width)
-    pairs = _tiles(docs, sets, search, block_texts).applyInArrow(listed, "one bigint, other bigint, jaccard double")
+    groups = search.candidate_groups(sets)
+    pairs = Tiling(search.threshold, width, block_texts).pairs(_candidate_texts(docs, sets, groups), groups)
     discard(sets)
     ordered = project(pairs, "jaccard", ids="array_sort(array(one, other))")
     return project(ordered, left_id="ids[0]", right_id="ids[1]", jaccard="jaccard")
 
 
-def _linked_texts(docs: DataFrame, search: ChosenPath, width: int, block_texts: int) -> DataFrame:
+def _linked_texts(docs: DataFrame, search: ChosenPath, tiling: Tiling) -> DataFrame:
     """For each text with a copy or a link: ``digest``, ``class_id``, ``n_links`` and whether it ``leads`` its class."""
-    threshold = search.threshold
-
-    def counted(tile: pa.Table) -> pa.Table:
-        left, right, _ = _links(tile, threshold, width)
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-        roots = nodes[least_connected(len(nodes), left, right)]
-        return pa.table({"node": nodes, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
+    sets = _sets(docs, tiling.width)
+    groups = search.candidate_groups(sets)
+    texts = _candidate_texts(docs, sets, groups)
+    stars = tiling.link_counts(texts, groups)
+    discard(groups, texts)
 
-    sets = _sets(docs, width)
-    stars = store(_tiles(docs, sets, search, block_texts).applyInArrow(counted, "node bigint, root bigint, links bigint"))
     linked = sets.join(summarize(stars, ["node"], links="sum(links)"), "node", "left").where("copies > 1 OR links > 0")
     members = project(
         linked.join(connected_components(project(stars, a="node", b="root")), "node", "left"),
@@ -126,35 +110,17 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return store(project(distinct, "*", node="monotonically_increasing_id()"))
 
 
-def _tiles(docs: DataFrame, sets: DataFrame, search: ChosenPath, block_texts: int) -> GroupedData:
-    """The candidates' texts by tile. A node joins the tile of its own block and each block it shares a group with."""
-    groups = search.candidate_groups(sets)
-    anchored = lookup(groups, summarize(groups, ["group"], anchor="min(node)"), ["group"], "inner")
-    nodes = summarize(anchored, ["node"], anchor="min(anchor)").join(sets, "node")
-    load = f"sum(greatest(shingles, {_TEXT_SHINGLES})) / {block_texts * _TEXT_SHINGLES}"
-    dealt = lookup(nodes, summarize(nodes, ["anchor"], blocks=f"ceil({load})"), ["anchor"], "inner")
-    block = "xxhash64(anchor, pmod(xxhash64(node), blocks))"
-    blocks = store(project(dealt, "node", "digest", "first_id", "copies", block=block))
-
-    met = summarize(groups.join(blocks, "node"), ["group"], met="sort_array(collect_set(block))")
-    partners = summarize(lookup(groups, met, ["group"]), ["node"], partners="array_distinct(flatten(collect_set(met)))")
-    routes = store(blocks.join(partners, "node"))
-    discard(groups, blocks)
-
-    wanted = broadcast_if_small(routes.select("digest"), routes.count())
-    texts = project(texts_of(docs), "text", digest=DIGEST).join(wanted, "digest", "left_semi").select("text").distinct()
-    members = project(project(texts, "text", digest=DIGEST).join(routes, "digest"), "*", other="explode(partners)")
-    tile = {"low": "least(block, other)", "high": "greatest(block, other)"}
-    return project(members, "node", "first_id", "copies", "block", "text", **tile).groupBy("low", "high")
-
-
-def _links(tile: pa.Table, threshold: float, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The similar pairs of rows that belong to this tile, and their similarity."""
-    jaccard = jaccard_matrix(tile["text"].combine_chunks(), width)
-    block = tile["block"].to_numpy()
-    own = (block[:, None] != block) | (tile["low"][0] == tile["high"][0])
-    left, right = np.nonzero(np.triu(own & (jaccard >= threshold), 1))
-    return left, right, jaccard[left, right]
+def _candidate_texts(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each node that is in a group, with its text and the least ``anchor`` of its groups."""
+    nodes = store(summarize(groups, ["node"], anchor="min(anchor)").join(sets.drop("signature", "sketch"), "node"))
+    texts = store(_first_rows(project(texts_of(docs), "*", digest=DIGEST), nodes).drop("doc_id", "digest").distinct())
+    discard(nodes)
+    return texts
+
+
+def _first_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with the ``digest`` and the ``first_id`` of a row of ``wanted``, a stored table of fixed width."""
+    return rows.join(broadcast_if_small(wanted, wanted.count()), "digest").where("doc_id <=> first_id")
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:

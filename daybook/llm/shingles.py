@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from daybook.llm.vectors import mix, offsets_of, ranges, run_starts
+from daybook.llm.vectors import mix, offsets_of, ranges, run_starts, slice_bounds
 from daybook.llm.words import Words
 
 SIGNATURE_SIZE = 128
@@ -14,6 +16,8 @@ SKETCH_BITS = 4
 # Shingles per slab of the incidence matrix, which bounds its memory however long the texts are.
 _SLAB_SHINGLES = 4_096
 
+_PAIRS_PER_SLICE = 50_000
+
 
 def signatures(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of shingles, and a 32-bit token for its least shingle in each of the random orders."""
@@ -33,27 +37,58 @@ def sketches(tokens: np.ndarray) -> np.ndarray:
     return np.hstack(planes).view(np.int64)
 
 
-def similar_within(sizes: np.ndarray, sketch: np.ndarray, min_agreement: int) -> tuple[np.ndarray, np.ndarray]:
-    """Among consecutive buckets of the given sizes, the pairs of rows whose sketches agree on enough tokens."""
-    rows = np.arange(len(sketch))
-    later = np.repeat(np.cumsum(sizes), sizes) - rows - 1
-    left, right = np.repeat(rows, later), ranges(rows + 1, later)
-    differing = np.zeros(len(left), np.int64)
-    for planes in sketch.view(np.uint64).reshape(len(sketch), SKETCH_BITS, -1).T:
-        differing += np.bitwise_count(np.bitwise_or.reduce(planes[:, left] ^ planes[:, right]))
-    close = differing <= SIGNATURE_SIZE - min_agreement
-    return left[close], right[close]
+def sketched_tokens(sketch: np.ndarray) -> np.ndarray:
+    """What ``sketches`` kept of each token."""
+    planes = np.unpackbits(sketch.view(np.uint8), axis=1).reshape(len(sketch), SKETCH_BITS, -1)
+    return sum(planes[:, bit] << bit for bit in range(SKETCH_BITS))
 
 
-def jaccard_matrix(texts: pa.Array, width: int) -> np.ndarray:
-    """The Jaccard similarity of every two of some texts, none of which is without words."""
+def similar_within(sizes: np.ndarray, sketch: np.ndarray, min_agreement: int) -> Iterator[np.ndarray]:
+    """Among consecutive buckets of the given sizes, the pairs of rows whose sketches agree on enough tokens.
+
+    They come a bounded number at a time, as one array of left rows above one of right rows.
+    """
+    rows = np.arange(len(sketch))
+    later = np.repeat(np.cumsum(sizes), sizes) - rows - 1
+    halves = np.ascontiguousarray(sketch.view(np.uint64).reshape(-1, SKETCH_BITS, SIGNATURE_SIZE // 64).T)
+    for start, end in slice_bounds(later, _PAIRS_PER_SLICE):
+        left, right = np.repeat(rows[start:end], later[start:end]), ranges(rows[start:end] + 1, later[start:end])
+        differing = sum(
+            np.bitwise_count(np.bitwise_or.reduce(planes.take(left, axis=1) ^ planes.take(right, axis=1)))
+            for planes in halves
+        )
+        close = differing <= SIGNATURE_SIZE - min_agreement
+        yield np.stack([left[close], right[close]])
+
+
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each text, all sorted together, and the text that owns each."""
     shingles, counts = Words(texts).windows(width)
     owners = np.repeat(np.arange(len(counts)), counts)
     order = np.argsort(shingles, kind="stable")
     order = order[run_starts(shingles[order], owners[order])]
-    shingles, owners = shingles[order], owners[order]
-    sizes = np.bincount(owners)
+    return shingles[order], owners[order]
+
+
+def majority_shingles(texts: pa.Array, width: int) -> np.ndarray:
+    """The shingles that most of the texts have."""
+    shingles, holders = np.unique(shingle_sets(texts, width)[0], return_counts=True)
+    return shingles[2 * holders > len(texts)]
+
+
+def jaccard_with(texts: pa.Array, pivots: pa.Array, width: int) -> np.ndarray:
+    """The Jaccard similarity of each text with its own list of distinct shingles."""
+    shingles, owners = shingle_sets(texts, width)
+    lengths = pivots.value_lengths().fill_null(0).to_numpy()
+    listed = mix(pivots.flatten().to_numpy(), np.repeat(np.arange(len(pivots)), lengths))
+    shared = np.bincount(owners[np.isin(mix(shingles, owners), listed, assume_unique=True)], minlength=len(texts))
+    return shared / np.maximum(np.bincount(owners, minlength=len(texts)) + lengths - shared, 1)
 
+
+def jaccard_matrix(texts: pa.Array, width: int) -> np.ndarray:
+    """The Jaccard similarity of every two of some texts, none of which is without words."""
+    shingles, owners = shingle_sets(texts, width)
+    sizes = np.bincount(owners)
     holders = np.diff(run_starts(shingles), append=len(shingles))
     owners, holders = owners[np.repeat(holders > 1, holders)], holders[holders > 1]
     columns, offsets = np.repeat(np.arange(len(holders)), holders), offsets_of(holders)

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from daybook.llm import tiles
 from daybook.llm.chosen_path import ChosenPath
 from daybook.llm.jobs import near_duplicate_classes
 from daybook.llm.near_duplicates import drop_near_duplicates, similar_pairs, similarity_classes
@@ -37,18 +38,29 @@ def numbered(word_lists):
 
 def test_pairs_at_the_threshold_are_found_and_those_below_it_are_not(spark):
     originals = [prose(seed, 104) for seed in range(300)]
-    texts = numbered([*originals, *(words[:84] for words in originals[:200]), *(words[:83] for words in originals[200:])])
+    texts = numbered([*originals, *(words[: 84 if n < 200 else 83] for n, words in enumerate(originals))])
     assert rows(similar_pairs(documents(spark, texts.items()))) == [(doc, doc + 300, 0.8) for doc in range(200)]
 
 
-def test_crowds_boilerplate_and_chains_equal_brute_force(spark):
+@pytest.mark.parametrize("task_sets", [25, 1_000])
+def test_crowds_boilerplate_and_chains_equal_brute_force(spark, task_sets):
     base, banner, ribbon = prose(1, 150), prose(2, 60), prose(3, 400)
     crowd = [edited(base, {seed, (7 * seed) % 150}, seed) for seed in range(90)]
+    crowd += [edited(base, {3 * seed}, -seed) for seed in range(40)]
     boilerplate = [banner + prose(100 + seed, 25) for seed in range(60)]
     chain = [ribbon[start : start + 100] for start in range(0, 300, 8)]
     texts = numbered([*crowd, *boilerplate, boilerplate[0][:-2], *chain, *[base] * 30])
-    found = similarity_classes(documents(spark, texts.items()), ChosenPath(bucket_size=25), block_texts=16)
-    assert rows(found) == all_classes(texts)
+    search = ChosenPath(task_sets=task_sets, bucket_size=8)
+    assert rows(similarity_classes(documents(spark, texts.items()), search, block_texts=16)) == all_classes(texts)
+
+
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    compared, links = spark.sparkContext.accumulator(0), tiles._links
+    monkeypatch.setattr(tiles, "_links", lambda tile, *settings: compared.add(len(tile)) or links(tile, *settings))
+    base = prose(1, 120)
+    texts = numbered(edited(base, {seed % 120}, seed) for seed in range(5_000))
+    assert rows(similarity_classes(documents(spark, texts.items()))) == [(doc, 0, 4_999) for doc in texts]
+    assert compared.value == 0
 
 
 def test_job_equals_brute_force(spark, sample):
@@ -70,7 +82,8 @@ def test_odd_rows_very_long_texts_and_clashing_columns(spark):
         (None, None, 0), (None, None, 0), (None, 5, 1), (1, 1, 0), (2, 2, 0), (3, 3, 0),
         (4, 4, 1), (4, 4, 1), (5, 5, 0), (5, 5, 1), (7, 7, 1), (8, 7, 1),
     ]
-    assert rows(drop_near_duplicates(docs)) == rows(documents(spark, [*dict.fromkeys(ODD_ROWS), extra[1]], clashing=True))
+    kept = [*dict.fromkeys(ODD_ROWS), extra[1]]
+    assert rows(drop_near_duplicates(docs)) == rows(documents(spark, kept, clashing=True))
 
 
 def test_an_empty_table(spark):
