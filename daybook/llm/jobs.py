@@ -6,13 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.llm.corpus import DIGEST
 from daybook.llm.decontamination import find_contamination
 from daybook.llm.identifiers import DETECTORS
 from daybook.llm.near_duplicates import similarity_classes
 from daybook.llm.passages import remove_repeated_passages
 from daybook.llm.perplexity import score_documents
-from daybook.llm.piece_codec import decode, encode
+from daybook.llm.piece_codec import encode
 from daybook.llm.piece_model import PieceModel
 from daybook.llm.pitman_yor import fit_pitman_yor
 from daybook.llm.quality import assess_quality
@@ -142,7 +141,5 @@ def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFra
     ids and no pieces.
     """
     model = PieceModel.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
-    encoded = encode(project(docs, "doc_id", "text", digest=DIGEST), model, keep=("doc_id", "digest"))
-    return decode(encoded, model).selectExpr(
-        "doc_id", "bigint(coalesce(array_size(ids), 0)) AS n_pieces", "ids", f"{DIGEST} = digest AS round_trip"
-    )
+    n_pieces = "bigint(coalesce(array_size(ids), 0)) AS n_pieces"
+    return encode(docs, model, verify=True).selectExpr("doc_id", n_pieces, "ids", "round_trip")

@@ -5,7 +5,7 @@ edges are grouped by word. One higher-order aggregate folds the Viterbi recurren
 best edge into each position, and a second follows those edges back from the word's end.
 
 A unigram model wants the path with the best score. BPE scores are only an order of merges, so there the
-best edge is the longest that the paths into its inner positions do not rule out. The result is the
+best edge is the longest whose last merge the best path into its middle allows. The result is the
 segmentation that greedy merging gives.
 """
 
@@ -13,89 +13,83 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
+import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.sql import literal
 from daybook.llm.corpus import store
 from daybook.llm.expressions import let
-from daybook.llm.piece_model import PieceModel
+from daybook.llm.piece_model import PIECE_SCHEMA, PieceModel
 from daybook.operators.frames import local_frame, project, summarize
 from daybook.session import configured
 
+# A word's lattice is one row, and a fold over it takes quadratic time, so its length needs a bound.
+LATTICE_CHARS = 1_024
+
 # The characters whose edges one task gathers. They fit in memory, so Spark need not sort them by word.
 TASK_CHARS = 120_000
 _GROUP_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(TASK_CHARS)}
 
-# Long words are cut into overlapping chunks first, since a substring is found by counting from the start.
-_CHUNK_CHARS = 256
-
 # In both folds, edges come by their ``stop``, longest first, and ``best[n]`` is the best edge into position n + 1.
 _TOTAL = "coalesce(get(best, e.start - 1).total, 0) + e.score"
 _BEST_BY_SCORE = f"""aggregate(
-    edges,
-    filter(array(struct(edges[0] AS edge, 0D AS total)), e -> FALSE),
+    sort_array(edges),
+    array_repeat(struct(edges[0] AS edge, 0D AS total), 0),
     (best, e) -> IF(
         get(best, e.stop - 1).total >= {_TOTAL},
         best,
         concat(slice(best, 1, e.stop - 1), array(struct(e AS edge, {_TOTAL} AS total)))),
     best -> best.edge)"""
 
-# An edge cannot form if, before its own merges close one of its inner places, the path into that place has
-# merged across the edge's start.
 _BEST_BY_MERGES = """aggregate(
-    edges,
-    filter(array(edges[0]), e -> FALSE),
+    sort_array(edges),
+    array_repeat(edges[0], 0),
     (best, e) -> IF(
-        size(best) = e.stop OR exists(e.joins, j ->
-            get(best[e.start + j.place].joins, e.start - best[e.start + j.place].start - 1).rank <= j.rank),
+        size(best) = e.stop OR get(best, e.middle - 1).node NOT BETWEEN e.first_node AND e.last_node,
         best,
         concat(best, array(e))))"""
 
 _TRACED_BACK = """aggregate(
-    reverse(best), array(element_at(best, -1)), (path, e) -> IF(e.stop = path[0].start, concat(array(e), path), path))"""
+    reverse(best),
+    array(element_at(best, -1)),
+    (path, e) -> IF(e.stop = path[0].start, concat(array(e), path), path))"""
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """A stored table of ``words``, which have a unique ``word_id``, with the piece ``ids`` of each non-empty ``word``.
+    """A stored table of ``words``, with the piece ``ids`` of each ``word``, which is unique and not empty.
 
-    The words are shuffled and their far more numerous edges are not.
+    The words are shuffled and their far more numerous edges are not. A run of more than ``LATTICE_CHARS``
+    characters gets the same ids from SentencePiece's own encoder.
     """
-    spark = words.sparkSession
-    pieces = list(model.edges())
-    longest = max(len(piece) for piece, *_ in pieces)
-    schema = "piece string, id bigint, score double, joins array<struct<place: int, rank: int>>"
-
-    characters = words.selectExpr("sum(length(word))").first()[0] or 0
-    dealt = words.repartition(max(spark.sparkContext.defaultParallelism, math.ceil(characters / TASK_CHARS)), "word_id")
-    chunks = project(
-        project(dealt, "*", done=f"explode(sequence(0, length(word) - 1, {_CHUNK_CHARS}))"),
-        "word_id",
-        overlap=f"least(done, {longest})",
-        offset="done - overlap",
-        chunk=f"substring(word, offset + 1, overlap + {_CHUNK_CHARS})",
-    )
-    stops = project(chunks, "*", last="explode(sequence(overlap + 1, length(chunk)))")
-    substrings = project(
-        project(stops, "*", length=f"explode(sequence(least(last, {longest}), 1))"),
-        "word_id",
-        "length",
-        piece="substring(chunk, last - length + 1, length)",
-        stop="offset + last",
-    )
-    joined = substrings.join(F.broadcast(local_frame(spark, pieces, schema)), "piece", "left")
-    # A character that the model lacks is an edge too. Its negative id holds its bytes.
-    weight = "joins" if model.is_bpe else f"coalesce(score, {literal(model.unknown_score)}) AS score"
-    edge = f"struct(stop, stop - length AS start, coalesce(id, ~bigint(conv(hex(piece), 16, 10))) AS id, {weight})"
-    lattices = summarize(joined.where("id IS NOT NULL OR length = 1"), ["word_id"], edges=f"collect_list({edge})")
+    short, long = (words.where(f"length(word) {side} {LATTICE_CHARS}") for side in ("<=", ">"))
+    tasks = math.ceil((short.selectExpr("sum(length(word))").first()[0] or 0) / TASK_CHARS)
+    dealt = short.repartition(max(words.sparkSession.sparkContext.defaultParallelism, tasks), "word")
     ids = let(
         f"CAST(IF(array_min(ids) < 0, flatten(transform(ids, id -> {_spelled_out(model)})), ids) AS ARRAY<INT>)",
-        edges="sort_array(edges)",
         best=_BEST_BY_MERGES if model.is_bpe else _BEST_BY_SCORE,
         ids=f"{_TRACED_BACK}.id",
     )
-    with configured(spark, _GROUP_IN_MEMORY):
-        return store(dealt.join(project(lattices, "word_id", ids=ids), "word_id").drop("word_id"))
+    lattices = summarize(_edges(dealt, model), words.columns, edges="collect_list(edge)")
+    with configured(words.sparkSession, _GROUP_IN_MEMORY):
+        return store(project(lattices, *words.columns, ids=ids).unionByName(_merged_directly(long, model)))
+
+
+def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Each word with each ``edge``. A character that the model lacks is one too, whose negative id holds its bytes."""
+    pieces = model.piece_table()
+    longest = max(len(piece) for piece, *_ in pieces)
+    stops = project(words, "*", stop="explode(sequence(1, length(word)))")
+    starts = project(stops, "*", start=f"explode(sequence(greatest(stop - {longest}, 0), stop - 1))")
+    substrings = project(starts, "*", piece="substring(word, start + 1, stop - start)")
+    joined = substrings.join(F.broadcast(local_frame(words.sparkSession, pieces, PIECE_SCHEMA)), "piece", "left")
+    if model.is_bpe:
+        weight = "coalesce(node, -1) AS node, start + head AS middle, first_node, last_node"
+    else:
+        weight = f"coalesce(score, {literal(model.unknown_score)}) AS score"
+    edge = f"struct(stop, start, coalesce(id, ~bigint(conv(hex(piece), 16, 10))) AS id, {weight})"
+    return project(joined.where("id IS NOT NULL OR stop - start = 1"), *words.columns, edge=edge)
 
 
 def _spelled_out(model: PieceModel) -> str:
@@ -104,3 +98,14 @@ def _spelled_out(model: PieceModel) -> str:
         return f"array(IF(id < 0, {model.unknown_id}, id))"
     shifts = "filter(array(24, 16, 8, 0), bits -> bits = 0 OR shiftright(~id, bits) > 0)"
     return f"IF(id < 0, transform({shifts}, bits -> {model.first_byte_id} + shiftright(~id, bits) % 256), array(id))"
+
+
+def _merged_directly(words: DataFrame, model: PieceModel) -> DataFrame:
+    content = model.without_normaliser
+
+    @F.arrow_udf("array<int>")
+    def encoded(runs: pa.Array) -> pa.Array:
+        processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+        return pa.array(processor.encode(runs.to_pylist(), num_threads=1), pa.list_(pa.int32()))
+
+    return words.withColumn("ids", encoded("word"))

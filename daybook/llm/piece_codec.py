@@ -13,93 +13,74 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
-import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.sql import quoted
 from daybook.llm.corpus import discard, store
-from daybook.llm.digest_array import DigestArray
 from daybook.llm.lattice import segment_words
-from daybook.llm.piece_model import NORMAL, SPACE_MARK, PieceModel
-from daybook.llm.vectors import (
-    byte_lengths,
-    digests,
-    from_bytes,
-    from_varints,
-    offsets_of,
-    slice_bounds,
-    text_slices,
-    to_bytes,
-    to_varints,
-)
+from daybook.llm.piece_model import PieceModel
+from daybook.llm.piece_words import RARE, Cutter, Dictionary, Speller
+from daybook.llm.vectors import byte_lengths, digests, from_bytes, slice_bounds, text_slices, to_bytes, to_varints
 from daybook.operators.frames import project, summarize
 from daybook.operators.joins import lookup
 
-DICTIONARY_BYTES = 48 << 20
+DICTIONARY_BYTES = 32 << 20
 
 # What a word takes in the dictionary: itself, its ids, a digest, a code and two offsets.
-_ENTRY_BYTES = "octet_length(word) + 4 * size(ids) + 24"
+_ENTRY_BYTES = "octet_length(word) + 4 * size(ids) + 28"
 
-# The code in an outline for a word that the dictionary lacks.
-_RARE = 0
-
-_OUTLINE_SLICE_BYTES = 1 << 19
-_IDS_PER_SLICE = 1 << 20
+_OUTLINE_SLICE_BYTES = 1 << 17
+_IDS_PER_SLICE = 1 << 17
 
 
 def encode(
-    docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), dictionary_bytes: int = DICTIONARY_BYTES
+    docs: DataFrame,
+    model: PieceModel,
+    keep: Sequence[str] = ("doc_id",),
+    dictionary_bytes: int = DICTIONARY_BYTES,
+    verify: bool = False,
 ) -> DataFrame:
     """For each row: the columns in ``keep``, and the ``ids`` that SentencePiece gives its ``text``.
 
+    With ``verify``, the ids are decoded on the spot, and ``round_trip`` says whether that gave the text back.
     A null text has null ids and an empty one has none. Every row is encoded on its own text, whether or not
-    its id is null or repeated. At most ``dictionary_bytes`` are broadcast; the ids do not depend on that.
+    its id is null or repeated, and however long it is. Other columns are ignored, and an empty table gives
+    an empty one. At most ``dictionary_bytes`` are broadcast; the ids do not depend on that.
     """
-    cutter = _Cutter(model)
-    counted = summarize(docs.select("text").mapInArrow(cutter.count, "word string, n bigint"), ["word"], n="sum(n)")
-    words = store(project(counted, "*", word_id="monotonically_increasing_id()"))
+    keyed = project(docs, "text", key="xxhash64(doc_id, text)", kept=f"struct({', '.join(map(quoted, keep))})")
+    cutter, speller, unknown = Cutter(model), Speller(model), model.unknown_id
+    words = store(_count_words(keyed, cutter))
     spelled = segment_words(words, model)
-    discard(words)
-
     least = _least_common_count(spelled, dictionary_bytes)
-    common = project(spelled.where(f"n >= {least}"), "n", "ids", key="word").toArrow()
-    packed = docs.sparkSession.sparkContext.broadcast(_Dictionary.pack(common))
-    unknown = model.unknown_id
+    common = docs.sparkSession.sparkContext.broadcast(Dictionary.pack(spelled.where(f"n >= {least}").toArrow()))
+    found = _rare_words(keyed, cutter, common).join(spelled.where(f"n < {least}"), "word")
+    rare = store(summarize(found, ["key"], rare="sort_array(collect_set(struct(nth, ids))).ids"))
+    discard(words, spelled)
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dictionary = _Dictionary(packed.value)
+        dictionary = Dictionary(common.value)
         for batch in text_slices(batches):
-            distinct, indexes, first = cutter.cut(batch["text"])
-            data, offsets = to_varints(dictionary.codes(distinct)[indexes])
-            outlines = pc.if_else(batch["text"].is_null(), None, from_bytes(data, offsets[first]).cast(pa.binary()))
-            yield batch.drop_columns("text").append_column("outline", outlines)
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dictionary = _Dictionary(packed.value)
-        for batch in text_slices(batches):
-            distinct, indexes, first = cutter.cut(batch["text"])
-            rare = np.flatnonzero((dictionary.codes(distinct) == _RARE)[indexes])
-            owner = np.searchsorted(first, rare, "right") - 1
-            nth = (np.arange(len(rare)) - np.searchsorted(owner, owner)).astype(np.int32)
-            yield pa.record_batch({"key": batch["key"].take(owner), "nth": nth, "word": distinct.take(indexes[rare])})
+            distinct, indexes, first = cutter.cut(texts := batch["text"])
+            data, offsets = to_varints(dictionary.codes(distinct))
+            data, offsets = to_bytes(from_bytes(data, offsets).take(indexes))
+            outlines = pc.if_else(texts.is_null(), None, from_bytes(data, offsets[first]).cast(pa.binary()))
+            yield batch.drop_columns("text").append_column("outline", outlines).append_column("digest", digests(texts))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dictionary = _Dictionary(packed.value)
+        dictionary = Dictionary(common.value)
         for batch in batches:
             for start, end in slice_bounds(byte_lengths(batch["outline"]), _OUTLINE_SLICE_BYTES):
                 rows = batch.slice(start, end - start)
-                ids = dictionary.spell(rows["outline"], rows["rare"].flatten(), unknown)
-                yield pa.record_batch({"kept": rows["kept"], "ids": ids})
+                ids = dictionary.ids(rows["outline"], rows["rare"].flatten(), unknown)
+                same = pc.equal(digests(speller.texts(ids)), rows["digest"]) if verify else pa.nulls(len(rows), "bool")
+                yield pa.record_batch({"kept": rows["kept"], "ids": ids, "round_trip": same})
 
-    keyed = project(docs, "text", key="xxhash64(doc_id, text)", kept=f"struct({', '.join(map(quoted, keep))})")
-    wanted = keyed.select("key", "text").mapInArrow(rare_words, "key bigint, nth int, word string")
-    found = wanted.join(spelled.where(f"n < {least}"), "word")
-    rare = summarize(found, ["key"], rare="sort_array(collect_set(struct(nth, ids))).ids")
-    outlines = keyed.mapInArrow(outline, project(keyed, "key", "kept", outline="binary(NULL)").schema)
-    schema = project(keyed, "kept", ids="CAST(NULL AS ARRAY<INT>)").schema
-    return lookup(outlines, rare, ["key"]).mapInArrow(assemble, schema).select("kept.*", "ids")
+    outlines = keyed.mapInArrow(outline, project(keyed, "key", "kept", outline="binary(NULL)", digest="0L").schema)
+    schema = project(keyed, "kept", ids="CAST(NULL AS ARRAY<INT>)", round_trip="boolean(NULL)").schema
+    encoded = lookup(outlines, rare, ["key"]).mapInArrow(assemble, schema)
+    return encoded.select("kept.*", "ids", *(["round_trip"] if verify else []))
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -109,90 +90,40 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     unknown piece, and bytes that are not UTF-8 become U+FFFD. A text comes back as the model normalised it,
     so even without normalisation a literal U+2581 comes back as a space.
     """
-    spellings, unknown = model.surfaces(), model.unknown_id
-    opens_word = np.array([kind == NORMAL and piece[0] == " " for piece, kind in zip(model.pieces, model.kinds)])
-    stripped = [spelling[opens and model.adds_prefix :] for spelling, opens in zip(spellings, opens_word.tolist())]
-    surfaces = pa.array(spellings + stripped, pa.large_binary())
-    size, lengths = len(spellings), byte_lengths(surfaces)
-
-    def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        ids = np.where((ids >= 0) & (ids < size), ids, unknown)
-        first = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        # The first piece of a text that spells anything loses the space that encoding put before it.
-        visible = np.append(np.flatnonzero(lengths[ids]), len(ids))
-        leading = visible[np.searchsorted(visible, first[:-1])]
-        ids[leading[leading < first[1:]]] += size
-        data, offsets = to_bytes(surfaces.take(ids))
-        texts = [text.decode(errors="replace") for text in from_bytes(data, offsets[first]).to_pylist()]
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+    speller = Speller(model)
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         bounds = slice_bounds(lists.value_lengths().fill_null(0).to_numpy(), _IDS_PER_SLICE)
-        return pa.concat_arrays([spell(lists[start:end]) for start, end in bounds])
-
-    return encoded.withColumn("text", decoded("ids"))
-
-
-class _Cutter:
-    """Normalises texts and cuts them into words. It holds only what tasks need of the model."""
-
-    def __init__(self, model: PieceModel) -> None:
-        self._joinable = model.joinable_bytes()
-        self._normaliser = model.content if model.normalises else None
-        self._adds_prefix = model.adds_prefix and not model.normalises
-
-    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The distinct words, the index among them of each word in turn, and where each text's words begin."""
-        if self._normaliser:
-            processor = sentencepiece.SentencePieceProcessor(model_proto=self._normaliser)
-            texts = pa.array([processor.normalize(text or "") for text in texts.to_pylist()], pa.string())
-        data, offsets = to_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
-        if self._adds_prefix:
-            filled = np.diff(offsets) > 0
-            data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
-        cuts = np.ones(len(data) + 1, bool)
-        cuts[1:-1] = ~self._joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        cuts[offsets] = True
-        bounds = np.flatnonzero(cuts)
-        coded = from_bytes(data, bounds).dictionary_encode()
-        return coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), np.searchsorted(bounds, offsets)
-
-    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pa.concat_arrays([speller.texts(lists[start:end]) for start, end in bounds])
+
+    return encoded.withColumn("text", decoded(F.expr("try_cast(ids AS ARRAY<INT>)")))
+
+
+def _count_words(docs: DataFrame, cutter: Cutter) -> DataFrame:
+    """Each distinct ``word``, and the number ``n`` of its occurrences."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            distinct, indexes, _ = cutter.cut(batch["text"])
+            yield pa.record_batch({"word": distinct, "n": np.bincount(indexes)})
+
+    return summarize(docs.select("text").mapInArrow(count, "word string, n bigint"), ["word"], n="sum(n)")
+
+
+def _rare_words(keyed: DataFrame, cutter: Cutter, common: Broadcast) -> DataFrame:
+    """By a text's ``key``, the ``nth`` ``word`` of it that the dictionary lacks."""
+
+    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dictionary = Dictionary(common.value)
         for batch in text_slices(batches):
-            distinct, codes, _ = self.cut(batch["text"])
-            yield pa.record_batch({"word": distinct, "n": np.bincount(codes)})
-
-
-class _Dictionary:
-    """The commonest words with their ids. Their codes count from 1 by falling frequency, so most take one byte."""
-
-    def __init__(self, packed: bytes) -> None:
-        self._words = DigestArray(zstandard.decompress(packed))
-        self._rows = np.zeros(len(self._words.rows) + 1, np.int32)
-        self._rows[self._words.rows["code"]] = np.arange(len(self._words.rows))
-
-    @staticmethod
-    def pack(words: pa.Table) -> bytes:
-        codes = pc.rank(words["n"].combine_chunks(), "descending").cast(pa.int32())
-        return zstandard.compress(DigestArray.build(words.drop_columns("n").append_column("code", codes)))
-
-    def codes(self, words: pa.Array) -> np.ndarray:
-        rows = self._words.find(words, digests(words))
-        return self._words.rows["code"].take(pa.array(rows, mask=rows < 0)).fill_null(_RARE).to_numpy()
-
-    def spell(self, outlines: pa.Array, rare_ids: pa.Array, unknown: int) -> pa.Array:
-        """The ids of each outlined text, given those of each rare word in turn. A run of unknown pieces is one."""
-        codes, first = from_varints(*to_bytes(outlines))
-        common = self._words.rows["ids"].take(self._rows[codes[codes != _RARE]])
-        rare_so_far = np.cumsum(codes == _RARE)
-        source = np.where(codes == _RARE, len(common) + rare_so_far - 1, np.arange(len(codes)) - rare_so_far)
-        by_word = pa.concat_arrays([common, rare_ids]).take(source)
-        ids, bounds = by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[first]
-        repeats = np.setdiff1d(np.flatnonzero((ids[1:] == unknown) & (ids[:-1] == unknown)) + 1, bounds)
-        bounds = bounds - np.searchsorted(repeats, bounds)
-        return pa.ListArray.from_arrays(bounds, np.delete(ids, repeats), mask=outlines.is_null())
+            distinct, indexes, first = cutter.cut(batch["text"])
+            rare = np.flatnonzero((dictionary.codes(distinct) == RARE)[indexes])
+            owner = np.searchsorted(first, rare, "right") - 1
+            nth = (np.arange(len(rare)) - np.searchsorted(owner, owner)).astype(np.int32)
+            yield pa.record_batch({"key": batch["key"].take(owner), "nth": nth, "word": distinct.take(indexes[rare])})
+
+    return keyed.select("key", "text").mapInArrow(missing, "key bigint, nth int, word string")
 
 
 def _least_common_count(spelled: DataFrame, dictionary_bytes: int) -> int:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import struct
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,6 +20,8 @@ SPACE_MARK, UNKNOWN_SURFACE = "▁", " ⁇ "
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
+PIECE_SCHEMA = "piece string, id bigint, score double, node int, head int, first_node int, last_node int"
+
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -80,28 +84,25 @@ class PieceModel:
     def unknown_score(self) -> float:
         return min(self.scores[index] for index in self.vocabulary.values()) - _UNKNOWN_PENALTY
 
-    def edges(self) -> Iterator[tuple[str, int, float, list[tuple[int, int]] | None]]:
-        """Each usable piece with its id, its score and its joins.
+    @property
+    def without_normaliser(self) -> bytes:
+        """The model file with settings appended under which it takes a text as it stands."""
+        no_character_map, no_prefix, no_squeezing = b"\x12\x00", b"\x18\x00", b"\x20\x00"
+        return self.content + b"\x1a\x06" + no_character_map + no_prefix + no_squeezing
 
-        Joins constrain a BPE lattice. They say, for each place between two characters of the piece, at which
-        rank of merge it closes. A piece that its own characters do not merge into is never produced, and is
-        left out.
-        """
+    def piece_table(self) -> list[tuple]:
+        """The rows of ``PIECE_SCHEMA``, for each piece that encoding can produce."""
         vocabulary = self.vocabulary
-        places = {score: rank for rank, score in enumerate(sorted(set(self.scores), reverse=True))}
-        ranks = {piece: places[self.scores[index]] for piece, index in vocabulary.items()}
-        for piece, index in vocabulary.items():
-            if not self.is_bpe:
-                yield piece, index, self.scores[index], None
-            elif (joins := _joins(piece, ranks)) is not None:
-                yield piece, index, self.scores[index], list(enumerate(joins)) or None
+        scores = {piece: self.scores[index] for piece, index in vocabulary.items()}
+        merges = _merge_conditions(scores) if self.is_bpe else dict.fromkeys(vocabulary, (None,) * 4)
+        return [(piece, vocabulary.get(piece), scores.get(piece), *merge) for piece, merge in merges.items()]
 
     def joinable_bytes(self) -> np.ndarray:
-        """By ``256 * first + second``: whether two adjacent bytes can lie within one character or one piece."""
+        """By ``first + 256 * second``: whether two adjacent bytes can lie within one character or one piece."""
         joinable = np.zeros((256, 256), bool)
-        joinable[:, 0x80:0xC0] = True
+        joinable[0x80:0xC0] = True
         for first, second in {pair for piece in self.vocabulary for pair in pairwise(piece.encode())}:
-            joinable[first, second] = True
+            joinable[second, first] = True
         return joinable.ravel()
 
     def surfaces(self) -> list[bytes]:
@@ -113,15 +114,45 @@ class PieceModel:
         ]
 
 
-def _joins(piece: str, ranks: dict[str, int]) -> list[int] | None:
-    bounds, joins, reached = list(range(len(piece) + 1)), [0] * (len(piece) - 1), 0
+def _merge_conditions(scores: dict[str, float]) -> dict[str, tuple[int, int | None, int | None, int | None]]:
+    """For each character and BPE piece: its node, the length of its head, and the nodes that may end that head.
+
+    A piece's last merge joins a head and a tail. It takes place if the text up to the tail ends in that head,
+    or in a piece that swallowed the head only by a later merge. With each piece as a child of its tail, latest
+    merge first, those pieces are numbered consecutively by a walk of the forest.
+    """
+    heads = {piece: head for piece in sorted(scores, key=scores.get) if (head := _head(piece, scores))}
+    children, first, last = defaultdict(list), {}, {}
+    for piece, head in heads.items():
+        children[tail := piece.removeprefix(head)].append(piece)
+        if any(part in heads and scores[part] < scores[piece] for part in (head, tail)):
+            raise ValueError(f"the piece {piece!r} is ranked before its own parts, which BPE training never does")
+
+    def number(piece: str) -> None:
+        first[piece] = len(first)
+        for child in children[piece]:
+            number(child)
+        last[piece] = len(first) - 1
+
+    for character in sorted(set("".join(scores))):
+        number(character)
+    conditions = {piece: (node, None, None, None) for piece, node in first.items()}
+    for piece, head in heads.items():
+        later = bisect_left(children[head], scores[piece], key=scores.get)
+        last_node = last[children[head][later - 1]] if later else first[head]
+        conditions[piece] = (first[piece], len(head), first[head], last_node)
+    return conditions
+
+
+def _head(piece: str, scores: dict[str, float]) -> str:
+    """The left side of the last merge that forms a piece, or nothing if its characters do not merge into it."""
+    bounds, inner = list(range(len(piece) + 1)), 0
     while len(bounds) > 2:
-        rank, inner = min((ranks.get(piece[a:c], math.inf), b) for a, b, c in zip(bounds, bounds[1:], bounds[2:]))
-        if rank == math.inf:
-            return None
-        joins[inner - 1] = reached = max(reached, rank)
+        cost, inner = min((-scores.get(piece[a:c], -math.inf), b) for a, b, c in zip(bounds, bounds[1:], bounds[2:]))
+        if cost == math.inf:
+            return ""
         bounds.remove(inner)
-    return joins
+    return piece[:inner]
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

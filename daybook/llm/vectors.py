@@ -46,8 +46,8 @@ def mix(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
 
 
 def digests(strings: pa.Array) -> np.ndarray:
-    """The 64-bit xxHash of each string."""
-    values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    """The 64-bit xxHash of each string. Null is empty."""
+    values = strings.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values)).view(np.int64)
 
 

@@ -32,7 +32,8 @@ def unigram_file(path, scores):
     def piece(text, score, kind):
         return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
 
-    pieces = [piece("<unk>", 0, 2), piece("<s>", 0, 3), piece("</s>", 0, 3), *(piece(*entry, 1) for entry in scores.items())]
+    pieces = [piece("<unk>", 0, 2), piece("<s>", 0, 3), piece("</s>", 0, 3)]
+    pieces += [piece(*entry, 1) for entry in scores.items()]
     path.write_bytes(b"".join(pieces) + field(2, b"\x18\x01") + field(3, field(1, b"identity")))
     return path
 
@@ -52,7 +53,7 @@ def test_ids_equal_those_of_the_library_whatever_is_broadcast(spark, model, dict
 
 def test_a_unigram_model_takes_the_path_with_the_best_score(spark, tmp_path):
     chance = random.Random(6)
-    pieces = {"▁", "a", "b", *(chance.choice(["", "▁"]) + "".join(chance.choices("ab", k=n % 4 + 1)) for n in range(30))}
+    pieces = {*"▁ab", *(chance.choice(["", "▁"]) + "".join(chance.choices("ab", k=n % 4 + 1)) for n in range(30))}
     scores = {piece: -chance.uniform(1, 9) for piece in sorted(pieces)}
     model = PieceModel.load(unigram_file(tmp_path / "made_up.model", scores))
     texts = ["".join(chance.choices("aaabbb  z", k=chance.randrange(30))) for _ in range(300)]
@@ -65,13 +66,14 @@ def test_a_unigram_model_takes_the_path_with_the_best_score(spark, tmp_path):
 def test_decoding_equals_that_of_the_library(spark, model):
     chance = random.Random(7)
     lists = [[chance.choice([0, 1, 2, 13, chance.randrange(259, 32_000)]) for _ in range(n % 9)] for n in range(300)]
-    decoded = decode(local_frame(spark, enumerate([*lists, None, [None, 99_999], [3 + 0xFF]]), "n int, ids array<int>"), model)
+    odd = [None, [None, 99_999], [3 + 0xFF]]
+    decoded = decode(local_frame(spark, enumerate([*lists, *odd]), "n int, ids array<int>"), model)
     expected = [*(library(model).decode(ids) for ids in lists[:1]), *library(model).decode(lists[1:])]
     assert [text for _, text in rows(decoded, "n", "text")] == [*expected, None, " ⁇  ⁇ ", "\ufffd"]
 
 
 def test_odd_rows_very_long_texts_and_clashing_columns_make_a_round_trip(spark, model):
-    long = [(6, "in" * 10_000), (7, "a very long text. " * 200_000)]
+    long = [(6, "in" * 500 + "." + "in" * 300_000 + " " * 300_000), (7, "a very long text. " * 200_000)]
     docs = documents(spark, [*ODD_ROWS, *long], clashing=True)
     found = rows(decode(encode(docs, model, keep=("doc_id", "key")), model), "doc_id", "text", "key", "ids")
     assert [row[:3] for row in found] == rows(docs, "doc_id", "text", "key")
@@ -85,4 +87,5 @@ def test_an_empty_table(spark, model):
 def test_job_equals_the_library(spark, sample, model):
     texts, tokenizer = sample_texts(sample("odd")), library(model)
     expected = {doc: None if text is None else tokenizer.encode(text) for doc, text in texts.items()}
-    assert rows(sentence_pieces(spark, sample("odd"))) == [(doc, len(ids or ()), ids, True) for doc, ids in sorted(expected.items())]
+    found = rows(sentence_pieces(spark, sample("odd")))
+    assert found == [(doc, len(ids or ()), ids, True) for doc, ids in sorted(expected.items())]
