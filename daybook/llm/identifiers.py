@@ -53,7 +53,7 @@ DETECTORS = (
 def matches(pattern: str) -> str:
     """SQL: the leftmost non-overlapping matches in ``text``, each a ``value`` from code point ``start`` to ``end``."""
     placed = let(
-        "transform(found, (value, i) -> struct(ends[i + 1] - length(value) AS start, ends[i + 1] AS end, value AS value))",
+        "transform(found, (own, i) -> struct(ends[i + 1] - length(own) AS start, ends[i + 1] AS end, own AS value))",
         gaps=f"split(text, {literal(pattern)})",
         ends=running("transform(found, (value, i) -> length(gaps[i]) + length(value))"),
     )

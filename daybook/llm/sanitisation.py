@@ -21,7 +21,9 @@ from daybook.llm.identifiers import DETECTORS, identifier_spans, matches
 from daybook.operators.frames import project, summarize
 from daybook.operators.joins import lookup
 
-TERM = r"[\p{L}\p{M}\p{N}]+"
+# Naming a-z first spares most characters the slower tests of their Unicode category.
+_TERM_CHARACTERS = r"a-z\p{L}\p{M}\p{N}"
+TERM = f"[{_TERM_CHARACTERS}]+"
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For each row, ``doc_id`` and its ordered ``spans``: code points ``start`` to ``end``, ``kind``, ``replacement``.
 
     The kind is that of a detector, or ``term``. Spans of different detectors may overlap. A null or empty
-    text has none. Repeated rows each get their row and count as documents, but as one text. Other columns
-    are ignored.
+    text has none, and one of any length is searched whole. Repeated rows each get their row and count as
+    documents, but as one text. Other columns are ignored, and an empty table gives an empty one.
     """
     found = lookup(project(docs, "doc_id", digest=DIGEST), _spans_by_text(docs, policy), ["digest"])
     return project(found, "doc_id", spans="coalesce(spans, array())")
@@ -92,10 +94,10 @@ def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
     risky = lookup(pairs, revealing.select("entity", "term"), ["entity", "term"], "inner")
     terms = _term_spans(exposed, risky.select("digest", "term").distinct(), policy)
 
-    masks = f"transform(identifiers, s -> {_span('s.start', 's.rank', 's.end', 's.kind', "'[' || upper(s.kind) || ']'")})"
+    mask = _span("s.start", "s.rank", "s.end", "s.kind", "'[' || upper(s.kind) || ']'")
     spans = let(
         "filter(ordered, (s, i) -> s.kind <> 'term' OR s.end > reach[i])",
-        ordered=f"sort_array(concat({masks}, coalesce(terms, array())))",
+        ordered=f"sort_array(concat(transform(identifiers, s -> {mask}), coalesce(terms, array())))",
         reach=running("ordered.end", "greatest({}, {})"),
     )
     result = store(project(holders.join(terms, "digest", "left"), "digest", spans=spans))
@@ -119,17 +121,22 @@ def _co_occurrences(
     texts: DataFrame, exposed: DataFrame, mentions: DataFrame, policy: Policy, documents: int
 ) -> DataFrame:
     """Each text's pairs of entity and term or stem, but for terms too common to disclose it in any case."""
-    vocabulary = let(
-        f"array_union(terms, array_compact(transform(terms, term -> {policy.stem('term')})))",
-        terms=f"transform(array_distinct(regexp_extract_all(text, {literal(TERM)}, 0)), word -> lower(word))",
-    )
-    frequencies = summarize(project(texts, term=f"explode({vocabulary})"), ["term"], n_term="count(*)")
-    own = project(exposed, "digest", "copies", most="n_entity", term=f"explode({vocabulary})")
+    frequencies = summarize(_vocabulary(texts, policy), ["term"], n_term="count(*)")
+    own = project(_vocabulary(exposed, policy), "digest", "copies", "term", most="n_entity")
     rare = f"n_term <= 1 + {documents} * pow(most / {max(documents, 1)}, {literal(policy.max_disclosure)})"
     counted = lookup(own, frequencies, ["term"], "inner", where=rare).drop("most")
     return counted.join(mentions, "digest").where(policy.discloses("least(n_entity, n_term)", documents))
 
 
+def _vocabulary(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each row once for each distinct ``term`` of its text, in lower case, and once for each of their stems."""
+    spaced = project(texts, "*", spaced=f"lower(regexp_replace(text, {literal(f'[^ {_TERM_CHARACTERS}]+')}, ' '))")
+    starts = f"array_distinct(regexp_extract_all(spaced, '([^ ]{{{policy.stem_chars}}})[^ ]+', 1))"
+    stems = f"split(array_join({starts}, '* ') || '*', ' ')"
+    listed = project(spaced, "*", term=f"explode(concat(array_distinct(split(spaced, ' ')), {stems}))")
+    return listed.where("term NOT IN ('', '*')")
+
+
 def _term_spans(exposed: DataFrame, risky: DataFrame, policy: Policy) -> DataFrame:
     """By ``digest``, a span for each occurrence of one of the text's ``risky`` terms."""
     words = project(exposed.selectExpr("digest", f"inline({matches(TERM)})"), "*", term="lower(value)")

@@ -40,7 +40,8 @@ def cleaned(spark, texts, policy=Policy()):
 
 def test_identifiers_are_those_of_the_plain_patterns(spark):
     chance = random.Random(4)
-    pieces = ["a", "@", ".", "b.c", "x@y.z", "1.2", ".3", "255", "0256", "+1", " ", "-", "(55) ", "😀", "_", CARD, "5550100"]
+    pieces = ["a", "@", ".", "b.c", "x@y.z", "1.2", ".3", "255", "0256", "+1", " ", "-", "(55) ", "😀", "_"]
+    pieces += [CARD, "5550100"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(600)]
     found = rows(find_personal_data(documents(spark, enumerate(texts))), "doc_id", "spans")
     base = [[(s.kind, s.start, s.end) for s in spans if s.kind != "term"] for _, spans in found]
@@ -54,8 +55,8 @@ def test_job_digests_equal_the_plain_patterns(spark, sample):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         return *(sum(span[0] == kind for span in spans) for kind in PLAIN), hashlib.sha256(listed.encode()).hexdigest()
 
-    found = rows(personal_data(spark, sample("odd")))
-    assert [row[:-1] for row in found] == sorted((doc, *expected(text)) for doc, text in sample_texts(sample("odd")).items())
+    found, texts = rows(personal_data(spark, sample("odd"))), sample_texts(sample("odd"))
+    assert [row[:-1] for row in found] == sorted((doc, *expected(text)) for doc, text in texts.items())
     assert all(bool(row[-1]) == any(row[1:5]) for row in found)
 
 
@@ -68,8 +69,9 @@ def test_revealing_terms_are_generalised_or_removed(spark):
 def test_the_threshold_and_the_evidence_decide(spark):
     texts = ["harbour lone 10.0.0.1", "harbour 10.0.0.1", "harbour a", "harbour b", *(f"f {n}" for n in range(124))]
     # "harbour" discloses log(32) / log(64) of the address, and "lone" all of it, but from one text.
-    assert cleaned(spark, texts, Policy(0.84, min_texts=1))[:3] == ["harbour [REMOVED] [IP]", "harbour [IP]", "harbour a"]
-    assert cleaned(spark, texts, Policy(0.83, min_texts=2))[:3] == ["[REMOVED] lone [IP]", "[REMOVED] [IP]", "harbour a"]
+    on_one, on_two = (cleaned(spark, texts, policy)[:3] for policy in (Policy(0.84), Policy(0.83, min_texts=2)))
+    assert on_one == ["harbour [REMOVED] [IP]", "harbour [IP]", "harbour a"]
+    assert on_two == ["[REMOVED] lone [IP]", "[REMOVED] [IP]", "harbour a"]
 
 
 def test_overlapping_spans_leave_nothing_behind(spark):
