@@ -16,7 +16,7 @@ _PATIENCE = 5
 
 
 class Anchor(NamedTuple):
-    """Matching seeds start on ``length`` words from ``target`` and ``source`` on; together they are worth ``weight``."""
+    """Matching seeds start on ``length`` words from ``target`` and ``source`` on, and are worth ``weight``."""
 
     target: int
     source: int

@@ -48,8 +48,9 @@ def find_contamination(
     ``window``, but not none, is one window. A span gives word numbers and code point offsets in the
     original text, ends exclusive.
 
-    A null text has no words, repeated documents each get their row, and other columns are ignored. An
-    item without an ``item_id`` hits words but is not listed. A benchmark of more than
+    A null or empty text has no words, and one of any length is scanned whole. Repeated documents each get
+    their row, other columns are ignored, and an empty table gives an empty one. An empty benchmark hits
+    nothing. An item without an ``item_id`` hits words but is not listed. A benchmark of more than
     ``automaton_text_bytes`` is dealt over several automata, with one scan each and the same result.
     """
     scanned = _scanned(docs.select("doc_id", "text"), "hits", benchmark, fields, window, automaton_text_bytes)

@@ -55,8 +55,8 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     source always has a lesser ``doc_id``, so the first occurrence stays. Repeats within one text stay too.
 
     A null text stays null, and repeated rows each get the same result. A row without an id, or whose id also
-    names a different text, has no place in the order: it is neither changed nor a source. Other columns are
-    ignored.
+    names a different text, has no place in the order: it is neither changed nor a source. A text of any
+    length is searched whole. Other columns are ignored, and an empty table gives an empty one.
     """
     named = texts_of(docs).where("doc_id IS NOT NULL")
     ids = summarize(project(named, "doc_id", text="xxhash64(text)"), ["doc_id"], is_shared="min(text) < max(text)")
@@ -138,7 +138,8 @@ def _cleaned(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     all_chains = list(zip(source_ids.to_pylist(), anchors.to_pylist(), lead_words.tolist(), sources))
     first_chain = offsets_of(batch["chains"].value_lengths().fill_null(0).to_numpy())
     runs = Runs.of(batch["matches"], search.min_words)
-    verbatim = np.column_stack([runs.word, runs.word + runs.length + search.min_words - 1, runs.source_id, runs.source_word])
+    ends = runs.word + runs.length + search.min_words - 1
+    verbatim = np.column_stack([runs.word, ends, runs.source_id, runs.source_word])
     first_run = np.searchsorted(runs.row, np.arange(len(batch) + 1))
 
     hashes, texts = words.hashes(), batch["text"].to_pylist()

@@ -24,7 +24,7 @@ from daybook.llm.vectors import mix, run_starts, text_slices
 from daybook.operators.frames import project, summarize, union_all
 from daybook.operators.joins import lookup
 
-_MEASURES = {"copies": "bigint", "n_tokens": "bigint", "n_known": "bigint", "unigram_score": "double", "score": "double"}
+_MEASURES = {"copies": "long", "n_tokens": "long", "n_known": "long", "unigram_score": "double", "score": "double"}
 
 
 def score_documents(docs: DataFrame, model: PitmanYorModel, passes: int = 4) -> DataFrame:
@@ -33,7 +33,7 @@ def score_documents(docs: DataFrame, model: PitmanYorModel, passes: int = 4) ->
     Scores are log10 probabilities of the whole text and its end. ``score`` averages each token's predictive
     probability over the model's chains; ``unigram_score`` is a baseline from counts with one half added. A
     null text is empty and has one token. Every row is scored on its own text, whether or not its id is null
-    or repeated. Other columns are ignored.
+    or repeated, and however long it is. Other columns are ignored, and an empty table gives an empty one.
 
     The shards are taken in ``passes``. Each reads the texts again and needs that fraction of the shuffle space.
     """
@@ -68,7 +68,8 @@ def _partial_sums(keyed: DataFrame, model: PitmanYorModel, share: range, replica
             mine = np.flatnonzero((shard >= share.start) & (shard < share.stop))
             doc, shard = np.repeat(batch["doc"].to_numpy(), counts)[mine], shard[mine]
             split = np.array([*hot.values(), replicas])[rows_of(np.array(list(hot), np.int64), shard)]
-            yield from bundle(shard + shards * (doc % split), doc=doc, before=before[mine], token=token[mine]).to_batches()
+            asked = bundle(shard + shards * (doc % split), doc=doc, before=before[mine], token=token[mine])
+            yield from asked.to_batches()
 
     def words_needed(key: tuple, bundles: pa.Table) -> pa.Table:
         asks = unbundle(bundles.drop_columns("doc"))
@@ -110,7 +111,7 @@ def _score(asks: SimpleNamespace, known: SimpleNamespace, model: PitmanYorModel)
     """Bundles of sums per document over the pairs asked of one shard. A last row of zeros stands for unknown words."""
     discount, strength, chains = model.discount, model.strength, len(model.root_tables)
     opened, served, root_tables = (
-        np.append(values, [0] * chains).reshape(-1, chains) for values in (known.opened, known.served, known.root_tables)
+        np.append(own, [0] * chains).reshape(-1, chains) for own in (known.opened, known.served, known.root_tables)
     )
     frequency = np.append(known.tokens, 0)
     unseen = (strength + discount * model.root_tables) / (model.vocabulary + 1)

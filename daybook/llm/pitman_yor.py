@@ -21,11 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, PandasCogroupedOps
 
-from daybook.llm.bundles import bundle, bundle_schema, bundle_slices, grouped, rows_of, shard_of, sums, totals, unbundle
+from daybook.llm.bundles import bundle, bundle_schema, grouped, rows_of, shard_of, sums, totals, unbundle
 from daybook.llm.corpus import discard, store
 from daybook.llm.seating import TableSampler
 from daybook.llm.vectors import mix, text_slices
 from daybook.llm.words import Words
+from daybook.operators.frames import union_all
 
 # The token that ends a text, and the context of a text's first word.
 BOUNDARY = 0
@@ -100,7 +101,7 @@ def fit_pitman_yor(
         discard(usage)
         usage = seated
     words = store(gibbs.seat_root(counts, usage, sweeps))
-    dishes = store(_records(counted, "lone").unionByName(_records(usage, "dish count tables"), allowMissingColumns=True))
+    dishes = store(union_all([_records(counted, "lone"), _records(usage, "dish count tables")]))
     hot_shards = dict(excess.collect())
     discard(counted, counts, usage)
 
@@ -172,7 +173,8 @@ def _count_words(partial: DataFrame) -> DataFrame:
     def summed(key: tuple, bundles: pa.Table) -> pa.Table:
         counts = vars(unbundle(bundles))
         terms, groups = grouped(counts.pop("term"))
-        return bundle(key[0].as_py(), term=terms, **{name: sums(groups, own, len(terms)) for name, own in counts.items()})
+        by_term = {name: sums(groups, own, len(terms)) for name, own in counts.items()}
+        return bundle(key[0].as_py(), term=terms, **by_term)
 
     return partial.groupBy("shard").applyInArrow(summed, bundle_schema(_WORD_COUNTS))
 

@@ -141,7 +141,8 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabili
     """For each row: the columns of ``measure``, ``base_failed``, ``kept`` and ``quality_probability``.
 
     A document is kept unless it fails ``BASE_FAILED`` or falls below ``min_probability``; so null and
-    empty texts are not. Repeated rows each vote and each get their row. Other columns are ignored.
+    empty texts are not, and one right at the threshold is. A text of any length is measured whole. Repeated
+    rows each vote and each get their row. Other columns are ignored, and an empty table gives an empty one.
     """
     measures = store(measure(docs))
     probability = fit_label_model(measures, rules).probability

@@ -83,6 +83,7 @@ def reshard(
     never cut, so a shard may miss its share by half a document at either end of a transfer; a very long
     one may leave a shard empty. Every row is kept with all its columns: repeats, null ids, and null texts,
     which weigh 1. Copies of a text may land in different shards, so a large group unbalances nothing.
+    An empty layout stays empty.
     """
     transfers = cheapest_transfers(layout.sizes, capacities, zones)
     blocks = _blocks(layout.files, transfers)

@@ -50,7 +50,8 @@ def repair_conversations(
 
     Turns are ordered by ``turn``, those without one last, and ties by role and text. A row that is repeated
     exactly counts once. A null text is empty, a null role is guessed, and rows without a ``conv_id`` form
-    one conversation. ChatML marks inside a text are broken by a space. Other columns are ignored.
+    one conversation. ChatML marks inside a text are broken by a space, and no text is cut. Other columns
+    are ignored, and an empty table gives an empty one.
     """
     role = "lower(trim(role))"
     named = f"coalesce({mapped(role, ROLE_ALIASES)}, {role})"

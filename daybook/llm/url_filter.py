@@ -109,6 +109,7 @@ def judge_urls(pages: DataFrame, rules: RuleList, default: str = "allow") -> Dat
     on to ``?`` or ``#``. A null URL, or one without ``://``, has both empty. A rule fits its host and all
     subdomains if the path starts with its own. The longest rule wins, and on a tie the longer host. With
     no rule the verdict is ``default``. Columns of ``pages`` with one of these four names are replaced.
+    A URL of any length is judged, repeated rows each are, and an empty table gives an empty one.
     """
     decision = pa.struct([("rule", pa.string()), ("verdict", pa.string())])
 

@@ -51,7 +51,8 @@ class Words:
         longer = np.flatnonzero(lengths > 8)
         for done in (8, 16, 24):
             left = lengths[longer] - done
-            hashes[longer] = mix(hashes[longer], octets[self.starts[longer] + done] & _LOW_BYTES.take(left, mode="clip"))
+            following = octets[self.starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+            hashes[longer] = mix(hashes[longer], following)
             longer = longer[left > 8]
         rest = [self._spelled[start:end] for start, end in zip(self.starts[longer], self.ends[longer])]
         hashes[longer] = digests(pa.array(rest, pa.large_binary()))

@@ -27,7 +27,9 @@ def test_hits_survive_case_and_punctuation_and_map_to_the_original(spark, benchm
     quote = "WHICH café--stands at the\nend of the old (north"
     texts = {1: f"😀 née: {quote} gate", 2: "The blue DOOR; a nameless item", 3: "blue doors"}
     found = find_contamination(documents(spark, texts.items()), benchmark, ("text", "answer"), 10, automaton_text_bytes)
-    assert rows(found, "doc_id", "n_words", "n_hit", "items") == [(1, 13, 10, ["7"]), (2, 6, 5, ["10", "7"]), (3, 2, 0, [])]
+    assert rows(found, "doc_id", "n_words", "n_hit", "items") == [
+        (1, 13, 10, ["7"]), (2, 6, 5, ["10", "7"]), (3, 2, 0, []),
+    ]
     quoted = [texts[doc][span.start : span.end] for doc, spans in rows(found, "doc_id", "spans") for span in spans]
     assert quoted == [quote, "The blue DOOR", "nameless item"]
 

@@ -90,9 +90,10 @@ def test_predictions_agree_with_seating_one_customer_at_a_time(spark):
             predicted.update({pair: franchise.predict(*pair) / 20 for text in unseen for pair in pairs_of(text)})
 
     model = fit_pitman_yor(documents(spark, enumerate(training)), 0.6, 2.0, chains=20, shard_bytes=2_000)
-    scores = [score for _, score in rows(score_documents(documents(spark, enumerate(unseen)), model, 2), "doc_id", "score")]
+    scored = score_documents(documents(spark, enumerate(unseen)), model, 2)
+    expected = [sum(math.log10(predicted[pair]) for pair in pairs_of(text)) for text in unseen]
     assert model.shards > 2
-    assert scores == pytest.approx([sum(math.log10(predicted[pair]) for pair in pairs_of(text)) for text in unseen], rel=0.03)
+    assert [score for _, score in rows(scored, "doc_id", "score")] == pytest.approx(expected, rel=0.03)
 
 
 def test_pairs_seen_once_give_the_closed_form(spark):

@@ -37,14 +37,16 @@ def test_edit_distance_equals_the_full_table(left, right):
 @pytest.mark.parametrize("seed", range(5))
 def test_the_best_chain_equals_that_of_comparing_all_anchors(seed):
     chance = random.Random(seed)
-    anchors = sorted(Anchor(chance.randrange(300), chance.randrange(300), n, n + 5) for n in chance.choices(range(1, 9), k=80))
+    lengths = chance.choices(range(1, 9), k=80)
+    anchors = sorted(Anchor(chance.randrange(300), chance.randrange(300), n, n + 5) for n in lengths)
 
     def gaps(a, b):
         return b.target - a.target - a.length, b.source - a.source - a.length
 
     best = []
     for b in anchors:
-        best.append(b.weight + max([0, *(s - 0.1 * sum(gaps(a, b)) for a, s in zip(anchors, best) if min(gaps(a, b)) >= 0)]))
+        gains = (score - 0.1 * sum(gaps(a, b)) for a, score in zip(anchors, best) if min(gaps(a, b)) >= 0)
+        best.append(b.weight + max([0, *gains]))
     found = list(chains(anchors, 0.1))
     steps = [gaps(anchors[a], anchors[b]) for a, b in pairwise(found[0])]
     assert min(map(min, steps)) >= 0
@@ -81,7 +83,8 @@ def test_edited_passages_are_aligned_and_new_text_between_copies_is_spared(spark
 
 def test_hot_repetitive_and_very_long_passages(spark):
     hot, refrain, long = prose(1, 60), prose(2, 7) * 40, prose(3, 150_000)
-    found = found_in(spark, [refrain, refrain, long, edited(long, range(50, 149_950, 50)), *([f"u{n}", *hot] for n in range(500))])
+    crowd = ([f"u{n}", *hot] for n in range(500))
+    found = found_in(spark, [refrain, refrain, long, edited(long, range(50, 149_950, 50)), *crowd])
     assert [row.n_repeated_words for row in found] == [0, 280, 0, 150_000, 0] + [60] * 499
 
 
@@ -97,7 +100,8 @@ def test_job_covers_every_exact_repeat_and_claims_nothing_false(spark, sample):
     for doc, passages in rows(repeated_passages(spark, sample("odd")), "doc_id", "passages"):
         own = words[doc]
         starts = [i for i in range(len(own) - 49) if first_seen.setdefault(hash(tuple(own[i : i + 50])), doc) != doc]
-        assert {i + k for i in starts for k in range(50)} <= {i for p in passages for i in range(p.first_word, p.end_word)}
+        covered = {i for p in passages for i in range(p.first_word, p.end_word)}
+        assert {i + k for i in starts for k in range(50)} <= covered
         for p in passages:
             source = set(words[p.source_id][p.source_word : p.source_word + 2 * (p.end_word - p.first_word)])
             assert p.source_id < doc and p.identity >= 0.8
@@ -108,7 +112,8 @@ def test_odd_rows_and_columns(spark):
     passage = " ".join(prose(1, 60))
     extra = [(None, passage), (6, passage), (6, passage), (7, passage), (7, passage), (8, passage), (8, None)]
     found = remove_repeated_passages(documents(spark, [*ODD_ROWS, *extra], clashing=True))
-    assert rows(found, "doc_id", "text") == rows(documents(spark, [*ODD_ROWS, *extra[:3], (7, ""), (7, ""), *extra[5:]]))
+    expected = [*ODD_ROWS, *extra[:3], (7, ""), (7, ""), *extra[5:]]
+    assert rows(found, "doc_id", "text") == rows(documents(spark, expected))
 
 
 def test_an_empty_table(spark):

@@ -56,7 +56,8 @@ def test_accuracies_are_recovered_without_labels(spark):
 
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, sample):
     judged = document_quality(spark, sample("sf0.01")).join(read_table(spark, sample("sf0.01"), "labels"), "doc_id")
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS k").groupBy("quality").avg("k").collect())
+    verdicts = judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS share")
+    kept = dict(verdicts.groupBy("quality").avg("share").collect())
     assert kept[1] > 0.98 and kept[0] < 0.15
 
 
@@ -65,7 +66,8 @@ def test_odd_rows_and_columns(spark):
     # Deliberately spoilt text.
     shouted = (11, sentences(4, 5).upper().replace(" ", "!! "))
     docs = documents(spark, [*ODD_ROWS, *good, shouted], clashing=True)
-    assert rows(assess_quality(docs), "base_failed", "kept") == [(False, False)] + [(False, True)] * 4 + [(True, False)] * 9
+    verdicts = rows(assess_quality(docs), "base_failed", "kept")
+    assert verdicts == [(False, False)] + [(False, True)] * 4 + [(True, False)] * 9
     assert rows(drop_low_quality(docs)) == rows(documents(spark, good, clashing=True))
 
 

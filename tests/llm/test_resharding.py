@@ -52,7 +52,8 @@ def test_too_little_capacity_is_refused():
 
 def test_only_files_that_lose_rows_are_rewritten(spark, tmp_path):
     sizes = {0: 9_000, 10_000: 1_000, 20_000: 2_000}
-    old = layout_of(spark, tmp_path / "old", *([(first + n, "same text") for n in range(count)] for first, count in sizes.items()))
+    files = ([(first + n, "same text") for n in range(count)] for first, count in sizes.items())
+    old = layout_of(spark, tmp_path / "old", *files)
     new, moves = reshard(old, old.even_capacities(4), str(tmp_path / "new"))
     assert moves == [(0, 1, 20_000), (0, 2, 10_000), (0, 3, 30_000)]
     assert new.sizes == dict.fromkeys(range(4), 30_000)
@@ -81,7 +82,8 @@ def test_an_empty_table(spark, tmp_path):
 def test_job_fills_sixteen_shards_evenly(spark, sample):
     encoded = {doc: (text or "").encode() for doc, text in sample_texts(sample("odd")).items()}
     placed = balanced_shards(spark, sample("odd"))
-    assert rows(placed, "doc_id", "size", "text_crc32") == sorted((d, len(t) + 1, zlib.crc32(t)) for d, t in encoded.items())
+    expected = sorted((doc, len(text) + 1, zlib.crc32(text)) for doc, text in encoded.items())
+    assert rows(placed, "doc_id", "size", "text_crc32") == expected
     sizes = dict(placed.groupBy("shard").sum("size").collect())
     assert sorted(sizes) == list(range(16))
     assert all(abs(size - sum(sizes.values()) / 16) <= max(map(len, encoded.values())) for size in sizes.values())

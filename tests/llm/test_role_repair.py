@@ -59,7 +59,8 @@ def test_merges_relabels_and_insertions_are_rendered(spark):
         (2, chatml(("user", ""), ("assistant", "welcome"), ("user", "bye"), ("assistant", "")), 0, 0, 2, 6),
         (3, chatml(("user", "ping"), ("assistant", "pong")), 0, 1, 0, 6),
     ]
-    trained = [text[start:end] for _, text, spans in rows(found, "conv_id", "text", "assistant_spans") for start, end in spans]
+    spoken = rows(found, "conv_id", "text", "assistant_spans")
+    trained = [text[start:end] for _, text, spans in spoken for start, end in spans]
     assert trained == [f"{text}<|im_end|>" for text in ("née < |im_end|>", "welcome", "", "pong")]
 
 
@@ -68,7 +69,8 @@ def test_conversations_cut_into_parts_cost_the_same_and_stay_legal(spark):
     records = [(c, n, chance.choice(list(ROLES.values())), f"[{n}]") for c in range(60) for n in range(c + 1)]
     whole = dict(rows(repair_conversations(turns(spark, records)), "conv_id", "cost"))
     texts, costs = defaultdict(str), defaultdict(int)
-    for conv, _, text, cost in rows(repair_conversations(turns(spark, records), part_turns=4), "conv_id", "part", "text", "cost"):
+    in_parts = repair_conversations(turns(spark, records), part_turns=4)
+    for conv, _, text, cost in rows(in_parts, "conv_id", "part", "text", "cost"):
         texts[conv] += text
         costs[conv] += cost
     assert costs == whole
@@ -98,4 +100,5 @@ def test_an_empty_table(spark):
 def test_job_keeps_every_text_in_a_legal_conversation(spark, sample):
     found = {row.conv_id: row for row in repaired_chats(spark, sample("odd")).collect()}
     assert all(LEGAL.fullmatch("".join(role[0] for role in row.roles)) for row in found.values())
-    assert all((turn.text or "") in found[turn.conv_id].text for turn in read_table(spark, sample("odd"), "conversations").collect())
+    given = read_table(spark, sample("odd"), "conversations").collect()
+    assert all((turn.text or "") in found[turn.conv_id].text for turn in given)

@@ -12,8 +12,9 @@ RULE_SCHEMA = "host string, path string, verdict string"
 
 
 def judged(spark, rules, urls, **settings):
-    pages = local_frame(spark, enumerate(urls), "page_id bigint, url string").selectExpr("*", "1 AS decision", "2 AS host")
-    found = judge_urls(pages, index_rules(local_frame(spark, rules, RULE_SCHEMA), **settings))
+    pages = local_frame(spark, enumerate(urls), "page_id bigint, url string")
+    clashing = pages.selectExpr("*", "1 AS decision", "2 AS host")
+    found = judge_urls(clashing, index_rules(local_frame(spark, rules, RULE_SCHEMA), **settings))
     assert set(rows(found, "decision")) <= {1}
     return [row[1:] for row in rows(found, "page_id", "host", "path", "rule", "verdict")]
 
@@ -54,11 +55,16 @@ def test_a_list_of_several_segments_equals_trying_every_rule(spark):
     urls = [place() for _ in range(500)]
 
     def expected(host, path):
-        fitting = [(len(h + p), len(h), h + p, v) for (h, p), v in rules.items() if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(h + p), len(h), h + p, verdict)
+            for (h, p), verdict in rules.items()
+            if f".{host}".endswith(f".{h}") and path.startswith(p)
+        ]
         return host, path, *max(fitting, default=(0, 0, None, "allow"))[2:]
 
     listed = [(*rule, verdict) for rule, verdict in rules.items()]
-    assert judged(spark, listed, [f"x://{h}{p}" for h, p in urls], segment_bytes=2_000) == [expected(*url) for url in urls]
+    found = judged(spark, listed, [f"x://{h}{p}" for h, p in urls], segment_bytes=2_000)
+    assert found == [expected(*url) for url in urls]
 
 
 def test_empty_tables_and_oversized_lists(spark):
