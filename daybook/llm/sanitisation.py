@@ -157,7 +157,8 @@ def _rewritten(text: str) -> str:
     def piece(start: str, end: str) -> str:
         return f"decode(X'0000FEFF' || substring(wide, 4 * {start} + 1, 4 * ({end} - {start})), 'UTF-32')"
 
-    replaced = f"transform(spans, (s, i) -> IF(s.start < reach[i], '', {piece('reach[i]', 's.start')} || s.replacement))"
+    before = piece("reach[i]", "s.start")
+    replaced = f"transform(spans, (s, i) -> IF(s.start < reach[i], '', {before} || s.replacement))"
     return let(
         f"array_join({replaced}, '') || {piece('element_at(reach, -1)', f'length({text})')}",
         wide=f"encode({text}, 'UTF-32')",
