@@ -49,6 +49,10 @@ DETECTORS = (
     Detector("phone", "contains(text, '+')", r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 10 AND 15"),
 )
 
+# A quick test, never null, that every text with an identifier passes: an at sign, four dotted numbers or ten digits.
+_DIGIT_RUN = r"[0-9](?:(?:\.[0-9]++){3}|(?:[ ().-]*+[0-9]){9})"
+MAY_HOLD_IDENTIFIERS = f"((contains(text, '@') OR text RLIKE {literal(_DIGIT_RUN)}) IS TRUE)"
+
 
 def matches(pattern: str) -> str:
     """SQL: the leftmost non-overlapping matches in ``text``, each a ``value`` from code point ``start`` to ``end``."""

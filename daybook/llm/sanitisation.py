@@ -12,12 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.functions.sql import literal, quoted
 from daybook.llm.corpus import DIGEST, discard, store, texts_of
 from daybook.llm.expressions import let, running
-from daybook.llm.identifiers import DETECTORS, identifier_spans, matches
+from daybook.llm.identifiers import DETECTORS, MAY_HOLD_IDENTIFIERS, identifier_spans, matches
 from daybook.operators.frames import project, summarize
 from daybook.operators.joins import lookup
 
@@ -65,18 +64,21 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """All rows and columns of ``docs``, with the spans of ``find_personal_data`` replaced in ``text``.
 
     Overlapping spans take the replacement of the first. A null text stays null. A column ``n_chars`` is
-    brought up to date where the text changes.
+    brought up to date where the text changes. Only texts that may hold an identifier are shuffled.
     """
-    found = lookup(project(docs, row="struct(*)", digest=DIGEST), _spans_by_text(docs, policy), ["digest"])
+    suspects = project(docs.where(MAY_HOLD_IDENTIFIERS), row="struct(*)", digest=DIGEST)
+    found = lookup(suspects, _spans_by_text(docs, policy), ["digest"])
     changed = project(found, "row", clean=f"IF(spans IS NULL, NULL, {_rewritten('row.text')})")
     updates = {"text": "coalesce(clean, row.text)", "n_chars": "coalesce(length(clean), row.n_chars)"}
-    return changed.select(*(F.expr(updates.get(name, f"row.{quoted(name)}")).alias(name) for name in docs.columns))
+    columns = (updates.get(name, f"row.{quoted(name)}") for name in docs.columns)
+    return docs.where(f"NOT {MAY_HOLD_IDENTIFIERS}").union(changed.selectExpr(*columns))
 
 
 def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
     """The ``spans`` of each distinct text that has any, by ``digest``."""
     texts = texts_of(docs)
-    marked = project(texts, "text", identifiers=f"explode(filter(array({identifier_spans()}), s -> size(s) > 0))")
+    suspects = texts.where(MAY_HOLD_IDENTIFIERS)
+    marked = project(suspects, "text", identifiers=f"explode(filter(array({identifier_spans()}), s -> size(s) > 0))")
     holders = store(
         summarize(
             project(marked, "*", digest=DIGEST),
