@@ -7,7 +7,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.sql import quoted
 from daybook.operators.frames import local_frame, summarize
 from daybook.storage.files import glob_escaped
 from daybook.storage.warehouse import SchemaError, Warehouse
@@ -48,10 +47,14 @@ def compact(warehouse: Warehouse, table: str, target_bytes: int = TARGET_FILE_BY
             tasks += wanted
     if plan:
         days = {stored_day for stored_day, _, _ in plan}
-        rows = warehouse.read(table, days, bookkeeping=True)
+        stored = warehouse.read(table, days, bookkeeping=True)
+        # Dealing rows by where they lie spreads even exact repeats, and is the same when a task is retried.
+        origin = stored.metadataColumn("_metadata")
+        rows = stored.withColumn("__place", F.hash(origin["file_path"], origin["row_index"]))
         shares = F.broadcast(local_frame(spark, plan, "__day date, __first_task int, __files int"))
-        task = F.expr(f"__first_task + pmod(hash({', '.join(map(quoted, rows.columns))}), __files)")
-        arranged = rows.join(shares, F.expr(f"{day} <=> __day")).repartitionById(tasks, task).drop(*shares.columns)
+        task = F.expr("__first_task + pmod(__place, __files)")
+        dealt = rows.join(shares, F.expr(f"{day} <=> __day")).repartitionById(tasks, task)
+        arranged = dealt.drop("__place", *shares.columns)
         warehouse.commit(warehouse.replace_days(table, arranged, day, days, arranged=True))
         warehouse.tidy(table)
     counted = local_frame(spark, [row[:2] for row in before], "__day date, files_before bigint")

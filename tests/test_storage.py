@@ -11,7 +11,7 @@ from daybook.operators.casting import Field
 from daybook.operators.frames import local_frame, summarize
 from daybook.plans.snapshots.models import KYC
 from daybook.storage import versions
-from daybook.storage.compaction import compact, compact_log
+from daybook.storage.compaction import compact, compact_log, files_per_day
 from daybook.storage.dispositions import append_rows, merge_by_key, merged_table, replace_by_day
 from daybook.storage.files import Files
 from daybook.storage.scratch import materialize, scratch_scope
@@ -163,6 +163,14 @@ def test_a_large_day_is_compacted_into_several_files(spark, warehouse):
     assert rows(compact(warehouse, TABLE, target_bytes=100_000)) == [(MON, 8, 3)]
 
 
+def test_a_day_of_exact_repeats_is_compacted_by_several_tasks(spark, warehouse):
+    repeats = spark.range(0, 8000, 1, 8).selectExpr("DATE '2026-03-02' AS day", "1 AS n")
+    warehouse.commit(warehouse.append(TABLE, repeats, "day", arranged=True))
+    half = files_per_day(warehouse, TABLE).first().size_bytes // 2 + 1
+    assert rows(compact(warehouse, TABLE, target_bytes=half)) == [(MON, 8, 2)]
+    assert warehouse.read(TABLE).count() == 8000
+
+
 def test_a_merge_keeps_the_newest_row_whatever_the_order_of_batches(spark, warehouse):
     old = bronze(spark, KYC, {"client_code": "1", "income": "10"}, {"client_code": "2"}, {"client_code": "x"})
     new = bronze(spark, KYC, {"client_code": " 001", "income": None, INGESTED_AT: at(1)})
