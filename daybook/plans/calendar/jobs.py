@@ -147,7 +147,5 @@ def doubtful_as_of_dates(tables: Mapping[str, DataFrame], calendar: BusinessCale
 
 def audit_file_as_of_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the as-of dates stamped on all loaded files against their names and the calendar."""
-    tables, calendar = together(
-        spark, lambda: read_extracts(spark, data_dir, spread=False), lambda: read_calendar(spark, data_dir)
-    )
+    tables, calendar = together(spark, lambda: read_extracts(spark, data_dir), lambda: read_calendar(spark, data_dir))
     return doubtful_as_of_dates({f"bronze_{source}": rows for source, rows in tables.items()}, calendar)
