@@ -21,7 +21,7 @@ class DigestArray:
     def build(rows: pa.Table) -> bytes:
         """An Arrow file of ``rows``, which have a string or binary ``key``."""
         keys = rows["key"].cast(pa.large_binary()).combine_chunks()
-        columns = {name: rows[name].combine_chunks() for name in rows.column_names}
+        columns = {name: rows[name].combine_chunks() for name in rows.column_names if name != "key"}
         batch = pa.record_batch(columns | {"key": keys, "digest": digests(keys)}).sort_by("digest")
         sink = pa.BufferOutputStream()
         with pa.ipc.new_file(sink, batch.schema) as writer:

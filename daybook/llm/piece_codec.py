@@ -22,7 +22,16 @@ from daybook.llm.corpus import discard, store
 from daybook.llm.lattice import segment_words
 from daybook.llm.piece_model import PieceModel
 from daybook.llm.piece_words import RARE, Cutter, Dictionary, Speller
-from daybook.llm.vectors import byte_lengths, digests, from_bytes, slice_bounds, text_slices, to_bytes, to_varints
+from daybook.llm.vectors import (
+    byte_lengths,
+    digests,
+    from_bytes,
+    release_memory,
+    slice_bounds,
+    text_slices,
+    to_bytes,
+    to_varints,
+)
 from daybook.operators.frames import project, summarize
 from daybook.operators.joins import lookup
 
@@ -54,7 +63,7 @@ def encode(
     words = store(_count_words(keyed, cutter))
     spelled = segment_words(words, model)
     least = _least_common_count(spelled, dictionary_bytes)
-    common = docs.sparkSession.sparkContext.broadcast(Dictionary.pack(spelled.where(f"n >= {least}").toArrow()))
+    common = _broadcast_dictionary(spelled.where(f"n >= {least}"))
     found = _rare_words(keyed, cutter, common).join(spelled.where(f"n < {least}"), "word")
     rare = store(summarize(found, ["key"], rare="sort_array(collect_set(struct(nth, ids))).ids"))
     discard(words, spelled)
@@ -76,10 +85,12 @@ def encode(
                 ids = dictionary.ids(rows["outline"], rows["rare"].flatten(), unknown)
                 same = pc.equal(digests(speller.texts(ids)), rows["digest"]) if verify else pa.nulls(len(rows), "bool")
                 yield pa.record_batch({"kept": rows["kept"], "ids": ids, "round_trip": same})
+        release_memory()
 
     outlines = keyed.mapInArrow(outline, project(keyed, "key", "kept", outline="binary(NULL)", digest="0L").schema)
     schema = project(keyed, "kept", ids="CAST(NULL AS ARRAY<INT>)", round_trip="boolean(NULL)").schema
-    encoded = lookup(outlines, rare, ["key"]).mapInArrow(assemble, schema)
+    # A broadcast would put both Python steps into one task, and so double each executor's workers.
+    encoded = lookup(outlines, rare.hint("merge"), ["key"]).mapInArrow(assemble, schema)
     return encoded.select("kept.*", "ids", *(["round_trip"] if verify else []))
 
 
@@ -111,6 +122,16 @@ def _count_words(docs: DataFrame, cutter: Cutter) -> DataFrame:
     return summarize(docs.select("text").mapInArrow(count, "word string, n bigint"), ["word"], n="sum(n)")
 
 
+def _broadcast_dictionary(common: DataFrame) -> Broadcast:
+    """Pack words whose total size is bounded. Their columns are fetched one at a time, to hold little at once."""
+    ordered = common.orderBy(F.desc("n"), "word")
+    words = Dictionary.pack_words(ordered.select("word").toArrow()["word"])
+    release_memory()
+    ids = Dictionary.pack_ids(ordered.select("ids").toArrow()["ids"])
+    release_memory()
+    return common.sparkSession.sparkContext.broadcast((words, *ids))
+
+
 def _rare_words(keyed: DataFrame, cutter: Cutter, common: Broadcast) -> DataFrame:
     """By a text's ``key``, the ``nth`` ``word`` of it that the dictionary lacks."""
 

@@ -48,13 +48,17 @@ class Dictionary:
         self._ids = from_bytes(np.frombuffer(ids, np.uint8), np.frombuffer(offsets, np.int64))
 
     @staticmethod
-    def pack(words: pa.Table) -> tuple[bytes, bytes, bytes]:
-        """From each ``word`` with its count ``n`` and its ``ids``."""
-        words = words.sort_by([("n", "descending")])
-        index = DigestArray.build(pa.table({"key": words["word"], "code": np.arange(len(words), dtype=np.int32) + 1}))
-        ids = words["ids"].combine_chunks()
+    def pack_words(words: pa.ChunkedArray) -> bytes:
+        """The first part of a packed dictionary, from its words by falling frequency."""
+        codes = np.arange(1, len(words) + 1, dtype=np.int32)
+        return zstandard.compress(DigestArray.build(pa.table({"key": words, "code": codes})))
+
+    @staticmethod
+    def pack_ids(ids: pa.ChunkedArray) -> tuple[bytes, bytes]:
+        """The other two parts, from the ids of the same words in the same order."""
+        ids = ids.combine_chunks()
         offsets = 4 * offsets_of(np.insert(ids.value_lengths().to_numpy(), RARE, 0))
-        return tuple(map(zstandard.compress, (index, ids.flatten().to_numpy().tobytes(), offsets.tobytes())))
+        return zstandard.compress(ids.flatten().to_numpy()), zstandard.compress(offsets)
 
     def codes(self, words: pa.Array) -> np.ndarray:
         rows = self._words.find(words, digests(words))

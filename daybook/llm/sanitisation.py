@@ -93,8 +93,9 @@ def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
     pairs = store(_co_occurrences(texts, exposed, mentions, policy, documents := texts.count()))
     together = summarize(pairs, ["entity", "term", "n_entity", "n_term"], together="sum(copies)", texts="count(*)")
     revealing = together.where(f"texts >= {policy.min_texts} AND {policy.discloses('together', documents)}")
-    risky = lookup(pairs, revealing.select("entity", "term"), ["entity", "term"], "inner")
-    terms = _term_spans(exposed, risky.select("digest", "term").distinct(), policy)
+    disclosed = lookup(pairs, revealing.select("entity", "term"), ["entity", "term"], "inner")
+    risky = store(disclosed.select("digest", "term").distinct())
+    terms = _term_spans(exposed, risky, policy)
 
     mask = _span("s.start", "s.rank", "s.end", "s.kind", "'[' || upper(s.kind) || ']'")
     spans = let(
@@ -103,7 +104,7 @@ def _spans_by_text(docs: DataFrame, policy: Policy) -> DataFrame:
         reach=running("ordered.end", "greatest({}, {})"),
     )
     result = store(project(holders.join(terms, "digest", "left"), "digest", spans=spans))
-    discard(holders, mentions, pairs)
+    discard(holders, mentions, pairs, risky)
     return result
 
 

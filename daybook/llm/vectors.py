@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,13 @@ import xxhash
 # Working arrays are many times the size of their text, so a task takes this much at a time.
 SLICE_BYTES = 2 << 20
 
+_OBJECTS_AT_ONCE = 10_000
+
+
+def release_memory() -> None:
+    """Hand freed Arrow buffers back to the system. The allocator would otherwise keep them for the process's life."""
+    pa.default_memory_pool().release_unused()
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive pieces starts, and then where the last one ends."""
@@ -47,8 +54,10 @@ def mix(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
 
 def digests(strings: pa.Array) -> np.ndarray:
     """The 64-bit xxHash of each string. Null is empty."""
-    values = strings.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values)).view(np.int64)
+    whole = strings.cast(pa.large_binary()).fill_null(b"")
+    slices = (whole.slice(start, _OBJECTS_AT_ONCE) for start in range(0, len(whole), _OBJECTS_AT_ONCE))
+    values = chain.from_iterable(own.to_numpy(zero_copy_only=False) for own in slices)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(whole)).view(np.int64)
 
 
 def to_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,3 +113,4 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for start, end in slice_bounds(byte_lengths(batch["text"]), limit):
             yield batch.slice(start, end - start)
+    release_memory()

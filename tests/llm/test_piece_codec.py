@@ -1,6 +1,7 @@
 import os
 import random
 import struct
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,10 +9,10 @@ import sentencepiece
 
 from daybook.llm.jobs import PIECE_MODEL_FILE, sentence_pieces
 from daybook.llm.piece_codec import decode, encode
-from daybook.llm.piece_model import PieceModel
+from daybook.llm.piece_model import NORMAL, PieceModel
 from daybook.operators.frames import local_frame
 from tests.llm.support import ODD_ROWS, documents, sample_texts
-from tests.support import rows
+from tests.support import executed_plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +81,18 @@ def test_odd_rows_very_long_texts_and_clashing_columns_make_a_round_trip(spark,
     assert all(ids == (None if text is None else library(model).encode(text)) for _, text, _, ids in found)
 
 
+def test_a_failed_round_trip_is_reported_and_no_task_runs_two_python_steps(spark, model):
+    verified = encode(documents(spark, [(1, "a b"), (2, "a▁b"), (3, None)]), model, verify=True)
+    assert rows(verified, "doc_id", "round_trip") == [(1, True), (2, False), (3, True)]
+    assert "SortMergeJoin" in executed_plan(verified) and "Broadcast" not in executed_plan(verified)
+
+
+def test_merges_that_are_ranked_before_their_parts_are_refused(model):
+    disordered = replace(model, pieces=["a", "aa", "aaa"], scores=[-9.0, -2.0, -1.0], kinds=[NORMAL] * 3)
+    with pytest.raises(ValueError, match="before its own parts"):
+        disordered.piece_table()
+
+
 def test_an_empty_table(spark, model):
     assert decode(encode(documents(spark, []), model), model).isEmpty()
 
