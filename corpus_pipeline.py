@@ -16,6 +16,15 @@ from daybook.llm.quality import drop_low_quality
 from daybook.llm.sanitisation import sanitise
 from daybook.sources.tables import read_table
 
+# Executors live through all stages, and keep the buffers of their largest Arrow batch outside the heap.
+ARROW_BATCH_BYTES = 2 << 20
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """Bound the batches that go to Python workers, unless the session has a bound of its own."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, str(ARROW_BATCH_BYTES)))
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them."""
@@ -24,11 +33,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of repeated rows, copies and near copies, keep the one with the least id; null ids come last."""
+    _send_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote an item of the folder's benchmark. Null and empty texts quote nothing."""
+    _send_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -39,6 +50,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's SentencePiece ids, null for a null text, and whether they decode to the text again."""
+    _send_small_batches(spark)
     return encode_and_verify(docs)
 
 
