@@ -33,6 +33,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert [(doc, tokenizer.decode(ids), same) for doc, ids, same in found] == [
         (None, kept[None], True), (10, original, True), (14, f"{letter} [EMAIL]", True), (15, kept[15], True),
     ]
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) == corpus_pipeline.ARROW_BATCH_BYTES
 
 
 def test_an_empty_table_stays_empty(spark, tmp_path):
