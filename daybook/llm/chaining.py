@@ -5,15 +5,20 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 # A chain is cut where this many edits lie between two anchors, so that new text between copies is spared.
 MAX_GAP_EDITS = 20
 
 # An extension gives up after this many edits without gain.
 _PATIENCE = 5
 
+# Keeps a share that is right at a threshold on its side of it.
+ROUNDING = 1e-9
+
 
 class Anchor(NamedTuple):
     """Matching seeds start on ``length`` words from ``target`` and ``source`` on, and are worth ``weight``."""
@@ -114,6 +119,32 @@ def align(target: list[int], source: list[int], chain: Sequence[Anchor], min_ide
             pending += [(worst + 1, last), (first, worst)]
 
 
+def widest(
+    target: list[int], source: list[int], anchor: Anchor, min_words: int, min_identity: float
+) -> Alignment | None:
+    """The passage through an anchor with the most unedited words, if there is one. It begins and ends on a match.
+
+    ``align`` extends only while each edit pays for itself, which leaves a passage near the thresholds too short.
+    Here all ways to share the edits between both sides are tried, for passages of up to twice ``min_words``.
+    """
+    t, s, reach = anchor.target, anchor.source, math.ceil(2 * min_words / min_identity)
+    before = target[max(0, t - reach) : t][::-1], source[max(0, s - reach) : s][::-1]
+    after = target[t : t + reach], source[s : s + reach]
+    sides = (left[::-1] + right for left, right in zip(before, after))
+    if (longest := _longest_possible(*sides, len(before[0]), min_identity)) < min_words:
+        return None
+    limit = math.ceil(min(longest / min_identity, reach) * (1 - min_identity))
+    ends = _matched_ends(*after, limit)
+    candidates = (
+        Alignment(t - t_back, t + t_on, s - s_back, s + s_on, edits + more)
+        for t_back, s_back, edits in _matched_ends(*before, limit)
+        for t_on, s_on, more in ends
+        if t_back + t_on >= min_words
+    )
+    passages = (found for found in candidates if found.identity >= min_identity)
+    return max(passages, key=lambda own: (own.target_end - own.target_start - own.edits, -own.edits), default=None)
+
+
 def edit_distance(left: list[int], right: list[int], limit: int) -> int:
     """The Levenshtein distance, or ``limit`` if it is that or more."""
     return next(
@@ -123,6 +154,30 @@ def edit_distance(left: list[int], right: list[int], limit: int) -> int:
     )
 
 
+def _longest_possible(target: list[int], source: list[int], place: int, min_identity: float) -> int:
+    """The longest stretch around a place with enough word pairs of the source. An edit spoils two at most."""
+    known, allowance = set(pairwise(source)), 2 * (1 - min_identity)
+    gains = np.fromiter(map(known.__contains__, pairwise(target)), float) + (allowance - 1)
+    back, on = (np.append(0, side).cumsum() for side in (gains[:place][::-1], gains[place:]))
+    words_on = len(on) - np.searchsorted(np.maximum.accumulate(on[::-1]), -back - allowance - ROUNDING)
+    return int((np.arange(len(back)) + words_on)[words_on > 0].max())
+
+
+def _matched_ends(left: list[int], right: list[int], limit: int) -> list[tuple[int, int, int]]:
+    """The leading words of each side, and their edits, for each furthest extension that ends on a match.
+
+    A single word that matches after more than ``_PATIENCE`` edits without gain is chance, and no end.
+    """
+    ends, gained = {(0, 0): 0}, 0
+    for edits, front in enumerate(islice(_wavefronts(left, right), limit + 1)):
+        for shift, reach in front.items():
+            other = reach + shift
+            if reach and other and left[reach - 1] == right[other - 1] and (reach, other) not in ends:
+                if edits - gained <= _PATIENCE or (min(reach, other) > 1 and left[reach - 2] == right[other - 2]):
+                    ends[reach, other], gained = edits, edits
+    return [(*end, edits) for end, edits in ends.items()]
+
+
 def _mismatches(left: list[int], right: list[int]) -> int:
     return 0 if left == right else sum(a != b for a, b in zip(left, right))
 

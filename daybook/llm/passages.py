@@ -13,6 +13,7 @@ Words are what lies between ASCII white space, with A-Z lower-cased.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from daybook.llm.chaining import Anchor, align, chains
+from daybook.llm.bundles import bundle, bundle_schema, grouped, shard_of, unbundle
+from daybook.llm.chaining import MAX_GAP_EDITS, Alignment, Anchor, align, chains, widest
 from daybook.llm.corpus import discard, store, texts_of, without
-from daybook.llm.seeds import SEED_SCHEMA, PassageSearch, Runs, long_seeds, short_seeds
-from daybook.llm.vectors import offsets_of, run_starts, slice_bounds, text_slices
+from daybook.llm.seeds import PassageSearch, Runs, long_seeds, short_seeds
+from daybook.llm.vectors import mix, offsets_of, run_starts, slice_bounds, text_slices
 from daybook.llm.words import Words, merged_spans
-from daybook.operators.frames import project, summarize
+from daybook.operators.frames import project, summarize, union_all
 from daybook.operators.joins import broadcast_if_small, lookup
 
 # Source text fetched on either side of a chain, for the alignment to extend into.
@@ -33,6 +35,14 @@ MARGIN_BYTES = 1_024
 
 _MATCHES_PER_SLICE = 200_000
 
+# Short seeds outweigh their text, so they are shuffled in so many parts, one after another.
+_SEED_PARTS = 3
+
+# Text per shard. A task holds the seeds or the matches of one shard in memory.
+_SHARD_BYTES = 8 << 20
+
+_MATCHES = "doc_id bigint, matches array<struct<source_id: bigint, word: bigint, origin: bigint>>"
+
 _CHAIN = pa.schema(
     {"doc_id": pa.int64(), "source_id": pa.int64(), "first_byte": pa.int32(), "last_byte": pa.int32()}
     | {"anchors": pa.list_(pa.list_(pa.int32()))}
@@ -61,8 +71,10 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     named = texts_of(docs).where("doc_id IS NOT NULL")
     ids = summarize(project(named, "doc_id", text="xxhash64(text)"), ["doc_id"], is_shared="min(text) < max(text)")
     texts = without(named, "doc_id", store(ids.where("is_shared").select("doc_id")))
-    matched = _matches(texts, short_seeds, search, "source_id <= doc_id")
-    verbatim = _matches(lookup(texts, matched, ["doc_id"], "inner"), long_seeds, search, "source_id < doc_id")
+    shards = 1 + (named.selectExpr("sum(octet_length(text))").first()[0] or 0) // _SHARD_BYTES
+    seeders = [partial(short_seeds, search=search, part=part, parts=_SEED_PARTS) for part in range(_SEED_PARTS)]
+    matched = _matches(texts, seeders, shards, with_own=True)
+    verbatim = _matches(lookup(texts, matched, ["doc_id"], "inner"), [partial(long_seeds, search=search)], shards)
     chained = store(matched.mapInArrow(lambda batches: _chains(batches, search), from_arrow_schema(_CHAIN)))
     evidence = store(_with_excerpts(chained, texts).join(verbatim, "doc_id", "full"))
     discard(matched, verbatim, chained)
@@ -73,16 +85,46 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     )
 
 
-def _matches(texts: DataFrame, seeder: Callable, search: PassageSearch, wanted: str) -> DataFrame:
-    """Each document's ``matches``: the ``place`` of a shared seed, and its first ``origin`` in ``source_id``."""
-    seeds = store(texts.mapInArrow(lambda batches: (seeder(own, search) for own in text_slices(batches)), SEED_SCHEMA))
-    origins = summarize(
-        seeds.where("citable"), ["seed"], source_id="min(doc_id)", origin="min_by(place, doc_id)", last="max(doc_id)"
-    )
-    shared = store(origins.where("source_id < last").drop("last"))
-    matches = lookup(seeds, shared, ["seed"], "inner", where=wanted)
-    by_document = store(summarize(matches, ["doc_id"], matches="collect_set(struct(source_id, place, origin))"))
-    discard(seeds, shared)
+def _matches(texts: DataFrame, seeders: list[Callable], shards: int, with_own: bool = False) -> DataFrame:
+    """Each document's ``matches``: the ``word`` on which a shared seed starts, and its first ``origin`` in ``source_id``.
+
+    ``with_own``, the first document to hold a shared seed matches itself. Repeated rows count once.
+    """
+
+    def dealt(seeder: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for seeds in map(seeder, text_slices(batches)):
+            fields = {name: seeds[name].to_numpy(zero_copy_only=False) for name in seeds.column_names}
+            yield from bundle(shard_of(fields["seed"], shards), **fields).to_batches()
+
+    def paired(bundles: pa.Table) -> pa.Table:
+        own = unbundle(bundles)
+        distinct, seed = grouped(own.seed)
+        citable = np.flatnonzero(own.citable)
+        first_id, first = np.full(len(distinct), np.iinfo(np.int64).max), np.empty(len(distinct), np.intp)
+        np.minimum.at(first_id, seed[citable], own.doc_id[citable])
+        is_later = first_id[seed] < own.doc_id
+        earliest = citable[~is_later[citable]]
+        first[seed[earliest]] = earliest
+        kept = np.flatnonzero(np.bincount(seed[is_later], minlength=len(distinct))[seed] if with_own else is_later)
+        kept = kept[np.lexsort((own.seed[kept], own.place[kept], own.doc_id[kept]))]
+        kept = kept[run_starts(own.doc_id[kept], own.place[kept], own.seed[kept])]
+        doc_id, source = own.doc_id[kept], first[seed[kept]]
+        found = {"source_id": own.doc_id[source], "word": own.place[kept] >> 32, "origin": own.place[source]}
+        return bundle(shard_of(mix(doc_id, 0), shards), doc_id=doc_id, **found)
+
+    def listed(bundles: pa.Table) -> pa.Table:
+        own = unbundle(bundles)
+        order = np.argsort(own.doc_id, kind="stable")
+        heads = run_starts(own.doc_id[order])
+        found = pa.record_batch({name: getattr(own, name)[order] for name in ("source_id", "word", "origin")})
+        matches = pa.ListArray.from_arrays(np.append(heads, len(order)), found.to_struct_array())
+        return pa.table({"doc_id": own.doc_id[order[heads]], "matches": matches})
+
+    seeds = (texts.mapInArrow(partial(dealt, own), bundle_schema("seed doc_id place citable")) for own in seeders)
+    schema = bundle_schema("doc_id source_id word origin")
+    parts = [store(own.groupBy("shard").applyInArrow(paired, schema)) for own in seeds]
+    by_document = store(union_all(parts).groupBy("shard").applyInArrow(listed, _MATCHES))
+    discard(*parts)
     return by_document
 
 
@@ -93,11 +135,15 @@ def _chains(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterato
 
 
 def _chain_rows(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict]:
-    """The chains of each document with each of its sources. A run of matches is one anchor."""
+    """The chains of each document with each of its sources. A run of matches is one anchor.
+
+    No alignment bridges diagonals more than ``MAX_GAP_EDITS`` apart, which sets most chance matches aside.
+    """
     runs = Runs.of(batch["matches"], search.seed_words)
     doc_id, weight = batch["doc_id"].to_numpy()[runs.row], runs.length + search.seed_words - 1
     table = np.column_stack([runs.word, runs.source_word, runs.length, weight])
-    pairs = run_starts(runs.row, runs.source_id)
+    bands = np.cumsum(np.diff(runs.word - runs.source_word, prepend=0) > MAX_GAP_EDITS)
+    pairs = run_starts(runs.row, runs.source_id, bands)
     spans = np.maximum.reduceat(runs.word + weight, pairs) - np.minimum.reduceat(runs.word, pairs)
     promising = (spans >= search.min_chain_words) & (runs.source_id < doc_id)[pairs]
     for first, end in zip(pairs[promising], np.append(pairs[1:], len(table))[promising]):
@@ -170,10 +216,22 @@ def _aligned(target: list[int], own_chains: list[tuple], covered: np.ndarray, se
         chain = [Anchor(start, origin - shift, length, weight) for start, origin, length, weight in anchors]
         head, tail = chain[0], chain[-1]
         if not covered[head.target : tail.target + tail.weight].all():
-            for found in align(target, source.tolist(), chain, search.min_identity):
-                if found.target_end - found.target_start >= search.min_words:
-                    covered[found.target_start : found.target_end] = True
-                    yield found.target_start, found.target_end, source_id, found.source_start + shift, found.identity
+            for found in _passages(target, source.tolist(), chain, covered, search):
+                covered[found.target_start : found.target_end] = True
+                yield found.target_start, found.target_end, source_id, found.source_start + shift, found.identity
+
+
+def _passages(
+    target: list[int], source: list[int], chain: list[Anchor], covered: np.ndarray, search: PassageSearch
+) -> Iterator[Alignment]:
+    """The long alignments of a chain, and then a closer search from each anchor that is still not ``covered``."""
+    for found in align(target, source, chain, search.min_identity):
+        if found.target_end - found.target_start >= search.min_words:
+            yield found
+    for anchor in chain:
+        if not covered[anchor.target : anchor.target + anchor.length].all():
+            if found := widest(target, source, anchor, search.min_words, search.min_identity):
+                yield found
 
 
 def _left_over(verbatim: list[list[int]], covered: np.ndarray) -> Iterator[tuple]:

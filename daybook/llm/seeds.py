@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from daybook.llm.chaining import ROUNDING
 from daybook.llm.vectors import mix, offsets_of, ranges, run_starts
 from daybook.llm.words import Words
 
 # A place in a text is its word number in the high half of a bigint, and its byte offset in the low half.
-SEED_SCHEMA = "seed bigint, doc_id bigint, place bigint, citable boolean"
 _BYTE_OFFSET = (1 << 32) - 1
 
 
@@ -21,24 +23,30 @@ _BYTE_OFFSET = (1 << 32) - 1
 class PassageSearch:
     """Passages have ``min_words`` or more, of which a share of ``min_identity`` needs no edit.
 
-    Any ``seed_words + window - 1`` words that two texts share hold a common seed. ``gap_cost`` is what a
-    chain pays for a skipped word, where a matched word earns 1.
+    ``gap_cost`` is what a chain pays for a skipped word, where a matched word earns 1.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 8
+    seed_words: int = 4
     gap_cost: float = 0.1
 
     def __post_init__(self) -> None:
-        if self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("a passage must be long enough to hold a window of seeds")
+        if self.min_seeds < 1 or self.seed_words * (1 - self.min_identity) >= 1 - ROUNDING:
+            raise ValueError("seeds must be short enough to fit between the edits of any passage")
 
     @property
+    def min_seeds(self) -> int:
+        """How many seeds any passage shares with its source, since an edit spoils ``seed_words`` at most."""
+        return min(
+            words + 1 - self.seed_words * (1 + math.floor(words * (1 - self.min_identity) + ROUNDING))
+            for words in range(self.min_words, 2 * self.min_words)
+        )
+
+    @cached_property
     def min_chain_words(self) -> int:
-        """What a chain must span to be aligned. Seeds miss a passage's ends, and edits cost more of them."""
-        return self.min_words // 3
+        """What a chain must span to be aligned: the least that so many seeds can."""
+        return self.min_seeds + self.seed_words - 1
 
 
 class Runs(NamedTuple):
@@ -58,19 +66,19 @@ class Runs(NamedTuple):
 
     @classmethod
     def of(cls, matches: pa.Array, seed_words: int) -> Runs:
-        """From one list of (``source_id``, ``place``, ``origin``) per row."""
-        source_id, place, origin = (field.to_numpy() for field in matches.flatten().flatten())
+        """From one list of (``source_id``, ``word``, ``origin``) per row."""
+        source_id, word, origin = (field.to_numpy() for field in matches.flatten().flatten())
         row = np.repeat(np.arange(len(matches)), matches.value_lengths().fill_null(0).to_numpy())
-        order = np.lexsort((place, (place >> 32) - (origin >> 32), source_id, row))
-        row, source_id, word, origin = row[order], source_id[order], place[order] >> 32, origin[order]
+        order = np.lexsort((word, word - (origin >> 32), source_id, row))
+        row, source_id, word, origin = row[order], source_id[order], word[order], origin[order]
         heads = run_starts(row, source_id, word - (origin >> 32), np.cumsum(np.diff(word, prepend=0) > seed_words))
         tails = heads + np.diff(heads, append=len(word)) - 1
         spans = (word[heads], origin[heads] >> 32, word[tails] - word[heads] + 1)
         return cls(row[heads], source_id[heads], *spans, origin[heads] & _BYTE_OFFSET, origin[tails] & _BYTE_OFFSET)
 
 
-def short_seeds(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
-    """The runs of ``seed_words`` whose hash is least in some window, so that equal text picks equal seeds.
+def short_seeds(batch: pa.RecordBatch, search: PassageSearch, part: int, parts: int) -> pa.RecordBatch:
+    """One ``part`` of the runs of ``seed_words``. Each run is a seed, since edits may leave a passage only a few.
 
     A seed's nth occurrence in a text is keyed to meet its nth in another, which keeps copies of repetitive
     text collinear. An occurrence far from the one before may begin a second copy of a passage, so it looks
@@ -78,7 +86,7 @@ def short_seeds(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     """
     words = Words(batch["text"])
     hashes, counts = words.windows(search.seed_words)
-    chosen = np.flatnonzero(_window_minima(hashes, counts, search.window)[1])
+    chosen = np.flatnonzero(hashes % parts == part)
     row, word = _rows_and_words(chosen, counts)
     occurrence, distance = _occurrences(hashes[chosen], row, word)
     again = np.flatnonzero((occurrence > 0) & (distance >= search.min_words))
@@ -97,10 +105,10 @@ def long_seeds(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     hashes, counts = words.windows(search.seed_words)
     owner, first = np.repeat(np.arange(len(counts)), counts), offsets_of(counts)
     row = np.repeat(np.arange(len(batch)), batch["matches"].value_lengths().to_numpy())
-    word = batch["matches"].flatten().field("place").to_numpy() >> 32
+    word = batch["matches"].flatten().field("word").to_numpy()
     matched = (first[row] + word)[word < counts[row]]
-    least = mix(_window_minima(hashes, counts, search.window)[0], owner)
-    is_shared = pc.is_in(least, pa.array(mix(hashes[matched], owner[matched]))).to_numpy(zero_copy_only=False)
+    owned = mix(hashes, owner)
+    is_shared = pc.is_in(owned, pa.array(owned[matched])).to_numpy(zero_copy_only=False)
 
     overhang = search.min_words - search.seed_words
     runs = Runs.of(batch["matches"], search.seed_words)
@@ -109,7 +117,7 @@ def long_seeds(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     settled[ranges(first[runs.row] + runs.word, np.maximum(runs.length - overhang, 0) * copied)] = True
 
     starts, unshared = ranges(first[:-1], np.maximum(counts - overhang, 0)), offsets_of(~is_shared)
-    doubtful = starts[(unshared[starts] == unshared[starts + overhang - search.window + 2]) & ~settled[starts]]
+    doubtful = starts[(unshared[starts] == unshared[starts + overhang + 1]) & ~settled[starts]]
     seeds = hashes[doubtful + overhang]
     for shift in range(0, overhang, search.seed_words):
         seeds = mix(seeds, hashes[doubtful + shift])
@@ -138,17 +146,3 @@ def _occurrences(hashes: np.ndarray, row: np.ndarray, word: np.ndarray) -> tuple
     occurrence[order] = np.arange(len(order)) - np.repeat(firsts, np.diff(firsts, append=len(order)))
     distance[order] = np.diff(word[order], prepend=0)
     return occurrence, distance
-
-
-def _window_minima(hashes: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The least of the ``window`` hashes of a text from each one on, and whether each is the least of any window."""
-    slots = ranges(offsets_of(counts + window)[:-1] + window, counts)
-    padded = np.full(len(hashes) + (len(counts) + 1) * window, np.iinfo(np.int64).max)
-    padded[slots] = hashes
-    least = padded.copy()
-    for shift in range(1, window):
-        np.minimum(least[:-shift], padded[shift:], out=least[:-shift])
-    greatest = least.copy()
-    for shift in range(1, window):
-        np.maximum(greatest[shift:], least[:-shift], out=greatest[shift:])
-    return least[slots], greatest[slots] == hashes

@@ -81,6 +81,36 @@ def test_edited_passages_are_aligned_and_new_text_between_copies_is_spared(spark
     assert places(far) == []
 
 
+def full_distance(left, right):
+    row = list(range(len(right) + 1))
+    for a in left:
+        before, row = row, [row[0] + 1]
+        for j, b in enumerate(right):
+            row.append(min(before[j] + (a != b), before[j + 1] + 1, row[j] + 1))
+    return row[-1]
+
+
+def test_every_copy_that_the_full_table_accepts_is_found(spark):
+    # Made-up passages, corrupted on purpose: at even steps, or by random changes, insertions and deletions.
+    chance, pairs = random.Random(0), []
+    for step in (5, 6, 8, 10):
+        for length in (51, 62, 99):
+            passage = prose(len(pairs), length)
+            pairs.append((passage, edited(passage, range(step - 1, length - 1, step))))
+    for _ in range(600):
+        copy = list(passage := prose(len(pairs), chance.randint(50, 100)))
+        count = len(passage) * chance.choice((10, 15, 20)) // 100
+        for place in sorted(chance.sample(range(1, len(passage) - 1), count), reverse=True):
+            copy[place : place + 1] = chance.choice([["new"], ["new"], [], ["new", copy[place]]])
+        pairs.append((passage, copy))
+    pairs = [(a, b) for a, b in pairs if len(b) >= 50 and 5 * full_distance(a, b) <= max(len(a), len(b))]
+    texts = [words for pair in pairs for words in pair]
+    found = found_in(spark, [prose(f"a{n}", 30) + words + prose(f"b{n}", 30) for n, words in enumerate(texts)])
+    assert len(pairs) > 500 and not any(row.passages for row in found[::2])
+    assert [row.doc_id for row in found[1::2] if {p.source_id for p in row.passages} != {row.doc_id - 1}] == []
+    assert sum(row.n_repeated_words for row in found) >= 0.95 * sum(len(copy) for _, copy in pairs)
+
+
 def test_hot_repetitive_and_very_long_passages(spark):
     hot, refrain, long = prose(1, 60), prose(2, 7) * 40, prose(3, 150_000)
     crowd = ([f"u{n}", *hot] for n in range(500))
