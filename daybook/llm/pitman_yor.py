@@ -34,8 +34,6 @@ BOUNDARY = 0
 # Text per shard. A task holds the word pairs of one shard in memory.
 SHARD_BYTES = 6 << 20
 
-_ROOT_SWEEPS = 3
-
 _WORD_COUNTS = "term tokens lone_opened lone_served"
 _REPEATED = "repeat_context repeat_word repeat_count"
 _USAGE = "asker used opened served"
@@ -93,14 +91,16 @@ def fit_pitman_yor(
     excess = summaries.selectExpr("shard", f"peak DIV {max(1, tokens // shards)} AS excess").where("excess > 0")
 
     gibbs = _Gibbs(TableSampler(discount), strength, chains, seed, shards, vocabulary)
-    usage = store(repeated.groupBy("shard").applyInArrow(lambda own: gibbs.first_usage(own), bundle_schema(_USAGE)))
+    first = repeated.groupBy("shard").applyInArrow(lambda own: gibbs.first_usage(own), bundle_schema(_USAGE))
+    usage = store(first.selectExpr("*", "binary(NULL) AS root_tables"))
+    served, root_tables = gibbs.root_totals(usage)[0], np.full(chains, vocabulary)
     for sweep in range(sweeps):
-        served = totals(_records(usage, "served"), chains, lambda used: used.served.reshape(-1, chains).sum(axis=0))
-        weights = gibbs.draw_weights(counts, usage, once + served, sweep)
+        weights = gibbs.draw_weights(counts, usage, once + served, root_tables, sweep)
         seated = store(gibbs.reseat(repeated, weights, sweep, keep_seating=sweep == sweeps - 1))
         discard(usage)
         usage = seated
-    words = store(gibbs.seat_root(counts, usage, sweeps))
+        served, root_tables = gibbs.root_totals(usage)
+    words = store(gibbs.seat_root(counts, usage, root_tables, sweeps))
     dishes = store(union_all([_records(counted, "lone"), _records(usage, "dish count tables")]))
     hot_shards = dict(excess.collect())
     discard(counted, counts, usage)
@@ -183,6 +183,9 @@ def _count_words(partial: DataFrame) -> DataFrame:
 class _Gibbs:
     """The steps of a sweep. Between them travels the *usage*: each shard's tables, summed by word.
 
+    The parent starts with one table a word. A draw depends on its last seating only through the total of tables,
+    so each shard's sum of ``root_tables`` travels with the usage to the next sweep.
+
     Every draw is made on records in sorted order, from a generator seeded by its sweep and shard.
     """
 
@@ -199,22 +202,33 @@ class _Gibbs:
         tables = np.ceil(pairs.count**self.sampler.discount).astype(np.int64)
         return self._usage(bundles["shard"][0].as_py(), pairs, np.tile(tables[:, None], self.chains))
 
-    def draw_weights(self, counts: DataFrame, usage: DataFrame, root_customers: np.ndarray, sweep: int) -> DataFrame:
+    def root_totals(self, usage: DataFrame) -> np.ndarray:
+        """Over all shards, for each chain: the parent's customers from repeated pairs, and the parent's tables."""
+
+        def measure(own: SimpleNamespace) -> np.ndarray:
+            return np.concatenate([each.reshape(-1, self.chains).sum(axis=0) for each in (own.served, own.root_tables)])
+
+        return totals(_records(usage, "served root_tables"), 2 * self.chains, measure).reshape(2, -1)
+
+    def draw_weights(
+        self, counts: DataFrame, usage: DataFrame, root_customers: np.ndarray, root_tables: np.ndarray, sweep: int
+    ) -> DataFrame:
         """Tell each shard, for its words: the worth of a new table in the ``restaurant``, and the ``parent`` share."""
-        discount = self.sampler.discount
+        discount, new_table = self.sampler.discount, self._new_root_table(root_tables)
 
         def draw(key: tuple, own: pa.Table, reported: pa.Table) -> pa.Table:
             random, usage = self._random(sweep, 0, key), unbundle(reported)
-            words, rows, new_table = self._seated_words(unbundle(own), usage, random)
+            words, rows = self._seated_words(unbundle(own), usage, new_table, random)
             used = np.bincount(rows, minlength=len(words.term)) > 0
             restaurant = discount * random.gamma(self.strength / discount + words.opened[used])
             parent = random.gamma(words.served[used] - discount * words.root_tables[used]) + new_table
             weights = {"restaurant": restaurant, "parent": parent / (self.strength + root_customers)}
             rows = (np.cumsum(used) - 1)[rows]
             told = {name: values.astype(np.float32).take(rows, axis=0) for name, values in weights.items()}
-            return bundle(usage.asker, term=usage.used, **told)
+            root = bundle(key[0].as_py(), root_tables=words.root_tables.sum(axis=0, keepdims=True))
+            return pa.concat_tables([bundle(usage.asker, term=usage.used, **told), root], promote_options="default")
 
-        return self._by_word(counts, usage).applyInArrow(draw, bundle_schema("term restaurant parent"))
+        return self._by_word(counts, usage).applyInArrow(draw, bundle_schema("term restaurant parent root_tables"))
 
     def reseat(self, repeated: DataFrame, weights: DataFrame, sweep: int, keep_seating: bool) -> DataFrame:
         """Draw the tables of every repeated pair. Gives the new usage, and on request the seating in further rows."""
@@ -228,39 +242,37 @@ class _Gibbs:
             kept = slice(None if keep_seating else 0)
             dishes = mix(pairs.term[pairs.context[kept]], pairs.term[pairs.word[kept]])
             seating = bundle(shard, dish=dishes, count=pairs.count[kept], tables=tables[kept])
-            return pa.concat_tables([self._usage(shard, pairs, tables), seating], promote_options="default")
+            root = bundle(shard, root_tables=weights.root_tables.reshape(-1, self.chains))
+            return pa.concat_tables([self._usage(shard, pairs, tables), seating, root], promote_options="default")
 
         together = repeated.groupBy("shard").cogroup(weights.groupBy("shard"))
-        return together.applyInArrow(draw, bundle_schema(f"{_USAGE} dish count tables"))
+        return together.applyInArrow(draw, bundle_schema(f"{_USAGE} dish count tables root_tables"))
 
-    def seat_root(self, counts: DataFrame, usage: DataFrame, sweep: int) -> DataFrame:
+    def seat_root(self, counts: DataFrame, usage: DataFrame, root_tables: np.ndarray, sweep: int) -> DataFrame:
         """The model's table of words."""
+        new_table = self._new_root_table(root_tables)
 
         def draw(key: tuple, own: pa.Table, reported: pa.Table) -> pa.Table:
-            words, _, _ = self._seated_words(unbundle(own), unbundle(reported), self._random(sweep, 0, key))
+            words, _ = self._seated_words(unbundle(own), unbundle(reported), new_table, self._random(sweep, 0, key))
             return bundle(key[0].as_py(), **vars(words))
 
         return self._by_word(counts, usage).applyInArrow(draw, bundle_schema("term tokens opened served root_tables"))
 
-    def _seated_words(
-        self, counts: SimpleNamespace, usage: SimpleNamespace, random: np.random.Generator
-    ) -> tuple[SimpleNamespace, np.ndarray, np.ndarray]:
-        """A shard's words with the parent's tables drawn anew, each usage's row in them, and a new table's worth.
+    def _new_root_table(self, root_tables: np.ndarray) -> np.ndarray:
+        """What a new table in the parent is worth, given its tables for all words."""
+        return (self.strength + self.sampler.discount * root_tables) / (self.vocabulary + 1)
 
-        That worth depends on the parent's tables per word. Words are dealt by hash, so the shard's own mean
-        stands for the corpus's.
-        """
+    def _seated_words(
+        self, counts: SimpleNamespace, usage: SimpleNamespace, new_table: np.ndarray, random: np.random.Generator
+    ) -> tuple[SimpleNamespace, np.ndarray]:
+        """A shard's words with the parent's tables drawn anew, and each usage's row in them."""
         order = np.argsort(counts.term)
         rows = rows_of(counts.term[order], usage.used)
         opened = sums(rows, usage.opened.reshape(-1, self.chains), len(order)) + counts.lone_opened[order, None]
         served = sums(rows, usage.served.reshape(-1, self.chains), len(order)) + counts.lone_served[order, None]
-        root_tables = np.ones_like(served)
-        for _ in range(_ROOT_SWEEPS):
-            all_tables = root_tables.mean(axis=0) * self.vocabulary
-            new_table = (self.strength + self.sampler.discount * all_tables) / (self.vocabulary + 1)
-            root_tables = self.sampler.draw_alike(served, new_table, random)
+        root_tables = self.sampler.draw_alike(served, new_table, random)
         words = {"term": counts.term[order], "tokens": counts.tokens[order], "opened": opened, "served": served}
-        return SimpleNamespace(**words, root_tables=root_tables), rows, new_table
+        return SimpleNamespace(**words, root_tables=root_tables), rows
 
     def _usage(self, shard: int, pairs: SimpleNamespace, tables: np.ndarray) -> pa.Table:
         opened, served = (sums(side, tables, len(pairs.term)) for side in (pairs.context, pairs.word))

@@ -96,6 +96,19 @@ def test_predictions_agree_with_seating_one_customer_at_a_time(spark):
     assert [score for _, score in rows(scored, "doc_id", "score")] == pytest.approx(expected, rel=0.03)
 
 
+def test_the_parent_carries_its_tables_of_all_shards_from_sweep_to_sweep(spark):
+    text = " ".join(f"w{a} " + " ".join(f"w{a} w{b}" for b in range(a + 1, 30)) for a in range(30))
+    assert len(set(pairs_of(text))) == len(pairs_of(text))
+    served = np.tile(np.array([*Counter(word for _, word in pairs_of(text)).values()])[:, None], 400)
+    sampler, chance, tables = TableSampler(0.6), np.random.default_rng(1), np.ones_like(served)
+    for _ in range(6):
+        tables = sampler.draw_alike(served, (2.0 + 0.6 * tables.sum(axis=0)) / (len(served) + 1), chance)
+
+    model = fit_pitman_yor(documents(spark, [(1, text)]), 0.6, 2.0, chains=40, sweeps=5, shard_bytes=400)
+    assert model.shards > 5
+    assert model.root_tables.mean() == pytest.approx(tables.sum(axis=0).mean(), rel=0.05)
+
+
 def test_pairs_seen_once_give_the_closed_form(spark):
     model = fit_pitman_yor(documents(spark, [(1, "a b")]), discount=0.5, strength=1.0, sweeps=1)
     known, unknown = (0.5 + 2.5 / 4) / 4, 2.5 / 4 / 4
