@@ -93,6 +93,26 @@ def chains(anchors: Sequence[Anchor], gap_cost: float) -> Iterator[list[int]]:
             yield chain[::-1]
 
 
+def passages_along(
+    target: list[int], source: list[int], chain: list[Anchor], covered: np.ndarray, min_words: int, min_identity: float
+) -> Iterator[Alignment]:
+    """A chain's long alignments, and then a closer search from each anchor that they leave out.
+
+    Their words are marked as ``covered``, and a chain or anchor that is covered already is skipped.
+    """
+    if covered[chain[0].target : chain[-1].target + chain[-1].weight].all():
+        return
+    for found in align(target, source, chain, min_identity):
+        if found.target_end - found.target_start >= min_words:
+            covered[found.target_start : found.target_end] = True
+            yield found
+    for anchor in chain:
+        if not covered[anchor.target : anchor.target + anchor.length].all():
+            if found := widest(target, source, anchor, min_words, min_identity):
+                covered[found.target_start : found.target_end] = True
+                yield found
+
+
 def align(target: list[int], source: list[int], chain: Sequence[Anchor], min_identity: float) -> Iterator[Alignment]:
     """Align the words along a chain: edit distance between anchors, and outwards while the texts agree.
 

@@ -5,7 +5,8 @@ that a million documents share at a million matches. A document's matches with e
 stretch of the source under each chain is fetched, and the two are aligned word by word.
 
 The seeds of a passage may all have occurred earlier still, in quotes too short to count. A second join on
-seeds of a whole passage's length settles those few cases, so no exact repeat is missed.
+seeds of a whole passage's length settles those few cases, so no exact repeat is missed. For edited repeats,
+the documents that piece such quotes together are compared with each other; see ``patchwork``.
 
 Words are what lies between ASCII white space, with A-Z lower-cased.
 """
@@ -22,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from daybook.llm.bundles import bundle, bundle_schema, grouped, shard_of, unbundle
-from daybook.llm.chaining import MAX_GAP_EDITS, Alignment, Anchor, align, chains, widest
+from daybook.llm.chaining import MAX_GAP_EDITS, Anchor, chains, passages_along
 from daybook.llm.corpus import discard, store, texts_of, without
+from daybook.llm.patchwork import FOUND, PATCH, patches, shared_passages
 from daybook.llm.seeds import PassageSearch, Runs, long_seeds, short_seeds
 from daybook.llm.vectors import mix, offsets_of, run_starts, slice_bounds, text_slices
 from daybook.llm.words import Words, merged_spans
@@ -76,8 +78,10 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     matched = _matches(texts, seeders, shards, with_own=True)
     verbatim = _matches(lookup(texts, matched, ["doc_id"], "inner"), [partial(long_seeds, search=search)], shards)
     chained = store(matched.mapInArrow(lambda batches: _chains(batches, search), from_arrow_schema(_CHAIN)))
-    evidence = store(_with_excerpts(chained, texts).join(verbatim, "doc_id", "full"))
-    discard(matched, verbatim, chained)
+    discard(matched)
+    pieced = store(_pieced_together(chained, texts, search))
+    evidence = store(_with_excerpts(chained, texts).join(verbatim, "doc_id", "full").join(pieced, "doc_id", "left"))
+    discard(verbatim, chained, pieced)
 
     targets = project(docs, doc_id="bigint(doc_id)", text="string(text)")
     return lookup(targets, evidence, ["doc_id"]).mapInArrow(
@@ -160,6 +164,16 @@ def _chain_rows(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict]:
                 }
 
 
+def _pieced_together(chained: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each document's ``pieced`` passages, whose sources hold the same earlier quotes as it does."""
+    by_document = summarize(chained, ["doc_id"], chains="collect_list(struct(source_id, anchors))")
+    filed = lookup(texts, by_document, ["doc_id"], "inner").mapInArrow(
+        lambda batches: (patches(batch, search) for batch in text_slices(batches)), from_arrow_schema(PATCH)
+    )
+    found = filed.groupBy("quoted_id").applyInArrow(lambda own: shared_passages(own, search), from_arrow_schema(FOUND))
+    return summarize(found, ["doc_id"], pieced=f"collect_set(struct({', '.join(FOUND.names[1:])}))")
+
+
 def _with_excerpts(chained: DataFrame, texts: DataFrame) -> DataFrame:
     """Each document's ``chains``, each with an ``excerpt`` of its source whose first anchor starts at byte ``lead``."""
     cited = chained.select("source_id").distinct()
@@ -195,7 +209,8 @@ def _cleaned(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
         covered = np.zeros(len(target), bool)
         found = list(_aligned(target, all_chains[first_chain[row] : first_chain[row + 1]], covered, search))
         found += _left_over(verbatim[first_run[row] : first_run[row + 1]].tolist(), covered)
-        if found := sorted(found):
+        found += _adding_words(batch["pieced"][row].as_py() or [], covered)
+        if found := list(_outermost(found)):
             spans = np.array([passage[:2] for passage in found])
             passages[row] = [(*at, *passage) for at, passage in zip(words.character_spans(row, spans).tolist(), found)]
             repeated[row] = covered.sum()
@@ -214,24 +229,26 @@ def _aligned(target: list[int], own_chains: list[tuple], covered: np.ndarray, se
     for source_id, anchors, lead_words, source in sorted(own_chains, key=precedence):
         shift = anchors[0][1] - lead_words
         chain = [Anchor(start, origin - shift, length, weight) for start, origin, length, weight in anchors]
-        head, tail = chain[0], chain[-1]
-        if not covered[head.target : tail.target + tail.weight].all():
-            for found in _passages(target, source.tolist(), chain, covered, search):
-                covered[found.target_start : found.target_end] = True
-                yield found.target_start, found.target_end, source_id, found.source_start + shift, found.identity
-
-
-def _passages(
-    target: list[int], source: list[int], chain: list[Anchor], covered: np.ndarray, search: PassageSearch
-) -> Iterator[Alignment]:
-    """The long alignments of a chain, and then a closer search from each anchor that is still not ``covered``."""
-    for found in align(target, source, chain, search.min_identity):
-        if found.target_end - found.target_start >= search.min_words:
-            yield found
-    for anchor in chain:
-        if not covered[anchor.target : anchor.target + anchor.length].all():
-            if found := widest(target, source, anchor, search.min_words, search.min_identity):
-                yield found
+        for found in passages_along(target, source.tolist(), chain, covered, search.min_words, search.min_identity):
+            yield found.target_start, found.target_end, source_id, found.source_start + shift, found.identity
+
+
+def _adding_words(pieced: list[dict], covered: np.ndarray) -> Iterator[tuple]:
+    """Those of the passages that cover further words, the longest first."""
+    passages = (tuple(passage.values()) for passage in pieced)
+    for start, end, *source in sorted(passages, key=lambda passage: (passage[0] - passage[1], passage)):
+        if not covered[start:end].all():
+            covered[start:end] = True
+            yield start, end, *source
+
+
+def _outermost(passages: list[tuple]) -> Iterator[tuple]:
+    """The passages in order, without those that lie within another."""
+    reach = 0
+    for passage in sorted(passages, key=lambda passage: (passage[0], -passage[1])):
+        if passage[1] > reach:
+            reach = passage[1]
+            yield passage
 
 
 def _left_over(verbatim: list[list[int]], covered: np.ndarray) -> Iterator[tuple]:

@@ -124,6 +124,24 @@ def test_a_passage_whose_parts_came_earlier_in_shorter_quotes_is_found(spark):
     assert [places(row) for row in found] == [[], [], [], [(1, 61, 2, 1)]]
 
 
+def test_an_edited_passage_whose_parts_came_earlier_in_shorter_quotes_is_found(spark):
+    # A made-up passage, with one word corrupted on purpose.
+    passage = prose(1, 60)
+    found = found_in(spark, [passage[:40], passage[20:], passage, edited(passage, {30})])
+    assert [places(row) for row in found] == [[], [], [], [(0, 60, 2, 0)]]
+    assert found[3].passages[0].identity == 1 - 1 / 60
+
+
+def test_edited_passages_are_found_behind_other_patchworks_of_their_parts(spark):
+    # Made-up passages, corrupted on purpose. The decoys hold two of the three lines each.
+    a, b, c, other = (prose(seed, 20) for seed in range(4))
+    nearly_quoted = prose(5, 52)
+    earlier = [a, b, c, other, a + b + other, other + b + c, nearly_quoted[:48], nearly_quoted, a + b + c]
+    crowd = [edited(a + b + c, {5 + n % 50}, n) for n in range(200)]
+    found = found_in(spark, [*earlier, edited(nearly_quoted, {25}), *crowd])
+    assert [places(row) for row in found] == [[]] * 9 + [[(0, 52, 7, 0)]] + [[(0, 60, 8, 0)]] * 200
+
+
 def test_job_covers_every_exact_repeat_and_claims_nothing_false(spark, sample):
     words = {doc: split(text) for doc, text in sample_texts(sample("odd")).items()}
     first_seen = {}
