@@ -16,6 +16,9 @@ MAX_GAP_EDITS = 20
 # An extension gives up after this many edits without gain.
 _PATIENCE = 5
 
+# The reach of a diagonal that no edit has led to yet. One step on from it is still before the first word.
+_UNREACHED = -2
+
 # Keeps a share that is right at a threshold on its side of it.
 ROUNDING = 1e-9
 
@@ -155,14 +158,14 @@ def widest(
         return None
     limit = math.ceil(min(longest / min_identity, reach) * (1 - min_identity))
     ends = _matched_ends(*after, limit)
-    candidates = (
-        Alignment(t - t_back, t + t_on, s - s_back, s + s_on, edits + more)
-        for t_back, s_back, edits in _matched_ends(*before, limit)
-        for t_on, s_on, more in ends
-        if t_back + t_on >= min_words
-    )
-    passages = (found for found in candidates if found.identity >= min_identity)
-    return max(passages, key=lambda own: (own.target_end - own.target_start - own.edits, -own.edits), default=None)
+    best, best_score = None, (-math.inf, 0)
+    for t_back, s_back, earlier in _matched_ends(*before, limit):
+        for t_on, s_on, later in ends:
+            words, edits = t_back + t_on, earlier + later
+            if words >= min_words and (score := (words - edits, -edits)) > best_score:
+                if 1 - edits / max(words, s_back + s_on) >= min_identity:
+                    best, best_score = Alignment(t - t_back, t + t_on, s - s_back, s + s_on, edits), score
+    return best
 
 
 def edit_distance(left: list[int], right: list[int], limit: int) -> int:
@@ -212,29 +215,38 @@ def _extended(core: Alignment, target: list[int], source: list[int], min_identit
 
 def _extension(left: list[int], right: list[int], min_identity: float) -> tuple[int, int, int]:
     """How many leading words of each side to take, and with how many edits, so that each edit is paid for."""
-    best, best_score = (0, 0, 0), -math.inf
+    best, best_score, gain = (0, 0, 0), -math.inf, 1 - min_identity
+    most = gain * min(len(left), len(right))
     for edits, front in enumerate(_wavefronts(left, right)):
         for shift, reach in front.items():
-            if (score := (1 - min_identity) * min(reach, reach + shift) - edits) > best_score:
+            if (score := gain * (reach + shift if shift < 0 else reach) - edits) > best_score:
                 best, best_score = (reach, reach + shift, edits), score
-        if edits - best[2] >= _PATIENCE:
+        if edits - best[2] >= _PATIENCE or most - (edits + 1) <= best_score:
             break
     return best
 
 
 def _wavefronts(left: list[int], right: list[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits: how far into ``left`` each diagonal reaches (Ukkonen, 1985)."""
-    front = {0: 0}
+    rows, columns = len(left), len(right)
+    ends, before, low, high = {0: min(rows, columns)}, {-1: _UNREACHED, 0: -1, 1: _UNREACHED}, 0, 0
     while True:
-        for shift, reach in front.items():
-            end = min(len(left), len(right) - shift)
-            while reach < end and left[reach] == right[reach + shift]:
+        front = {}
+        for shift, end in ends.items():
+            if (reach := before[shift]) < end:
                 reach += 1
+                if reach < (step := before[shift - 1]) <= end:
+                    reach = step
+                if reach <= (step := before[shift + 1]) < end:
+                    reach = step + 1
+                while reach < end and left[reach] == right[reach + shift]:
+                    reach += 1
             front[shift] = reach
         yield front
-        following = dict(front)
-        for shift, reach in front.items():
-            for diagonal, step in ((shift, reach + 1), (shift + 1, reach), (shift - 1, reach + 1)):
-                if following.get(diagonal, -1) < step <= min(len(left), len(right) - diagonal):
-                    following[diagonal] = step
-        front = following
+        before.update(front)
+        if front[high] + high < columns:
+            high += 1
+            ends[high], before[high + 1] = min(rows, columns - high), _UNREACHED
+        if front[low] < rows:
+            low -= 1
+            ends[low], before[low - 1] = min(rows, columns - low), _UNREACHED

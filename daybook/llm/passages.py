@@ -79,7 +79,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     verbatim = _matches(lookup(texts, matched, ["doc_id"], "inner"), [partial(long_seeds, search=search)], shards)
     chained = store(matched.mapInArrow(lambda batches: _chains(batches, search), from_arrow_schema(_CHAIN)))
     discard(matched)
-    pieced = store(_pieced_together(chained, texts, search))
+    pieced = store(_pieced_together(chained, texts, search, shards))
     evidence = store(_with_excerpts(chained, texts).join(verbatim, "doc_id", "full").join(pieced, "doc_id", "left"))
     discard(verbatim, chained, pieced)
 
@@ -164,13 +164,15 @@ def _chain_rows(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[dict]:
                 }
 
 
-def _pieced_together(chained: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+def _pieced_together(chained: DataFrame, texts: DataFrame, search: PassageSearch, shards: int) -> DataFrame:
     """Each document's ``pieced`` passages, whose sources hold the same earlier quotes as it does."""
     by_document = summarize(chained, ["doc_id"], chains="collect_list(struct(source_id, anchors))")
     filed = lookup(texts, by_document, ["doc_id"], "inner").mapInArrow(
         lambda batches: (patches(batch, search) for batch in text_slices(batches)), from_arrow_schema(PATCH)
     )
-    found = filed.groupBy("quoted_id").applyInArrow(lambda own: shared_passages(own, search), from_arrow_schema(FOUND))
+    # Patches are small but slow to compare, so Spark would give them too few tasks by their size.
+    dealt = filed.repartition(shards, "quoted_id")
+    found = dealt.groupBy("quoted_id").applyInArrow(lambda own: shared_passages(own, search), from_arrow_schema(FOUND))
     return summarize(found, ["doc_id"], pieced=f"collect_set(struct({', '.join(FOUND.names[1:])}))")
 
 

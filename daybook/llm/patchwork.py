@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 
 from daybook.llm.chaining import MAX_GAP_EDITS, ROUNDING, Anchor, chains, passages_along
 from daybook.llm.seeds import PassageSearch
-from daybook.llm.vectors import mix, run_starts
+from daybook.llm.vectors import mix, offsets_of, ranges, run_starts
 from daybook.llm.words import Words, merged_spans
 
 PATCH = pa.schema(
@@ -65,37 +65,43 @@ def patches(batch: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
 def shared_passages(filed: pa.Table, search: PassageSearch) -> pa.Table:
     """The passages among one source's patches. Each is aligned with earlier ones until its chain is covered."""
     own = sorted({_Patch(**row) for row in filed.to_pylist()})
+    if own[0].doc_id == own[-1].doc_id:
+        return FOUND.empty_table()
     doc_ids, words = [patch.doc_id for patch in own], [np.frombuffer(patch.words, np.int64) for patch in own]
-    seeds = [_seeds(text, search.seed_words) for text in words]
+    joined, overhang = _seeds(np.concatenate(words), search.seed_words), search.seed_words - 1
+    seeds = [joined[start : max(start, end - overhang)] for start, end in pairwise(offsets_of(list(map(len, words))))]
     order = np.argsort(listed := np.concatenate(seeds), kind="stable")
-    listed, holders = listed[order], np.repeat(np.arange(len(own)), list(map(len, seeds)))[order]
+    listed, holders = listed[order], np.repeat(np.arange(len(own)), list(map(len, seeds)))[order].data
     found = []
     for patch, text, own_seeds in zip(own, words, seeds):
-        if patch.start == patch.end:
+        if patch.start == patch.end or not (earlier := bisect_left(doc_ids, patch.doc_id)):
             continue
-        wanted = np.unique(own_seeds[patch.stretch_start : patch.stretch_end])
+        wanted = np.fromiter(set(own_seeds[patch.stretch_start : patch.stretch_end].tolist()), np.int64)
         bounds = zip(*(listed.searchsorted(wanted, side).tolist() for side in ("left", "right")))
-        held = [holders.data[start:end] for start, end in bounds if end - start > 1]
+        held = [holders[start:end] for start, end in bounds if holders[start] < earlier]
         target, covered = text.tolist(), np.zeros(len(text), bool)
-        sought = covered[patch.start : patch.end]
-        for other in _candidates(held, bisect_left(doc_ids, patch.doc_id)):
-            if not _may_align(text, words[other], search):
+        sought, is_settled = covered[patch.start : patch.end], False
+        for other in _candidates(held, earlier):
+            if not _may_align(target, source := words[other].tolist(), search):
                 continue
-            anchors, source = _anchors(own_seeds, seeds[other], search.seed_words), words[other].tolist()
-            if len(anchors) > _FEW_ANCHORS:
-                if not (_within_reach(text, words[other], search)[patch.start : patch.end] & ~sought).any():
+            table = _anchors(own_seeds, seeds[other], search.seed_words)
+            if len(table) > _FEW_ANCHORS:
+                if not _within_reach(text, words[other], patch.start + np.flatnonzero(~sought), search):
                     continue
+            anchors = list(map(Anchor._make, table.tolist()))
             for indexes in chains(anchors, search.gap_cost):
                 chain = [anchors[index] for index in indexes]
-                if chain[-1].target + chain[-1].weight - chain[0].target < search.min_chain_words or sought.all():
+                if chain[-1].target + chain[-1].weight - chain[0].target < search.min_chain_words:
                     continue
                 for passage in passages_along(target, source, chain, covered, search.min_words, search.min_identity):
                     span = patch.offset + passage.target_start, patch.offset + passage.target_end
                     origin = doc_ids[other], own[other].offset + passage.source_start
                     found.append(dict(zip(FOUND.names, (patch.doc_id, *span, *origin, passage.identity))))
-                    if sought.all():
+                    if is_settled := sought.all():
                         break
-            if sought.all():
+                if is_settled:
+                    break
+            if is_settled:
                 break
     return pa.Table.from_pylist(found, FOUND)
 
@@ -133,27 +139,29 @@ def _doubtful(own_chains: list[dict], search: PassageSearch) -> Iterator[tuple[i
 def _candidates(held: list[memoryview], end: int) -> Iterator[int]:
     """Given each seed's holders in order, those before ``end`` whose seeds no one earlier holder has all of.
 
-    So a crowd that holds the same seeds is tried once, through its first member.
+    So a crowd that holds the same seeds is tried once, through its first member. Each seed must also have a holder
+    from ``end`` on, as it has in the patch that seeks a source.
     """
     candidate, lacking = 0, [held]
-    while candidate < end:
-        following = max(min((_next(holders, candidate, end) for holders in own), default=end) for own in lacking)
-        if following == candidate:
+    while lacking[0] and candidate < end:
+        for own in lacking:
+            if (following := min([holders[bisect_left(holders, candidate)] for holders in own])) > candidate:
+                candidate = following
+                break
+        else:
             yield candidate
-            lacking.append([holders for holders in held if _next(holders, candidate, end) != candidate])
-            following += 1
-        candidate = following
-
-
-def _next(holders: memoryview, least: int, default: int) -> int:
-    return holders[index] if (index := bisect_left(holders, least)) < len(holders) else default
+            lacking.insert(0, [holders for holders in held if holders[bisect_left(holders, candidate)] > candidate])
+            candidate += 1
 
 
-def _may_align(target: np.ndarray, source: np.ndarray, search: PassageSearch) -> bool:
+def _may_align(target: list[int], source: list[int], search: PassageSearch) -> bool:
     """Whether each text has a stretch of a passage's length that begins, ends and abounds in the other's words."""
     share = search.min_identity
     for own, other, least in ((target, source, search.min_words), (source, target, search.min_words * share)):
-        places = np.flatnonzero(np.fromiter(map(set(other.tolist()).__contains__, own.tolist()), bool))
+        is_known = bytes(map(set(other).__contains__, own))
+        if is_known.count(1) < math.floor(least * share):
+            return False
+        (places,) = np.frombuffer(is_known, bool).nonzero()
         surplus = np.arange(len(places)) - share * places
         best = np.append(np.maximum.accumulate(surplus[::-1])[::-1], -np.inf)
         if not (best[places.searchsorted(places + least - 1 - ROUNDING)] - surplus >= share - 1 - ROUNDING).any():
@@ -161,25 +169,69 @@ def _may_align(target: np.ndarray, source: np.ndarray, search: PassageSearch) ->
     return True
 
 
-def _within_reach(target: np.ndarray, source: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """Which words may lie in a passage, by the edit distances from every start. Long texts are not ruled out."""
+def _within_reach(target: np.ndarray, source: np.ndarray, sought: np.ndarray, search: PassageSearch) -> bool:
+    """Whether one of the ``sought`` words may lie in a passage. Long texts are not ruled out.
+
+    Such a stretch begins and ends on a match, and has few enough edits. Counting words rules most stretches out,
+    and one diagonal proves most of the others, so few texts need the edit distances from every start.
+    """
     if max(len(target), len(source)) > 5 * search.min_words:
-        return np.ones(len(target), bool)
-    equal, reached = target[:, None] == source, np.zeros(len(target), bool)
-    starts, steps = np.flatnonzero(equal.any(axis=1)), np.arange(len(source) + 1, dtype=np.int16)[:, None]
-    table = np.full((len(source) + 1, len(starts)), len(target), np.int16)
-    for word in range(starts[0], starts[-1] + 1):
-        begun, long = starts.searchsorted([word, word - search.min_words + 1], "right")
-        own = table[:, :begun]
-        own[:-1][equal[word], -1] = 0
-        if long and starts[begun - 1] == word:
-            allowed = (word + 1 - starts[:long]) * (1 / search.min_identity - 1) + ROUNDING
-            if (fits := own[:-1][equal[word], :long].min(axis=0) <= allowed).any():
-                reached[starts[fits.argmax()] : word + 1] = True
-        own[1:] = np.minimum(own[:-1] + ~equal[word, :, None], own[1:] + 1)
-        own[0] += 1
-        own[:] = np.minimum.accumulate(own - steps) + steps
-    return reached
+        return True
+    equal = target[:, None] == source
+    supply = equal.sum(axis=1)
+    (known,) = supply.nonzero()
+    starts = known[known <= min(sought[-1], known[-1] + 1 - search.min_words)]
+    ends = known[known >= max(sought[0], known[0] - 1 + search.min_words)]
+    least_ends = np.maximum(sought[sought.searchsorted(starts)], starts + search.min_words - 1)
+    allowed = ((ends + 1 - starts[:, None]) * (1 / search.min_identity - 1) + ROUNDING).astype(np.int16)
+    allowed[(ends < least_ends[:, None]) | (_surplus_words(target, supply, starts)[:, ends] > allowed)] = -1
+    if not (is_open := allowed >= 0).any():
+        return False
+    rows, columns = is_open.any(axis=1), is_open.any(axis=0)
+    stretches = starts[rows], ends[columns], allowed[rows][:, columns]
+    return _fits_a_diagonal(equal, *stretches) or _fits_with_gaps(equal, *stretches)
+
+
+def _surplus_words(target: np.ndarray, supply: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """From each start through each word, how many words occur more often than their ``supply`` in the source."""
+    order = np.argsort(target, kind="stable")
+    back = np.arange(len(order)) - supply[order]
+    earlier, exhausted_from = order[np.maximum(back, 0)], np.empty_like(order)
+    exhausted_from[order] = np.where((back >= 0) & (target[earlier] == target[order]), earlier, -1)
+    return (exhausted_from >= starts[:, None]).cumsum(axis=1, dtype=np.int16)
+
+
+def _fits_a_diagonal(equal: np.ndarray, starts: np.ndarray, ends: np.ndarray, allowed: np.ndarray) -> bool:
+    """Whether the shortest stretch from some start keeps within its ``allowed`` edits by changing words alone."""
+    own, shortest = equal[starts[0] : ends[-1] + 1], (allowed >= 0).argmax(axis=1)
+    length, width = own.shape
+    padded = np.zeros(length * (length + width + 1), bool)
+    padded[:-length].reshape(length, -1)[:, length:] = own
+    diagonals = padded.reshape(length, -1)
+    matches, first, last = diagonals.cumsum(axis=0, dtype=np.int16), starts - starts[0], ends[shortest] - starts[0]
+    needed = last - first - allowed[np.arange(len(starts)), shortest]
+    return (diagonals[first] & diagonals[last] & (matches[last] - matches[first] >= needed[:, None])).any()
+
+
+def _fits_with_gaps(equal: np.ndarray, starts: np.ndarray, ends: np.ndarray, allowed: np.ndarray) -> bool:
+    """Whether the edit distance from some start to some end is as ``allowed``.
+
+    The table holds, for each source position and start, the words passed in both texts less the edits. A match
+    gains two, a changed word one, and a gap nothing.
+    """
+    places, gains = np.arange(equal.shape[1], dtype=np.int16), equal[:, :, None] + np.int16(1)
+    table = np.full((len(places) + 1, len(starts)), np.iinfo(np.int16).min // 2, np.int16)
+    begins, closes = ({word: index for index, word in enumerate(own.tolist())} for own in (starts, ends))
+    for word in range(starts[0], ends[-1] + 1):
+        matched = places[equal[word]]
+        if word in begins:
+            table[matched, begins[word]] = word + matched
+            own = table[:, : begins[word] + 1]
+        if word in closes and (table[matched] + allowed[:, closes[word]] >= word + matched[:, None]).any():
+            return True
+        np.maximum(own[:-1] + gains[word], own[1:], out=own[1:])
+        np.maximum.accumulate(own, out=own)
+    return False
 
 
 def _seeds(words: np.ndarray, width: int) -> np.ndarray:
@@ -189,14 +241,13 @@ def _seeds(words: np.ndarray, width: int) -> np.ndarray:
     return seeds
 
 
-def _anchors(target: np.ndarray, source: np.ndarray, width: int) -> list[Anchor]:
-    """Each run of equal seeds on one diagonal."""
-    places = defaultdict(list)
-    for place, seed in enumerate(source.tolist()):
-        places[seed].append(place)
-    equal = sorted((origin - word, word) for word, seed in enumerate(target.tolist()) for origin in places[seed])
-    shift, word = np.array(equal).T
-    heads = run_starts(shift, word - np.arange(len(word)))
-    lengths = np.diff(heads, append=len(word))
-    table = np.column_stack([word[heads], (word + shift)[heads], lengths, lengths + width - 1])
-    return [Anchor(*row) for row in table.tolist()]
+def _anchors(target: np.ndarray, source: np.ndarray, width: int) -> np.ndarray:
+    """A row of ``Anchor`` fields for each run of equal seeds on one diagonal."""
+    order = source.argsort()
+    first, beyond = (source[order].searchsorted(target, side) for side in ("left", "right"))
+    word = np.repeat(np.arange(len(target)), beyond - first)
+    # With the diagonal in the high half and the word in the low half, a run is consecutive numbers.
+    equal = np.sort(order[ranges(first, beyond - first)] - word << 32 | word)
+    heads = run_starts(equal - np.arange(len(equal)))
+    (shift, word), lengths = np.divmod(equal[heads], 1 << 32), np.append(heads[1:], len(equal)) - heads
+    return np.array([word, word + shift, lengths, lengths + width - 1]).T

@@ -1,13 +1,16 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from daybook.llm import patchwork
 from daybook.llm.chaining import Anchor, chains, edit_distance
 from daybook.llm.jobs import repeated_passages
 from daybook.llm.passages import remove_repeated_passages
+from daybook.llm.seeds import PassageSearch
 from tests.llm.support import ODD_ROWS, documents, edited, prose, sample_texts, split
 from tests.support import rows
 
@@ -142,6 +145,25 @@ def test_edited_passages_are_found_behind_other_patchworks_of_their_parts(spark)
     assert [places(row) for row in found] == [[]] * 9 + [[(0, 52, 7, 0)]] + [[(0, 60, 8, 0)]] * 200
 
 
+def test_a_word_is_within_reach_exactly_if_some_stretch_around_it_has_few_edits():
+    chance, search, verdicts = random.Random(3), PassageSearch(min_words=8, seed_words=2), []
+    for _ in range(300):
+        target, source, word = chance.choices(range(3), k=12), chance.choices(range(3), k=12), chance.randrange(12)
+        own = [target[start:end] for start in range(word + 1) for end in range(max(start + 8, word + 1), 13)]
+        other = [source[start:end] for start in range(12) for end in range(start + 6, 13)]
+        bounded = ((a, b) for a in own for b in other if (a[0], a[-1]) == (b[0], b[-1]))
+        verdicts.append(any(4 * full_distance(a, b) <= len(a) for a, b in bounded))
+        assert patchwork._within_reach(np.array(target), np.array(source), np.array([word]), search) == verdicts[-1]
+    assert 30 < sum(verdicts) < 270
+
+
+def test_runs_of_one_word_are_judged_without_a_table_of_distances(monkeypatch):
+    monkeypatch.setattr(patchwork, "_fits_with_gaps", lambda *_: pytest.fail("the table was filled"))
+    target, sought = np.repeat([1, 2], 60), np.arange(55, 65)
+    assert patchwork._within_reach(target, np.repeat([3, 1, 2], 30), sought, PassageSearch())
+    assert not patchwork._within_reach(target, np.repeat([3, 1, 2], 15), sought, PassageSearch())
+
+
 def test_job_covers_every_exact_repeat_and_claims_nothing_false(spark, sample):
     words = {doc: split(text) for doc, text in sample_texts(sample("odd")).items()}
     first_seen = {}
