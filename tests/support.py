@@ -127,6 +127,18 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_passed_to(monkeypatch, module, function):
+    """A list that gains the row count of the first argument whenever ``module`` calls ``function``."""
+    counts, original = [], getattr(module, function)
+
+    def counting(frame, *arguments):
+        counts.append(frame.count())
+        return original(frame, *arguments)
+
+    monkeypatch.setattr(module, function, counting)
+    return counts
+
+
 def sql_tables(data_dir):
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from daybook.operators.frames import local_frame, summarize
-from daybook.operators.joins import lookup
+from daybook.operators.joins import lookup, sift
 from daybook.operators.ordered import ranked, running
 from tests.support import executed_plan, rows
 
@@ -60,3 +60,12 @@ def test_a_hot_group_is_ranked_by_many_tasks(spark, configure):
         assert place == seen[key]
     assert seen.total() == 20_000
     assert max(Counter(task for *_, task in found).values()) < 5000
+
+
+def test_sifting_loses_no_partner_however_full_the_sieve_is(spark):
+    facts = spark.range(5000).selectExpr("id", "nullif(id, 0) AS key")
+    dimension = spark.range(0, 5000, 50).selectExpr("int(nullif(id, 0)) AS key")
+    for word_bits, most in ((1, 5000), (20, 105)):
+        candidates, others = (rows(side, "id") for side in sift(facts, dimension, ["key"], word_bits))
+        assert sorted(candidates + others) == list(range(5000))
+        assert set(range(0, 5000, 50)) <= set(candidates) and len(candidates) <= most

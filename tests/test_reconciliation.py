@@ -9,7 +9,7 @@ from daybook.plans.reconciliation import matching
 from daybook.plans.reconciliation.publish import KEYS, PAIRS, effective_view, enriched_view, reconcile
 from daybook.plans.snapshots.build import restate
 from daybook.plans.snapshots.models import TRANSACTIONS
-from tests.support import PERIOD, bronze, entry, reversal, rows, snapshot
+from tests.support import PERIOD, bronze, entry, reversal, rows, rows_passed_to, snapshot
 
 
 def reconciled(warehouse, *entries, audits="skip"):
@@ -94,3 +94,10 @@ def test_a_blocking_audit_keeps_the_last_good_version_and_withdraws_the_view(war
 
     reconcile(warehouse, PERIOD.cutover, audits="skip")
     assert effective_view(warehouse).count() == 5
+
+
+def test_entries_of_keys_without_a_cancellation_enter_no_join(warehouse, monkeypatch):
+    joined = rows_passed_to(monkeypatch, matching, "lookup")
+    reconciled(warehouse, entry(1), reversal(2), *(entry(3, cusip=f"C{number}") for number in range(40)))
+    assert rows(effective_view(warehouse), "is_cancelled_effective") == [False] * 40 + [True] * 2
+    assert max(joined) == 2
