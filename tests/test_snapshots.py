@@ -117,3 +117,18 @@ def test_a_bronze_table_with_wrong_columns_is_refused(spark):
     wrong = bronze(spark, KYC).selectExpr("* EXCEPT (income, net_worth)", "1 AS income")
     with pytest.raises(SchemaError, match="income should be string, but is int; net_worth .* is missing"):
         check_bronze(KYC, wrong, PERIOD.today)
+
+
+def test_side_tables_decode_one_column_of_the_typed_rows(spark, warehouse, monkeypatch):
+    plans, replace_days = {}, warehouse.replace_days
+
+    def noting(name, written, *arguments, **options):
+        plans[name] = executed_plan(written)
+        return replace_days(name, written, *arguments, **options)
+
+    monkeypatch.setattr(warehouse, "replace_days", noting)
+    loaded = bronze(spark, TRANSACTIONS, entry(1), entry(2, cost="??"), entry(3, process_date=None))
+    restate(warehouse, TRANSACTIONS, loaded, PERIOD)
+    for table, reference in ((TRANSACTIONS.quarantine, "J2"), (TRANSACTIONS.out_of_period, "J3")):
+        assert rows(warehouse.read(table), "journal_reference_number") == [reference]
+        assert plans[table].partition("InMemoryTableScan [")[2].partition("]")[0].count("#") == 1
