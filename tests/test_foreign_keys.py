@@ -22,3 +22,13 @@ def test_all_keys_of_a_model_are_checked_by_one_shuffle(spark):
         (TRADES.name, "account_number", ACCOUNTS.name, MON, "B", 1),
         (TRADES.name, "other_side_account_number", ACCOUNTS.name, MON, "B", 2),
     ]
+
+
+def test_offenders_are_sifted_when_the_findings_are_too_many_to_broadcast(spark, warehouse, monkeypatch):
+    sifted, sift = [], foreign_keys.sift
+    monkeypatch.setattr(foreign_keys, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr(foreign_keys, "sift", lambda *arguments: sifted.append(sift(*arguments)) or sifted[-1])
+    foreign_keys.audit_foreign_keys(warehouse, TRADES, trades_and_parents(spark), [MON])
+    offenders = rows(warehouse.read(foreign_keys.offenders_table(TRADES)), "trade_number", "child_column")
+    assert offenders == [(0, "other_side_account_number"), (1, "account_number"), (1, "other_side_account_number")]
+    assert [own.candidates.count() for own in sifted] == [3]
