@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from daybook.columns import LOAD_ORDER
 from daybook.operators.frames import project, summarize
+from daybook.operators.joins import sift
 from daybook.period import Period
 from daybook.plans.snapshots.models import ENTRY_KEY, TRANSACTIONS
 from daybook.storage.warehouse import Warehouse
@@ -40,8 +41,9 @@ def log_entries(
     versions = project(derive(arrived.rows), *ENTRY_KEY, key_hash=_KEY_HASH, version=version, is_logged="FALSE")
     if table in warehouse.tables:
         # Two keys with one hash merely let a logged entry through that nothing then displaces.
-        hashes = versions.select("key_hash").distinct()
-        logged = warehouse.read(table, arrived.days).join(hashes, "key_hash", "left_semi")
+        hashes = versions.select("key_hash")
+        candidates, _ = sift(warehouse.read(table, arrived.days), hashes, ["key_hash"])
+        logged = candidates.join(hashes.distinct(), "key_hash", "left_semi")
         versions = project(logged, *key, version=version, is_logged="TRUE").unionByName(versions)
 
     rivals = summarize(

@@ -16,7 +16,7 @@ from daybook.operators.checks import orphans
 from daybook.operators.days import distinct_days
 from daybook.operators.dedup import newest
 from daybook.operators.frames import project, summarize, union_all
-from daybook.operators.joins import lookup
+from daybook.operators.joins import lookup, sift
 from daybook.parallel import together
 from daybook.period import Period
 from daybook.plans.reconciliation import matching
@@ -76,12 +76,14 @@ def follow_cancellations(
         logged = log_entries(warehouse, "cancellation_log", batch, period, matching.SCOPE_COLUMNS, matching.enrich)
         log = with_stored(warehouse, by_settlement, logged.rows, [None, *distinct_days(logged.rows, day)])
         ever_cancelled = log.where("is_cancelled").select(KEY).distinct()
+        touched, _ = sift(logged.rows.select(KEY, day), ever_cancelled, [KEY])
         affected, filed = together(
             warehouse.spark,
-            lambda: materialize(ever_cancelled.join(logged.rows.select(KEY, day).distinct(), KEY)),
+            lambda: materialize(ever_cancelled.join(touched.distinct(), KEY)),
             lambda: warehouse.append(by_settlement, logged.rows, day),
         )
-        scope = materialize(current_entries(lookup(log, affected.select(KEY), [KEY], "inner")))
+        candidates, _ = sift(log, affected, [KEY])
+        scope = materialize(current_entries(lookup(candidates, affected.select(KEY), [KEY], "inner")))
         judged = matching.judge_keys(scope, matching.pair_entries(scope), period.cutover)
         statuses = affected.join(matching.key_statuses(judged), KEY, "left")
         versions = project(statuses, "*", version=f"{warehouse.version}L")
