@@ -12,11 +12,12 @@ from daybook.columns import AS_OF
 from daybook.functions.business_days import BusinessCalendar
 from daybook.operators.frames import local_frame
 from daybook.plans.ingest.fingerprints import content_hashes, fingerprint_records
+from daybook.sources import records as stitching
 from daybook.sources.deliveries import Deliveries
 from daybook.sources.discovery import discover
 from daybook.sources.landing import LandingFolder
 from daybook.sources.records import NULL_TOKENS
-from tests.support import MON, TUE, file_of, landing, notes_spec, rows
+from tests.support import MON, TUE, file_of, landing, notes_spec, rows, rows_passed_to
 
 HEADER = file_of("ABC")
 SEPARATOR = '"\t"'
@@ -169,3 +170,10 @@ def test_record_hashes_equal_those_of_pythons_json(spark):
         return hashlib.md5(spelled.encode()).hexdigest()
 
     assert rows(fingerprint_records(table, "b")) == sorted((md5(text), text, 2, MON, MON) for text in texts)
+
+
+def test_only_files_with_a_cut_separator_are_searched_for_its_neighbours(spark, monkeypatch):
+    kept = rows_passed_to(monkeypatch, stitching, "materialize")
+    files = {"notes_1.txt": HEADER + b'"a"\t\n"b"\t"c"\n', "notes_2.txt": file_of("ABC", "def", "ghi")}
+    assert rows(parse(spark, files).records(), "fields") == [list("abc"), list("def"), list("ghi")]
+    assert max(kept) == 2
