@@ -16,6 +16,7 @@ from daybook.plans.ingest.loader import Loader, bronze_table
 from daybook.plans.reconciliation.publish import effective_view, reconcile
 from daybook.plans.snapshots.build import restate
 from daybook.plans.snapshots.models import TRANSACTIONS
+from daybook.session import OPEN_FILES, prepare_for_bulk
 from daybook.sources.holidays import read_calendar
 from daybook.sources.landing import Landing, LandingTable
 from daybook.sources.specs import SourceSpec, vendor_spec
@@ -27,9 +28,17 @@ _JOURNAL = replace(TRANSACTIONS, order=(*TRANSACTIONS.order, MODIFIED_AT), stamp
 
 
 def adopt_bronze(warehouse: Warehouse, spec: SourceSpec, rows: DataFrame) -> None:
-    """Start a source's bronze table from rows that were loaded elsewhere, unless it exists already."""
-    if spec.table not in warehouse.tables:
-        warehouse.commit(warehouse.append(spec.table, project(rows, "*", **{MODIFIED_AT: "timestamp(NULL)"}), AS_OF))
+    """Start a source's bronze table from rows that were loaded elsewhere, unless it exists already.
+
+    Each task files the rows that it reads. They are shuffled only if one would scatter its rows over too many days.
+    """
+    if spec.table in warehouse.tables:
+        return
+    prepare_for_bulk(warehouse.spark)
+    files = project(rows, AS_OF, task="spark_partition_id()").distinct()
+    arranged = summarize(files, ["task"], days="count(*)").where(f"days >= {OPEN_FILES}").isEmpty()
+    adopted = project(rows, "*", **{MODIFIED_AT: "timestamp(NULL)"})
+    warehouse.commit(warehouse.append(spec.table, adopted, AS_OF, arranged=arranged))
 
 
 def close_day(warehouse: Warehouse, landing: Landing, calendar: BusinessCalendar, period: Period) -> DataFrame:
